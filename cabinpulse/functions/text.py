@@ -8,15 +8,13 @@ UNKNOWN = "Unknown"
 # A word token is a maximal run of Unicode letters and numbers.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
-# Unicode white space and the four ASCII separator controls.
-_BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
-# The look-behind tries each inner run of blanks once, which keeps the match linear in the text's length.
-_OUTER_BLANKS = rf"\A{_BLANK}++|{_BLANK}(?<!{_BLANK}{_BLANK}){_BLANK}*+\z"
+# Unicode white space, which ends at U+3000, and the separator controls U+001C to U+001F.
+_BLANKS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 
 def clean_text(text: Column | str) -> Column:
     """Strip white space from both ends and turn each line feed into a space."""
-    return F.replace(F.regexp_replace(text, _OUTER_BLANKS, ""), F.lit("\n"), F.lit(" "))
+    return F.replace(F.btrim(text, F.lit(_BLANKS)), F.lit("\n"), F.lit(" "))
 
 
 def word_tokens(text: Column | str) -> Column:

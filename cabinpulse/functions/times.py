@@ -60,7 +60,7 @@ def format_epoch(seconds: Column | str) -> Column:
 
 def time_label(time: Column | str) -> Column:
     """Write a time as 'HH:mm:ss' on the 24-hour clock."""
-    return F.right(format_time(time), F.lit(8))
+    return F.substring(format_time(time), -8, 8)
 
 
 def cut_to_millis(time: Column | str) -> Column:

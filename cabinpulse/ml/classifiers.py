@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.labels import CLASSES, NEUTRAL
 from cabinpulse.functions.text import has_text
 from cabinpulse.ml.scoring import Scorer
-from cabinpulse.ml.stages import WordVectorPooler, assemble_documents, word_tokenizer
+from cabinpulse.ml.stages import Pooler, assemble_documents, word_tokenizer
 from cabinpulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -65,19 +65,18 @@ def train_classifier(
 
 def fit_pipeline(
     examples: DataFrame,
-    pooler: WordVectorPooler,
-    hidden: Sequence[int] = (32,),
-    epochs: int = 40,
+    pooler: Pooler,
+    hidden: Sequence[int] = (16,),
+    epochs: int = 20,
     learning_rate: float | None = None,
 ) -> PipelineModel:
     """Fit a neural network on pooled token embeddings, with each distinct label as a class."""
     labels = commonest_labels(examples, MAX_CLASSES + 1)
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"there are more than {MAX_CLASSES} distinct labels; is this the label column?")
-    featurize = [assemble_documents(), word_tokenizer(), pooler]
-    features = PipelineModel(featurize).transform(_with_class_ids(examples, labels)).select("features", "label")
+    features = pooler.transform(_with_class_ids(examples, labels)).select("features", "label")
     network = train_classifier(features, [pooler.width, *hidden, len(labels)], epochs, learning_rate)
-    return PipelineModel([*featurize, network, _label_names(labels)])
+    return PipelineModel([pooler, network, _label_names(labels)])
 
 
 def fit_word_classifier(examples: DataFrame, labels: Sequence[str]) -> PipelineModel:

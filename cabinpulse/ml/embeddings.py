@@ -1,7 +1,5 @@
 """From texts to tokens, token vectors and sentence vectors."""
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +47,12 @@ def mean_pool(vectors: Column | str, width: int) -> Column:
     return F.transform(total, lambda value: value / F.greatest(F.size(vectors), F.lit(1)))
 
 
-def sentence_embeddings(rows: DataFrame, vectors: TokenTable, tokens: Column | None = None) -> DataFrame:
-    """Add `n_tokens`, `n_known` and `embedding`: the mean vector of the known tokens, or zeros without any.
+def sentence_embeddings(rows: DataFrame, vectors: TokenTable) -> DataFrame:
+    """Add `n_tokens`, `n_known` and `embedding`: the mean vector of the known tokens of `text`, or zeros.
 
-    The tokens are those of `text` unless given. Their vectors are summed as they are looked up, and never
-    listed.
+    The vectors are summed as they are looked up, and never listed.
     """
-    summed = vectors.with_sums(rows, word_tokens("text") if tokens is None else tokens)
+    summed = vectors.with_sums(rows)
     divisor = F.greatest("_sums.known", F.lit(1))
     return summed.withColumns(
         {
@@ -64,32 +61,3 @@ def sentence_embeddings(rows: DataFrame, vectors: TokenTable, tokens: Column | N
             "embedding": F.transform("_sums.total", lambda value: value / divisor),
         }
     ).drop("_sums")
-
-
-def train_word_vectors(
-    texts: DataFrame,
-    width: int = 16,
-    min_count: int = 2,
-    max_vocabulary: int = 1_000_000,
-    epochs: int = 3,
-    seed: int = 7,
-) -> DataFrame:
-    """Learn skip-gram vectors from every `text`, as a table of `token` and `vector`.
-
-    Each task holds the whole model, so its size must be bounded: where more than `max_vocabulary` words occur
-    `min_count` times, the count that a word needs is raised until they fit.
-    """
-    sentences = texts.select(word_tokens("text").alias("tokens")).where(F.col("tokens").isNotNull())
-    counts = sentences.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    commonest = counts.where(F.col("count") >= min_count).select("count").orderBy(F.desc("count"))
-    words, rarest = commonest.limit(max_vocabulary + 1).agg(F.count("*"), F.min("count")).first()
-    trainer = Word2Vec(
-        inputCol="tokens",
-        vectorSize=width,
-        minCount=rarest + 1 if words > max_vocabulary else min_count,
-        maxIter=epochs,
-        numPartitions=texts.sparkSession.sparkContext.defaultParallelism,
-        seed=seed,
-    )
-    learned = trainer.fit(sentences).getVectors()
-    return learned.select(F.col("word").alias("token"), vector_to_array("vector", "float32").alias("vector"))

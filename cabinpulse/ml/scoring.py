@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import CLASSES, argmax_class, class_label
-from cabinpulse.functions.text import has_text, word_tokens
+from cabinpulse.functions.text import has_text
 from cabinpulse.ml.token_table import MAX_BROADCAST_BYTES, TokenTable
 
 # The most tokens that a sentiment model takes in.
@@ -24,7 +24,7 @@ def token_weight_scorer(
     table = TokenTable(vectors, max_broadcast_bytes)
 
     def score(rows: DataFrame) -> DataFrame:
-        summed = table.with_sums(rows, F.slice(word_tokens("text"), 1, max_tokens))
+        summed = table.with_sums(rows, max_tokens)
         logits = [F.coalesce(F.get("_sums.total", place).cast("long"), F.lit(0)) for place in range(len(CLASSES))]
         return summed.withColumn("logits", F.array(*logits)).drop("_sums")
 

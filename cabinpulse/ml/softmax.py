@@ -89,20 +89,34 @@ def _loss_and_derivatives(fit: SoftmaxFit, inputs: np.ndarray, classes: np.ndarr
     return np.concatenate([[losses[train].sum(), losses[~train].sum()], gradient.ravel(), hessian.ravel()])
 
 
-def _sum_over_examples(examples: DataFrame, fits: Sequence[SoftmaxFit], width: int) -> np.ndarray:
+def _pack(examples: DataFrame, width: int) -> DataFrame:
+    """Store the examples as matrices of many rows each, which every pass can use without converting them.
+
+    A matrix row is the embedding, a 1 for the intercept, the class id and the fold.
+    """
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]
+            yield pa.record_batch({"matrix": [np.column_stack(columns).tobytes()]})
+
+    return materialize(examples.select("embedding", "class_id", "fold").mapInArrow(to_blocks, "matrix binary"))
+
+
+def _sum_over_blocks(blocks: DataFrame, fits: Sequence[SoftmaxFit], width: int) -> np.ndarray:
     """One pass over the data: a row of `_loss_and_derivatives` for each fit."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
-        for batch in batches:
-            inputs = np.column_stack([to_matrix(batch["embedding"], width), np.ones(len(batch))])
-            classes, folds = batch["class_id"].to_numpy(), batch["fold"].to_numpy()
+        for block in (block for batch in batches for block in batch["matrix"]):
+            matrix = np.frombuffer(block.as_py()).reshape(-1, width + 3)
+            inputs, classes, folds = matrix[:, :-2], matrix[:, -2].astype(int), matrix[:, -1]
             sums = np.concatenate([_loss_and_derivatives(fit, inputs, classes, folds) for fit in fits])
             total = sums if total is None else total + sums
         if total is not None:
             yield pa.record_batch({"place": np.arange(len(total)), "value": total})
 
-    partial = examples.mapInArrow(partial_sums, "place long, value double")
+    partial = blocks.mapInArrow(partial_sums, "place long, value double")
     totals = partial.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
     return totals["value"].to_numpy().reshape(len(fits), -1)
 
@@ -143,14 +157,16 @@ def fit_softmax(
     examples: DataFrame, width: int, penalties: Sequence[float], held_out: Sequence[int | None] = (None,)
 ) -> list[SoftmaxFit]:
     """Fit a model for each penalty and each fold to hold out; None holds out nothing."""
-    examples = materialize(examples.select("embedding", "class_id", "fold"))
+    blocks = _pack(examples, width)
     sizes = examples.groupBy("fold", "class_id").count().collect()
 
     def unfitted(penalty: float, fold: int | None) -> SoftmaxFit:
-        class_sizes = np.zeros(len(CLASSES), np.int64)
-        for row in sizes:
-            class_sizes[row["class_id"]] += row["count"] if row["fold"] != fold else 0
-        n_test = sum(row["count"] for row in sizes if row["fold"] == fold)
+        class_sizes, n_test = np.zeros(len(CLASSES), np.int64), 0
+        for own_fold, class_id, count in sizes:
+            if own_fold == fold:
+                n_test += count
+            else:
+                class_sizes[class_id] += count
         return SoftmaxFit(penalty, fold, class_sizes, n_test, np.zeros((len(CLASSES), width + 1)))
 
     fits = [unfitted(penalty, fold) for penalty in penalties for fold in held_out]
@@ -159,6 +175,6 @@ def fit_softmax(
         if not searches:
             log.info("fitted %d softmax models in %d passes", len(fits), done)
             return fits
-        sums = _sum_over_examples(examples, [search.fit for search in searches], width)
+        sums = _sum_over_blocks(blocks, [search.fit for search in searches], width)
         searches = [search for search, own in zip(searches, sums, strict=True) if search.advance(own)]
     raise ArithmeticError(f"the softmax fit did not converge in {_MAX_PASSES} passes")

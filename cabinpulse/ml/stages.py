@@ -1,5 +1,8 @@
 """Pipeline stages that turn a `text` into `features`. Each is saved whole with the pipeline that holds it."""
 
+from abc import abstractmethod
+from typing import Self
+
 from pyspark.ml import Transformer
 from pyspark.ml.feature import RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector
@@ -8,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import TOKEN_PATTERN
-from cabinpulse.ml.embeddings import sentence_embeddings
+from cabinpulse.ml.embeddings import mean_pool, sentence_embeddings
+from cabinpulse.ml.subwords import make_tokenizer
 from cabinpulse.ml.token_table import TokenTable
+from cabinpulse.ml.transformer import onnx_model, with_context_vectors
+from cabinpulse.sources.files import Folder
 
 
 def assemble_documents() -> SQLTransformer:
@@ -24,58 +30,100 @@ def word_tokenizer() -> RegexTokenizer:
     )
 
 
-class _StageWriter(MLWriter):
-    def __init__(self, stage: "StageWithData"):
+class Pooler(Transformer, MLWritable, MLReadable):
+    """A stage that makes `features` the mean of the token vectors of `text`, `width` values in all."""
+
+    width: int
+
+    @abstractmethod
+    def with_embedding(self, rows: DataFrame) -> DataFrame:
+        """Add the mean as the list `embedding`."""
+
+    @abstractmethod
+    def save_data(self, folder: Folder) -> None:
+        """Write the pretrained data that the stage needs."""
+
+    @classmethod
+    @abstractmethod
+    def load_data(cls, spark: SparkSession, folder: Folder) -> Self:
+        """Make the stage from what `save_data` wrote."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        features = array_to_vector("embedding").alias("features")
+        return self.with_embedding(dataset).select(*dataset.columns, features)
+
+    def write(self) -> MLWriter:
+        return _PoolerWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _PoolerReader(cls)
+
+
+class _PoolerWriter(MLWriter):
+    def __init__(self, pooler: Pooler):
         super().__init__()
-        self._stage = stage
+        self._pooler = pooler
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self._stage, path, self.sparkSession)
-        self._stage.save_data(self.sparkSession, f"{path}/data")
+        DefaultParamsWriter.saveMetadata(self._pooler, path, self.sparkSession)
+        self._pooler.save_data(Folder(self.sparkSession, path))
 
 
-class _StageReader(MLReader):
-    def __init__(self, stage_class: type["StageWithData"]):
+class _PoolerReader(MLReader):
+    def __init__(self, pooler_class: type[Pooler]):
         super().__init__()
-        self._stage_class = stage_class
+        self._pooler_class = pooler_class
 
-    def load(self, path: str) -> "StageWithData":
-        return self._stage_class.load_data(self.sparkSession, f"{path}/data")
+    def load(self, path: str) -> Pooler:
+        return self._pooler_class.load_data(self.sparkSession, Folder(self.sparkSession, path))
 
 
-class StageWithData(Transformer, MLWritable, MLReadable):
-    """A stage that keeps its pretrained data inside the saved pipeline."""
+class WordVectorPooler(Pooler):
+    """Pools fixed word vectors."""
 
-    def save_data(self, spark: SparkSession, path: str) -> None:
-        raise NotImplementedError
+    def __init__(self, vectors: TokenTable):
+        super().__init__()
+        self.width = vectors.width
+        self._vectors = vectors
 
-    @classmethod
-    def load_data(cls, spark: SparkSession, path: str) -> "StageWithData":
-        raise NotImplementedError
+    def with_embedding(self, rows: DataFrame) -> DataFrame:
+        return sentence_embeddings(rows, self._vectors)
 
-    def write(self) -> MLWriter:
-        return _StageWriter(self)
+    def save_data(self, folder: Folder) -> None:
+        self._vectors.table.write.parquet(folder.path("vectors"))
 
     @classmethod
-    def read(cls) -> MLReader:
-        return _StageReader(cls)
+    def load_data(cls, spark: SparkSession, folder: Folder) -> Self:
+        return cls(TokenTable(spark.read.parquet(folder.path("vectors"))))
 
 
-class WordVectorPooler(StageWithData):
-    """Makes `features` the mean word vector of `tokens`."""
+class ContextPooler(Pooler):
+    """Pools the vectors that an ONNX encoder gives the tokens in their context."""
 
-    def __init__(self, vectors: TokenTable):
+    def __init__(self, spark: SparkSession, encoder: bytes, vocabulary: DataFrame | str):
         super().__init__()
-        self.vectors = vectors
-        self.width = vectors.width
+        self._encoder, self._vocabulary = encoder, vocabulary
+        self._model, self._tokenizer = onnx_model(spark, encoder), make_tokenizer(vocabulary)
+        probe = self._with_token_vectors(spark.range(1, numPartitions=1).select(F.lit("word").alias("text")))
+        self.width = len(probe.first()["embeddings"][0])
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        pooled = sentence_embeddings(dataset, self.vectors, F.col("tokens"))
-        return pooled.select(*dataset.columns, array_to_vector("embedding").alias("features"))
+    def _with_token_vectors(self, rows: DataFrame) -> DataFrame:
+        return with_context_vectors(rows, self._model, self._tokenizer)
+
+    def with_embedding(self, rows: DataFrame) -> DataFrame:
+        return self._with_token_vectors(rows).withColumn("embedding", mean_pool("embeddings", self.width))
 
-    def save_data(self, spark: SparkSession, path: str) -> None:
-        self.vectors.table.write.parquet(path)
+    def save_data(self, folder: Folder) -> None:
+        folder.write_bytes("encoder.onnx", self._encoder)
+        if isinstance(self._vocabulary, str):
+            folder.write_bytes("tokenizer.json", self._vocabulary.encode())
+        else:
+            self._vocabulary.write.parquet(folder.path("subwords"))
 
     @classmethod
-    def load_data(cls, spark: SparkSession, path: str) -> "WordVectorPooler":
-        return cls(TokenTable(spark.read.parquet(path)))
+    def load_data(cls, spark: SparkSession, folder: Folder) -> Self:
+        encoder = folder.read_bytes("encoder.onnx")
+        if folder.exists("tokenizer.json"):
+            return cls(spark, encoder, folder.read_bytes("tokenizer.json").decode())
+        return cls(spark, encoder, spark.read.parquet(folder.path("subwords")))

@@ -82,6 +82,11 @@ def pretrained_tokenizer(tokenizer_json: str) -> Tokenizer:
     return load
 
 
+def make_tokenizer(vocabulary: DataFrame | str) -> Tokenizer:
+    """A tokenizer from either a table of subwords or the text of a `tokenizer.json`."""
+    return pretrained_tokenizer(vocabulary) if isinstance(vocabulary, str) else vocabulary_tokenizer(vocabulary)
+
+
 def batch_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     """Inside a task, give the function from an array of words to each word's list of ids."""
     encode = lru_cache(_CACHED_WORDS)(tokenizer())

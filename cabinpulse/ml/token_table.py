@@ -9,11 +9,28 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.functions.text import word_tokens
 from cabinpulse.ml.arrays import to_lists, to_matrix
 from cabinpulse.session import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
 
+# Maps the ASCII bytes that separate tokens to a space, and every other byte to itself.
+_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
+
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """`word_tokens` for an Arrow batch, with null for a text without tokens.
+
+    Only the rare separators beyond ASCII go through a regular expression, which makes this several times
+    faster than matching every token.
+    """
+    marked = pc.replace_substring_regex(texts, r"[^\x00-\x7f\p{L}\p{N}]", " ")
+    validity, offsets, content = marked.buffers()
+    spaced = pa.py_buffer(content.to_pybytes().translate(_SEPARATORS_TO_SPACE))
+    words = pc.ascii_trim_whitespace(pa.Array.from_buffers(marked.type, len(marked), [validity, offsets, spaced]))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), None, words))
+
 
 class TokenTable:
     """A table of distinct `token`s, each with a `vector` of the same length.
@@ -33,13 +50,13 @@ class TokenTable:
         self.width: int = longest or 1
         self.broadcast: bool = (size or 0) <= max_broadcast_bytes
 
-    def with_sums(self, rows: DataFrame, tokens: Column) -> DataFrame:
-        """Add `_sums`: the number of `tokens`, how many are `known`, and the `total` of their vectors.
+    def with_sums(self, rows: DataFrame, max_tokens: int | None = None) -> DataFrame:
+        """Add `_sums`: the number of `tokens` in `text`, how many are `known`, and their vectors' `total`.
 
-        Repeated tokens count again, and a null list counts as an empty one.
+        Repeated tokens count again, and a null text counts as an empty one. A model with an input limit gives
+        it as `max_tokens`.
         """
-        tokens = F.coalesce(tokens, F.array())
-        return self._look_up(rows, tokens) if self.broadcast else self._join(rows, tokens)
+        return self._look_up(rows, max_tokens) if self.broadcast else self._join(rows, max_tokens)
 
     @cached_property
     def _shared(self) -> Broadcast:
@@ -47,25 +64,33 @@ class TokenTable:
         by_dimension = np.ascontiguousarray(to_matrix(local["vector"].combine_chunks(), self.width).T)
         return self.table.sparkSession.sparkContext.broadcast((local["token"].combine_chunks(), by_dimension))
 
-    def _look_up(self, rows: DataFrame, tokens: Column) -> DataFrame:
+    def _look_up(self, rows: DataFrame, max_tokens: int | None) -> DataFrame:
         shared = self._shared
 
         @F.arrow_udf("tokens int, known int, total array<double>")
         def sum_vectors(texts: pa.Array) -> pa.Array:
             vocabulary, by_dimension = shared.value
-            places = pc.index_in(texts.flatten(), value_set=vocabulary)
-            owners = pc.list_parent_indices(texts).filter(places.is_valid()).to_numpy()
-            places = places.drop_null().to_numpy()
-            totals = [np.bincount(owners, values[places], len(texts)) for values in by_dimension]
+            tokens = split_tokens(texts)
+            lengths = pc.list_value_length(tokens).fill_null(0).to_numpy()
+            owners = np.repeat(np.arange(len(texts)), lengths)
+            places = pc.index_in(tokens.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+            counted = places >= 0
+            if max_tokens is not None:
+                counted &= np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners] < max_tokens
+                lengths = np.minimum(lengths, max_tokens)
+            owners, places = owners[counted], places[counted]
             known = np.bincount(owners, minlength=len(texts)).astype(np.int32)
-            columns = [pc.list_value_length(texts), known, to_lists(np.stack(totals, axis=1, dtype=np.float64))]
-            return pa.StructArray.from_arrays(columns, ["tokens", "known", "total"])
+            totals = np.array([np.bincount(owners, values[places], len(texts)) for values in by_dimension], float)
+            return pa.StructArray.from_arrays([lengths, known, to_lists(totals.T)], ["tokens", "known", "total"])
 
-        return rows.withColumn("_sums", sum_vectors(tokens))
+        return rows.withColumn("_sums", sum_vectors("text"))
 
-    def _join(self, rows: DataFrame, tokens: Column) -> DataFrame:
+    def _join(self, rows: DataFrame, max_tokens: int | None) -> DataFrame:
         if rows.isStreaming:
             raise ValueError("this token table is too large to broadcast; apply it to each batch of the stream")
+        tokens = word_tokens(F.coalesce("text", F.lit("")))
+        if max_tokens is not None:
+            tokens = F.slice(tokens, 1, max_tokens)
         keyed = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
         total = F.array(*[F.sum(F.col("vector")[place].cast("double")) for place in range(self.width)])
         # The commonest words are hot keys of this join, which adaptive execution splits.

@@ -14,7 +14,6 @@ from cabinpulse.functions.text import TOKEN_PATTERN
 from cabinpulse.ml.arrays import to_lists
 from cabinpulse.ml.scoring import MODEL_INPUT_LIMIT, Scorer
 from cabinpulse.ml.subwords import END_ID, PADDING_ID, START_ID, Tokenizer, batch_encoder, encode_tokens
-from cabinpulse.sources.files import Folder
 
 # From matrices of input ids and of their attention mask to an array with one entry per row.
 Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -24,24 +23,17 @@ Model = Callable[[], Network]
 _SEQUENCES_PER_CALL = 64
 # A text's vectors are far larger than the text, so they are sent back in small batches.
 _TEXTS_PER_RESULT = 512
-# The ONNX format's own limit on a single file.
-_MAX_MODEL_BYTES = (2 << 30) - 1
+# Every Python worker holds a copy of the model. A base-sized encoder is half of this.
+_MAX_MODEL_BYTES = 1 << 30
 
 # Word tokens with their leading space, and everything between them; together they are the whole text.
 _SEGMENT_PATTERN = rf"(?U) ?{TOKEN_PATTERN}| ?[^\s\p{{L}}\p{{N}}]+|\s+(?!\S)|\s+"
 
 
-def read_model_file(spark: SparkSession, path: str) -> bytes:
-    """Read an ONNX file from any file system that Spark can reach."""
-    parent, _, name = path.rpartition("/")
-    folder = Folder(spark, parent or ".")
-    if folder.size(name) > _MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to broadcast; pass a model that loads it on the executors")
-    return folder.read_bytes(name)
-
-
 def onnx_model(spark: SparkSession, content: bytes, providers: Sequence[str] = ("CPUExecutionProvider",)) -> Model:
     """A model from an ONNX graph with the inputs `input_ids` and `attention_mask`; needs `onnxruntime`."""
+    if len(content) > _MAX_MODEL_BYTES:
+        raise ValueError("this model is too large to broadcast; pass a `Model` that loads it on the executors")
     shared = spark.sparkContext.broadcast({"content": content})
     threads = int(spark.conf.get("spark.task.cpus", "1"))
 

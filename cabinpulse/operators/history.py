@@ -58,6 +58,11 @@ def airlines_by_volume(counts: DataFrame) -> DataFrame:
     return assign_ids(volumes, [F.desc("volume"), F.asc_nulls_last("airline")], name="position")
 
 
+def volume_chart(counts: DataFrame) -> DataFrame:
+    """The grouped bar chart: a bar per airline and label, with the airlines placed by volume."""
+    return unpivot_counts(airlines_by_volume(counts)).select("series", "label", "position", "airline", "n")
+
+
 def airline_sentiment_score(counts: DataFrame) -> DataFrame:
     """Give each airline's mean sentiment from 0 to 1, null without labelled posts, in order of name."""
     scores = counts.select("airline", score_of_counts().alias("score"))

@@ -28,25 +28,33 @@ def check_limit(limit: int) -> None:
         raise ValueError(f"the limit must be a whole number, at least 1, not {limit!r}")
 
 
-def assign_ids(
+def number_rows(
     rows: DataFrame, order_by: Sequence[Column | str], start: int = 1, name: str = "id"
-) -> DataFrame:
-    """Number the rows from `start` without gaps, in a new first column.
+) -> tuple[DataFrame, int]:
+    """Number the rows from `start` without gaps, in a new first column, and also give their count.
 
     Rows are sorted into ranges, and each range counts on from the sizes of those before it. The ranges are
     sampled, so they are fixed in the shared folder before they are counted. With an empty `order_by` the rows
     are numbered as they lie, without a shuffle.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else rows
-    placed = materialize(ordered.withColumns({"_range": F.spark_partition_id(), "_place": place_in_partition()}))
-    sizes = dict(sorted(placed.groupBy("_range").count().collect()))
+    places = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
+    placed = materialize(ordered.withColumns(places))
+    sizes = dict(sorted(placed.groupBy("_range").count().collect()))  # One row per partition.
+    *firsts, end = accumulate(sizes.values(), initial=start)
     if len(sizes) > 1:
-        firsts = list(accumulate(sizes.values(), initial=start))[:-1]
         ranges = rows.sparkSession.createDataFrame(pa.table({"_range": list(sizes), "_first": firsts}))
-        placed = placed.join(F.broadcast(ranges), "_range")  # One row per partition.
+        placed = placed.join(F.broadcast(ranges), "_range")
     else:
         placed = placed.withColumn("_first", F.lit(start))
-    return placed.select((F.col("_first") + F.col("_place")).alias(name), *rows.columns)
+    return placed.select((F.col("_first") + F.col("_place")).alias(name), *rows.columns), end - start
+
+
+def assign_ids(
+    rows: DataFrame, order_by: Sequence[Column | str], start: int = 1, name: str = "id"
+) -> DataFrame:
+    """The numbered rows of `number_rows`."""
+    return number_rows(rows, order_by, start, name)[0]
 
 
 def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:

@@ -7,6 +7,9 @@ stays null: `fill` is for absent cells alone.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Into how many groups the buckets of one chart are split; a power of two.
+_SALTS = 256
+
 
 def _as_map(key: str, value: str) -> Column:
     return F.map_from_entries(F.collect_list(F.struct(key, value))).alias("_cells")
@@ -16,44 +19,49 @@ def _cell_or_fill(key: Column, fill: float | None) -> Column:
     return F.when(F.map_contains_key("_cells", key), F.col("_cells")[key]).otherwise(F.lit(fill))
 
 
-def align_series(cells: DataFrame, series: str, value: str, fill: float | None = 0) -> DataFrame:
-    """Give each series a list of values parallel to the shared list `time_buckets`, oldest first.
+def align_series(cells: DataFrame, axis: Column, series: str, value: str, fill: float | None = 0) -> DataFrame:
+    """Give each series a list of values parallel to `time_buckets`, which is the list `axis`.
 
     Meant for a short axis, such as the newest twenty buckets, and any number of series. `first_bucket` is the
     oldest bucket in which the series has a cell.
     """
-    axis = cells.agg(F.sort_array(F.collect_set("time_bucket"))).scalar()
     return (
         cells.groupBy(series)
         .agg(_as_map("time_bucket", value), F.min("time_bucket").alias("first_bucket"))
-        .withColumn("time_buckets", axis)
-        .withColumn(value, F.transform("time_buckets", lambda bucket: _cell_or_fill(bucket, fill)))
+        .withColumns({"time_buckets": axis, value: F.transform(axis, lambda time: _cell_or_fill(time, fill))})
         .drop("_cells")
     )
 
 
-def densify_series(cells: DataFrame, series: str, value: str, fill: float | None = 0) -> DataFrame:
+def densify_series(cells: DataFrame, axis: Column, series: str, value: str, fill: float | None = 0) -> DataFrame:
     """`align_series` as one row per bucket and series; `position` numbers the buckets from 1."""
-    points = align_series(cells, series, value, fill).select(
-        series, F.posexplode(F.arrays_zip("time_buckets", value)).alias("place", "point")
-    )
+    points = align_series(cells, axis, series, value, fill).select(series, F.posexplode(value))
     return points.select(
-        (F.col("place") + 1).alias("position"),
-        F.col("point.time_buckets").alias("time_bucket"),
+        (F.col("pos") + 1).alias("position"),
+        F.get(axis, "pos").alias("time_bucket"),
         series,
-        F.col("point")[value].alias(value),
+        F.col("col").alias(value),
     )
 
 
 def densify_charts(cells: DataFrame, chart: str, series: str, value: str, fill: float | None = 0) -> DataFrame:
     """Give each chart one row for each of its own buckets and each of its own series.
 
-    Meant for a few series, such as the sentiment labels, and any number of buckets. The buckets of a large
-    chart stay spread over the cluster; only the names of its series are brought to them.
+    Meant for a few series, such as the sentiment labels, and any number of buckets. The buckets are salted, so
+    those of a large chart stay spread over the cluster and the names of its series are brought to them.
     """
-    buckets = cells.groupBy(chart, "time_bucket").agg(_as_map(series, value))
-    names = buckets.select(chart, F.explode(F.map_keys("_cells")).alias(series)).distinct()
-    return buckets.join(names, chart).select(
+    buckets = (
+        cells.withColumn("_salt", F.hash("time_bucket").bitwiseAND(_SALTS - 1))
+        .repartition(chart, "_salt")
+        .groupBy(chart, "_salt", "time_bucket")
+        .agg(_as_map(series, value))
+    )
+    names = (
+        buckets.select(chart, F.explode(F.map_keys("_cells")).alias(series))
+        .distinct()
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    )
+    return buckets.join(names, [chart, "_salt"]).select(
         chart, "time_bucket", series, _cell_or_fill(F.col(series), fill).alias(value)
     )
 

@@ -47,38 +47,41 @@ def bucket_scores(comments: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFra
     return with_buckets(comments, seconds).groupBy("time_bucket", "airline").agg(*score_measures())
 
 
-def latest_buckets(bucketed: DataFrame, n: int = SHOWN_BUCKETS) -> DataFrame:
-    """The newest `n` distinct buckets, however far apart they lie."""
+def latest_buckets(bucketed: DataFrame, n: int = SHOWN_BUCKETS) -> Column:
+    """Find the newest `n` distinct buckets, however far apart, and give them as a constant list, oldest first."""
     check_limit(n)
-    return bucketed.select("time_bucket").distinct().orderBy(F.desc("time_bucket")).limit(n)
+    newest = bucketed.select("time_bucket").distinct().orderBy(F.desc("time_bucket")).limit(n)
+    times = [row[0] for row in newest.select(F.col("time_bucket").cast("string")).take(n)]
+    return F.lit(times[::-1]).cast("array<timestamp_ntz>")
 
 
-def keep_latest_buckets(bucketed: DataFrame, n: int = SHOWN_BUCKETS, time: str = "time_bucket") -> DataFrame:
-    """Keep the rows of the newest `n` buckets.
+def keep_latest_buckets(rows: DataFrame, axis: Column, time: str = "time_bucket") -> DataFrame:
+    """Keep the rows whose `time` falls in the buckets that `latest_buckets` found.
 
-    The test is a lower bound on the column `time`. If that is a stored column, Spark pushes the bound into
-    the scan, which then skips all older row groups.
+    The test is a constant lower bound, which Spark pushes into the scan to skip all older row groups.
     """
-    oldest_kept = latest_buckets(bucketed, n).agg(F.min("time_bucket")).scalar()
-    return bucketed.where(F.col(time) >= oldest_kept)
+    return rows.where(F.col(time) >= F.get(axis, 0))
 
 
-def recent_cells(
-    comments: DataFrame, by: Sequence[str], seconds: int = BUCKET_SECONDS, n: int = SHOWN_BUCKETS
-) -> DataFrame:
-    """`bucket_counts` of the newest `n` buckets, reading only the time column of older comments."""
-    recent = keep_latest_buckets(with_buckets(comments, seconds), n, time="event_time")
-    return bucket_counts(recent, seconds, by)
+def _as_cells(comments: DataFrame, seconds: int) -> DataFrame:
+    return with_buckets(comments, seconds).withColumn("n", F.lit(1))
+
+
+def _recent(comments: DataFrame, seconds: int, n: int) -> tuple[DataFrame, Column]:
+    """The comments of the newest `n` buckets, and those buckets. Of older comments only the time is read."""
+    cells = _as_cells(comments, seconds)
+    axis = latest_buckets(cells, n)
+    return keep_latest_buckets(cells, axis, "event_time"), axis
 
 
 def shown_sentiment_counts(cells: DataFrame, *by: str) -> DataFrame:
-    """Add up bucket counts under the labels that a chart shows, so 'NEGATIVE' joins 'negative'."""
+    """Add up `n` per bucket under the labels that a chart shows, so 'NEGATIVE' joins 'negative'."""
     shown = display_label(or_unknown("sentiment")).alias("sentiment")
     return cells.groupBy(*by, "time_bucket", shown).agg(F.sum("n").alias("n"))
 
 
 def shown_airline_scores(cells: DataFrame) -> DataFrame:
-    """Turn bucket counts by airline and sentiment into scores, with unnamed airlines as 'Unknown'."""
+    """Score each bucket and airline from rows that stand for `n` comments; unnamed airlines are 'Unknown'."""
     weight = sentiment_weight("sentiment")
     score = F.sum(weight * F.col("n")) / F.sum(F.when(weight.isNotNull(), F.col("n")))
     return cells.groupBy("time_bucket", or_unknown("airline").alias("airline")).agg(score.alias("score"))
@@ -90,30 +93,42 @@ def _clock() -> Column:
 
 def trending_totals(comments: DataFrame, seconds: int = BUCKET_SECONDS, n: int = SHOWN_BUCKETS) -> DataFrame:
     """Count comments per shown sentiment in the newest `n` buckets, with 0 where there are none."""
-    counts = shown_sentiment_counts(recent_cells(comments, ["sentiment"], seconds, n))
-    return densify_series(counts, "sentiment", "n").select("position", "time_bucket", _clock(), "sentiment", "n")
+    recent, axis = _recent(comments, seconds, n)
+    dense = densify_series(shown_sentiment_counts(recent), axis, "sentiment", "n")
+    return dense.select("position", "time_bucket", _clock(), "sentiment", "n")
+
+
+def sentiment_chart_series(
+    comments: DataFrame, seconds: int = BUCKET_SECONDS, n: int = SHOWN_BUCKETS
+) -> DataFrame:
+    """`trending_totals` as one list of counts per sentiment; the sentiments are placed by name."""
+    recent, axis = _recent(comments, seconds, n)
+    series = assign_ids(align_series(shown_sentiment_counts(recent), axis, "sentiment", "n"), ["sentiment"])
+    return series.select(
+        F.col("id").cast("int").alias("position"), "sentiment", "time_buckets", F.col("n").alias("counts")
+    )
 
 
 def score_trend(
     comments: DataFrame, seconds: int = BUCKET_SECONDS, n: int = SHOWN_BUCKETS, fill: float | None = 0.0
 ) -> DataFrame:
     """Score each airline in the newest `n` buckets. `fill=None` tells silence from a score of 0."""
-    scores = shown_airline_scores(recent_cells(comments, ["airline", "sentiment"], seconds, n))
-    dense = densify_series(scores, "airline", "score", fill)
+    recent, axis = _recent(comments, seconds, n)
+    dense = densify_series(shown_airline_scores(recent), axis, "airline", "score", fill)
     return dense.select("position", "time_bucket", _clock(), "airline", "score")
 
 
 def score_chart_series(comments: DataFrame, seconds: int = 3600, n: int = SHOWN_BUCKETS) -> DataFrame:
     """The score chart as one list per airline, with null gaps; airlines are placed as they first appear."""
-    scores = shown_airline_scores(recent_cells(comments, ["airline", "sentiment"], seconds, n))
-    series = assign_ids(align_series(scores, "airline", "score", None), ["first_bucket", "airline"])
-    return series.select(
+    recent, axis = _recent(comments, seconds, n)
+    aligned = align_series(shown_airline_scores(recent), axis, "airline", "score", None)
+    return assign_ids(aligned, ["first_bucket", "airline"]).select(
         F.col("id").cast("int").alias("position"), "airline", "time_buckets", F.col("score").alias("scores")
     )
 
 
 def _airline_trends(comments: DataFrame, seconds: int) -> DataFrame:
-    counts = shown_sentiment_counts(bucket_counts(comments, seconds, ["airline", "sentiment"]), "airline")
+    counts = shown_sentiment_counts(_as_cells(comments, seconds), "airline")
     return densify_charts(counts, "airline", "sentiment", "n")
 
 

@@ -10,7 +10,8 @@ from cabinpulse.ml.scoring import Scorer, classify_sentiment
 from cabinpulse.operators.dedup import dedup_first_seen, exclude_seen
 from cabinpulse.operators.listings import ARRIVAL_ORDER, clean_sightings, drop_empty_text, followed_sightings
 from cabinpulse.operators.messages import to_messages
-from cabinpulse.operators.ordering import assign_ids
+from cabinpulse.plans.serial import last_id, set_last_id, with_next_ids
+from cabinpulse.schemas import COMMENT_FIELDS
 from cabinpulse.session import materialize
 from cabinpulse.sources.archive import append_to_archive
 from cabinpulse.sources.store import Commit, TableStore
@@ -39,8 +40,8 @@ class Crawl:
         """Take over from another crawl: skip the ids it has seen, and number on after its stored comments."""
         with self.store.commit() as commit:
             commit.append(SEEN_IDS, seen_ids.select("comment_id").distinct())
-            last_ids = [commit.notes.get("last_id"), comments.agg(F.max("id")).first()[0]]
-            commit.notes["last_id"] = max((last for last in last_ids if last is not None), default=0)
+            candidates = [last_id(commit, MESSAGES), comments.agg(F.max("id")).first()[0]]
+            set_last_id(commit, MESSAGES, max((last for last in candidates if last is not None), default=0))
 
     def run(self, responses: DataFrame) -> DataFrame:
         """Handle a table of responses, and return the messages for the comments that were new.
@@ -81,15 +82,10 @@ class Crawl:
         return arrivals if seen is None else exclude_seen(arrivals, seen)
 
     def _label(self, commit: Commit, arrivals: DataFrame) -> DataFrame:
-        first_id = commit.notes.get("last_id", 0) + 1
-        numbered = assign_ids(drop_empty_text(clean_sightings(arrivals)), ARRIVAL_ORDER, first_id)
+        first_id = (last_id(commit, MESSAGES) or 0) + 1
+        numbered = with_next_ids(commit, MESSAGES, drop_empty_text(clean_sightings(arrivals)), ARRIVAL_ORDER)
+        if last_id(commit, MESSAGES) >= first_id:
+            commit.notes["undelivered"] = f"{first_id:019d}-{uuid.uuid4().hex[:12]}"
         # Scoring comes last, so that the model runs once per message and never on a repeat.
         labelled = classify_sentiment(numbered, self.scorer).withColumnRenamed("predicted", "sentiment")
-        messages = commit.append(
-            MESSAGES, labelled.select("id", "comment_id", "event_time", "airline", "text", "sentiment")
-        )
-        count = messages.count()
-        commit.notes["last_id"] = first_id + count - 1
-        if count:
-            commit.notes["undelivered"] = f"{first_id:019d}-{uuid.uuid4().hex[:12]}"
-        return messages
+        return commit.append(MESSAGES, labelled.select("id", "comment_id", *COMMENT_FIELDS[1:]))

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.labels import CLASSES
 from cabinpulse.functions.text import UNKNOWN
 from cabinpulse.ml import classifiers
-from cabinpulse.ml.embeddings import prepare_training, sentence_embeddings, train_word_vectors
+from cabinpulse.ml.embeddings import prepare_training, sentence_embeddings
 from cabinpulse.ml.softmax import fit_softmax
-from cabinpulse.ml.stages import WordVectorPooler
+from cabinpulse.ml.stages import Pooler
 from cabinpulse.ml.token_table import TokenTable
+from cabinpulse.ml.word_vectors import train_word_vectors
 from cabinpulse.operators.filters import filter_sentiment
 from cabinpulse.session import materialize
 from cabinpulse.sources.store import TableStore
@@ -36,7 +37,7 @@ HOLDOUT_EVERY = 5
 
 
 def train_sentiment_model(
-    posts: DataFrame, pooler: WordVectorPooler, store: TableStore, **tuning: object
+    posts: DataFrame, pooler: Pooler, store: TableStore, **tuning: object
 ) -> PipelineModel:
     """Fit a neural network on all posts with a text and a label; `tuning` is passed to `fit_pipeline`."""
     model = classifiers.fit_pipeline(prepare_training(posts), pooler, **tuning)
@@ -147,7 +148,7 @@ def cluster_complaints(
     return members.join(F.broadcast(centres), "cluster").select("id", "cluster", distance.alias("distance"))
 
 
-def learn_word_vectors(texts: DataFrame, store: TableStore, **tuning: int) -> DataFrame:
+def learn_word_vectors(texts: DataFrame, store: TableStore, width: int = 16) -> DataFrame:
     """Learn word vectors from every `text` and save them in the form that `TokenTable` takes."""
     with store.commit() as commit:
-        return commit.replace(WORD_VECTORS, train_word_vectors(texts, **tuning))
+        return commit.replace(WORD_VECTORS, train_word_vectors(texts, width))

@@ -69,6 +69,17 @@ SELECT row_number() OVER (ORDER BY volume DESC, airline NULLS LAST) AS position,
 FROM {_COUNTS}"""
 
 
+def volume_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of the per-airline chart: three series, each with the airlines in order of volume."""
+    return history.volume_chart(sentiment_counts(spark, data_dir))
+
+
+VOLUME_CHART_SQL = f"""
+SELECT list_position(['Positive', 'Negative', 'Neutral'], label) AS series, label,
+       row_number() OVER (PARTITION BY label ORDER BY volume DESC, airline NULLS LAST) AS position, airline, n
+FROM {_CELLS}"""
+
+
 def airline_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's mean sentiment, from 0 (all negative) to 1 (all positive)."""
     return history.airline_sentiment_score(sentiment_counts(spark, data_dir))

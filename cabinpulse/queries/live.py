@@ -66,6 +66,17 @@ FROM (SELECT *, unnest((SELECT list(DISTINCT shown_sentiment) FROM recent)) AS s
 LEFT JOIN recent USING (time_bucket, shown_sentiment) GROUP BY ALL"""
 
 
+def sentiment_chart_series(spark: SparkSession, data_dir: str, seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """The live trend as a chart takes it: one aligned list of counts per sentiment."""
+    return trends.sentiment_chart_series(_comments(spark, data_dir), seconds)
+
+
+SENTIMENT_CHART_SERIES_SQL = f"""
+SELECT row_number() OVER (ORDER BY sentiment)::INT AS position, sentiment,
+       list(time_bucket ORDER BY time_bucket) AS time_buckets, list(n ORDER BY time_bucket) AS counts
+FROM ({TRENDING_TOTALS_SQL}) GROUP BY sentiment"""
+
+
 def score_trend(
     spark: SparkSession, data_dir: str, seconds: int = BUCKET_SECONDS, buckets: int = SHOWN_BUCKETS
 ) -> DataFrame:

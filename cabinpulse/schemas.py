@@ -1,8 +1,10 @@
 """Declared schemas of the data that enters and leaves the library. All times are zoneless and mean UTC."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
+    FloatType,
     IntegerType,
     LongType,
     StringType,
@@ -55,3 +57,20 @@ COMMENTS = _schema(
     sentiment=StringType(),
 )
 COMMENT_FIELDS = tuple(COMMENTS.names)
+
+# The tables of a data folder.
+TABLES = {
+    "history_posts": POSTS,
+    "listing_responses": RESPONSES,
+    "topic_messages": TOPIC_RECORDS,
+    "stream_comments": COMMENTS,
+    "archive_lines": _schema(line_id=LongType(), record=StringType()),
+    "seen_ids": _schema(comment_id=StringType()),
+    "feeds": _schema(subreddit=StringType(), airline=StringType()),
+    "airline_names": _schema(airline=StringType(), history_name=StringType()),
+    "token_weights": _schema(
+        token=StringType(), w_negative=IntegerType(), w_neutral=IntegerType(), w_positive=IntegerType()
+    ),
+    "token_vectors": _schema(token=StringType(), vector=ArrayType(FloatType())),
+    "subwords": _schema(token_id=LongType(), piece=BinaryType()),
+}

@@ -59,6 +59,12 @@ class Folder:
         self._fs.delete(self._locate(name), True)
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Read one small file, such as a model."""
+    parent, _, name = path.rpartition("/")
+    return Folder(spark, parent or ".").read_bytes(name)
+
+
 def append_files(spark: SparkSession, writer: DataFrameWriter, path: str, part: str | None = None) -> None:
     """Add files to a folder, leaving its earlier files alone.
 

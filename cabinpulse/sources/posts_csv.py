@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Spark's defaults escape with a backslash, end a record at any line break and trim on writing.
+# Spark's defaults escape with a backslash, swallow NUL, end a record at any line break and trim on writing.
 RFC_4180 = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

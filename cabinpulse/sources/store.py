@@ -92,6 +92,13 @@ class Commit(Snapshot):
         self.cancelled = False
         self._merge_after = merge_after
 
+    def declare(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> None:
+        """Create an empty table, or check that the existing one has these columns and keys."""
+        table = self._tables.setdefault(name, _Table(schema.jsonValue(), list(keys)))
+        stored, given = StructType.fromJson(table.schema).simpleString(), schema.simpleString()
+        if (stored, table.keys) != (given, list(keys)):
+            raise ValueError(f"{name} is {stored} keyed by {table.keys}, not {given} keyed by {keys}")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
         self.drop(name)
@@ -106,7 +113,7 @@ class Commit(Snapshot):
 
         Only these rows are written; the rows that they supersede are left out when the table is read.
         """
-        return self._add(name, rows.withColumn("_version", F.lit(self.version).cast("long")), list(keys))
+        return self._add(name, rows.withColumn("_version", F.lit(self.version).cast("long")), keys)
 
     def drop(self, *names: str) -> None:
         """Leave tables out of this version."""
@@ -125,12 +132,9 @@ class Commit(Snapshot):
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
-    def _add(self, name: str, rows: DataFrame, keys: list[str]) -> DataFrame:
-        schema = StructType([column for column in rows.schema if not column.name.startswith("_")])
-        table = self._tables.setdefault(name, _Table(schema.jsonValue(), keys))
-        stored = StructType.fromJson(table.schema).simpleString()
-        if (stored, table.keys) != (schema.simpleString(), keys):
-            raise ValueError(f"{name} is {stored} keyed by {table.keys}, not {schema.simpleString()} by {keys}")
+    def _add(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        self.declare(name, StructType([column for column in rows.schema if column.name[0] != "_"]), keys)
+        table = self._tables[name]
         self._merge_small_folders(name, table)
         return self._write(name, table, rows)
 

@@ -40,6 +40,11 @@ class KafkaTopic:
     def sink_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | dict(self.options)
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The records that the topic holds now."""
+        options = self.source_options() | {"startingOffsets": "earliest"}
+        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
+
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The stream of the topic's records."""
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options()).load())

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabinpulse.functions.times import check_bucket_width, from_instant, to_instant
 from cabinpulse.operators.filters import filter_airline
 from cabinpulse.operators.trends import BUCKET_SECONDS, count_measures, score_measures
-from cabinpulse.sources.store import TableStore
+from cabinpulse.sources.store import Commit, TableStore
 from cabinpulse.streaming.runner import StreamSettings, stream_to_store
 
 BUCKET_COUNTS = "bucket_counts"
@@ -34,7 +34,14 @@ def _keep_current(
     cells: DataFrame, by: Sequence[str], store: TableStore, table: str, settings: StreamSettings
 ) -> StreamingQuery:
     keys = ["time_bucket", *by]
-    return stream_to_store(cells, store, lambda commit, batch: commit.upsert(table, batch, keys), settings, "update")
+    # Readers find the table even before the first comment has come.
+    with store.commit() as commit:
+        commit.declare(table, cells.schema, keys)
+
+    def upsert(commit: Commit, batch: DataFrame) -> None:
+        commit.upsert(table, batch, keys)
+
+    return stream_to_store(cells, store, upsert, settings, "update")
 
 
 def stream_bucket_counts(

@@ -4,9 +4,7 @@ A comment or bucket that has dropped out of the newest few can never return to t
 those few in their store, and a refresh costs the same however long the stream has run.
 """
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,11 +50,11 @@ def read_latest_comments(store: TableStore, limit: int = trends.SHOWN_COMMENTS)
     )
 
 
-def live_panels(cells: DataFrame, latest: DataFrame) -> DataFrame:
+def live_panels(cells: DataFrame, axis: Column, latest: DataFrame) -> DataFrame:
     """Lay out the panels 'trend', 'score' and 'latest' from recent bucket counts and the newest comments."""
 
     def chart(panel: str, sparse: DataFrame, series: str, value: str) -> DataFrame:
-        return densify_series(sparse, series, value).select(
+        return densify_series(sparse, axis, series, value).select(
             F.lit(panel).alias("panel"),
             F.col(series).alias("series"),
             F.col("time_bucket").alias("panel_time"),
@@ -64,12 +62,11 @@ def live_panels(cells: DataFrame, latest: DataFrame) -> DataFrame:
             F.col(value).cast("double").alias("value"),
         )
 
-    panels = [
-        chart("trend", trends.shown_sentiment_counts(cells), "sentiment", "n"),
-        chart("score", trends.shown_airline_scores(cells), "airline", "score"),
-        latest.select(F.lit("latest"), "airline", "event_time", "id", F.lit(None)),
-    ]
-    return reduce(lambda left, right: left.union(right), panels)
+    return (
+        chart("trend", trends.shown_sentiment_counts(cells), "sentiment", "n")
+        .union(chart("score", trends.shown_airline_scores(cells), "airline", "score"))
+        .union(latest.select(F.lit("latest"), "airline", "event_time", "id", F.lit(None)))
+    )
 
 
 def stream_dashboard(
@@ -87,10 +84,11 @@ def stream_dashboard(
     by = ["airline", "sentiment"]
 
     def refresh(commit: Commit, batch: DataFrame) -> None:
-        both = append_load(commit.get(RECENT_CELLS), trends.recent_cells(batch, by, seconds, buckets))
-        recent = trends.keep_latest_buckets(both, buckets).groupBy("time_bucket", *by).agg(*sums("n"))
-        latest = top_k(_with_retained(commit, batch), trends.newest_first(), limit)
-        panels = live_panels(commit.replace(RECENT_CELLS, recent), commit.replace(LATEST_COMMENTS, latest))
-        commit.replace(LIVE_PANELS, panels)
+        both = append_load(commit.get(RECENT_CELLS), trends.bucket_counts(batch, seconds, by))
+        axis = trends.latest_buckets(both, buckets)
+        recent = trends.keep_latest_buckets(both, axis)
+        cells = commit.replace(RECENT_CELLS, recent.groupBy("time_bucket", *by).agg(*sums("n")))
+        newest = top_k(_with_retained(commit, batch), trends.newest_first(), limit)
+        commit.replace(LIVE_PANELS, live_panels(cells, axis, commit.replace(LATEST_COMMENTS, newest)))
 
     return stream_to_store(comments, store, refresh, settings)

@@ -2,12 +2,15 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,3 +94,42 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
     assert_rows(result, rows_of(expected))
+
+
+def read_rows(data_dir: str, table: str) -> list[dict]:
+    """A table of a data folder, without Spark."""
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def tokens_of(text: str | None) -> list[str]:
+    return regex.findall(r"[\p{L}\p{N}]+", text or "")
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and give the physical plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for the job's process being killed."""
+
+
+def stop(*_: object, **__: object) -> None:
+    raise Stopped("stopped on purpose")
