@@ -71,20 +71,17 @@ def read_posts(spark: SparkSession, args: Namespace, needed: Sequence[str] = FAC
 
 
 def topic(is_required: bool = True) -> Options:
-    def add(parser: ArgumentParser) -> None:
-        parser.add_argument("--topic", required=is_required, help="kafka://HOST:PORT/NAME, or a folder of records")
-        parser.add_argument("--from-earliest", action="store_true", help="begin a Kafka topic at its oldest record")
-
-    return add
+    return option("--topic", "kafka://HOST:PORT/NAME, or a folder of records", required=is_required)
 
 
 def make_topic(args: Namespace) -> Topic | None:
     if args.topic is None:
         return None
+    batch_limit = vars(args).get("batch_limit")
     if not args.topic.startswith("kafka://"):
-        return FolderTopic(args.topic)
+        return FolderTopic(args.topic, batch_limit)
     servers, _, name = args.topic.removeprefix("kafka://").partition("/")
-    return KafkaTopic(servers, name, "earliest" if args.from_earliest else "latest")
+    return KafkaTopic(servers, name, batch_limit)
 
 
 def database(parser: ArgumentParser) -> None:
@@ -147,6 +144,8 @@ def stream(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
     parser.add_argument("--interval", default=StreamSettings.interval, help="time between batches")
     parser.add_argument("--available-now", action="store_true", help="work off what has arrived, then stop")
+    parser.add_argument("--batch-limit", type=int, help="most files, or Kafka records, in one batch")
+    parser.add_argument("--from-earliest", action="store_true", help="begin a Kafka topic at its oldest record")
 
 
 def make_settings(args: Namespace) -> StreamSettings:

@@ -14,11 +14,11 @@ from cabinpulse.streaming.runner import StreamSettings, await_streams
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_listings(spark, args.input, streaming=True, file_format=args.format)
+    return read_listings(spark, args.input, streaming=True, file_format=args.format, batch_limit=args.batch_limit)
 
 
 def _records(spark: SparkSession, args: Namespace) -> DataFrame:
-    return options.make_topic(args).subscribe(spark)
+    return options.make_topic(args).subscribe(spark, args.from_earliest)
 
 
 def _comments(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,7 +1,24 @@
-"""Moving between Arrow lists and NumPy matrices inside tasks."""
+"""Helpers for the Arrow batches inside tasks: splitting texts, and moving between lists and matrices."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+# Maps the ASCII bytes that separate tokens to a space, and every other byte to itself.
+_SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
+
+
+def split_tokens(texts: pa.Array) -> pa.ListArray:
+    """`word_tokens` for an Arrow batch, with null for a text without tokens.
+
+    Only the rare separators beyond ASCII go through a regular expression, which makes this several times
+    faster than matching every token.
+    """
+    marked = pc.replace_substring_regex(texts, r"[^\x00-\x7f\p{L}\p{N}]", " ")
+    validity, offsets, content = marked.buffers()
+    spaced = pa.py_buffer(content.to_pybytes().translate(_SEPARATORS_TO_SPACE))
+    words = pc.ascii_trim_whitespace(pa.Array.from_buffers(marked.type, len(marked), [validity, offsets, spaced]))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), None, words))
 
 
 def to_matrix(lists: pa.ListArray, width: int) -> np.ndarray:

@@ -12,7 +12,7 @@ from cabinpulse.ml.token_table import MAX_BROADCAST_BYTES, TokenTable
 # The most tokens that a sentiment model takes in.
 MODEL_INPUT_LIMIT = 128
 
-# Adds to rows with a `text` the column `logits`: a list of one number per class id.
+# Adds to rows with a `text`, which may be null, the column `logits`: a list of one number per class id.
 Scorer = Callable[[DataFrame], DataFrame]
 
 

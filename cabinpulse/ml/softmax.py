@@ -11,6 +11,7 @@ derivatives on their own rows, and Spark adds them up.
 import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -72,33 +73,36 @@ class SoftmaxFit:
 
 
 def _loss_and_derivatives(fit: SoftmaxFit, inputs: np.ndarray, classes: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    """Over some rows, the sums of training loss, held-out loss, gradient and Hessian, laid end to end."""
-    logits = np.where(fit.class_sizes > 0, inputs @ fit.weights.T, -np.inf)
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    losses = -logits[np.arange(len(classes)), classes]
-
-    train = folds != fit.held_out
-    x, chances = inputs[train], np.exp(logits[train])
-    gradient = (chances - np.eye(len(CLASSES))[classes[train]]).T @ x
-    weighted = (chances[:, :, None] * x[:, None, :]).reshape(len(x), fit.weights.size)
-    hessian = -weighted.T @ weighted
-    for start in range(0, fit.weights.size, x.shape[1]):
-        own = slice(start, start + x.shape[1])
-        hessian[own, own] += weighted[:, own].T @ x
+    """Over a block of examples, the sums of training loss, held-out loss, gradient and Hessian, end to end."""
+    logits = np.where(fit.class_sizes[:, None] > 0, fit.weights @ inputs, -np.inf)
+    logits -= logits.max(axis=0)
+    odds = np.exp(logits)
+    is_class = classes == np.arange(len(CLASSES))[:, None]
+    losses = np.log(odds.sum(axis=0)) - np.where(is_class, logits, 0).sum(axis=0)
+
+    train = np.ones(len(folds), bool) if fit.held_out is None else folds != fit.held_out
+    chances = odds / odds.sum(axis=0) * train
+    gradient = (chances - is_class * train) @ inputs.T
+    # Each pair of classes adds one matrix to its two diagonal blocks and takes it from the two between them.
+    hessian = np.zeros(fit.weights.shape * 2)
+    for a, b in combinations(range(len(CLASSES)), 2):
+        coupling = (inputs * (chances[a] * chances[b])) @ inputs.T
+        hessian[a, :, a] += coupling
+        hessian[b, :, b] += coupling
+        hessian[a, :, b] = hessian[b, :, a] = -coupling
     return np.concatenate([[losses[train].sum(), losses[~train].sum()], gradient.ravel(), hessian.ravel()])
 
 
 def _pack(examples: DataFrame, width: int) -> DataFrame:
-    """Store the examples as matrices of many rows each, which every pass can use without converting them.
+    """Store the examples as matrices of many each, which every pass can use without converting them.
 
-    A matrix row is the embedding, a 1 for the intercept, the class id and the fold.
+    A column is an embedding, a 1 for the intercept, the class id and the fold.
     """
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]
-            yield pa.record_batch({"matrix": [np.column_stack(columns).tobytes()]})
+            yield pa.record_batch({"matrix": [np.column_stack(columns).T.tobytes()]})
 
     return materialize(examples.select("embedding", "class_id", "fold").mapInArrow(to_blocks, "matrix binary"))
 
@@ -109,8 +113,8 @@ def _sum_over_blocks(blocks: DataFrame, fits: Sequence[SoftmaxFit], width: int)
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for block in (block for batch in batches for block in batch["matrix"]):
-            matrix = np.frombuffer(block.as_py()).reshape(-1, width + 3)
-            inputs, classes, folds = matrix[:, :-2], matrix[:, -2].astype(int), matrix[:, -1]
+            matrix = np.frombuffer(block.as_py()).reshape(width + 3, -1)
+            inputs, classes, folds = matrix[:-2], matrix[-2], matrix[-1]
             sums = np.concatenate([_loss_and_derivatives(fit, inputs, classes, folds) for fit in fits])
             total = sums if total is None else total + sums
         if total is not None:

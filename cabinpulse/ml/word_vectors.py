@@ -6,6 +6,7 @@ once, and no machine ever holds the vocabulary. Neighbours are hashed into a fix
 profile and the matrix to decompose have a fixed size.
 """
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,8 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.text import word_tokens
-from cabinpulse.ml.arrays import to_lists, to_matrix
+from cabinpulse.ml.arrays import split_tokens, to_lists, to_matrix
 from cabinpulse.session import materialize
 
 _SLOTS = 512
@@ -26,19 +26,27 @@ _SMOOTHING = 0.75
 
 
 def neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
-    """Count how often each `token` has a word of each `slot` within `window` places."""
-    slots = F.transform("tokens", lambda token: F.pmod(F.hash(F.lower(token)), F.lit(_SLOTS)))
-    reach = F.least("place", F.lit(window))
-    before = F.slice("slots", F.col("place") - reach + 1, reach)
-    after = F.slice("slots", F.col("place") + 2, window)
-    return (
-        texts.select(word_tokens("text").alias("tokens"))
-        .withColumn("slots", slots)
-        .select("slots", F.posexplode("tokens").alias("place", "token"))
-        .select("token", F.explode(F.concat(before, after)).alias("slot"))
-        .groupBy("token", "slot")
-        .agg(F.count("*").alias("n"))
-    )
+    """Count how often each `token` has a word of each `slot` within `window` places.
+
+    There are `2 * window` pairs for every word of text, so each batch is counted before it becomes rows.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = split_tokens(batch["text"])
+            coded = tokens.flatten().dictionary_encode()
+            words, owners = coded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(tokens).to_numpy()
+            hashes = [zlib.crc32(word.lower().encode()) for word in coded.dictionary.to_pylist()]
+            slots = np.array(hashes, np.int64)[words] % _SLOTS
+            pairs = []
+            for gap in range(1, window + 1):
+                left = np.flatnonzero(owners[:-gap] == owners[gap:])
+                pairs += [words[left] * _SLOTS + slots[left + gap], words[left + gap] * _SLOTS + slots[left]]
+            cells, n = np.unique(np.concatenate(pairs), return_counts=True)
+            yield pa.record_batch({"token": coded.dictionary.take(cells // _SLOTS), "slot": cells % _SLOTS, "n": n})
+
+    counted = texts.select("text").mapInArrow(count, "token string, slot long, n long")
+    return counted.groupBy("token", "slot").agg(F.sum("n").alias("n"))
 
 
 def _unit_ppmi(profiles: pa.ListArray, slot_shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

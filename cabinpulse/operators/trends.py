@@ -144,9 +144,7 @@ def trend_chart_series(comments: DataFrame, seconds: int = BUCKET_SECONDS) -> Da
     """`trending_by_airline` for all named airlines, as one list of counts per airline and sentiment."""
     series = collect_series(_airline_trends(named_airlines(comments), seconds), ["airline", "sentiment"], "n")
     position = F.row_number().over(Window.partitionBy("airline").orderBy("sentiment"))
-    return series.select(
-        "airline", "sentiment", position.alias("position"), "time_buckets", F.col("n").alias("counts")
-    )
+    return series.select("airline", "sentiment", position.alias("position"), "time_buckets", F.col("n").alias("counts"))
 
 
 def newest_first() -> list[Column]:
@@ -155,8 +153,14 @@ def newest_first() -> list[Column]:
 
 
 def latest_comments(comments: DataFrame, airline: str | None = None, limit: int = SHOWN_COMMENTS) -> DataFrame:
-    """The newest comments over all airlines, or of the one named."""
-    newest = top_k(filter_airline(comments, airline), newest_first(), limit)
+    """The newest comments over all airlines, or of the one named.
+
+    They are chosen by time and id alone, and only then looked up, which spares reading all the other texts.
+    """
+    check_limit(limit)
+    selected = filter_airline(comments, airline)
+    ids = [row["id"] for row in selected.orderBy(*newest_first()).select("id").take(limit)]
+    newest = top_k(selected.where(F.col("id").isin(ids)), newest_first(), limit)
     return newest.select(
         "position", "id", "airline", "sentiment", "text", time_label("event_time").alias("time_label")
     )

@@ -25,15 +25,15 @@ def supplied_scorer(spark: SparkSession, data_dir: str) -> Scorer:
 def fresh_database_table(spark: SparkSession, label: str) -> tuple[Database, str]:
     """A database and an unused table name in it.
 
-    The database is the one at `spark.cabinpulse.jdbc.url`. Without that setting it is an embedded one that
-    only this process sees, which serves a local session but not a cluster.
+    The database is the one at `spark.cabinpulse.jdbc.url`, with the login in JDBC_USER and JDBC_PASSWORD. A local
+    session may leave that unset, and gets an embedded database in memory, which only its own process sees.
     """
-    url = spark.conf.get("spark.cabinpulse.jdbc.url", None)
-    if url is None:
-        database = Database("jdbc:derby:memory:cabinpulse;create=true")
-    else:
-        database = Database(url, os.environ.get("JDBC_USER"), os.environ.get("JDBC_PASSWORD"))
-    return database, f"{label}_{uuid.uuid4().hex[:12]}"
+    table = f"{label}_{uuid.uuid4().hex[:12]}"
+    if url := spark.conf.get("spark.cabinpulse.jdbc.url", None):
+        return Database(url, os.environ.get("JDBC_USER"), os.environ.get("JDBC_PASSWORD")), table
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.cabinpulse.jdbc.url to a database that all executors can reach")
+    return Database("jdbc:derby:memory:cabinpulse;create=true"), table
 
 
 TOKENS_SQL = r"regexp_extract_all(text, '[\p{L}\p{N}]+')"

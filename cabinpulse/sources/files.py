@@ -9,7 +9,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._new_path(self.uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, name: str) -> str:
@@ -81,8 +81,18 @@ def append_files(spark: SparkSession, writer: DataFrameWriter, path: str, part:
 
 
 def read_folder(
-    spark: SparkSession, path: str, schema: StructType, streaming: bool = False, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    streaming: bool = False,
+    file_format: str = "parquet",
+    batch_limit: int | None = None,
 ) -> DataFrame:
-    """Read all files below a folder with a declared schema, as a table or as a stream of new files."""
+    """Read all files below a folder with a declared schema, as a table or as a stream of new files.
+
+    A stream takes at most `batch_limit` files at a time, oldest first.
+    """
     reader = spark.readStream if streaming else spark.read
+    if batch_limit is not None:
+        reader.option("maxFilesPerTrigger", batch_limit)
     return reader.format(file_format).schema(schema).option("recursiveFileLookup", "true").load(path)

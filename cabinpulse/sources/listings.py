@@ -7,7 +7,11 @@ from cabinpulse.sources.files import read_folder
 
 
 def read_listings(
-    spark: SparkSession, path: str, streaming: bool = False, file_format: str = "parquet"
+    spark: SparkSession,
+    path: str,
+    streaming: bool = False,
+    file_format: str = "parquet",
+    batch_limit: int | None = None,
 ) -> DataFrame:
     """Read one row per poll from Parquet or JSON Lines files, as a table or as a stream of new files."""
-    return read_folder(spark, path, RESPONSES, streaming, file_format)
+    return read_folder(spark, path, RESPONSES, streaming, file_format, batch_limit)

@@ -26,6 +26,8 @@ from cabinpulse.sources.files import Folder
 
 _VERSIONS = "_versions"
 _SMALL_FOLDER_BYTES = 256 << 20
+# A reader needs a manifest for only a moment, and every commit lists them all.
+_MANIFEST_RETENTION_SECONDS = 60
 
 
 @dataclass
@@ -167,7 +169,7 @@ class TableStore:
         self._merge_after = merge_after
         self._retention_seconds = retention_seconds
         self._in_use: set[str] = set()
-        self._superseded_at: dict[str, float] = {}
+        self._expiry: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The newest version, for reading several tables that belong together."""
@@ -199,11 +201,12 @@ class TableStore:
         now = time.monotonic()
         own = self._in_use | made
         self._in_use = own & needed
-        self._superseded_at |= dict.fromkeys(own - needed, now)
-        for name, since in list(self._superseded_at.items()):
-            if now - since >= self._retention_seconds:
-                self.root.remove(name)
-                del self._superseded_at[name]
+        for name in own - needed:
+            is_manifest = name.startswith(_VERSIONS)
+            self._expiry[name] = now + (_MANIFEST_RETENTION_SECONDS if is_manifest else self._retention_seconds)
+        for name in [name for name, expiry in self._expiry.items() if expiry <= now]:
+            self.root.remove(name)
+            del self._expiry[name]
 
 
 def _manifest_name(version: int) -> str:

@@ -25,16 +25,22 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic, reached through the `spark-sql-kafka` package.
 
-    `start` says where a stream without a checkpoint begins. `options` go to the connector as they are.
+    A stream takes at most `batch_limit` records at a time. `options` go to the connector as they are.
     """
 
     servers: str
     name: str
-    start: str = "latest"
+    batch_limit: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def source_options(self) -> dict[str, str]:
-        own = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": self.start}
+    def source_options(self, from_earliest: bool = False) -> dict[str, str]:
+        own = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": self.name,
+            "startingOffsets": "earliest" if from_earliest else "latest",
+        }
+        if self.batch_limit is not None:
+            own["maxOffsetsPerTrigger"] = str(self.batch_limit)
         return own | dict(self.options)
 
     def sink_options(self) -> dict[str, str]:
@@ -42,12 +48,13 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the topic holds now."""
-        options = self.source_options() | {"startingOffsets": "earliest"}
-        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
+        reader = spark.read.format("kafka").options(**self.source_options(from_earliest=True))
+        return from_kafka_columns(reader.load())
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of the topic's records."""
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options()).load())
+    def subscribe(self, spark: SparkSession, from_earliest: bool = False) -> DataFrame:
+        """The stream of the topic's records. Without a checkpoint it begins at the latest offset by default."""
+        reader = spark.readStream.format("kafka").options(**self.source_options(from_earliest))
+        return from_kafka_columns(reader.load())
 
     def publish(self, rows: DataFrame, part: str | None = None) -> None:
         """Send each row as JSON. Kafka takes a repeated `part` again, so consumers keep one row per id."""
@@ -56,18 +63,19 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of Parquet files with a topic's records. A new stream starts at the oldest of them."""
+    """A folder of Parquet files with a topic's records. A stream takes at most `batch_limit` files at a time."""
 
     path: str
+    batch_limit: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The records that the folder holds now."""
         return read_folder(spark, self.path, TOPIC_RECORDS)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The stream of the folder's records. The folder may still be waiting for its first message."""
+    def subscribe(self, spark: SparkSession, from_earliest: bool = True) -> DataFrame:
+        """The stream of the folder's records, which may be none yet. A folder is always read from the earliest."""
         Folder(spark, self.path).create()
-        return read_folder(spark, self.path, TOPIC_RECORDS, streaming=True)
+        return read_folder(spark, self.path, TOPIC_RECORDS, streaming=True, batch_limit=self.batch_limit)
 
     def publish(self, rows: DataFrame, part: str | None = None) -> None:
         """Add each row as JSON. A named `part` is written once, however often it is offered.

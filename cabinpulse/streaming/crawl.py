@@ -54,7 +54,7 @@ def stream_listings_to_scores(
     if settings.available_now:
         labelling.awaitTermination()
 
-    records = crawl.topic.subscribe(responses.sparkSession)
+    records = crawl.topic.subscribe(responses.sparkSession, from_earliest=True)
     # A crawl never reuses an id, so messages with equal ids are copies and any one of them will do.
     once_each = to_comments(decode_messages(records)).drop("text").dropDuplicates(["id"])
     return [

@@ -15,7 +15,7 @@ from cabinpulse.operators.ordering import check_limit, top_k
 from cabinpulse.operators.series import densify_series
 from cabinpulse.schemas import COMMENT_FIELDS
 from cabinpulse.sources.store import Commit, TableStore
-from cabinpulse.streaming.runner import StreamSettings, stream_to_store
+from cabinpulse.streaming.runner import StreamSettings, reused, stream_to_store
 
 LATEST_COMMENTS = "latest_comments"
 RECENT_CELLS = "recent_cells"
@@ -84,11 +84,12 @@ def stream_dashboard(
     by = ["airline", "sentiment"]
 
     def refresh(commit: Commit, batch: DataFrame) -> None:
-        both = append_load(commit.get(RECENT_CELLS), trends.bucket_counts(batch, seconds, by))
-        axis = trends.latest_buckets(both, buckets)
-        recent = trends.keep_latest_buckets(both, axis)
-        cells = commit.replace(RECENT_CELLS, recent.groupBy("time_bucket", *by).agg(*sums("n")))
-        newest = top_k(_with_retained(commit, batch), trends.newest_first(), limit)
-        commit.replace(LIVE_PANELS, live_panels(cells, axis, commit.replace(LATEST_COMMENTS, newest)))
+        with reused(batch):
+            both = append_load(commit.get(RECENT_CELLS), trends.bucket_counts(batch, seconds, by))
+            axis = trends.latest_buckets(both, buckets)
+            recent = trends.keep_latest_buckets(both, axis)
+            cells = commit.replace(RECENT_CELLS, recent.groupBy("time_bucket", *by).agg(*sums("n")))
+            latest = commit.replace(LATEST_COMMENTS, top_k(_with_retained(commit, batch), trends.newest_first(), limit))
+        commit.replace(LIVE_PANELS, live_panels(cells, axis, latest))
 
     return stream_to_store(comments, store, refresh, settings)

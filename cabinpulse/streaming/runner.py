@@ -1,6 +1,7 @@
 """Starting streams, and applying each of their batches to stored tables exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,16 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
+@contextmanager
+def reused(batch: DataFrame) -> Iterator[None]:
+    """Cache a batch for several actions, each of which would otherwise rerun the whole stream above it."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def start_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, int], None],

@@ -46,7 +46,9 @@ def test_one_airlines_trend_scans_once_with_the_airline_pushed_down(spark, mediu
 
 
 def test_the_newest_comments_are_chosen_before_the_shuffle(spark, medium_dir):
-    assert "TakeOrderedAndProject" in final_plan(live.latest_comments(spark, medium_dir))
+    overall = final_plan(live.latest_comments(spark, medium_dir))
+    assert "TakeOrderedAndProject" in overall
+    assert "PushedFilters: [In(id" in overall
     below_shuffle = final_plan(live.latest_comments_by_airline(spark, medium_dir)).split("Exchange")[-1]
     assert re.search(r"WindowGroupLimit .* Partial", below_shuffle)
 

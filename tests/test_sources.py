@@ -171,6 +171,8 @@ def test_a_kafka_topic_starts_at_the_latest_offset_and_has_utc_times(spark):
     topic = KafkaTopic("broker.invalid:9092", "comments", options={"kafka.security.protocol": "SSL"})
     common = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
     assert topic.source_options() == common | {"subscribe": "comments", "startingOffsets": "latest"}
+    limited = KafkaTopic("broker.invalid:9092", "comments", batch_limit=50).source_options(from_earliest=True)
+    assert (limited["startingOffsets"], limited["maxOffsetsPerTrigger"]) == ("earliest", "50")
     assert topic.sink_options() == common | {"topic": "comments"}
 
     record = spark.sql(
