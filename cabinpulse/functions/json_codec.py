@@ -32,9 +32,9 @@ def parse_json_object(text: Column | str, members: str) -> Column:
     parsed as the first element of a list that ends in a checksum of the text: only a whole, single value
     lets the parser reach that checksum in second place.
     """
-    checksum = F.xxhash64(text)
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]}"))
-    schema = f"items array<struct<{members}, _end: bigint>>, corrupt string"
+    checksum = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":'), checksum, F.lit("}]}"))
+    schema = f"items array<struct<{members}, _end: string>>, corrupt string"
 
     def unframe(parsed: Column) -> Column:
         items = parsed["items"]
@@ -51,7 +51,7 @@ def decode_message(value: Column, strict: bool = False) -> Column:
     on its own and is null if it is missing or bad. With `strict`, bad JSON or a bad time fails the job.
     """
 
-    def judge(message: Column, event_time: Column) -> Column:
+    def with_verdict(message: Column, event_time: Column) -> Column:
         whole_id = F.when(F.schema_of_variant(message["id"]) == "BIGINT", message["id"].try_cast("long"))
         bad_time = message["event_time"].isNotNull() & event_time.isNull()
         verdict = (
@@ -74,7 +74,7 @@ def decode_message(value: Column, strict: bool = False) -> Column:
         )
 
     def decode(message: Column) -> Column:
-        return _with_value(parse_time(message["event_time"]), lambda time: judge(message, time))
+        return _with_value(parse_time(message["event_time"]), lambda time: with_verdict(message, time))
 
     text = F.try_validate_utf8(value.cast("string"))
     return _with_value(parse_json_object(text, _MESSAGE_MEMBERS), decode)

@@ -21,6 +21,7 @@ from cabinpulse.functions.labels import CLASSES, NEUTRAL
 from cabinpulse.functions.text import has_text
 from cabinpulse.ml.scoring import Scorer
 from cabinpulse.ml.stages import Pooler, assemble_documents, word_tokenizer
+from cabinpulse.operators.sizing import for_summaries
 from cabinpulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -91,7 +92,7 @@ def fit_word_classifier(examples: DataFrame, labels: Sequence[str]) -> PipelineM
         SQLTransformer(statement="SELECT *, concat(tokens, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
     ]
-    features = PipelineModel(featurize).transform(_with_class_ids(examples, labels))
+    features = PipelineModel(featurize).transform(for_summaries(_with_class_ids(examples, labels)))
     return PipelineModel([*featurize, NaiveBayes(smoothing=0.1).fit(features), _label_names(labels)])
 
 

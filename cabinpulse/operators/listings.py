@@ -11,6 +11,7 @@ from cabinpulse.functions.json_codec import parse_json_object
 from cabinpulse.functions.text import clean_text
 from cabinpulse.functions.times import format_epoch
 from cabinpulse.operators.dedup import dedup_first_seen
+from cabinpulse.operators.sizing import broadcast_if_small
 from cabinpulse.session import materialize
 
 HTTP_OK = 200
@@ -53,7 +54,7 @@ def flatten_listings(responses: DataFrame) -> DataFrame:
 
 def tag_airline(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add the airline that each row's forum is about, dropping forums that are not followed."""
-    return rows.join(feeds.select("subreddit", "airline"), "subreddit")
+    return rows.join(broadcast_if_small(feeds.select("subreddit", "airline")), "subreddit")
 
 
 def followed_sightings(responses: DataFrame, feeds: DataFrame) -> DataFrame:

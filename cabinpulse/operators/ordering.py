@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinpulse.operators.sizing import task_count
 from cabinpulse.session import materialize
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the lower 33 bits.
@@ -63,7 +64,7 @@ def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFr
     The order is cut at its quantiles. A window runs within each range, and the maximum of the earlier ranges
     is joined on, so the rows are shuffled once.
     """
-    count = _RANGES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _RANGES_PER_TASK * task_count(rows)
     cuts = rows.approxQuantile(order_by, [step / count for step in range(1, count)], 0.25 / count) or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order_by, outputCol="_range").transform(rows)

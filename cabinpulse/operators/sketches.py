@@ -10,6 +10,7 @@ from cabinpulse.functions.text import word_tokens
 from cabinpulse.functions.times import millis_between
 from cabinpulse.operators.filters import filter_sentiment
 from cabinpulse.operators.messages import decode_messages, to_comments, with_known_time
+from cabinpulse.operators.sizing import for_summaries
 
 # HyperLogLog with 2^14 registers: at most 8 KiB, with a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -54,7 +55,7 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
     delay = millis_between("event_time", "published_at")
     quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        with_known_time(to_comments(decode_messages(records), "published_at"))
+        with_known_time(to_comments(decode_messages(for_summaries(records)), "published_at"))
         .groupBy("airline")
         .agg(F.count("*").alias("n"), quantiles.alias("at"))
         .select("airline", "n", *[F.col("at")[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)])
@@ -65,7 +66,7 @@ def frequent_complaint_terms(comments: DataFrame) -> DataFrame:
     """Find the words that make up about 0.5% or more of each airline's negative comments."""
     top = F.call_function("approx_top_k", F.lower("token"), F.lit(_MOST_FREQUENT_TERMS), F.lit(_TRACKED_TERMS))
     return (
-        filter_sentiment(comments)
+        filter_sentiment(for_summaries(comments))
         .select("airline", F.explode(word_tokens("text")).alias("token"))
         .groupBy("airline")
         .agg(top.alias("top"), F.count("*").alias("total_terms"))

@@ -12,7 +12,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.labels import CLASSES
+from cabinpulse.functions.labels import CLASSES, NEUTRAL
 from cabinpulse.functions.text import UNKNOWN
 from cabinpulse.ml import classifiers
 from cabinpulse.ml.embeddings import prepare_training, sentence_embeddings
@@ -50,8 +50,11 @@ def validly_labelled(posts: DataFrame) -> DataFrame:
     return prepare_training(posts).where(F.col("label").isin(*CLASSES))
 
 
-def _fit_and_test(rows: DataFrame, max_labels: int, store: TableStore) -> DataFrame:
-    """Train on the labelled posts that are not held out, and store the predictions for all others."""
+def _fit_and_test(rows: DataFrame, max_labels: int, untrained: str | None, store: TableStore) -> DataFrame:
+    """Train on the labelled posts that are not held out, and store the predictions for all others.
+
+    Without any post to train on, every prediction is `untrained`.
+    """
     trains = F.col("label").isNotNull() & (F.pmod("post_id", F.lit(HOLDOUT_EVERY)) != 0)
     others = rows.where(~trains).select("post_id", F.col("label").alias("actual"), "text")
     if labels := classifiers.commonest_labels(rows.where(trains), max_labels):
@@ -59,7 +62,7 @@ def _fit_and_test(rows: DataFrame, max_labels: int, store: TableStore) -> DataFr
         classifiers.save_model(model, store)
         predicted = classifiers.predict(model, others)
     else:
-        predicted = others.withColumn("predicted", F.lit(None).cast("string"))
+        predicted = others.withColumn("predicted", F.lit(untrained).cast("string"))
     with store.commit() as commit:
         outcomes = commit.replace(PREDICTIONS, predicted.drop("text"))
         report = commit.replace(HOLDOUT_REPORT, classifiers.holdout_report(outcomes)).first()
@@ -69,7 +72,7 @@ def _fit_and_test(rows: DataFrame, max_labels: int, store: TableStore) -> DataFr
 
 def train_holdout_classifier(posts: DataFrame, store: TableStore) -> DataFrame:
     """Learn sentiment from the posts' words alone, and return the predictions for the held-out posts."""
-    return _fit_and_test(validly_labelled(posts), len(CLASSES), store)
+    return _fit_and_test(validly_labelled(posts), len(CLASSES), NEUTRAL, store)
 
 
 def predict_complaint_reasons(posts: DataFrame, store: TableStore, max_reasons: int = 32) -> DataFrame:
@@ -79,7 +82,7 @@ def predict_complaint_reasons(posts: DataFrame, store: TableStore, max_reasons:
     """
     reason = F.when(~F.col("negativereason").isin("", UNKNOWN), F.col("negativereason"))
     complaints = filter_sentiment(posts, column="airline_sentiment").where(F.col("text").isNotNull())
-    return _fit_and_test(complaints.withColumn("label", reason), max_reasons, store)
+    return _fit_and_test(complaints.withColumn("label", reason), max_reasons, None, store)
 
 
 def _softmax_examples(posts: DataFrame, vectors: TokenTable, fold: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from cabinpulse.operators.ordering import assign_ids
 from cabinpulse.plans import history as jobs
 from cabinpulse.queries.common import LABEL_COUNTS_SQL, TOKENS_SQL, WEIGHT_SQL, fresh_database_table, fresh_store
 from cabinpulse.session import scratch_path
-from cabinpulse.sources.database import read_jdbc
+from cabinpulse.sources.database import Database, read_jdbc
 from cabinpulse.sources.tables import load_table
 from cabinpulse.sources.topics import FolderTopic
 from cabinpulse.streaming.sinks import write_topic
@@ -239,9 +239,11 @@ def publish_posts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def database_append_and_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append each upload's facts to a new database table, and read that table back."""
-    database, table = fresh_database_table(spark, jobs.FACTS)
+def database_append_and_scan(
+    spark: SparkSession, data_dir: str, target: tuple[Database, str] | None = None
+) -> DataFrame:
+    """Append each upload's facts to the `target` database and table, or to a new table, and read it back."""
+    database, table = target or fresh_database_table(spark, jobs.FACTS)
     for _, posts in jobs.uploads(_posts(spark, data_dir)):
         jobs.append_facts_to_database(posts, database, table)
     return read_jdbc(spark, database, table)

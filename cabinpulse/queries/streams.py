@@ -13,7 +13,7 @@ from cabinpulse.queries.common import LABEL_COUNTS_SQL, WEIGHT_SQL, bucket_sql,
 from cabinpulse.queries.listings import LABEL_LISTINGS_SQL, SIGHTINGS_SQL, fresh_crawl
 from cabinpulse.queries.messages import FIRST_MESSAGES_SQL
 from cabinpulse.queries.models import supplied_vectors
-from cabinpulse.sources.database import read_jdbc
+from cabinpulse.sources.database import Database, read_jdbc
 from cabinpulse.sources.tables import load_table
 from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, predictions, sinks
 from cabinpulse.streaming.replay import StartJob, replay_table
@@ -164,9 +164,11 @@ UNION ALL SELECT 'score', airline, time_bucket, NULL, score FROM ({live.SCORE_TR
 UNION ALL (SELECT 'latest', airline, event_time, id, NULL FROM stream_comments {live.NEWEST_FIRST_SQL} LIMIT 10)"""
 
 
-def stream_comments_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the comment stream into a new database table, and read that table back."""
-    database, table = fresh_database_table(spark, "stream_comments")
+def stream_comments_to_database(
+    spark: SparkSession, data_dir: str, target: tuple[Database, str] | None = None
+) -> DataFrame:
+    """Insert the comment stream into the `target` database and table, or into a new table, and read it back."""
+    database, table = target or fresh_database_table(spark, "stream_comments")
     _replay_comments(spark, data_dir, partial(sinks.stream_comments_to_database, database=database, table=table))
     return read_jdbc(spark, database, table)
 

@@ -5,14 +5,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# State is kept on disk, so the ids and buckets that a stream remembers are not limited by the heap.
-STREAMING_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str = "cabinpulse", local_cores: int | None = None) -> SparkSession:
     """Return a session for these jobs; without `local_cores`, spark-submit decides where it runs."""
@@ -31,12 +23,17 @@ def build_session(app_name: str = "cabinpulse", local_cores: int | None = None)
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="cabinpulse-")
     if context.getCheckpointDir() is None:

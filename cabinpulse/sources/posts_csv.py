@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabinpulse.session import materialize
+
 # Spark's defaults escape with a backslash, swallow NUL, end a record at any line break and trim on writing.
 RFC_4180 = {
     "escape": '"',
@@ -49,10 +51,8 @@ class ObjectStore:
         return options
 
 
-def _files_by_header(
-    spark: SparkSession, path: str, required: Sequence[str], options: Mapping[str, str]
-) -> dict[str, list[str]]:
-    """Group the files by their first line, which is '' if it cannot be a header with the required columns."""
+def _headers(spark: SparkSession, path: str, required: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """Give each `file` its first line as `header`, or '' if that cannot name all the required columns."""
     could_be_header = F.forall(F.lit(list(required)), lambda name: F.col("value").contains(name))
     first_lines = (
         spark.read.options(**options)
@@ -71,7 +71,7 @@ def _files_by_header(
     # File paths come as URIs, but are read as glob patterns.
     plain = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
     pattern = F.regexp_replace(plain, r"[\\*?\[\]{}]", r"\\$0")
-    return dict(sorted(first_lines.groupBy("header").agg(F.sort_array(F.collect_list(pattern))).collect()))
+    return materialize(first_lines.withColumn("file", pattern))
 
 
 def read_posts_csv(
@@ -93,17 +93,19 @@ def read_posts_csv(
     `multi_line=False` lets several tasks share a large file.
     """
     options = object_store.options() if object_store else {}
-    layouts = _files_by_header(spark, path, required, options)
+    headers = _headers(spark, path, required, options)
+    layouts = sorted(headers.groupBy("header").agg(F.min("file")).collect())
     if not layouts:
         raise ValueError(f"there is no CSV file with a header at {path}")
 
-    def read_layout(header: str, files: list[str]) -> DataFrame:
+    def read_layout(header: str, first_file: str) -> DataFrame:
         names = next(csv.reader([header.removeprefix("﻿")]))
         if not set(required) <= set(names):
-            raise ValueError(f"the header of {files[0]} does not name all of {', '.join(required)}")
+            raise ValueError(f"the header of {first_file} does not name all of {', '.join(required)}")
         reader = spark.read.options(**options, **RFC_4180, header="true", mode="FAILFAST")
         reader.options(multiLine=multi_line, lineSep="\r\n" if header.endswith("\r") else "\n")
-        source = path if len(layouts) == 1 else files
+        alike = headers.where(F.col("header") == header)
+        source = path if len(layouts) == 1 else sorted(row["file"] for row in alike.collect())
         if schema is None:
             return reader.csv(source, inferSchema=True)
         in_file_order = [
@@ -112,7 +114,7 @@ def read_posts_csv(
         ]
         return reader.csv(source, schema=StructType(in_file_order)).to(schema)
 
-    parts = [read_layout(header, files) for header, files in layouts.items()]
+    parts = [read_layout(*layout) for layout in layouts]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 

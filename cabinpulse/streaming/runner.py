@@ -4,10 +4,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cabinpulse.session import STREAMING_DEFAULTS
+from cabinpulse.session import is_local
 from cabinpulse.sources.store import Commit, TableStore
 
 
@@ -42,6 +42,20 @@ def reused(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream whose session does not name its own.
+
+    State is kept on disk, so the heap does not limit what a stream remembers. Its partitions are never merged
+    adaptively, so their number follows the cores; a cluster, which may still be growing, gets at least Spark's 200.
+    """
+    state_store, cores = "spark.sql.streaming.stateStore", spark.sparkContext.defaultParallelism
+    return {
+        f"{state_store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(cores if is_local(spark) else max(cores, 200)),
+    }
+
+
 def start_stream(
     rows: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
@@ -53,10 +67,10 @@ def start_stream(
     writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
 
     # A stream copies the session's settings when it starts, so the defaults need not outlast this call.
-    conf = rows.sparkSession.conf
-    unset = [name for name in STREAMING_DEFAULTS if conf.get(name, None) is None]
+    conf, defaults = rows.sparkSession.conf, _stream_defaults(rows.sparkSession)
+    unset = [name for name in defaults if conf.get(name, None) is None]
     for name in unset:
-        conf.set(name, STREAMING_DEFAULTS[name])
+        conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", settings.checkpoint).start()
     finally:

@@ -109,6 +109,7 @@ def test_json_is_accepted_exactly_when_it_is_one_whole_object(spark):
         *(whole[:place] for place in places),
         *(whole[:place] + whole[place + 1 :] for place in places),
         *(whole[:place] + junk + whole[place:] for place in places for junk in '"\\,}]{0 \t\''),
+        '{"_end": [1], "corrupt": "no", "items": 2}',
         *["{'a': 'x'}", '{"b": NaN}', "{},{}", '{}]}', '{},{"_end":0}]}', "[{}]", "null", "﻿{}", "{} // no"],
     ]
     accepted = apply(spark, lambda document: parse_json_object(document, "a: string").isNotNull(), documents)
