@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from cabinpulse.cli import batch, streams
+from cabinpulse.cli import batch, reports, streams
 from cabinpulse.session import build_session
 
 
@@ -12,7 +12,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cabinpulse", description="Airline sentiment analytics on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
     subparsers = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for command in (*batch.COMMANDS, *streams.COMMANDS):
+    for command in (*batch.COMMANDS, *streams.COMMANDS, *reports.COMMANDS):
         command.add_to(subparsers)
     return parser
 

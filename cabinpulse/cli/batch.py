@@ -1,18 +1,14 @@
-"""The commands that run once and end."""
+"""The commands that run a batch job."""
 
-import inspect
 from argparse import Namespace
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cabinpulse.cli import options
 from cabinpulse.cli.options import Command, option, required
 from cabinpulse.ml.stages import ContextPooler, WordVectorPooler
 from cabinpulse.ml.token_table import TokenTable
 from cabinpulse.plans import comments, history, training
-from cabinpulse.queries import archive, listings, live, messages, models, streams
-from cabinpulse.queries import history as history_queries
 from cabinpulse.sources.archive import read_archive_lines
 from cabinpulse.sources.files import read_file
 from cabinpulse.sources.listings import read_listings
@@ -96,52 +92,14 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train_sentiment_model(posts, pooler, store, epochs=args.epochs, learning_rate=args.learning_rate)
 
 
-def _emit(rows: DataFrame, args: Namespace) -> None:
-    if args.save:
-        rows.write.parquet(args.save)
-    else:
-        rows.show(args.rows, truncate=60)
-
-
-def show(spark: SparkSession, args: Namespace) -> None:
-    """Print a stored table, or save it as plain Parquet."""
-    _emit(TableStore(spark, args.store).read(args.table), args)
-
-
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The functions of `cabinpulse.queries` by name."""
-    return {
-        name: function
-        for module in (archive, history_queries, listings, live, messages, models, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
-        and function.__annotations__.get("return") is DataFrame
-        and not name.startswith("_")
-    }
-
-
-def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a data folder, and print or save its result."""
-    given = {name: vars(args)[name] for name in ("airline", "limit", "seconds") if vars(args)[name] is not None}
-    function = named_queries()[args.name]
-    if unknown := given.keys() - inspect.signature(function).parameters.keys():
-        raise SystemExit(f"{args.name} takes no --{min(unknown)}")
-    _emit(function(spark, args.data, **given), args)
-
-
 _POSTS_TO_STORE = [options.posts_input, options.output]
 _LOAD_NO = required("--load-no", "number of the upload", type=int)
-_STORE = required("--store", "root folder of the store to read")
-_RESULT = [
-    option("--save", "new folder for the whole result as Parquet"),
-    option("--rows", "how many rows to print otherwise", type=int, default=20),
-]
 
 COMMANDS = [
     Command(load_history, _POSTS_TO_STORE),
     Command(append_history, [*_POSTS_TO_STORE, _LOAD_NO]),
     Command(upsert_history, [*_POSTS_TO_STORE, _LOAD_NO]),
-    Command(export_history, [_STORE, options.database]),
+    Command(export_history, [options.store, options.database]),
     Command(history_dashboard, _POSTS_TO_STORE),
     Command(publish_posts, [options.posts_input, options.topic()]),
     Command(
@@ -156,7 +114,7 @@ COMMANDS = [
     Command(merge_messages, [options.topic(), options.output]),
     Command(backfill, [required("--archive", "folder of the CSV archive"), options.output]),
     Command(relabel, [options.scorer, options.output]),
-    Command(rollups, [_STORE, options.output]),
+    Command(rollups, [options.store, options.output]),
     Command(
         train,
         [
@@ -168,16 +126,4 @@ COMMANDS = [
             option("--learning-rate", "use gradient descent at this rate instead of L-BFGS", type=float),
         ],
     ),
-    Command(show, [_STORE, option("table", "name of the table"), *_RESULT]),
-    Command(
-        query,
-        [
-            option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
-            required("--data", "folder of the input tables"),
-            option("--airline", "the airline, for queries that take one"),
-            option("--limit", "how many comments, for the newest-comment queries", type=int),
-            option("--seconds", "the bucket width, for trend queries", type=int),
-            *_RESULT,
-        ],
-    ),
 ]

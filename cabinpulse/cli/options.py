@@ -49,6 +49,7 @@ def required(name: str, description: str, **details: object) -> Options:
     return option(name, description, required=True, **details)
 
 
+store = required("--store", "root folder of the store to read")
 output = required("--output", "root folder of the store that the job writes")
 
 
@@ -84,8 +85,11 @@ def make_topic(args: Namespace) -> Topic | None:
     return KafkaTopic(servers, name, batch_limit)
 
 
-def database(parser: ArgumentParser) -> None:
-    parser.add_argument("--jdbc-url", required=True, help="the database; login: JDBC_USER, JDBC_PASSWORD")
+def database(parser: ArgumentParser, or_store: bool = False) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--jdbc-url", help="the database; login: JDBC_USER, JDBC_PASSWORD")
+    if or_store:
+        source.add_argument("--store", help="root folder of the store to read")
     parser.add_argument("--jdbc-class", help="JDBC class to load, if the URL does not find it")
     parser.add_argument("--connections", type=int, default=Database.connections, help="most connections at once")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinpulse.cli import options
 from cabinpulse.cli.options import Command, option, required
 from cabinpulse.operators.trends import BUCKET_SECONDS
+from cabinpulse.plans.comments import COMMENTS
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.store import TableStore
 from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, predictions, sinks
@@ -112,7 +113,7 @@ COMMANDS = [
     Command(stream_ingest, [*_TOPIC_TO_STORE, option("--strict", "fail on bad JSON or times", action="store_true")]),
     Command(
         stream_to_database,
-        [options.topic(), options.database, option("--table", "its table", default="stream_comments"), options.stream],
+        [options.topic(), options.database, option("--table", "its table", default=COMMENTS), options.stream],
     ),
     Command(stream_totals, _TOPIC_TO_STORE),
     Command(stream_counts, [*_TOPIC_TO_STORE, _SECONDS, _LATENESS, option("--airline", "count only this airline")]),

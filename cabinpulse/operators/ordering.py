@@ -35,10 +35,9 @@ def number_rows(
     """Number the rows from `start` without gaps, in a new first column, and also give their count.
 
     Rows are sorted into ranges, and each range counts on from the sizes of those before it. The ranges are
-    sampled, so they are fixed in the shared folder before they are counted. With an empty `order_by` the rows
-    are numbered as they lie, without a shuffle.
+    sampled, so they are fixed in the shared folder before they are counted.
     """
-    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by) if order_by else rows
+    ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     places = {"_range": F.spark_partition_id(), "_place": place_in_partition()}
     placed = materialize(ordered.withColumns(places))
     sizes = dict(sorted(placed.groupBy("_range").count().collect()))  # One row per partition.
@@ -69,30 +68,28 @@ def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFr
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol=order_by, outputCol="_range").transform(rows)
 
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy("_range")
-        .agg(F.max(value).alias("_top"))
-        .select("_range", F.max("_top").over(earlier_ranges).alias("_carried"))
-    )
+    tops = ranged.dropna(subset=value).groupBy("_range").agg(F.max(value).alias("_carried"))
+    found = dict(tops.collect())  # At most `count` rows.
+    ranges, best = [], None
+    for number in range(len(splits) - 1):
+        ranges.append({"_range": float(number), "_carried": best})
+        best = max((top for top in (best, found.get(number)) if top is not None), default=None)
+    carried = rows.sparkSession.createDataFrame(pa.Table.from_pylist(ranges), tops.schema)
+
     so_far = Window.partitionBy("_range").orderBy(order_by).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.withColumn("_within", F.max(value).over(so_far))
-        .join(F.broadcast(carried), "_range", "left")  # At most `count` rows.
+        .join(F.broadcast(carried), "_range", "left")
         .select(*rows.columns, F.greatest("_within", "_carried").alias(name))
     )
 
 
-def top_k(
-    rows: DataFrame, order_by: Sequence[Column | str], k: int, per: Sequence[str] = (), name: str = "position"
-) -> DataFrame:
-    """Keep the first `k` rows, overall or `per` group, and number them from 1.
+def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, per: str) -> DataFrame:
+    """Keep the first `k` rows of each group, with their `position` from 1.
 
     Each task keeps only its own first `k` of a group before the shuffle, so a huge group costs no more than
     a small one. Spark plans this for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     check_limit(k)
-    if not per:
-        rows = rows.orderBy(*order_by).limit(k)
-    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*per).orderBy(*order_by)))
-    return ranked.where(F.col(name) <= k)
+    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(per).orderBy(*order_by)))
+    return ranked.where(F.col("position") <= k)

@@ -152,6 +152,15 @@ def newest_first() -> list[Column]:
     return [F.desc_nulls_first("event_time"), F.desc("id")]
 
 
+def newest_overall(comments: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` comments of the feed, with their `position` from 1."""
+    check_limit(limit)
+    entry = F.struct(F.col("event_time").isNull(), "event_time", "id", F.struct("*").alias("comment"))
+    feed = comments.orderBy(*newest_first()).limit(limit).agg(F.collect_list(entry).alias("feed"))
+    numbered = feed.select(F.posexplode(F.sort_array("feed", asc=False)))
+    return numbered.select((F.col("pos") + 1).alias("position"), "col.comment.*")
+
+
 def latest_comments(comments: DataFrame, airline: str | None = None, limit: int = SHOWN_COMMENTS) -> DataFrame:
     """The newest comments over all airlines, or of the one named.
 
@@ -160,7 +169,7 @@ def latest_comments(comments: DataFrame, airline: str | None = None, limit: int
     check_limit(limit)
     selected = filter_airline(comments, airline)
     ids = [row["id"] for row in selected.orderBy(*newest_first()).select("id").take(limit)]
-    newest = top_k(selected.where(F.col("id").isin(ids)), newest_first(), limit)
+    newest = newest_overall(selected.where(F.col("id").isin(ids)), limit)
     return newest.select(
         "position", "id", "airline", "sentiment", "text", time_label("event_time").alias("time_label")
     )
@@ -168,7 +177,7 @@ def latest_comments(comments: DataFrame, airline: str | None = None, limit: int
 
 def latest_comments_by_airline(comments: DataFrame, limit: int = SHOWN_COMMENTS) -> DataFrame:
     """The newest comments of every named airline."""
-    newest = top_k(named_airlines(comments), newest_first(), limit, per=["airline"])
+    newest = top_k(named_airlines(comments), newest_first(), limit, per="airline")
     return newest.select(
         "airline", "position", "id", "sentiment", "text", time_label("event_time").alias("time_label")
     )

@@ -6,7 +6,6 @@ from cabinpulse.operators import messages, rollups, sketches, trends
 from cabinpulse.operators.trends import BUCKET_SECONDS, SHOWN_BUCKETS, SHOWN_COMMENTS
 from cabinpulse.plans import comments as jobs
 from cabinpulse.queries.common import WEIGHT_SQL, bucket_sql, classified_sql, fresh_store, supplied_scorer
-from cabinpulse.session import scratch_path
 from cabinpulse.sources import by_day
 from cabinpulse.sources.tables import load_table
 
@@ -241,9 +240,9 @@ GROUP BY airline"""
 
 def store_comments_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the comments by event day, and report what each stored day holds."""
-    path = scratch_path(spark, "comments-by-day")
-    by_day.write_comments_by_day(_comments(spark, data_dir), path)
-    return by_day.describe_days(by_day.read_comments_by_day(spark, path))
+    store = fresh_store(spark, "comments-by-day")
+    by_day.write_comments_by_day(_comments(spark, data_dir), store)
+    return by_day.describe_days(by_day.read_comments_by_day(store))
 
 
 STORE_COMMENTS_BY_DAY_SQL = """

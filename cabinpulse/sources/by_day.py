@@ -1,36 +1,50 @@
-"""Comments in a Parquet table partitioned by event date, so that time-bound queries read only their days."""
+"""Comments partitioned by event date, so that time-bound queries read only their days.
+
+The store's notes name the folder of each day, which lets a day be replaced in one step while it is being read.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from cabinpulse.schemas import COMMENT_FIELDS, COMMENTS
+from cabinpulse.sources.store import TableStore
+
+_PARTITION = "event_date="
+# Spark's name for the partition of nulls.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
-_STORED = StructType([*COMMENTS, StructField("event_date", DateType())])
+def _with_date(comments: DataFrame) -> DataFrame:
+    return comments.select(*COMMENT_FIELDS, F.col("event_time").cast("date").alias("event_date"))
 
 
-def write_comments_by_day(comments: DataFrame, path: str) -> None:
+def write_comments_by_day(comments: DataFrame, store: TableStore) -> None:
     """Store the comments under their event dates, replacing those dates and leaving all others alone.
 
     Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
     """
-    dated = comments.select(*COMMENT_FIELDS, F.col("event_time").cast("date").alias("event_date"))
-    writer = dated.hint("rebalance", "event_date").write.partitionBy("event_date")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    with store.commit() as commit:
+        folder = commit.new_folder("days")
+        balanced = _with_date(comments).hint("rebalance", "event_date")
+        balanced.write.partitionBy("event_date").parquet(store.root.path(folder))
+        written = [name for name in store.root.names(folder) if name.startswith(_PARTITION)]
+        days = {name.removeprefix(_PARTITION): f"{folder}/{name}" for name in written}
+        commit.notes["days"] = commit.notes.get("days", {}) | days
 
 
-def read_comments_by_day(
-    spark: SparkSession, path: str, first: date | None = None, last: date | None = None
-) -> DataFrame:
+def read_comments_by_day(store: TableStore, first: date | None = None, last: date | None = None) -> DataFrame:
     """Read the days from `first` to `last` inclusive. Comments without a time come only without bounds."""
-    comments = spark.read.schema(_STORED).parquet(path)
-    if first is not None:
-        comments = comments.where(F.col("event_date") >= first)
-    if last is not None:
-        comments = comments.where(F.col("event_date") <= last)
-    return comments
+
+    def wanted(day: str) -> bool:
+        if first is None and last is None:
+            return True
+        return day != _UNDATED and str(first or date.min) <= day <= str(last or date.max)
+
+    days = store.snapshot().notes.get("days", {})
+    folders = [store.root.path(folder) for day, folder in days.items() if wanted(day)]
+    return _with_date(store.spark.read.schema(COMMENTS).parquet(*folders))
 
 
 def describe_days(stored: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """Folders and small files on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -35,19 +38,15 @@ class Folder:
         return self._fs.getContentSummary(self._locate(name)).getLength()
 
     def read_bytes(self, name: str) -> bytes:
-        stream = self._fs.open(self._locate(name))
-        try:
+        with closing(self._fs.open(self._locate(name))) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def write_bytes(self, name: str, content: bytes) -> None:
-        """Write a new file; fails if there is one."""
-        stream = self._fs.create(self._locate(name), False)
-        try:
+        """Write a new file, which appears whole or not at all; fails if there is one."""
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._locate(draft), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
+        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or subfolder; fails if the new name is taken."""
@@ -68,16 +67,23 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 def append_files(spark: SparkSession, writer: DataFrameWriter, path: str, part: str | None = None) -> None:
     """Add files to a folder, leaving its earlier files alone.
 
-    With `part`, they go to a subfolder of that name and the call can be repeated: a finished part is kept as
-    it is, and an unfinished one is written anew.
+    With `part`, they go to a subfolder of that name and the call can be repeated after a stop at any point: the
+    files are written out of readers' sight, a receipt names the finished draft, and only that draft is moved in.
     """
     if part is None:
         writer.mode("append").save(path)
         return
-    folder = Folder(spark, path)
-    if not folder.exists(f"{part}/_SUCCESS"):
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").save(folder.path(part))
+    folder, receipt = Folder(spark, path), f"_receipts/{part}"
+    if not folder.exists(receipt):
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        writer.save(folder.path(draft))
+        folder.write_bytes(receipt, draft.encode())
+    draft = folder.read_bytes(receipt).decode()
+    if folder.exists(draft) and not folder.exists(part):
+        folder.rename(draft, part)
+    # An object store moves a folder file by file, so a stop may have left some behind.
+    for name in set(folder.names(draft)) - set(folder.names(part)):
+        folder.rename(f"{draft}/{name}", f"{part}/{name}")
 
 
 def read_folder(

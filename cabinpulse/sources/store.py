@@ -117,10 +117,9 @@ class Commit(Snapshot):
         """
         return self._add(name, rows.withColumn("_version", F.lit(self.version).cast("long")), keys)
 
-    def drop(self, *names: str) -> None:
-        """Leave tables out of this version."""
-        for name in names:
-            self._tables.pop(name, None)
+    def drop(self, name: str) -> None:
+        """Leave a table out of this version."""
+        self._tables.pop(name, None)
 
     def cancel(self) -> None:
         """Leave the store as it was."""
@@ -188,9 +187,8 @@ class TableStore:
             for folder in commit.written:
                 self.root.remove(folder)
             return
-        draft, manifest = f"{_VERSIONS}/draft-{uuid.uuid4().hex}", _manifest_name(commit.version)
-        self.root.write_bytes(draft, commit.manifest().encode())
-        self.root.rename(draft, manifest)
+        manifest = _manifest_name(commit.version)
+        self.root.write_bytes(manifest, commit.manifest().encode())
         self._retire(made=commit.written | {manifest}, needed=commit.folders() | {manifest})
 
     def _newest_version(self) -> int:

@@ -35,7 +35,7 @@ def stream_latest_comments(
     check_limit(limit)
 
     def refresh(commit: Commit, batch: DataFrame) -> None:
-        newest = top_k(_with_retained(commit, batch), trends.newest_first(), limit, per=["airline"])
+        newest = top_k(_with_retained(commit, batch), trends.newest_first(), limit, per="airline")
         commit.replace(LATEST_COMMENTS, newest)
 
     return stream_to_store(comments, store, refresh, settings)
@@ -44,8 +44,8 @@ def stream_latest_comments(
 def read_latest_comments(store: TableStore, limit: int = trends.SHOWN_COMMENTS) -> DataFrame:
     """Read the airlines' lists, with an `overall_position` on the newest `limit` comments of them all."""
     lists = store.read(LATEST_COMMENTS)
-    overall = top_k(lists, trends.newest_first(), limit, name="overall_position").select("id", "overall_position")
-    return lists.join(overall, "id", "left").select(
+    overall = trends.newest_overall(lists.select("id", "event_time"), limit)
+    return lists.join(overall.select("id", F.col("position").alias("overall_position")), "id", "left").select(
         "airline", "position", "overall_position", "id", "event_time", "sentiment", "text"
     )
 
@@ -89,7 +89,7 @@ def stream_dashboard(
             axis = trends.latest_buckets(both, buckets)
             recent = trends.keep_latest_buckets(both, axis)
             cells = commit.replace(RECENT_CELLS, recent.groupBy("time_bucket", *by).agg(*sums("n")))
-            latest = commit.replace(LATEST_COMMENTS, top_k(_with_retained(commit, batch), trends.newest_first(), limit))
+            latest = commit.replace(LATEST_COMMENTS, trends.newest_overall(_with_retained(commit, batch), limit))
         commit.replace(LIVE_PANELS, live_panels(cells, axis, latest))
 
     return stream_to_store(comments, store, refresh, settings)

@@ -15,9 +15,7 @@ from cabinpulse.sources.archive import read_archive
 from cabinpulse.sources.database import read_jdbc
 from cabinpulse.sources.store import Commit
 from cabinpulse.sources.topics import FolderTopic
-from tests.helpers import Stopped, assert_rows, at, frame, listing, message, rows_of, stop
-
-HISTORY_TABLES = (history.FACTS, history.SENTIMENT_TOTALS, history.REASON_TOTALS)
+from tests.helpers import Stopped, assert_rows, at, frame, listing, message, rows_of, session_settings, stop
 
 
 @pytest.fixture
@@ -36,20 +34,20 @@ def polls(spark, *pages):
 
 def test_the_history_job_replaces_all_three_tables_or_none(store, posts, monkeypatch):
     expected = [
-        [(1, "B", "negative", "Late"), (2, "B", "mixed", "Late"), (3, None, "positive", None)],
-        [(1, "B", 0, 1, 0), (2, None, 1, 0, 0)],
-        [(1, "Late", 2), (2, None, 1)],
+        [(1, "B", "negative", "Late", None), (2, "B", "mixed", "Late", None), (3, None, "positive", None, None)],
+        [(1, "B", 0, 1, 0, None), (2, None, 1, 0, 0, None)],
+        [(1, "Late", 2, None), (2, None, 1, None)],
     ]
     history.build_history(posts, store)
-    assert contents(store, HISTORY_TABLES) == expected
+    assert contents(store, history.TABLES) == expected
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(history, "reason_counts", stop)
         history.build_history(posts.where("post_id = 10"), store)
-    assert contents(store, HISTORY_TABLES) == expected
+    assert contents(store, history.TABLES) == expected
 
     history.build_history(posts, store)
-    assert contents(store, HISTORY_TABLES) == expected
+    assert contents(store, history.TABLES) == expected
 
 
 def test_posts_without_ids_are_loaded_and_exported_to_a_database(spark, store, posts):
@@ -57,16 +55,25 @@ def test_posts_without_ids_are_loaded_and_exported_to_a_database(spark, store, p
     database, _ = fresh_database_table(spark, "unused")
     for _ in range(2):
         history.export_history(store, database)
-    exported = [rows_of(read_jdbc(spark, database, table)) for table in HISTORY_TABLES]
-    assert exported == contents(store, HISTORY_TABLES)
+    exported = [rows_of(read_jdbc(spark, database, table)) for table in history.TABLES]
+    assert exported == contents(store, history.TABLES)
     assert [row[:2] for row in exported[0]] == [(1, None), (2, "B"), (3, "B")]
 
 
+def test_posts_that_are_all_alike_are_still_numbered_by_many_tasks(spark, store):
+    alike = spark.range(0, 4000, numPartitions=4).select(F.lit("A").alias("airline")).to(POSTS)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history.build_history(alike, store)
+    facts = store.read(history.FACTS)
+    assert_rows(facts.select("id"), [(n,) for n in range(1, 4001)])
+    assert facts.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 1000
+
+
 def test_appended_uploads_number_on_and_leave_earlier_rows(store, posts):
-    history.append_history(posts, store, 1)
-    before = contents(store, HISTORY_TABLES)
+    history.build_history(posts, store)
+    before = contents(store, history.TABLES)
     history.append_history(posts, store, 2)
-    for earlier, now in zip(before, contents(store, HISTORY_TABLES), strict=True):
+    for earlier, now in zip(before, contents(store, history.TABLES), strict=True):
         assert now[: len(earlier)] == earlier
         assert [row[0] for row in now] == list(range(1, 2 * len(earlier) + 1))
 
@@ -78,7 +85,7 @@ def test_an_upload_counts_wholly_once_or_not_at_all(store, posts, monkeypatch):
         history.upsert_history_totals(posts, store, 2)
     assert history.upsert_history_totals(posts, store, 2)
     assert not history.upsert_history_totals(posts, store, 5)
-    assert contents(store, HISTORY_TABLES[1:]) == [
+    assert contents(store, history.TABLES[1:]) == [
         [(None, 2, 0, 0, 2, 5), ("B", 0, 2, 0, 2, 5)],
         [(None, 2, 2, 5), ("Late", 4, 2, 5)],
     ]

@@ -45,7 +45,9 @@ def test_the_history_goes_from_csv_to_a_store_a_database_and_a_topic(spark, run,
     write_posts_csv(posts, str(tmp_path / "csv"))
     run("load-history --input OUT/csv --output OUT/history")
     run(f"export-history --store OUT/history --jdbc-url {database.url}")
-    assert_rows(read_jdbc(spark, database, "total_sentiments"), [(1, "A", 1, 1, 0)])
+    assert_rows(read_jdbc(spark, database, "total_sentiments"), [(1, "A", 1, 1, 0, None)])
+    run(f"panel scores --jdbc-url {database.url}")
+    assert "0.5" in capsys.readouterr().out
     run("show --store OUT/history data_airline")
     assert "Late" in capsys.readouterr().out
 
@@ -57,6 +59,28 @@ def test_the_history_goes_from_csv_to_a_store_a_database_and_a_topic(spark, run,
     assert FolderTopic(str(tmp_path / "topic")).read(spark).count() == 2
 
 
+def test_the_panels_are_answered_from_the_stored_tables(spark, run, tmp_path, odd_dir):
+    run("load-history --input DATA/history_posts.parquet --format parquet --output OUT/store")
+    run("load-comments --input DATA/stream_comments.parquet --output OUT/store")
+    panels = {
+        "totals": history.SENTIMENT_TOTALS_SQL,
+        "drilldown": history.SENTIMENT_DRILLDOWN_SQL,
+        "volumes": history.VOLUME_CHART_SQL,
+        "scores": history.AIRLINE_SENTIMENT_SCORE_SQL,
+        "reasons": history.REASONS_RANKED_SQL,
+        "airline_reasons": history.NEGATIVE_REASONS_BY_AIRLINE_SQL,
+        "live_trend": live.TRENDING_TOTALS_SQL,
+        "airline_trend --airline ZorvaneAir": live.TRENDING_BY_AIRLINE_SQL,
+        "live_scores --seconds 5": live.SCORE_TREND_SQL,
+        "latest": live.LATEST_COMMENTS_SQL,
+    }
+    for number, (panel, sql) in enumerate(panels.items()):
+        run(f"panel {panel} --store OUT/store --save OUT/{number}")
+        assert_matches_sql(spark.read.parquet(str(tmp_path / str(number))), sql, odd_dir)
+    with pytest.raises(SystemExit, match="missing a required argument: 'airline'"):
+        run("panel airline_trend --store OUT/store")
+
+
 def test_a_csv_without_a_needed_column_fails_before_anything_is_written(run, tmp_path):
     (tmp_path / "posts.csv").write_text("airline,text\nA,x\n")
     with pytest.raises(ValueError, match="negativereason"):
@@ -74,7 +98,7 @@ def test_dashboards_rollups_and_queries_give_their_sql_results(spark, run, store
     run("query latest_comments --data DATA --limit 3 --save OUT/latest")
     top_three = f"SELECT * FROM ({live.LATEST_COMMENTS_SQL}) WHERE position <= 3"
     assert_matches_sql(spark.read.parquet(str(tmp_path / "latest")), top_three, odd_dir)
-    with pytest.raises(SystemExit, match="takes no --limit"):
+    with pytest.raises(SystemExit, match="unexpected keyword argument 'limit'"):
         run("query sentiment_totals --data DATA --limit 3")
 
 
@@ -88,8 +112,8 @@ def test_a_crawls_archive_and_topic_rebuild_the_same_comments_table(run, stored,
     assert_matches_sql(stored("crawl", "messages"), listings.LABEL_LISTINGS_SQL, odd_dir)
     run("merge-messages --topic OUT/topic --output OUT/merged")
     run("backfill --archive OUT/archive --output OUT/recovered")
-    assert stored("merged", "comments").count() == stored("crawl", "messages").count()
-    assert_rows(stored("merged", "comments"), rows_of(stored("recovered", "comments")))
+    assert stored("merged", "stream_comments").count() == stored("crawl", "messages").count()
+    assert_rows(stored("merged", "stream_comments"), rows_of(stored("recovered", "stream_comments")))
 
 
 @pytest.mark.usefixtures("landed")
@@ -107,7 +131,7 @@ def test_one_command_runs_the_whole_live_path(run, stored, odd_dir):
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [
-        ("stream-ingest --topic OUT/records", "comments", 5),
+        ("stream-ingest --topic OUT/records", "stream_comments", 5),
         ("stream-totals --topic OUT/records", "airline_totals", 3),
         ("stream-counts --topic OUT/records --airline A", "bucket_counts", 1),
         ("stream-scores --topic OUT/records --seconds 60", "bucket_scores", 3),
@@ -135,5 +159,5 @@ def test_a_model_trained_without_pretrained_vectors_labels_a_stream_and_the_stor
 
     run("load-comments --input DATA/stream_comments.parquet --output OUT/comments")
     run("relabel --model OUT/model --output OUT/comments")
-    labels = {row[0] for row in rows_of(stored("comments", "comments").select("sentiment"))}
+    labels = {row[0] for row in rows_of(stored("comments", "stream_comments").select("sentiment"))}
     assert labels <= {"negative", "neutral", "positive"}

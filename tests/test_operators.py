@@ -30,9 +30,9 @@ def test_ids_follow_the_order_across_ranges_however_the_input_is_split(spark, pa
         assert_rows(assign_ids(rows, ["key"], start=2**40), enumerate(sorted(keys), 2**40))
 
 
-def test_rows_without_an_order_still_get_gapless_ids(spark):
-    rows = spark.range(0, 1000, numPartitions=9).where("id < 100 OR id > 700").select(F.lit("same"))
-    assert [row[0] for row in rows_of(assign_ids(rows, []))] == list(range(1, 400))
+def test_rows_that_sort_alike_still_get_gapless_ids(spark):
+    rows = spark.range(0, 1000, numPartitions=9).where("id < 100 OR id > 700").select(F.lit("same").alias("key"))
+    assert [row[0] for row in rows_of(assign_ids(rows, ["key"]))] == list(range(1, 400))
 
 
 def test_the_running_maximum_carries_across_ranges(spark):

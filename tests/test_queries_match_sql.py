@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from cabinpulse.cli.batch import named_queries
+from cabinpulse.cli.reports import named_queries
 from tests.helpers import assert_matches_sql
 
 WITH_SQL = [

@@ -2,9 +2,9 @@
 
 import csv
 import json
+import shutil
 from datetime import date, datetime
 from itertools import product
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -17,10 +17,11 @@ from cabinpulse.session import scratch_path, shared_folder
 from cabinpulse.sources import database as databases
 from cabinpulse.sources.archive import append_to_archive, read_archive, read_archive_lines
 from cabinpulse.sources.by_day import read_comments_by_day, write_comments_by_day
+from cabinpulse.sources.files import Folder
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.posts_csv import ObjectStore, read_posts_csv, write_posts_csv
 from cabinpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
-from tests.helpers import assert_rows, at, final_plan, frame, read_rows, rows_of, session_settings
+from tests.helpers import Stopped, assert_rows, at, frame, read_rows, rows_of, session_settings, stop
 from tests.odd_tables import TEXTS
 
 AWKWARD_POSTS = [(n, 1, " A ", "NA", "", text) for n, text in enumerate([*TEXTS, "\\", '""', "\r", "\n", "a\0b"])]
@@ -133,19 +134,44 @@ def test_an_unclosed_quote_never_swallows_the_next_archive_line(spark, tmp_path)
     assert_rows(read_archive_lines(spark, str(tmp_path)), enumerate(expected, 1))
 
 
-def test_one_day_is_read_or_rewritten_without_touching_the_others(spark, tmp_path):
-    path, day = str(tmp_path / "days"), date(2025, 3, 4)
-    comments = frame(spark, [(1, at(0)), (2, at(86400)), (3, None)], COMMENTS)
-    write_comments_by_day(comments, path)
-    write_comments_by_day(comments, path)
-    others = {file for file in Path(path).rglob("part-*") if str(day) not in str(file)}
+def test_one_day_is_read_or_rewritten_without_touching_the_others(spark, store):
+    def other_files():
+        return {file for file in read_comments_by_day(store).inputFiles() if str(day) not in file}
 
-    write_comments_by_day(frame(spark, [(4, at(86401))], COMMENTS), path)
-    assert all(file.exists() for file in others)
-    assert_rows(read_comments_by_day(spark, path).select("id"), [(1,), (3,), (4,)])
-    one_day = read_comments_by_day(spark, path, day, day)
-    assert_rows(one_day.select("id"), [(4,)])
-    assert "PartitionFilters: [isnotnull(event_date" in final_plan(one_day)
+    day = date(2025, 3, 4)
+    for _ in range(2):
+        write_comments_by_day(frame(spark, [(1, at(0)), (2, at(86400)), (3, None)], COMMENTS), store)
+    untouched = other_files()
+
+    write_comments_by_day(frame(spark, [(4, at(86401))], COMMENTS), store)
+    assert other_files() == untouched
+    assert_rows(read_comments_by_day(store).select("id"), [(1,), (3,), (4,)])
+    assert_rows(read_comments_by_day(store, last=day).select("id"), [(1,), (4,)])
+    one_day = read_comments_by_day(store, day, day)
+    assert_rows(one_day.select("id", "event_date"), [(4, day)])
+    assert len(one_day.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("step", ["write_bytes", "read_bytes"])
+def test_a_part_is_unseen_after_a_stop_and_written_once_by_the_next_try(spark, tmp_path, monkeypatch, step):
+    comments = frame(spark, [(1,), (2,), (3,)], COMMENTS)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, step, stop)
+        append_to_archive(comments, str(tmp_path), "part")
+    assert read_archive(spark, str(tmp_path)).isEmpty()
+    append_to_archive(comments, str(tmp_path), "part")
+    assert_rows(read_archive(spark, str(tmp_path)), rows_of(comments))
+
+
+def test_a_part_that_was_moved_only_half_way_is_completed(spark, tmp_path, monkeypatch):
+    comments = frame(spark, [(1,), (2,), (3,)], COMMENTS).repartition(3)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Folder, "read_bytes", stop)
+        append_to_archive(comments, str(tmp_path), "part")
+    (tmp_path / "part").mkdir()
+    shutil.copy(min(tmp_path.rglob("part-*.txt")), tmp_path / "part")
+    append_to_archive(comments, str(tmp_path), "part")
+    assert_rows(read_archive(spark, str(tmp_path)), rows_of(comments))
 
 
 def test_published_posts_decode_to_the_table(spark, odd_dir):
