@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from cabinpulse.cli import batch, reports, streams
 from cabinpulse.session import build_session
 
@@ -18,8 +20,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
+    """Run the job that the arguments name, in the active session if there is one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabinpulse").setLevel(logging.INFO)
-    args.run(build_session(f"cabinpulse {args.job}", args.local), args)
+    borrowed = SparkSession.getActiveSession()
+    spark = borrowed or build_session(f"cabinpulse {args.job}", args.local)
+    try:
+        args.run(spark, args)
+    finally:
+        if borrowed is None:
+            spark.stop()

@@ -13,7 +13,8 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 def _quote(value: Column) -> Column:
     text = F.coalesce(value.cast("string"), F.lit(""))
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(r'[",\r\n]'), quoted).otherwise(text)
+    special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
+    return F.when(special, quoted).otherwise(text)
 
 
 def _unquote(field: Column) -> Column:

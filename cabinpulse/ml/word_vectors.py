@@ -21,29 +21,37 @@ from cabinpulse.ml.arrays import split_tokens, to_lists, to_matrix
 from cabinpulse.session import materialize
 
 _SLOTS = 512
+_BYTES_PER_COUNT = 4 << 20
 # Raising the neighbours' counts to this power keeps rare ones from dominating.
 _SMOOTHING = 0.75
 
 
+def _count_pairs(texts: pa.Array, window: int) -> pa.RecordBatch:
+    tokens = split_tokens(texts)
+    coded = tokens.flatten().dictionary_encode()
+    words, owners = coded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(tokens).to_numpy()
+    hashes = [zlib.crc32(word.lower().encode()) for word in coded.dictionary.to_pylist()]
+    slots = np.array(hashes, np.int64)[words] % _SLOTS
+    pairs = []
+    for gap in range(1, window + 1):
+        left = np.flatnonzero(owners[:-gap] == owners[gap:])
+        pairs += [words[left] * _SLOTS + slots[left + gap], words[left + gap] * _SLOTS + slots[left]]
+    cells, n = np.unique(np.concatenate(pairs), return_counts=True)
+    return pa.record_batch({"token": coded.dictionary.take(cells // _SLOTS), "slot": cells % _SLOTS, "n": n})
+
+
 def neighbour_counts(texts: DataFrame, window: int) -> DataFrame:
     """Count how often each `token` has a word of each `slot` within `window` places.
 
-    There are `2 * window` pairs for every word of text, so each batch is counted before it becomes rows.
+    There are `2 * window` pairs for every word, so they are counted a few megabytes of text at a time before they
+    become rows.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens = split_tokens(batch["text"])
-            coded = tokens.flatten().dictionary_encode()
-            words, owners = coded.indices.to_numpy().astype(np.int64), pc.list_parent_indices(tokens).to_numpy()
-            hashes = [zlib.crc32(word.lower().encode()) for word in coded.dictionary.to_pylist()]
-            slots = np.array(hashes, np.int64)[words] % _SLOTS
-            pairs = []
-            for gap in range(1, window + 1):
-                left = np.flatnonzero(owners[:-gap] == owners[gap:])
-                pairs += [words[left] * _SLOTS + slots[left + gap], words[left + gap] * _SLOTS + slots[left]]
-            cells, n = np.unique(np.concatenate(pairs), return_counts=True)
-            yield pa.record_batch({"token": coded.dictionary.take(cells // _SLOTS), "slot": cells % _SLOTS, "n": n})
+            step = 1 + len(batch) * _BYTES_PER_COUNT // (1 + batch.nbytes)
+            for start in range(0, len(batch), step):
+                yield _count_pairs(batch["text"].slice(start, step), window)
 
     counted = texts.select("text").mapInArrow(count, "token string, slot long, n long")
     return counted.groupBy("token", "slot").agg(F.sum("n").alias("n"))

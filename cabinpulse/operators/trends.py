@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import sentiment_weight
 from cabinpulse.functions.text import display_label, or_unknown
-from cabinpulse.functions.times import time_bucket, time_label
+from cabinpulse.functions.times import check_bucket_width, time_label
 from cabinpulse.operators.filters import filter_airline, named_airlines
 from cabinpulse.operators.ordering import assign_ids, check_limit, top_k
 from cabinpulse.operators.series import align_series, collect_series, densify_charts, densify_series
@@ -20,8 +20,8 @@ SHOWN_COMMENTS = 10
 
 def with_buckets(comments: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add `time_bucket`, leaving out comments without a time."""
-    timed = comments.where(F.col("event_time").isNotNull())
-    return timed.withColumn("time_bucket", time_bucket("event_time", seconds))
+    check_bucket_width(seconds)
+    return comments.withColumn("time_bucket", F.window("event_time", f"{seconds} seconds")["start"])
 
 
 def count_measures() -> list[Column]:

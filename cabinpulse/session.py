@@ -5,14 +5,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # A crawl checkpoints each batch that it numbers, and would otherwise keep them all.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job's streams run more than Spark's 100 generated classes per batch; these two let them stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(app_name: str = "cabinpulse", local_cores: int | None = None) -> SparkSession:
     """Return a session for these jobs; without `local_cores`, spark-submit decides where it runs."""
-    builder = (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS)
     if local_cores is not None:
         builder = (
             builder.master(f"local[{local_cores}]")

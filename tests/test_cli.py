@@ -19,7 +19,7 @@ from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, sessi
 @pytest.fixture
 def run(spark, tmp_path, odd_dir):
     """Runs a command line in which OUT stands for the test's folder and DATA for the odd tables."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "UTC", "spark.sql.shuffle.partitions": 2}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         yield lambda line: main([word.replace("OUT", str(tmp_path)).replace("DATA", odd_dir) for word in line.split()])
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cabinpulse.functions import labels, text, times
 from cabinpulse.functions.csv_codec import csv_fields, csv_record
 from cabinpulse.functions.json_codec import decode_message, encode_json, parse_json_object
-from cabinpulse.ml.token_table import split_tokens
+from cabinpulse.ml.arrays import split_tokens
+from cabinpulse.operators.trends import with_buckets
 from tests.helpers import frame, message, tokens_of
 
 EPOCH = datetime(1970, 1, 1)
@@ -60,6 +61,8 @@ def test_buckets_are_floored_to_the_epoch(spark, moments, seconds):
     moments = [*moments, datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59, 1)]
     expected = [moment - (moment - EPOCH) % timedelta(seconds=seconds) for moment in moments]
     assert apply(spark, lambda time: times.time_bucket(time, seconds), moments, "timestamp_ntz") == expected
+    rows = frame(spark, [(moment,) for moment in [*moments, None]], "event_time timestamp_ntz")
+    assert with_buckets(rows, seconds).toArrow()["time_bucket"].to_pylist() == expected
     assert apply(spark, lambda t: times.from_instant(times.to_instant(t)), moments, "timestamp_ntz") == moments
 
 
