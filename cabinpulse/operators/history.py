@@ -75,7 +75,8 @@ def sentiment_drilldown(counts: DataFrame) -> DataFrame:
     ranked = assign_ids(cells, ["label", F.desc("volume"), F.asc_nulls_last("airline")], name="place")
     totals = ranked.groupBy("label").agg(F.min("place").alias("first"), F.sum("n").alias("total"))
     position = F.col("place") - F.col("first") + 1
-    filled = ranked.join(totals, "label").select("label", position.alias("position"), "airline", "n", "total")
+    with_totals = ranked.join(F.broadcast(totals), "label")  # One row per label.
+    filled = with_totals.select("label", position.alias("position"), "airline", "n", "total")
 
     labels = F.lit([label.capitalize() for label in CHART_ORDER])
     unused = totals.agg(F.array_except(labels, F.collect_list("label")).alias("labels")).select(

@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int = _MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of short rows for broadcast if it has at most `max_rows`; a larger one joins by shuffle."""
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+def broadcast_if_small(lookup: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
+    """Mark a table of short rows for broadcast if there are few enough; a larger one joins by shuffle.
+
+    `made_from` is a table with at least as many rows that is cheaper to count.
+    """
+    counted = lookup if made_from is None else made_from
+    return F.broadcast(lookup) if counted.count() <= MAX_BROADCAST_ROWS else lookup
 
 
 def task_count(rows: DataFrame) -> int:

@@ -32,9 +32,6 @@ COEFFICIENTS = "coefficients"
 CENTRES = "centres"
 WORD_VECTORS = "word_vectors"
 
-# One post in this many is kept from training, to test the model on.
-HOLDOUT_EVERY = 5
-
 
 def train_sentiment_model(
     posts: DataFrame, pooler: Pooler, store: TableStore, **tuning: object
@@ -50,12 +47,17 @@ def validly_labelled(posts: DataFrame) -> DataFrame:
     return prepare_training(posts).where(F.col("label").isin(*CLASSES))
 
 
+def is_held_out() -> Column:
+    """True for the fifth of the posts that is kept from training, to test a model on."""
+    return F.pmod("post_id", F.lit(5)) == 0
+
+
 def _fit_and_test(rows: DataFrame, max_labels: int, untrained: str | None, store: TableStore) -> DataFrame:
     """Train on the labelled posts that are not held out, and store the predictions for all others.
 
     Without any post to train on, every prediction is `untrained`.
     """
-    trains = F.col("label").isNotNull() & (F.pmod("post_id", F.lit(HOLDOUT_EVERY)) != 0)
+    trains = F.col("label").isNotNull() & ~is_held_out()
     others = rows.where(~trains).select("post_id", F.col("label").alias("actual"), "text")
     if labels := classifiers.commonest_labels(rows.where(trains), max_labels):
         model = classifiers.fit_word_classifier(rows.where(trains), labels)

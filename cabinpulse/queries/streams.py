@@ -5,11 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cabinpulse.ml.stages import WordVectorPooler
+from cabinpulse.operators.history import normalize_posts
 from cabinpulse.plans.comments import COMMENTS
 from cabinpulse.plans.crawl import MESSAGES
+from cabinpulse.plans.history import FACTS
 from cabinpulse.plans.training import train_sentiment_model, validly_labelled
 from cabinpulse.queries import live
 from cabinpulse.queries.common import LABEL_COUNTS_SQL, WEIGHT_SQL, bucket_sql, fresh_database_table, fresh_store
+from cabinpulse.queries.history import NUMBER_HISTORY_FACTS_SQL
 from cabinpulse.queries.listings import LABEL_LISTINGS_SQL, SIGHTINGS_SQL, fresh_crawl
 from cabinpulse.queries.messages import FIRST_MESSAGES_SQL
 from cabinpulse.queries.models import supplied_vectors
@@ -69,13 +72,35 @@ SELECT comment_id, min(fetch_id) AS first_fetch_id, first(body ORDER BY fetch_id
 FROM {SIGHTINGS_SQL} WHERE comment_id IS NOT NULL GROUP BY comment_id"""
 
 
-def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop repeated comments from the listing stream without ever forgetting an id, and give the ids that passed."""
+    store = fresh_store(spark, "sightings")
+    _replay_responses(spark, data_dir, partial(crawl.stream_distinct_sightings, store=store))
+    return store.read(crawl.DISTINCT_SIGHTINGS).select("comment_id")
+
+
+STREAM_DEDUP_SQL = f"SELECT DISTINCT comment_id FROM {SIGHTINGS_SQL}"
+
+
+def stream_dedup_expiring(spark: SparkSession, data_dir: str, remember: str = "1 hour") -> DataFrame:
     """Drop repeated comments from the listing stream, with ids expiring after an hour of fetch time."""
     store = fresh_store(spark, "sightings")
-    _replay_responses(spark, data_dir, partial(crawl.stream_distinct_sightings, store=store), "fetched_at")
+    job = partial(crawl.stream_distinct_sightings, store=store, remember=remember)
+    _replay_responses(spark, data_dir, job, order_by="fetched_at")
     return store.read(crawl.DISTINCT_SIGHTINGS)
 
 
+def stream_assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the facts of a stream of posts under gapless ids that run on from batch to batch."""
+    store = fresh_store(spark, "history")
+    facts = normalize_posts(load_table(spark, data_dir, "history_posts"), "post_id")
+    replay_table(facts, "post_id", partial(sinks.stream_assign_ids, store=store, table=FACTS, order_by=["post_id"]))
+    return store.read(FACTS)
+
+
+STREAM_ASSIGN_IDS_SQL = NUMBER_HISTORY_FACTS_SQL
+
+
 def stream_ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the topic into an empty comments table, and give that table."""
     store = fresh_store(spark, "comments")

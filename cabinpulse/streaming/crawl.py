@@ -74,9 +74,9 @@ def upsert_edited_comments(responses: DataFrame, store: TableStore, settings: St
 
 
 def stream_distinct_sightings(
-    responses: DataFrame, store: TableStore, settings: StreamSettings, remember: str = "1 hour"
+    responses: DataFrame, store: TableStore, settings: StreamSettings, remember: str | None = None
 ) -> StreamingQuery:
-    """Append to the table `distinct_sightings` one sighting per comment and `remember` of fetch time."""
+    """Append to the table `distinct_sightings` one sighting per comment, ever or per `remember` of fetch time."""
     sightings = flatten_listings(responses).select(*ARRIVAL_ORDER, "comment_id", "fetched_at")
-    distinct = stream_dedup(sightings, "comment_id", "fetched_at", remember)
+    distinct = stream_dedup(sightings, "comment_id", remember)
     return stream_to_store(distinct, store, lambda commit, batch: commit.append(DISTINCT_SIGHTINGS, batch), settings)

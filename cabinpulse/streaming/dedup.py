@@ -32,12 +32,12 @@ def first_arrivals(batch: DataFrame, key: str, order_by: Sequence[str]) -> DataF
     return dedup_first_seen(batch, key, order_by, _new=is_new).where("_new").drop("_ever", "_new")
 
 
-def stream_dedup(rows: DataFrame, key: str, time: str | None = None, remember: str = "1 hour") -> DataFrame:
-    """Emit any one row per key.
+def stream_dedup(rows: DataFrame, key: str, remember: str | None = None, time: str = "fetched_at") -> DataFrame:
+    """Emit any one row per key, remembering keys for good unless told otherwise.
 
-    With `time`, a zoneless column that follows the order of arrival, the state stays bounded: a key is
-    forgotten once the watermark is `remember` past its emitted row, and may then be emitted again. Rows that
-    are more than `remember` late are dropped. Without `time`, keys are kept for good.
+    With `remember`, such as '1 hour', the state stays bounded: a key is forgotten once the watermark is that far
+    past its emitted row, and may then be emitted again. The watermark trails `time`, a zoneless column that follows
+    the order of arrival, by the same span; rows later than that are dropped.
     """
 
     def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,7 +47,7 @@ def stream_dedup(rows: DataFrame, key: str, time: str | None = None, remember: s
 
     # Spark's streaming deduplication has no step before the shuffle, so a hot key is thinned out here.
     thinned = rows.mapInArrow(drop_nearby_repeats, rows.schema)
-    if time is None:
+    if remember is None:
         return thinned.dropDuplicates([key])
     watermarked = thinned.withColumn("_instant", to_instant(time)).withWatermark("_instant", remember)
     return watermarked.dropDuplicatesWithinWatermark([key]).drop("_instant")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinpulse.ml.scoring import classify_sentiment
-from cabinpulse.operators import archive, dedup, listings, messages
+from cabinpulse.operators import archive, dedup, listings, messages, sizing
 from cabinpulse.queries import history, live
 from cabinpulse.queries.common import supplied_scorer
 from cabinpulse.sources.tables import load_table
@@ -61,7 +61,8 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("hot_key", [None, "hot"])
-def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, hot_key):
+def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, monkeypatch, hot_key):
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 29_999)
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
@@ -75,6 +76,12 @@ def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, h
         assert unseen.count() == 40_000
 
 
+def test_few_seen_ids_are_broadcast_so_that_the_sightings_stay_where_they_are(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        seen = spark.range(100).select(F.col("id").cast("string").alias("comment_id"))
+        assert "BroadcastHashJoin" in final_plan(dedup.exclude_seen(a_third_on_one_key(spark, "0"), seen))
+
+
 def test_payloads_messages_and_records_are_parsed_once(spark, small_dir):
     responses, records, lines, feeds = (
         load_table(spark, small_dir, name)

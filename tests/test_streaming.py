@@ -220,7 +220,7 @@ def test_remembered_ids_survive_a_restart_and_expired_ones_are_forgotten(feed, s
     def poll(fetch_id, minutes, *ids):
         return fetch_id, "a", at(60 * minutes), 200, listing(*[(each,) for each in ids])
 
-    forum = feed("listing_responses", partial(crawl.stream_distinct_sightings, store=store))
+    forum = feed("listing_responses", partial(crawl.stream_distinct_sightings, store=store, remember="1 hour"))
     forum.run(poll(1, 0, "x", None, "x", None))
     forum.run(poll(2, 59, "x", None))
     quiet = forum.run(poll(3, 200, "y"))
