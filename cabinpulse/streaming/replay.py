@@ -13,6 +13,8 @@ from cabinpulse.streaming.runner import StreamSettings, await_streams
 
 # A slice is the most work that a failure can cost: about this many rows for each core.
 _SLICE_ROWS_PER_CORE = 2_000_000
+# A slice of a sorted table comes from few tasks. Small row groups let all cores share its files.
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class StartJob(Protocol):
@@ -35,7 +37,8 @@ def replay_table(rows: DataFrame, order_by: str, start_job: StartJob, min_slices
     )
 
     folder = Folder(spark, scratch_path(spark, "replay"))
-    sliced.drop("_starts").write.partitionBy("slice").parquet(folder.path("waiting"))
+    writer = sliced.drop("_starts").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("slice").parquet(folder.path("waiting"))
     numbers = sorted(int(name.split("=")[1]) for name in folder.names("waiting") if name.startswith("slice="))
     if not numbers:
         # One empty batch lets the job create its tables.
