@@ -99,7 +99,7 @@ def read_posts_csv(
         raise ValueError(f"there is no CSV file with a header at {path}")
 
     def read_layout(header: str, first_file: str) -> DataFrame:
-        names = next(csv.reader([header.removeprefix("﻿")]))
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
         if not set(required) <= set(names):
             raise ValueError(f"the header of {first_file} does not name all of {', '.join(required)}")
         reader = spark.read.options(**options, **RFC_4180, header="true", mode="FAILFAST")

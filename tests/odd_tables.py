@@ -22,7 +22,7 @@ TEXTS = [
     "null",
     "İstanbul café ½ 最悪 \U0001f621 don't snake_case",
     "pad " * 128 + "good",
-    "　 \x1f",
+    "\u3000 \x1f",
     "so-so " + "x" * 40_000,
 ]
 TIMES = [

@@ -19,7 +19,7 @@ from cabinpulse.operators.trends import with_buckets
 from tests.helpers import frame, message, tokens_of
 
 EPOCH = datetime(1970, 1, 1)
-ALPHABET = "aZ9_'\",\\# \t\n\r\x00\x0b\x1c\x1f\x85\xa0 ​ 　é́½最\U0001f621"
+ALPHABET = "aZ9_'\",\\# \t\n\r\x00\x0b\x1c\x1f\x85\xa0 \u200b \u3000é\u0301½最\U0001f621"
 TEXTS = st.lists(st.text(ALPHABET, max_size=12), min_size=60, max_size=60)
 in_few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
@@ -113,7 +113,7 @@ def test_json_is_accepted_exactly_when_it_is_one_whole_object(spark):
         *(whole[:place] + whole[place + 1 :] for place in places),
         *(whole[:place] + junk + whole[place:] for place in places for junk in '"\\,}]{0 \t\''),
         '{"_end": [1], "corrupt": "no", "items": 2}',
-        *["{'a': 'x'}", '{"b": NaN}', "{},{}", '{}]}', '{},{"_end":0}]}', "[{}]", "null", "﻿{}", "{} // no"],
+        *["{'a': 'x'}", '{"b": NaN}', "{},{}", '{}]}', '{},{"_end":0}]}', "[{}]", "null", "\ufeff{}", "{} // no"],
     ]
     accepted = apply(spark, lambda document: parse_json_object(document, "a: string").isNotNull(), documents)
     assert [d for d, ok in zip(documents, accepted, strict=True) if ok != is_json_object(d)] == []
