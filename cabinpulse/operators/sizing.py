@@ -3,16 +3,23 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of scalar columns, measured in bytes, is within `spark.sql.autoBroadcastJoinThreshold`."""
+    row_bytes = F.lit(8 * (1 + len(rows.columns))).cast("long")
+    for name, kind in rows.dtypes:
+        if kind in ("string", "binary"):
+            row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(lookup: DataFrame, made_from: DataFrame | None = None) -> DataFrame:
-    """Mark a table of short rows for broadcast if there are few enough; a larger one joins by shuffle.
+    """Mark a table for broadcast if it has few enough bytes; a larger one joins by shuffle.
 
-    `made_from` is a table with at least as many rows that is cheaper to count.
+    `made_from` is a table of at least the same size that is cheaper to measure.
     """
-    counted = lookup if made_from is None else made_from
-    return F.broadcast(lookup) if counted.count() <= MAX_BROADCAST_ROWS else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup if made_from is None else made_from) else lookup
 
 
 def task_count(rows: DataFrame) -> int:

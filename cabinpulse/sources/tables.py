@@ -10,13 +10,14 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table with its declared schema, or with the stored one if none is declared.
 
     Pass `spread` before heavy work per row, such as parsing or scoring. A table that is too small to give
     every core a share of the scan is then dealt out to all of them; a larger one is never shuffled.
     """
     folder = Folder(spark, data_dir)
-    table = spark.read.schema(TABLES[name]).parquet(folder.path(f"{name}.parquet"))
+    reader = spark.read.schema(TABLES[name]) if name in TABLES else spark.read
+    table = reader.parquet(folder.path(f"{name}.parquet"))
     cores = spark.sparkContext.defaultParallelism
     if spread and folder.size(f"{name}.parquet") < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
         return table.repartition(cores)
