@@ -1,8 +1,10 @@
 """Folders and small files on any file system that Spark can reach."""
 
+import re
 import uuid
 from contextlib import closing
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,10 @@ class Folder:
     def _locate(self, name: str):
         return self._new_path(self.path(name))
 
+    def full_uri(self, name: str = "") -> str:
+        """The address with its scheme and authority, for code that does not know the session's default file system."""
+        return self._fs.makeQualified(self._locate(name)).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._locate(name))
 
@@ -64,6 +70,11 @@ def read_file(spark: SparkSession, path: str) -> bytes:
     return Folder(spark, parent or ".").read_bytes(name)
 
 
+def direct_access(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a `Folder.full_uri`, with which a task can write files and read byte ranges."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+
+
 def append_files(spark: SparkSession, writer: DataFrameWriter, path: str, part: str | None = None) -> None:
     """Add files to a folder, leaving its earlier files alone.
 
