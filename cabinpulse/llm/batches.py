@@ -16,11 +16,6 @@ from cabinpulse.operators.joins import unused_name
 SLICE_BYTES = 2 << 20
 
 
-def whole_text(column: str) -> Column:
-    """A text column as valid UTF-8, with null as the empty text."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
-
-
 def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut rows into runs whose sizes add up to at most `budget`. A larger row is a run of its own."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

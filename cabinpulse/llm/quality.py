@@ -15,7 +15,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.batches import flat_bytes, sum_between, whole_text, with_computed
+from cabinpulse.llm.batches import flat_bytes, sum_between, with_computed
+from cabinpulse.llm.columns import whole_text
 from cabinpulse.operators.joins import unused_name
 
 # (bytes, lowest ratio, highest ratio) of compressed to raw size at zstandard level 3. They leave room on both sides

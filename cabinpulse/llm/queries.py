@@ -2,13 +2,19 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.bpe import encode_and_decode
+from cabinpulse.llm.html_text import extract_main_text, fit_token_weights
+from cabinpulse.llm.mixing import schedule_sources, tempered_targets
 from cabinpulse.llm.quality import assess_quality
+from cabinpulse.llm.search import top_k_neighbours
+from cabinpulse.llm.secret_scan import STRONG_KINDS, scan_secrets
 from cabinpulse.llm.simhash import near_duplicate_groups
 from cabinpulse.llm.token_counts import count_tokens
+from cabinpulse.llm.warc import read_warc, write_warc
+from cabinpulse.session import scratch_path
 from cabinpulse.sources.tables import load_table
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -49,3 +55,63 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(_texts(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def source_mix_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's slot in a mix of the sources that thins large ones to the square root of their size."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "source")
+    return schedule_sources(docs, tempered_targets(docs))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many secrets of each strong kind it has, a digest of their spans, and all reported spans."""
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*names))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    strong = [kind.name for kind in STRONG_KINDS]
+    return scan_secrets(load_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
+        F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with which it has the highest inner product."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return top_k_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, k=10, scale=1024)
+
+
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
+    WHERE q.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 10
+"""
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, by weights learned from pages that declare theirs."""
+    pages = load_table(spark, data_dir, "pages", spread=True)
+    return extract_main_text(pages, fit_token_weights(pages)).select("page_id", "url", "text", "n_chars")
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in the shared folder, and describe each record as it is read back."""
+    path = scratch_path(spark, "warc")
+    write_warc(load_table(spark, data_dir, "pages"), path, min_revisit_bytes=0)
+    payload_bytes = F.length("payload").cast("long").alias("payload_bytes")
+    return read_warc(spark, path).select("page_id", payload_bytes, "payload_digest", "record_type", "refers_to")

@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, normalizers
 
-from cabinpulse.llm.batches import bounded, flat_bytes, sum_between, whole_text, with_computed
+from cabinpulse.llm.batches import bounded, flat_bytes, sum_between, with_computed
+from cabinpulse.llm.columns import whole_text
 from cabinpulse.llm.pretokens import PretokenCache, character_classes, split_pretokens
 from cabinpulse.sources.files import read_file
 from cabinpulse.workers import per_worker
