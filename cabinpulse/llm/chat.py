@@ -35,7 +35,7 @@ _MARKER_STYLES = (
 )
 _MARKER = re.compile(rf"(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]? )?(?:{'|'.join(_MARKER_STYLES)})")
 _TRANSITION, _SPEAKER = "transition", "speaker"
-_SMOOTHING = 0.5
+_OVERALL_SHARE = 0.01
 
 
 class _Line(NamedTuple):
@@ -127,6 +127,22 @@ def _observations(transcript: str, line_roles: list[str | None], roles: Sequence
         previous = state
 
 
+def _transitions(counts: list[list[int]]) -> np.ndarray:
+    before, after = np.indices(np.shape(counts))
+    # A turn can only be continued by the role that opened it.
+    possible = (after % 2 == 0) | (before // 2 == after // 2)
+    smoothed = np.array(counts) + 0.5
+    return np.where(possible, np.log(smoothed / (smoothed * possible).sum(axis=1, keepdims=True)), -np.inf)
+
+
+def _emissions(counts: list[list[int]]) -> np.ndarray:
+    """Each state's shares of a feature's values, mixed with the overall ones. Added counts would favour rare states."""
+    counts = np.array(counts)
+    overall, totals = counts.sum(axis=1, keepdims=True) / counts.sum(), counts.sum(axis=0)
+    own = np.where(totals > 0, counts / np.maximum(totals, 1), overall)
+    return np.log((1 - _OVERALL_SHARE) * own + _OVERALL_SHARE * overall)
+
+
 def fit_transcript_model(
     labelled: DataFrame,
     roles: Sequence[str] = ROLES,
@@ -153,24 +169,18 @@ def fit_transcript_model(
         tally, "feature string, value string, state long, count long"
     )
     states = 2 * len(roles)
-    by_state = F.array(*(F.sum(F.when(F.col("state") == state, F.col("count")).otherwise(0)) for state in range(states)))
+    by_state = F.array(*(F.expr(f"sum(if(state = {state}, count, 0))") for state in range(states)))
     counts = materialize(tallies.groupBy("feature", "value").agg(by_state, F.sum("count").alias("total")))
     is_speaker = F.col("feature") == _SPEAKER
     speakers = counts.where(is_speaker).orderBy(F.desc("total"), "value").limit(max_speakers)
 
     tables = defaultdict(dict)
     for feature, value, row, _ in counts.where(~is_speaker).union(speakers).collect():
-        tables[feature][value] = np.array(row) + _SMOOTHING
-    moves = tables.pop(_TRANSITION, {})
-    transitions = np.array([moves.get(str(state), np.full(states, _SMOOTHING)) for state in range(states + 1)])
-    before, after = np.indices(transitions.shape)
-    # A turn can only be continued by the role that opened it.
-    possible = (after % 2 == 0) | (before // 2 == after // 2)
-    transitions = np.where(possible, np.log(transitions / (transitions * possible).sum(axis=1, keepdims=True)), -np.inf)
-    totals = {feature: sum(table.values()) for feature, table in tables.items()}
-    emissions = {
-        (feature, value): np.log(row / totals[feature]) for feature in tables for value, row in tables[feature].items()
-    }
+        tables[feature][value] = row
+    moves, emissions = tables.pop(_TRANSITION, {}), {}
+    for feature, table in tables.items():
+        emissions.update(zip([(feature, value) for value in table], _emissions(list(table.values())), strict=True))
+    transitions = _transitions([moves.get(str(state), [0] * states) for state in range(states + 1)])
     return TranscriptModel(tuple(roles), transitions, emissions)
 
 

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Where a token lies relative to the element that the page itself declares as its article, if it declares one.
 INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
@@ -19,6 +19,15 @@ _UNREAD_TAGS = frozenset("title script style noscript template iframe object svg
 _BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS
 _ENDED_BY_THEIR_LIKE = frozenset("li dt dd td th".split())
 
+# A comment, a tag or a declaration, each of which may be cut off by the end of the page.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?|<[!?/][^>]*+>?""", re.S
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_END_OF_CODE = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.I) for tag in ("script", "style")}
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
+
 # Elements, and words in class names, ids and roles, by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("nav header footer aside menu dialog form button select textarea label".split())
 _FURNITURE_WORDS = frozenset(
@@ -66,23 +75,35 @@ class Block:
     has_own_text: bool = False
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page. Missing end tags are implied, and stray ones ignored."""
 
     def __init__(self, html: str):
-        super().__init__()
         self._current = _Element("", None)
         self._elements, self._open = [self._current], Counter()
         self._events: list[tuple[str, str, _Element]] = []
-        self.feed(html)
-        self.close()
+        self._read(html)
         self._hide_furniture()
         self.declares_article = self._assign_zones()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            tag, position = tag.lower(), markup.end()
+            if tag and not is_end:
+                self._start(tag, attributes)
+            if is_end or attributes.endswith("/"):
+                self._end(tag)
+            elif tag in _END_OF_CODE:
+                position = _END_OF_CODE[tag].search(html, position).start()
+        self._add_text(html[position:])
+
+    def _start(self, tag: str, attributes: str) -> None:
         around = self._current.nearest_block
         if tag in _BLOCK_TAGS and tag != "br" and (around == "p" or around == tag and tag in _ENDED_BY_THEIR_LIKE):
-            self.handle_endtag(around)
+            self._end(around)
         parent = self._current
         element = _Element(tag, parent, tag if tag in _BLOCK_TAGS else parent.nearest_block)
         element.unread = parent.unread or tag in _UNREAD_TAGS
@@ -91,8 +112,8 @@ class Page(HTMLParser):
         element.furniture = self._open[tag] > 0 if tag == "article" else tag in _FURNITURE_TAGS
         element.furniture &= not (tag == "header" and parent.in_article)
         element.in_link = parent.in_link
-        if attrs:
-            self._read_attributes(element, dict(attrs))
+        if attributes:
+            self._read_attributes(element, attributes)
         element.in_article = parent.in_article or element.is_article
         self._elements.append(element)
         self._events.append((tag, "", element))
@@ -101,11 +122,12 @@ class Page(HTMLParser):
             self._open[tag] += 1
 
     @staticmethod
-    def _read_attributes(element: _Element, attributes: dict[str, str | None]) -> None:
+    def _read_attributes(element: _Element, written: str) -> None:
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
         element.in_link |= element.name == "a" and "href" in attributes
         if element.name in ("html", "body"):
             return
-        element.furniture |= "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style") or ""))
+        element.furniture |= "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style", "")))
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
         if not names or element.nearest_block == "pre":
             return
@@ -117,7 +139,7 @@ class Page(HTMLParser):
         element.is_article |= bool(_ARTICLE_NAME.search(names))
         element.is_main |= bool(_MAIN_NAME.search(names))
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         while self._open[tag]:
             ended, self._current = self._current, self._current.parent
             self._open[ended.name] -= 1
@@ -125,9 +147,10 @@ class Page(HTMLParser):
             if ended.name == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.unread:
-            self._events.append(("", data, self._current))
+    def _add_text(self, raw: str) -> None:
+        if raw and not self._current.unread:
+            text = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._events.append(("", text, self._current))
 
     def _count_words(self) -> None:
         """Give each element the words outside links that it shows, and note whether it holds a title or `main`."""
