@@ -1,6 +1,5 @@
 """Connected components of a graph whose nodes are 64-bit integers."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +11,17 @@ from cabinpulse.operators.joins import look_up
 from cabinpulse.session import materialize
 
 LINKS = "node long, root long"
+ROWS_PER_TASK = 1_000_000
+
+
+def keep_compact(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint and count a table of short rows, so that later passes over it start only the tasks that it can fill.
+
+    Shuffles are sized for the texts, which are a hundred times larger than their fingerprints and links.
+    """
+    stored, cores = materialize(rows), rows.sparkSession.sparkContext.defaultParallelism
+    count = stored.coalesce(cores).count()
+    return stored.coalesce(max(cores, 1 + count // ROWS_PER_TASK)), count
 
 
 def to_stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
@@ -34,13 +44,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield to_stars(links["node"].to_numpy(), links["root"].to_numpy())
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether no node has two roots, or both has a root and is one."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, has_root)")
-    return ends.groupBy("node").agg((F.max("has_root") * F.count("*")).alias("links")).where("links > 1").isEmpty()
+def _unsettled(links: DataFrame) -> DataFrame:
+    """The nodes that have two roots, or both have a root and are one: each as `root`, with its smallest `parent`."""
+    ends = links.selectExpr("stack(2, node, root, root, CAST(NULL AS BIGINT)) AS (root, parent)")
+    parents = ends.groupBy("root").agg(F.min("parent").alias("parent"), F.count("*").alias("links"))
+    return parents.where("parent IS NOT NULL AND links > 1").drop("links")
 
 
-def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Give each linked `node` but the smallest of its component that smallest one as its `root`.
 
     `links` go from a `node` to a smaller `root`, as `to_stars` gives them: many may share a root, but few a node.
@@ -48,14 +59,12 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
     `links_per_task` links contract theirs to stars, and then every link jumps to the root of its root. The number
     of passes grows with the logarithm of the longest path, and each is checkpointed.
     """
-    links = materialize(links)
-    count = links.count()
+    links, count = keep_compact(links)
     while True:
-        tasks = max(1, math.ceil(count / links_per_task))
-        links = materialize(links.repartition(tasks, "node").mapInArrow(_contract, LINKS))
-        if _are_stars(links):
+        tasks = 1 + count // links_per_task
+        links, count = keep_compact(links.repartition(tasks, "node").mapInArrow(_contract, LINKS))
+        parents, unsettled = keep_compact(_unsettled(links))
+        if not unsettled:
             return links
-        count = links.count()
-        parents = links.groupBy("node").agg(F.min("root")).toDF("root", "parent")
         jumped = look_up(links, parents, "root", spread_by="node")
         links = jumped.select("node", F.coalesce("parent", "root").alias("root"))

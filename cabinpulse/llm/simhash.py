@@ -9,6 +9,7 @@ Equal fingerprints are reduced to one beforehand. The members of a crowded bucke
 same principle splits it on a ring of the remaining bits, until all buckets are small. No link is lost on the way.
 """
 
+import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from cabinpulse.llm.batches import slices, with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.llm.components import LINKS, connected_components, to_stars
+from cabinpulse.llm.components import LINKS, ROWS_PER_TASK, connected_components, keep_compact, to_stars
 from cabinpulse.operators.joins import look_up, salt_of, unused_name
 from cabinpulse.operators.sizing import broadcast_if_small
 from cabinpulse.session import materialize
@@ -100,24 +101,21 @@ def _buckets(fingerprints: DataFrame, max_distance: int, max_bucket: int) -> tup
     chains, finished = [Chain(0, ())], []
     crowded, parents = fingerprints.withColumn("chain", F.lit(0)), [0]
     while parents:
-        children = []
+        rings = [[] for _ in chains]
         for parent in parents:
             for chain in ring_chains(_ALL_BITS & ~chains[parent].equal, max_distance):
-                children.append({"chain": parent, "child": len(chains), "equal": _signed(chain.equal)})
+                rings[parent].append({"chain": len(chains), "equal": _signed(chain.equal)})
                 chains.append(chain)
-        rings = F.broadcast(fingerprints.sparkSession.createDataFrame(pa.Table.from_pylist(children)))
-        entries = crowded.join(rings, "chain").selectExpr(
-            "child AS chain", "fingerprint & equal AS key", "fingerprint", "bit_count(~equal) AS free_bits"
-        )
+        ring = F.from_json(F.lit(json.dumps(rings)), "array<array<struct<chain:int,equal:long>>>")[F.col("chain")]
+        entries = crowded.select("fingerprint", F.inline(ring)).withColumn("key", F.expr("fingerprint & equal"))
         # With no more free bits than may differ, a bucket is tiny and has no ring left to be split on.
-        sizes = entries.where(F.col("free_bits") > max_distance).groupBy("chain", "key").count()
-        oversized = materialize(sizes.where(F.col("count") > max_bucket).select("chain", "key"))
-        parents = sorted(oversized.agg(F.collect_set("chain")).first()[0])
-        entries = entries.drop("free_bits")
+        sizes = entries.where(F.expr("bit_count(~equal)") > max_distance).groupBy("chain", "key").count()
+        oversized, count = keep_compact(sizes.where(F.col("count") > max_bucket).select("chain", "key"))
+        parents = sorted(oversized.agg(F.collect_set("chain")).first()[0]) if count else []
         if parents:
             # A crowded bucket is a hot key of these two joins if they shuffle, which adaptive execution then splits.
             oversized = broadcast_if_small(oversized)
-            crowded = materialize(entries.join(oversized, ["chain", "key"], "left_semi").drop("key"))
+            crowded, _ = keep_compact(entries.join(oversized, ["chain", "key"], "left_semi").drop("key", "equal"))
             entries = entries.join(oversized, ["chain", "key"], "left_anti")
         finished.append(entries)
     buckets = reduce(DataFrame.unionByName, finished).groupBy("chain", "key")
@@ -142,7 +140,7 @@ def _bucket_links(buckets: pa.ListArray, chain: Chain, max_distance: int) -> pa.
 
 
 def fingerprint_roots(
-    fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 1024, links_per_task: int = 1_000_000
+    fingerprints: DataFrame, max_distance: int = 2, max_bucket: int = 1024, links_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:
     """Give each `fingerprint` that reaches a smaller one, by steps of `max_distance` bits, the smallest as `root`.
 
@@ -150,7 +148,7 @@ def fingerprint_roots(
     """
     if not 0 <= max_distance < 32:
         raise ValueError("max_distance must be from 0 to 31")
-    distinct = materialize(fingerprints.select("fingerprint").distinct())
+    distinct, _ = keep_compact(fingerprints.select("fingerprint").distinct())
     buckets, chains = _buckets(distinct, max_distance, max_bucket)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
