@@ -26,6 +26,8 @@ from cabinpulse.workers import per_worker
 
 _SKETCH = "pretokens array<binary>, counts array<long>"
 _SKETCHES_PER_MERGE = 64
+# Unicode's white space, which unlike Python's leaves out the separators U+001C to U+001F.
+_WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -81,16 +83,25 @@ class _Counter:
 
     def __init__(self, definition: str, classes: np.ndarray, table: dict[str, np.ndarray], cache_size: int):
         tokenizer = _load(definition)
-        self._classes, self._table, self._added = classes, LengthTable(**table), _added_token_pattern(tokenizer)
+        self._classes, self._table = classes, LengthTable(**table)
         self._cache = PretokenCache(lambda pretokens: _encoded_lengths(tokenizer, pretokens), cache_size)
+        self._added = {token.content: token for token in tokenizer.get_added_tokens_decoder().values()}
+        longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._any_added = re.compile(f"({longest_first or '(?!)'})")
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        if not self._added:
-            return self._count_plain(texts)
         # An added token's string is one token, and cuts its text into parts that are encoded apart.
-        parts = pc.split_pattern_regex(texts, self._added)
+        parts = pa.array(map(self._between_added, texts.to_pylist()), pa.list_(pa.large_string()))
         return sum_between(self._count_plain(parts.flatten()) + 1, parts.offsets.to_numpy()) - 1
 
+    def _between_added(self, text: str) -> list[str]:
+        parts = self._any_added.split(text)
+        for place in range(1, len(parts), 2):
+            token = self._added[parts[place]]
+            parts[place - 1] = parts[place - 1].rstrip(_WHITE_SPACE if token.lstrip else "")
+            parts[place + 1] = parts[place + 1].lstrip(_WHITE_SPACE if token.rstrip else "")
+        return parts[::2]
+
     def _count_plain(self, texts: pa.Array) -> np.ndarray:
         pretokens, offsets = split_pretokens(texts, self._classes)
         lengths = self._table.look_up(pretokens)
@@ -111,12 +122,6 @@ def _encoded_lengths(tokenizer: Tokenizer, pretokens: list[bytes]) -> list[int]:
     return [len(tokenizer.encode(pretoken.decode(), add_special_tokens=False)) for pretoken in pretokens]
 
 
-def _added_token_pattern(tokenizer: Tokenizer) -> str:
-    space = r"[\t-\r\x85\p{Z}]*"
-    longest_first = sorted(tokenizer.get_added_tokens_decoder().values(), key=lambda token: -len(token.content))
-    return "|".join(space * token.lstrip + re.escape(token.content) + space * token.rstrip for token in longest_first)
-
-
 def _read_definition(spark: SparkSession, path: str) -> str:
     definition = read_file(spark, path).decode()
     settings = json.loads(definition)
