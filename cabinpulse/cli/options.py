@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabinpulse.ml.classifiers import load_model, pipeline_scorer
 from cabinpulse.ml.scoring import Scorer, token_weight_scorer
-from cabinpulse.ml.subwords import make_tokenizer
-from cabinpulse.ml.transformer import onnx_model, transformer_scorer
+from cabinpulse.ml.subwords import SpecialIds, make_tokenizer
+from cabinpulse.ml.transformer import OnnxModel, transformer_scorer
 from cabinpulse.plans.crawl import Crawl
 from cabinpulse.schemas import POSTS
 from cabinpulse.sources.database import Database
@@ -99,15 +99,21 @@ def make_database(args: Namespace) -> Database:
     return Database(args.jdbc_url, *login, args.jdbc_class, args.connections)
 
 
-vocabulary = option("--vocabulary", "with --onnx: a tokenizer.json, or a Parquet table of token_id and piece")
+def transformer(parser: ArgumentParser) -> None:
+    parser.add_argument("--vocabulary", help="with --onnx: a tokenizer.json, or a Parquet table of token_id and piece")
+    parser.add_argument(
+        "--special-ids", type=int, nargs=4, metavar=SpecialIds._fields, help="in place of those of the vocabulary"
+    )
+    parser.add_argument("--providers", nargs="+", help="ONNX Runtime's providers, such as CUDAExecutionProvider")
 
 
-def read_vocabulary(spark: SparkSession, args: Namespace) -> DataFrame | str:
+def read_vocabulary(spark: SparkSession, args: Namespace) -> tuple[DataFrame | str, SpecialIds | None]:
     if args.vocabulary is None:
         raise SystemExit("--onnx needs --vocabulary")
+    special = args.special_ids and SpecialIds(*args.special_ids)
     if args.vocabulary.endswith(".json"):
-        return read_file(spark, args.vocabulary).decode()
-    return spark.read.parquet(args.vocabulary)
+        return read_file(spark, args.vocabulary).decode(), special
+    return spark.read.parquet(args.vocabulary), special
 
 
 def scorer(parser: ArgumentParser) -> None:
@@ -115,7 +121,7 @@ def scorer(parser: ArgumentParser) -> None:
     choice.add_argument("--weights", help="Parquet table of token, w_negative, w_neutral and w_positive")
     choice.add_argument("--model", help="store in which the train job saved a model")
     choice.add_argument("--onnx", help="ONNX file of a fine-tuned sequence classifier")
-    vocabulary(parser)
+    transformer(parser)
 
 
 def make_scorer(spark: SparkSession, args: Namespace) -> Scorer:
@@ -123,8 +129,8 @@ def make_scorer(spark: SparkSession, args: Namespace) -> Scorer:
         return token_weight_scorer(spark.read.parquet(args.weights))
     if args.model:
         return pipeline_scorer(load_model(TableStore(spark, args.model)))
-    tokenizer = make_tokenizer(read_vocabulary(spark, args))
-    return transformer_scorer(onnx_model(spark, read_file(spark, args.onnx)), tokenizer)
+    tokenizer = make_tokenizer(*read_vocabulary(spark, args))
+    return transformer_scorer(OnnxModel(spark, args.onnx, args.providers), tokenizer)
 
 
 def listings_input(parser: ArgumentParser) -> None:

@@ -1,5 +1,7 @@
 """Helpers for the Arrow batches inside tasks: splitting texts, and moving between lists and matrices."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,6 +10,15 @@ import pyarrow.compute as pc
 _SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
+def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
+    """Cut rows into runs whose sizes add up to at most `budget`. A larger row is a run of its own."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(sizes):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + budget, "right")))
+        yield slice(start, stop)
+        start = stop
+
+
 def split_tokens(texts: pa.Array) -> pa.ListArray:
     """`word_tokens` for an Arrow batch, with null for a text without tokens.
 

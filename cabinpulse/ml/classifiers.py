@@ -26,15 +26,13 @@ from cabinpulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# A model has parameters for each class, so their number must be bounded.
-MAX_CLASSES = 1000
 _HASHED_FEATURES = 1 << 16
 
 
-def commonest_labels(examples: DataFrame, limit: int) -> list[str]:
-    """List up to `limit` labels, commonest first."""
+def commonest_labels(examples: DataFrame, limit: int | None = None) -> list[str]:
+    """List all labels, or up to `limit`, commonest first."""
     counts = examples.groupBy("label").count().orderBy(F.desc("count"), "label")
-    return [row["label"] for row in counts.take(limit)]
+    return [row["label"] for row in (counts.collect() if limit is None else counts.take(limit))]
 
 
 def _with_class_ids(examples: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -72,9 +70,7 @@ def fit_pipeline(
     learning_rate: float | None = None,
 ) -> PipelineModel:
     """Fit a neural network on pooled token embeddings, with each distinct label as a class."""
-    labels = commonest_labels(examples, MAX_CLASSES + 1)
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"there are more than {MAX_CLASSES} distinct labels; is this the label column?")
+    labels = commonest_labels(examples)
     features = pooler.transform(_with_class_ids(examples, labels)).select("features", "label")
     network = train_classifier(features, [pooler.width, *hidden, len(labels)], epochs, learning_rate)
     return PipelineModel([pooler, network, _label_names(labels)])

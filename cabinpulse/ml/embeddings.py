@@ -1,13 +1,13 @@
 """From texts to tokens, token vectors and sentence vectors."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import word_tokens
 from cabinpulse.ml.scoring import MODEL_INPUT_LIMIT
 from cabinpulse.ml.subwords import Tokenizer
 from cabinpulse.ml.token_table import TokenTable
-from cabinpulse.ml.transformer import Model, with_context_vectors
+from cabinpulse.ml.transformer import Model, context_vectors
 
 
 def prepare_training(posts: DataFrame, label: str = "airline_sentiment") -> DataFrame:
@@ -23,28 +23,22 @@ def tokenize_words(rows: DataFrame) -> DataFrame:
 
 def embed_tokens(rows: DataFrame, vectors: TokenTable, key: str = "post_id") -> DataFrame:
     """Give each token occurrence a row with its `vector`, which is zeros unless the token is `known`."""
-    table = F.broadcast(vectors.table) if vectors.broadcast else vectors.table
-    zeros = F.array_repeat(F.lit(0).cast("float"), vectors.width)
     tokens = rows.select(key, F.posexplode(word_tokens("text")).alias("token_pos", "token"))
-    return tokens.join(table, "token", "left").select(
-        *tokens.columns, F.col("vector").isNotNull().alias("known"), F.coalesce("vector", zeros).alias("vector")
-    )
+    return tokens.withColumn("_entry", vectors.entry_of("token")).select(*tokens.columns, "_entry.*")
 
 
 def embed_tokens_in_context(
     rows: DataFrame, model: Model, tokenizer: Tokenizer, key: str = "post_id", max_length: int = MODEL_INPUT_LIMIT
 ) -> DataFrame:
     """Give each token occurrence a row with the `vector` that a transformer encoder gives it in its text."""
-    embedded = with_context_vectors(rows.select(key, "text"), model, tokenizer, max_length)
+    embedded = rows.select(key, "text", context_vectors(model, tokenizer, max_length).alias("embeddings"))
     pairs = F.arrays_zip(word_tokens("text").alias("token"), F.col("embeddings").alias("vector"))
     return embedded.select(key, F.posexplode(pairs).alias("token_pos", "pair")).select(key, "token_pos", "pair.*")
 
 
-def mean_pool(vectors: Column | str, width: int) -> Column:
-    """The element-wise mean of a list of vectors; zeros if it is empty."""
-    zeros = F.array_repeat(F.lit(0.0), width)
-    total = F.aggregate(vectors, zeros, lambda sums, vector: F.zip_with(sums, vector, lambda a, b: a + b))
-    return F.transform(total, lambda value: value / F.greatest(F.size(vectors), F.lit(1)))
+def mean_pool(rows: DataFrame, model: Model, tokenizer: Tokenizer, max_length: int = MODEL_INPUT_LIMIT) -> DataFrame:
+    """Add `embedding`: the mean of the vectors that an encoder gives the tokens of `text`, or zeros."""
+    return rows.withColumn("embedding", context_vectors(model, tokenizer, max_length, pooled=True))
 
 
 def sentence_embeddings(rows: DataFrame, vectors: TokenTable) -> DataFrame:

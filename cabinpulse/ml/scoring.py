@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import CLASSES, argmax_class, class_label
 from cabinpulse.functions.text import has_text
-from cabinpulse.ml.token_table import MAX_BROADCAST_BYTES, TokenTable
+from cabinpulse.ml.token_table import TokenTable
 
 # The most tokens that a sentiment model takes in.
 MODEL_INPUT_LIMIT = 128
@@ -16,12 +16,10 @@ MODEL_INPUT_LIMIT = 128
 Scorer = Callable[[DataFrame], DataFrame]
 
 
-def token_weight_scorer(
-    weights: DataFrame, max_tokens: int = MODEL_INPUT_LIMIT, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> Scorer:
+def token_weight_scorer(weights: DataFrame, max_tokens: int = MODEL_INPUT_LIMIT) -> Scorer:
     """A linear model: each of a text's first `max_tokens` words adds its w_negative, w_neutral, w_positive."""
     vectors = weights.select("token", F.array(*[f"w_{label}" for label in CLASSES]).alias("vector"))
-    table = TokenTable(vectors, max_broadcast_bytes)
+    table = TokenTable(vectors)
 
     def score(rows: DataFrame) -> DataFrame:
         summed = table.with_sums(rows, max_tokens)

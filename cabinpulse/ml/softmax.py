@@ -1,17 +1,20 @@
 """Multinomial logistic regression on sentence vectors, fitted to its exact minimum.
 
 The objective is the mean cross-entropy plus penalty / 2 times the squared weights; intercepts are free.
-With so few parameters Newton's method gets there in about eight passes over the data, where L-BFGS takes a
-hundred and stops short. All the fits of a cross-validation share those passes: tasks compute every fit's
-derivatives on their own rows, and Spark adds them up.
+Each pass over the data adds up only losses and gradients, for all the fits of a cross-validation at once, so
+what is shuffled and collected grows linearly with the width. The steps are those of subsampled Newton's method
+(Byrd et al., 2011): a bounded sample of the examples tells the curvature, without any Hessian being formed. It
+shapes the steps, but not the minimum at which they end, and takes about ten passes where plain L-BFGS takes a
+hundred.
 
 `examples` have an `embedding`, a `class_id` and a `fold`.
 """
 
 import logging
+from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import CLASSES
-from cabinpulse.ml.arrays import to_matrix
+from cabinpulse.ml.arrays import to_lists, to_matrix
 from cabinpulse.session import materialize
 
 log = logging.getLogger(__name__)
 
-_MAX_PASSES = 100
+_MAX_PASSES = 300
 _SMALLEST_STEP = 1e-9
 # Rises of the objective below this are floating-point noise.
 _NOISE = 1e-12
@@ -72,50 +75,61 @@ class SoftmaxFit:
         return spark.createDataFrame(pa.table(table))
 
 
-def _loss_and_derivatives(fit: SoftmaxFit, inputs: np.ndarray, classes: np.ndarray, folds: np.ndarray) -> np.ndarray:
-    """Over a block of examples, the sums of training loss, held-out loss, gradient and Hessian, end to end."""
+def _log_chances(fit: SoftmaxFit, inputs: np.ndarray) -> np.ndarray:
     logits = np.where(fit.class_sizes[:, None] > 0, fit.weights @ inputs, -np.inf)
     logits -= logits.max(axis=0)
-    odds = np.exp(logits)
+    return logits - np.log(np.exp(logits).sum(axis=0))
+
+
+def _trains(fit: SoftmaxFit, folds: np.ndarray) -> np.ndarray:
+    return np.ones(len(folds), bool) if fit.held_out is None else folds != fit.held_out
+
+
+def _losses_and_gradient(fit: SoftmaxFit, inputs: np.ndarray, classes: np.ndarray, folds: np.ndarray) -> np.ndarray:
+    """Over a block of examples, the sums of training loss, held-out loss and gradient, end to end."""
+    log_chances, train = _log_chances(fit, inputs), _trains(fit, folds)
     is_class = classes == np.arange(len(CLASSES))[:, None]
-    losses = np.log(odds.sum(axis=0)) - np.where(is_class, logits, 0).sum(axis=0)
+    losses = -np.where(is_class, log_chances, 0).sum(axis=0)
+    gradient = ((np.exp(log_chances) - is_class) * train) @ inputs.T
+    return np.concatenate([[losses[train].sum(), losses[~train].sum()], gradient.ravel()])
 
-    train = np.ones(len(folds), bool) if fit.held_out is None else folds != fit.held_out
-    chances = odds / odds.sum(axis=0) * train
-    gradient = (chances - is_class * train) @ inputs.T
-    # Each pair of classes adds one matrix to its two diagonal blocks and takes it from the two between them.
-    hessian = np.zeros(fit.weights.shape * 2)
-    for a, b in combinations(range(len(CLASSES)), 2):
-        coupling = (inputs * (chances[a] * chances[b])) @ inputs.T
-        hessian[a, :, a] += coupling
-        hessian[b, :, b] += coupling
-        hessian[a, :, b] = hessian[b, :, a] = -coupling
-    return np.concatenate([[losses[train].sum(), losses[~train].sum()], gradient.ravel(), hessian.ravel()])
 
+def _as_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    """A column per example: its embedding, a 1 for the intercept, its class id and its fold."""
+    return np.column_stack([to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]).T
 
-def _pack(examples: DataFrame, width: int) -> DataFrame:
-    """Store the examples as matrices of many each, which every pass can use without converting them.
 
-    A column is an embedding, a 1 for the intercept, the class id and the fold.
-    """
+def _pack(examples: DataFrame, width: int) -> DataFrame:
+    """Store the examples as matrices of many each, which every pass can use without converting them."""
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]
-            yield pa.record_batch({"matrix": [np.column_stack(columns).T.tobytes()]})
+            yield pa.record_batch({"matrix": [_as_matrix(batch, width).tobytes()]})
 
     return materialize(examples.select("embedding", "class_id", "fold").mapInArrow(to_blocks, "matrix binary"))
 
 
+def _sample(blocks: DataFrame, width: int, share: float) -> np.ndarray:
+    """One matrix of about `share` of the examples, drawn alike in every run."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block.as_py() for batch in batches for block in batch["matrix"]):
+            matrix = np.frombuffer(block).reshape(width + 3, -1)
+            drawn = np.random.default_rng(crc32(block)).random(matrix.shape[1]) < share
+            yield pa.record_batch({"example": to_lists(matrix.T[drawn])})
+
+    return to_matrix(blocks.mapInArrow(draw, "example array<double>").toArrow()["example"].combine_chunks(), width + 3).T
+
+
 def _sum_over_blocks(blocks: DataFrame, fits: Sequence[SoftmaxFit], width: int) -> np.ndarray:
-    """One pass over the data: a row of `_loss_and_derivatives` for each fit."""
+    """One pass over the data: a row of `_losses_and_gradient` for each fit."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for block in (block for batch in batches for block in batch["matrix"]):
             matrix = np.frombuffer(block.as_py()).reshape(width + 3, -1)
             inputs, classes, folds = matrix[:-2], matrix[-2], matrix[-1]
-            sums = np.concatenate([_loss_and_derivatives(fit, inputs, classes, folds) for fit in fits])
+            sums = np.concatenate([_losses_and_gradient(fit, inputs, classes, folds) for fit in fits])
             total = sums if total is None else total + sums
         if total is not None:
             yield pa.record_batch({"place": np.arange(len(total)), "value": total})
@@ -128,27 +142,28 @@ def _sum_over_blocks(blocks: DataFrame, fits: Sequence[SoftmaxFit], width: int)
 class _NewtonSearch:
     """Moves one fit towards its minimum, taking back half of any step that made it worse."""
 
-    def __init__(self, fit: SoftmaxFit):
+    def __init__(self, fit: SoftmaxFit, sample: np.ndarray):
         self.fit = fit
-        self._best = np.inf
-        self._step = np.zeros_like(fit.weights)
+        self._inputs, train = sample[:-2], _trains(fit, sample[-1])
+        self._shares = train / max(train.sum(), 1)
+        self._penalties = np.append(np.full(len(self._inputs) - 1, fit.penalty), 0)
+        self._best, self._gradient, self._step = np.inf, None, np.zeros_like(fit.weights)
+        # As in L-BFGS, past steps and the changes of gradient that they caused correct what a partial sample misses.
+        self._history = deque(maxlen=0 if train.sum() == fit.n_train else 10)
 
     def advance(self, sums: np.ndarray) -> bool:
         """Take a step from the sums at the present weights; False once there is none left to take."""
-        fit, size = self.fit, self.fit.weights.size
-        penalties = np.full(fit.weights.shape, fit.penalty)
-        penalties[:, -1] = 0
-        objective = sums[0] / fit.n_train + (penalties * fit.weights**2).sum() / 2
+        fit = self.fit
+        objective = sums[0] / fit.n_train + (self._penalties * fit.weights**2).sum() / 2
         if objective > self._best + _NOISE:
             self._step /= 2
             fit.weights = fit.weights - self._step
             return True
 
-        gradient = sums[2 : 2 + size] / fit.n_train + (penalties * fit.weights).ravel()
-        hessian = sums[2 + size :].reshape(size, size) / fit.n_train + np.diag(penalties.ravel())
-        # Adding one constant to all intercepts changes nothing, so the Hessian is singular.
-        self._step = np.linalg.lstsq(hessian, -gradient, rcond=1e-12)[0].reshape(fit.weights.shape)
-        self._best = objective
+        gradient = sums[2:].reshape(fit.weights.shape) / fit.n_train + self._penalties * fit.weights
+        if self._gradient is not None and np.vdot(self._step, gradient - self._gradient) > 0:
+            self._history.append((self._step, gradient - self._gradient))
+        self._best, self._gradient, self._step = objective, gradient, -self._corrected(gradient, list(self._history))
         if np.abs(self._step).max() >= _SMALLEST_STEP:
             fit.weights = fit.weights + self._step
             return True
@@ -156,11 +171,45 @@ class _NewtonSearch:
             fit.test_loss = float(sums[1] / fit.n_test)
         return False
 
+    def _corrected(self, gradient: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        if not history:
+            return self._over_curvature(gradient)
+        step, change = history[-1]
+        along = np.vdot(step, gradient) / np.vdot(step, change)
+        rest = self._corrected(gradient - along * change, history[:-1])
+        return rest + (along - np.vdot(change, rest) / np.vdot(step, change)) * step
+
+    def _over_curvature(self, gradient: np.ndarray) -> np.ndarray:
+        """Solve Newton's equation on the sample by conjugate gradients."""
+        chances = np.exp(_log_chances(self.fit, self._inputs))
+        # Adding one vector to all classes changes no probability, so rounding errors that way are taken out.
+        present = self.fit.class_sizes > 0
+        residual = (gradient - gradient[present].mean(axis=0)) * present[:, None]
+        solution, direction, size = np.zeros_like(gradient), residual, np.vdot(residual, residual)
+        enough = size * 1e-8
+        for _ in range(2 * gradient.size):
+            shifts = direction @ self._inputs
+            moved = chances * (shifts - (chances * shifts).sum(axis=0)) * self._shares
+            curved = moved @ self._inputs.T + self._penalties * direction
+            if size <= enough or (curvature := np.vdot(direction, curved)) <= 0:
+                break
+            solution, residual = solution + size / curvature * direction, residual - size / curvature * curved
+            earlier, size = size, np.vdot(residual, residual)
+            direction = residual + size / earlier * direction
+        return solution if solution.any() else residual
+
 
 def fit_softmax(
-    examples: DataFrame, width: int, penalties: Sequence[float], held_out: Sequence[int | None] = (None,)
+    examples: DataFrame,
+    width: int,
+    penalties: Sequence[float],
+    held_out: Sequence[int | None] = (None,),
+    curvature_rows: int = 8192,
 ) -> list[SoftmaxFit]:
-    """Fit a model for each penalty and each fold to hold out; None holds out nothing."""
+    """Fit a model on all examples for each penalty and each fold to hold out; None holds out nothing.
+
+    About `curvature_rows` examples are collected to shape the steps.
+    """
     blocks = _pack(examples, width)
     sizes = examples.groupBy("fold", "class_id").count().collect()
 
@@ -174,7 +223,8 @@ def fit_softmax(
         return SoftmaxFit(penalty, fold, class_sizes, n_test, np.zeros((len(CLASSES), width + 1)))
 
     fits = [unfitted(penalty, fold) for penalty in penalties for fold in held_out]
-    searches = [_NewtonSearch(fit) for fit in fits if fit.n_train]
+    sample = _sample(blocks, width, curvature_rows / max(sum(size["count"] for size in sizes), 1))
+    searches = [_NewtonSearch(fit, sample) for fit in fits if fit.n_train]
     for done in range(_MAX_PASSES):
         if not searches:
             log.info("fitted %d softmax models in %d passes", len(fits), done)

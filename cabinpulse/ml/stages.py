@@ -1,5 +1,6 @@
 """Pipeline stages that turn a `text` into `features`. Each is saved whole with the pipeline that holds it."""
 
+import json
 from abc import abstractmethod
 from typing import Self
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import TOKEN_PATTERN
 from cabinpulse.ml.embeddings import mean_pool, sentence_embeddings
-from cabinpulse.ml.subwords import make_tokenizer
+from cabinpulse.ml.subwords import SpecialIds, make_tokenizer
 from cabinpulse.ml.token_table import TokenTable
-from cabinpulse.ml.transformer import onnx_model, with_context_vectors
+from cabinpulse.ml.transformer import Model, OnnxModel
 from cabinpulse.sources.files import Folder
 
 
@@ -99,23 +100,22 @@ class WordVectorPooler(Pooler):
 
 
 class ContextPooler(Pooler):
-    """Pools the vectors that an ONNX encoder gives the tokens in their context."""
+    """Pools the vectors that an encoder gives the tokens in their context. To be saved, it needs an `OnnxModel`."""
 
-    def __init__(self, spark: SparkSession, encoder: bytes, vocabulary: DataFrame | str):
+    def __init__(
+        self, spark: SparkSession, encoder: Model, vocabulary: DataFrame | str, special: SpecialIds | None = None
+    ):
         super().__init__()
-        self._encoder, self._vocabulary = encoder, vocabulary
-        self._model, self._tokenizer = onnx_model(spark, encoder), make_tokenizer(vocabulary)
-        probe = self._with_token_vectors(spark.range(1, numPartitions=1).select(F.lit("word").alias("text")))
-        self.width = len(probe.first()["embeddings"][0])
-
-    def _with_token_vectors(self, rows: DataFrame) -> DataFrame:
-        return with_context_vectors(rows, self._model, self._tokenizer)
+        self._encoder, self._vocabulary, self._tokenizer = encoder, vocabulary, make_tokenizer(vocabulary, special)
+        probe = spark.range(1, numPartitions=1).select(F.lit("word").alias("text"))
+        self.width = len(self.with_embedding(probe).first()["embedding"])
 
     def with_embedding(self, rows: DataFrame) -> DataFrame:
-        return self._with_token_vectors(rows).withColumn("embedding", mean_pool("embeddings", self.width))
+        return mean_pool(rows, self._encoder, self._tokenizer)
 
     def save_data(self, folder: Folder) -> None:
-        folder.write_bytes("encoder.onnx", self._encoder)
+        folder.copy_from(self._encoder.path, "encoder.onnx")
+        folder.write_bytes("special_ids.json", json.dumps(self._tokenizer.special._asdict()).encode())
         if isinstance(self._vocabulary, str):
             folder.write_bytes("tokenizer.json", self._vocabulary.encode())
         else:
@@ -123,7 +123,8 @@ class ContextPooler(Pooler):
 
     @classmethod
     def load_data(cls, spark: SparkSession, folder: Folder) -> Self:
-        encoder = folder.read_bytes("encoder.onnx")
+        encoder = OnnxModel(spark, folder.path("encoder.onnx"))
+        special = SpecialIds(**json.loads(folder.read_bytes("special_ids.json")))
         if folder.exists("tokenizer.json"):
-            return cls(spark, encoder, folder.read_bytes("tokenizer.json").decode())
-        return cls(spark, encoder, spark.read.parquet(folder.path("subwords")))
+            return cls(spark, encoder, folder.read_bytes("tokenizer.json").decode(), special)
+        return cls(spark, encoder, spark.read.parquet(folder.path("subwords")), special)

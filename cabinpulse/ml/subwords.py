@@ -4,33 +4,53 @@ Spark cuts the texts into words. Each distinct word is then encoded once per tas
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from heapq import heappop, heappush
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabinpulse.functions.text import TOKEN_PATTERN, word_tokens
 from cabinpulse.ml.scoring import MODEL_INPUT_LIMIT
-
-# The ids that no piece of text has.
-START_ID, PADDING_ID, END_ID, UNKNOWN_ID = 0, 1, 2, 3
+from cabinpulse.workers import per_worker, ship_table
 
 # The usual byte-pair word split; (?U) makes \s mean Unicode white space.
 WORD_PATTERN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Every task needs the whole vocabulary. Those of real models are a few megabytes.
-_MAX_VOCABULARY_BYTES = 64 << 20
 _CACHED_WORDS = 1 << 17
+_PIECES = pa.list_(pa.struct({"id": pa.int64(), "size": pa.int64()}))
+# What tokenizers call their start, padding, end and unknown tokens.
+_SPECIAL_NAMES = (("<s>", "[CLS]"), ("<pad>", "[PAD]"), ("</s>", "[SEP]"), ("<unk>", "[UNK]"))
+
+# From a word to the id and the number of bytes of each of its pieces.
+WordEncoder = Callable[[str], list[tuple[int, int]]]
+
+
+class SpecialIds(NamedTuple):
+    """The ids that no piece of text has."""
+
+    start: int = 0
+    padding: int = 1
+    end: int = 2
+    unknown: int = 3
+
+
+@dataclass(frozen=True)
+class Tokenizer:
+    """A model's special ids, and `load`, which is called once in each task to give the function that encodes a word."""
 
-WordEncoder = Callable[[str], list[int]]
-# Called once in each task, to give the function that encodes a word.
-Tokenizer = Callable[[], WordEncoder]
+    load: Callable[[], WordEncoder]
+    special: SpecialIds = SpecialIds()
 
 
-def merge_bytes(word: bytes, ids: dict[bytes, int]) -> list[int]:
-    """Join neighbouring pieces, smallest id first and leftmost on ties, and give the ids of what is left."""
+def merge_bytes(word: bytes, ids: dict[bytes, int]) -> list[bytes]:
+    """Join neighbouring pieces, smallest id first and leftmost on ties, and give the pieces that are left."""
     length = len(word)
     # For the piece that starts at each byte: where it ends (0 once absorbed) and where the one before starts.
     ends, previous = list(range(1, length + 1)), list(range(-1, length))
@@ -51,52 +71,121 @@ def merge_bytes(word: bytes, ids: dict[bytes, int]) -> list[int]:
             ends[start], ends[middle], previous[end] = end, 0, start
             offer(previous[start])
             offer(start)
-    return [ids.get(word[start:end], UNKNOWN_ID) for start, end in enumerate(ends) if end]
+    return [word[start:end] for start, end in enumerate(ends) if end]
 
 
-def vocabulary_tokenizer(subwords: DataFrame) -> Tokenizer:
+def vocabulary_tokenizer(subwords: DataFrame, special: SpecialIds | None = None) -> Tokenizer:
     """A tokenizer from a table of `piece` and `token_id`, in which the id is also the rank of the merge."""
-    size = subwords.agg(F.sum(F.octet_length("piece") + 8)).first()[0] or 0
-    if size > _MAX_VOCABULARY_BYTES:
-        raise ValueError(f"a subword vocabulary may hold {_MAX_VOCABULARY_BYTES} bytes, not {size}")
-    local = subwords.select("piece", "token_id").toArrow().to_pydict()
-    ids = subwords.sparkSession.sparkContext.broadcast(dict(zip(local["piece"], local["token_id"], strict=True)))
+    paths, special = ship_table(subwords.select("piece", "token_id")), special or SpecialIds()
+    ids = per_worker(subwords.sparkSession, lambda: dict(zip(*pq.read_table(paths()).to_pydict().values(), strict=True)))
 
-    def load() -> WordEncoder:
-        return lambda word: merge_bytes(word.encode(), ids.value)
+    def encode(word: str) -> list[tuple[int, int]]:
+        return [(ids().get(piece, special.unknown), len(piece)) for piece in merge_bytes(word.encode(), ids())]
+
+    return Tokenizer(lambda: encode, special)
 
-    return load
 
+def pretrained_tokenizer(tokenizer_json: str, special: SpecialIds | None = None) -> Tokenizer:
+    """A tokenizer from the text of a byte-level model's `tokenizer.json`; needs the `tokenizers` package.
 
-def pretrained_tokenizer(tokenizer_json: str) -> Tokenizer:
-    """A tokenizer from the text of a byte-level model's `tokenizer.json`; needs the `tokenizers` package."""
+    Unless `special` ids are given, they are those that the file puts around a text, or has under the usual names.
+    """
+    import tokenizers
 
     def load() -> WordEncoder:
-        import tokenizers
+        model = tokenizers.Tokenizer.from_str(tokenizer_json).model
+        spell = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+
+        def encode(word: str) -> list[tuple[int, int]]:
+            # The model sees each byte as one character, and an unknown token stands for one of them.
+            pieces = model.tokenize(spell(word)[0][0])
+            return [(piece.id, 1 if piece.value == model.unk_token else len(piece.value)) for piece in pieces]
+
+        return encode
+
+    if special is None:
+        declared = tokenizers.Tokenizer.from_str(tokenizer_json)
+        ids = declared.get_vocab()
+        start, padding, end, unknown = (ids.get(usual, ids.get(other)) for usual, other in _SPECIAL_NAMES)
+        padding = (declared.padding or {}).get("pad_id", padding)
+        declared.no_padding()
+        if len(around := declared.encode("").ids) == 2:
+            start, end = around
+        if start is None or end is None:
+            raise ValueError("this tokenizer declares no start and end ids; pass the model's special ids")
+        special = SpecialIds(start, end if padding is None else padding, end, end if unknown is None else unknown)
+    return Tokenizer(load, special)
+
+
+def make_tokenizer(vocabulary: DataFrame | str, special: SpecialIds | None = None) -> Tokenizer:
+    """A tokenizer from either a table of subwords or the text of a `tokenizer.json`."""
+    return (pretrained_tokenizer if isinstance(vocabulary, str) else vocabulary_tokenizer)(vocabulary, special)
 
-        model = tokenizers.Tokenizer.from_str(tokenizer_json)
-        model.no_padding()
-        model.no_truncation()
-        return lambda word: model.encode(word, add_special_tokens=False).ids
 
-    return load
+def _offsets(lengths: pa.Array) -> np.ndarray:
+    return np.append(0, np.cumsum(lengths.to_numpy(), dtype=np.int64))
 
 
-def make_tokenizer(vocabulary: DataFrame | str) -> Tokenizer:
-    """A tokenizer from either a table of subwords or the text of a `tokenizer.json`."""
-    return pretrained_tokenizer(vocabulary) if isinstance(vocabulary, str) else vocabulary_tokenizer(vocabulary)
+def batch_encoder(tokenizer: Tokenizer) -> Callable[[pa.ListArray], pa.ListArray]:
+    """Inside a task, give the function from each text's list of words to its list of pieces, with `id` and `size`."""
+    encode = lru_cache(_CACHED_WORDS)(tokenizer.load())
 
+    def encode_all(texts: pa.ListArray) -> pa.ListArray:
+        coded = texts.flatten().dictionary_encode()
+        by_word = pa.array([encode(word) for word in coded.dictionary.to_pylist()], _PIECES).take(coded.indices)
+        offsets = _offsets(by_word.value_lengths())[_offsets(texts.value_lengths())]
+        return pa.ListArray.from_arrays(offsets, by_word.flatten())
 
-def batch_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    """Inside a task, give the function from an array of words to each word's list of ids."""
-    encode = lru_cache(_CACHED_WORDS)(tokenizer())
+    return encode_all
 
-    def encode_all(words: pa.Array) -> pa.ListArray:
-        coded = words.dictionary_encode()
-        distinct = [encode(word) for word in coded.dictionary.to_pylist()]
-        return pa.array(distinct, pa.list_(pa.int64())).take(coded.indices)
 
-    return encode_all
+def _words() -> Column:
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
+
+
+def text_cuts() -> Column:
+    """The `text` cut in two ways: into the tokenizer's `words`, and into word `tokens` with the `gaps` around them."""
+    text = F.coalesce("text", F.lit(""))
+    return F.struct(_words().alias("words"), word_tokens(text).alias("tokens"), F.split(text, TOKEN_PATTERN).alias("gaps"))
+
+
+def covering_pieces(cuts: pa.StructArray, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's first and last piece among all of a batch's, by byte offsets, and where each text's tokens begin."""
+    tokens = cuts.field("tokens")
+    sizes = pc.binary_length(tokens.flatten()).to_numpy()
+    # A text has one gap more than it has tokens.
+    gap_before = np.arange(len(sizes)) + np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())
+    ends = np.cumsum(sizes) + _offsets(pc.binary_length(cuts.field("gaps").flatten()))[gap_before + 1]
+    piece_ends = np.cumsum(pieces.values.field("size").to_numpy())
+    first, last = np.searchsorted(piece_ends, ends - sizes, "right"), np.searchsorted(piece_ends, ends)
+    return first, last, _offsets(tokens.value_lengths())
+
+
+def align_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add the `input_ids` of the whole `text`, its word `tokens`, and each one's `first_piece` and `last_piece`.
+
+    The pieces are places in `input_ids`, which has the start id at 0. A piece may cover parts of several tokens.
+    """
+    start, _, end, _ = tokenizer.special
+
+    @F.arrow_udf("ids array<bigint>, first_piece array<int>, last_piece array<int>")
+    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_all = batch_encoder(tokenizer)
+        for cuts in batches:
+            pieces = encode_all(cuts.field("words"))
+            *covering, offsets = covering_pieces(cuts, pieces)
+            before = np.repeat(pieces.offsets.to_numpy()[:-1], np.diff(offsets)) - 1
+            places = [pa.ListArray.from_arrays(offsets, (side - before).astype(np.int32)) for side in covering]
+            ids = pa.ListArray.from_arrays(pieces.offsets, pieces.values.field("id"))
+            yield pa.StructArray.from_arrays([ids, *places], ["ids", "first_piece", "last_piece"])
+
+    return rows.withColumn("_aligned", aligned(text_cuts())).select(
+        *rows.columns,
+        F.concat(F.lit([start]), "_aligned.ids", F.lit([end])).alias("input_ids"),
+        text_cuts()["tokens"].alias("tokens"),
+        "_aligned.first_piece",
+        "_aligned.last_piece",
+    )
 
 
 def encode_tokens(
@@ -114,15 +203,13 @@ def encode_tokens(
     @F.arrow_udf("array<bigint>")
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode_all = batch_encoder(tokenizer)
-        for texts in batches:
-            by_word = encode_all(texts.flatten())
-            first_words = pc.subtract(texts.offsets, texts.offsets[0])
-            yield pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
+        for pieces in map(encode_all, batches):
+            yield pa.ListArray.from_arrays(pieces.offsets, pieces.values.field("id"))
 
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
-    encoded = rows.withColumn("_pieces", piece_ids(words)).withColumns(
+    start, padding, end, _ = tokenizer.special
+    encoded = rows.withColumn("_pieces", piece_ids(_words())).withColumns(
         {
-            "input_ids": F.concat(F.lit([START_ID]), F.slice("_pieces", 1, room), F.lit([END_ID])),
+            "input_ids": F.concat(F.lit([start]), F.slice("_pieces", 1, room), F.lit([end])),
             "n_pieces": F.size("_pieces"),
             "truncated": F.size("_pieces") > room,
         }
@@ -130,6 +217,6 @@ def encode_tokens(
     if pad:
         used = F.size("input_ids")
         mask = F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), max_length - used))
-        padded = F.concat("input_ids", F.array_repeat(F.lit(PADDING_ID), max_length - used))
+        padded = F.concat("input_ids", F.array_repeat(F.lit(padding), max_length - used))
         encoded = encoded.withColumns({"input_ids": padded, "attention_mask": mask})
     return encoded.drop("_pieces")

@@ -1,38 +1,63 @@
 """Adding up a vector per token over each text, which both scoring and pooling come down to."""
 
-from functools import cached_property
+import fcntl
+import os
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.functions.text import word_tokens
 from cabinpulse.ml.arrays import split_tokens, to_lists, to_matrix
-from cabinpulse.session import materialize
+from cabinpulse.workers import per_worker, ship_table
 
-MAX_BROADCAST_BYTES = 256 << 20
+_VALUES_AT_ONCE = 1 << 22
+
+
+class _LocalTable:
+    """A worker's index of the tokens, and the vectors as a memory map that all workers of an executor share."""
+
+    def __init__(self, paths: list[str], width: int):
+        files = [pq.ParquetFile(path) for path in paths]
+        self._index = pd.Index(np.concatenate([file.read(["token"])["token"].to_numpy() for file in files]))
+        kind, raw = files[0].schema_arrow.field("vector").type.value_type.to_pandas_dtype(), f"{paths[0]}.matrix"
+        with open(f"{raw}.lock", "w") as lock:
+            fcntl.flock(lock, fcntl.LOCK_EX)
+            if not os.path.exists(raw):
+                with open(f"{raw}.draft", "wb") as draft:
+                    for batch in (batch for file in files for batch in file.iter_batches(4096, columns=["vector"])):
+                        draft.write(to_matrix(batch["vector"], width).astype(kind).tobytes())
+                    draft.write(np.zeros(width, kind).tobytes())
+                os.rename(draft.name, raw)
+        self.vectors = np.asarray(np.memmap(raw, kind, "r")).reshape(-1, width)
+
+    def places(self, tokens: pa.Array) -> np.ndarray:
+        """Each token's row in `vectors`. An unknown one gets -1, which is a row of zeros."""
+        coded = tokens.dictionary_encode()
+        return self._index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))[coded.indices.to_numpy()]
 
 
 class TokenTable:
     """A table of distinct `token`s, each with a `vector` of the same length.
 
-    Up to `max_broadcast_bytes` it is sent to every executor and texts are handled where they lie, without a
-    shuffle. A larger one is joined to the tokens instead.
+    Whatever its size, executors fetch it as files and map it into memory. So tables and streams of texts are handled
+    where they lie, without a shuffle or a join on common words.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, table: DataFrame):
         self.table = table.select("token", "vector")
-        length = F.array_size("vector")
-        size, shortest, longest = self.table.agg(
-            F.sum(F.octet_length("token") + 8 * length), F.min(length), F.max(length)
-        ).first()
+        shortest, longest = self.table.agg(F.min(F.array_size("vector")), F.max(F.array_size("vector"))).first()
         if shortest != longest:
             raise ValueError(f"the vectors have from {shortest} to {longest} values, but must all be alike")
         self.width: int = longest or 1
-        self.broadcast: bool = (size or 0) <= max_broadcast_bytes
+        paths = ship_table(self.table)
+        self._local: Callable[[], _LocalTable] = per_worker(
+            table.sparkSession, lambda width: _LocalTable(paths(), width), self.width
+        )
 
     def with_sums(self, rows: DataFrame, max_tokens: int | None = None) -> DataFrame:
         """Add `_sums`: the number of `tokens` in `text`, how many are `known`, and their vectors' `total`.
@@ -40,53 +65,36 @@ class TokenTable:
         Repeated tokens count again, and a null text counts as an empty one. A model with an input limit gives
         it as `max_tokens`.
         """
-        return self._look_up(rows, max_tokens) if self.broadcast else self._join(rows, max_tokens)
-
-    @cached_property
-    def _shared(self) -> Broadcast:
-        local = self.table.toArrow()
-        by_dimension = np.ascontiguousarray(to_matrix(local["vector"].combine_chunks(), self.width).T)
-        return self.table.sparkSession.sparkContext.broadcast((local["token"].combine_chunks(), by_dimension))
-
-    def _look_up(self, rows: DataFrame, max_tokens: int | None) -> DataFrame:
-        shared = self._shared
+        local, width = self._local, self.width
 
         @F.arrow_udf("tokens int, known int, total array<double>")
         def sum_vectors(texts: pa.Array) -> pa.Array:
-            vocabulary, by_dimension = shared.value
             tokens = split_tokens(texts)
             lengths = pc.list_value_length(tokens).fill_null(0).to_numpy()
             owners = np.repeat(np.arange(len(texts)), lengths)
-            places = pc.index_in(tokens.flatten(), value_set=vocabulary).fill_null(-1).to_numpy()
+            places = local().places(tokens.flatten())
             counted = places >= 0
             if max_tokens is not None:
                 counted &= np.arange(len(owners)) - (np.cumsum(lengths) - lengths)[owners] < max_tokens
                 lengths = np.minimum(lengths, max_tokens)
             owners, places = owners[counted], places[counted]
+            totals, step = np.zeros((len(texts), width)), 1 + _VALUES_AT_ONCE // width
+            for start in range(0, len(places), step):
+                summed, firsts = np.unique(owners[start : start + step], return_index=True)
+                totals[summed] += np.add.reduceat(local().vectors[places[start : start + step]], firsts, dtype=float)
             known = np.bincount(owners, minlength=len(texts)).astype(np.int32)
-            totals = np.array([np.bincount(owners, values[places], len(texts)) for values in by_dimension], float)
-            return pa.StructArray.from_arrays([lengths, known, to_lists(totals.T)], ["tokens", "known", "total"])
+            return pa.StructArray.from_arrays([lengths, known, to_lists(totals)], ["tokens", "known", "total"])
 
         return rows.withColumn("_sums", sum_vectors("text"))
 
-    def _join(self, rows: DataFrame, max_tokens: int | None) -> DataFrame:
-        if rows.isStreaming:
-            raise ValueError("this token table is too large to broadcast; apply it to each batch of the stream")
-        tokens = word_tokens(F.coalesce("text", F.lit("")))
-        if max_tokens is not None:
-            tokens = F.slice(tokens, 1, max_tokens)
-        keyed = materialize(rows.withColumns({"_row": F.monotonically_increasing_id(), "_tokens": tokens}))
-        total = F.array(*[F.sum(F.col("vector")[place].cast("double")) for place in range(self.width)])
-        # The commonest words are hot keys of this join, which adaptive execution splits.
-        found = (
-            keyed.select("_row", F.explode("_tokens").alias("token"))
-            .join(self.table, "token")
-            .groupBy("_row")
-            .agg(F.count("*").cast("int").alias("_known"), total.alias("_total"))
-        )
-        sums = F.struct(
-            F.size("_tokens").alias("tokens"),
-            F.coalesce("_known", F.lit(0)).alias("known"),
-            F.coalesce("_total", F.array_repeat(F.lit(0.0), self.width)).alias("total"),
-        )
-        return keyed.join(found, "_row", "left").select(*rows.columns, sums.alias("_sums"))
+    def entry_of(self, token: Column | str) -> Column:
+        """Whether a token is `known`, and its `vector`, which is otherwise zeros."""
+        local = self._local
+
+        @F.arrow_udf("known boolean, vector array<float>")
+        def entry(tokens: pa.Array) -> pa.Array:
+            places = local().places(tokens)
+            vectors = to_lists(local().vectors[places].astype(np.float32))
+            return pa.StructArray.from_arrays([places >= 0, vectors], ["known", "vector"])
+
+        return entry(token)

@@ -1,57 +1,59 @@
-"""Running a caller's transformer over texts, loaded once per task and fed in padded batches."""
+"""Running a caller's transformer over texts, loaded once per worker and fed in padded batches."""
 
+import os
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from cabinpulse.functions.text import TOKEN_PATTERN
-from cabinpulse.ml.arrays import to_lists
+from cabinpulse.ml.arrays import slices, to_lists
 from cabinpulse.ml.scoring import MODEL_INPUT_LIMIT, Scorer
-from cabinpulse.ml.subwords import END_ID, PADDING_ID, START_ID, Tokenizer, batch_encoder, encode_tokens
+from cabinpulse.ml.subwords import Tokenizer, batch_encoder, covering_pieces, encode_tokens, text_cuts
+from cabinpulse.workers import per_worker, ship_file
 
 # From matrices of input ids and of their attention mask to an array with one entry per row.
 Network = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # Called once in each task, to give the network.
 Model = Callable[[], Network]
 
+# The session setting that lists ONNX Runtime's execution providers, such as CUDAExecutionProvider, best first.
+PROVIDERS_SETTING = "spark.cabinpulse.onnx.providers"
 _SEQUENCES_PER_CALL = 64
-# A text's vectors are far larger than the text, so they are sent back in small batches.
-_TEXTS_PER_RESULT = 512
-# Every Python worker holds a copy of the model. A base-sized encoder is half of this.
-_MAX_MODEL_BYTES = 1 << 30
+# A text's states are far larger than the text, so only this many bytes, and thus subwords, are encoded at once.
+_BYTES_AT_ONCE = 1 << 15
 
-# Word tokens with their leading space, and everything between them; together they are the whole text.
-_SEGMENT_PATTERN = rf"(?U) ?{TOKEN_PATTERN}| ?[^\s\p{{L}}\p{{N}}]+|\s+(?!\S)|\s+"
 
+class OnnxModel:
+    """A model from an ONNX graph with the inputs `input_ids` and `attention_mask`; needs `onnxruntime`.
 
-def onnx_model(spark: SparkSession, content: bytes, providers: Sequence[str] = ("CPUExecutionProvider",)) -> Model:
-    """A model from an ONNX graph with the inputs `input_ids` and `attention_mask`; needs `onnxruntime`."""
-    if len(content) > _MAX_MODEL_BYTES:
-        raise ValueError("this model is too large to broadcast; pass a `Model` that loads it on the executors")
-    shared = spark.sparkContext.broadcast({"content": content})
-    threads = int(spark.conf.get("spark.task.cpus", "1"))
+    `path` is a file, or a folder with a `model.onnx` and its external weights. Each executor fetches it once, whatever
+    its size. Without `providers`, those of the session's `PROVIDERS_SETTING` are used, or else the CPU.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, providers: Sequence[str] | None = None):
+        self.path = path
+        self.providers = list(providers or spark.conf.get(PROVIDERS_SETTING, "CPUExecutionProvider").split(","))
+        local = ship_file(spark, path)
 
-    def load() -> Network:
-        import onnxruntime
+        def open_session(chosen: list[str], threads: int) -> object:
+            import onnxruntime
 
-        # A Python worker keeps its copy of a broadcast, and with it the session, from task to task.
-        held = shared.value
-        if "session" not in held:
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = threads
-            held["session"] = onnxruntime.InferenceSession(held["content"], options, providers=list(providers))
-        return lambda ids, mask: held["session"].run(None, {"input_ids": ids, "attention_mask": mask})[0]
+            graph = os.path.join(local(), "model.onnx") if os.path.isdir(local()) else local()
+            return onnxruntime.InferenceSession(graph, options, providers=chosen)
+
+        self._session = per_worker(spark, open_session, self.providers, int(spark.conf.get("spark.task.cpus", "1")))
 
-    return load
+    def __call__(self) -> Network:
+        return lambda ids, mask: self._session().run(None, {"input_ids": ids, "attention_mask": mask})[0]
 
 
-def _run(network: Network, sequences: Sequence[np.ndarray]) -> list[np.ndarray]:
+def _run(network: Network, sequences: Sequence[np.ndarray], padding: int) -> list[np.ndarray]:
     """Give the network's output for each sequence. Sequences of like length go together, to save padding."""
     lengths = np.array([len(sequence) for sequence in sequences])
     by_length = np.argsort(lengths, kind="stable")
@@ -59,7 +61,7 @@ def _run(network: Network, sequences: Sequence[np.ndarray]) -> list[np.ndarray]:
     for start in range(0, len(sequences), _SEQUENCES_PER_CALL):
         group = by_length[start : start + _SEQUENCES_PER_CALL]
         mask = np.arange(lengths[group].max()) < lengths[group, None]
-        ids = np.full(mask.shape, PADDING_ID, np.int64)
+        ids = np.full(mask.shape, padding, np.int64)
         ids[mask] = np.concatenate([sequences[place] for place in group])
         outputs.update(zip(group.tolist(), network(ids, mask.astype(np.int64)), strict=True))
     return [outputs[place] for place in range(len(sequences))]
@@ -72,7 +74,7 @@ def transformer_scorer(model: Model, tokenizer: Tokenizer, max_length: int = MOD
     def logits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network = model()
         for batch in batches:
-            outputs = iter(_run(network, batch.drop_null().to_numpy(zero_copy_only=False)))
+            outputs = iter(_run(network, batch.drop_null().to_numpy(zero_copy_only=False), tokenizer.special.padding))
             rows = [next(outputs).tolist() if present else None for present in batch.is_valid().to_pylist()]
             yield pa.array(rows, pa.list_(pa.float32()))
 
@@ -83,47 +85,45 @@ def transformer_scorer(model: Model, tokenizer: Tokenizer, max_length: int = MOD
     return score
 
 
-def with_context_vectors(
-    rows: DataFrame, model: Model, tokenizer: Tokenizer, max_length: int = MODEL_INPUT_LIMIT
-) -> DataFrame:
-    """Add `embeddings`: for each word token of `text`, the mean state that an encoder gives its subwords.
+def _states(network: Network, pieces: pa.ListArray, tokenizer: Tokenizer, room: int) -> np.ndarray:
+    """The encoder's state of each piece. A text longer than its input is encoded in consecutive windows."""
+    start, padding, end, _ = tokenizer.special
+    ids = pieces.values.field("id").to_numpy()
+    windows = [
+        np.concatenate(([start], ids[first : min(first + room, stop)], [end]))
+        for begin, stop in pairwise(pieces.offsets.to_pylist())
+        for first in range(begin, stop, room)
+    ] or [np.array([start, end])]
+    outputs = zip(_run(network, windows, padding), windows, strict=True)
+    return np.concatenate([output[1 : len(window) - 1] for output, window in outputs])
 
-    The encoder sees punctuation and emoji too. A text longer than its input is encoded in consecutive windows,
-    so that every token gets a vector.
+
+def context_vectors(
+    model: Model, tokenizer: Tokenizer, max_length: int = MODEL_INPUT_LIMIT, pooled: bool = False
+) -> Column:
+    """For each word token of the whole `text`, the mean state that an encoder gives the subwords that cover it.
+
+    The encoder gets exactly its tokenizer's ids, punctuation and emoji included. With `pooled`, only the mean of a
+    text's vectors leaves the task, or zeros if it has none.
     """
-    room = max_length - 2
-    if room < 1:
+    if max_length < 3:
         raise ValueError("max_length must leave room for a subword between the start and end ids")
 
-    def token_vectors(network: Network, encode_all: Callable, texts: pa.RecordBatch) -> pa.ListArray:
-        by_segment = encode_all(texts["_segments"].flatten())
-        ids, piece_starts = by_segment.values.to_numpy(), by_segment.offsets.to_numpy()
-        segment_starts = np.cumsum([0, *pc.list_value_length(texts["_segments"]).to_pylist()])
-        windows = [
-            np.concatenate(([START_ID], ids[start : min(start + room, end)], [END_ID]))
-            for first, end in pairwise(piece_starts[segment_starts].tolist())
-            for start in range(first, end, room)
-        ]
-        if not windows:
-            return pa.array([[]] * len(texts), pa.list_(pa.list_(pa.float32())))
-        outputs = zip(_run(network, windows), windows, strict=True)
-        states = np.concatenate([output[1 : len(window) - 1] for output, window in outputs])
-        means = np.add.reduceat(states, piece_starts[:-1]) / np.diff(piece_starts)[:, None]
-        is_token = texts["_is_token"].flatten().to_numpy(zero_copy_only=False)
-        token_starts = np.concatenate(([0], np.cumsum(is_token)))[segment_starts]
-        return pa.ListArray.from_arrays(token_starts.astype(np.int32), to_lists(means[is_token].astype(np.float32)))
-
-    def embed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def means(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        running = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0, dtype=float)])
+        return (running[stops] - running[starts]) / np.maximum(stops - starts, 1)[:, None]
+
+    @F.arrow_udf("array<double>" if pooled else "array<array<float>>")
+    def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         network, encode_all = model(), batch_encoder(tokenizer)
         for batch in batches:
-            for start in range(0, len(batch), _TEXTS_PER_RESULT):
-                texts = batch.slice(start, _TEXTS_PER_RESULT)
-                vectors = token_vectors(network, encode_all, texts)
-                yield texts.drop_columns(["_segments", "_is_token"]).append_column("embeddings", vectors)
-
-    segments = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_SEGMENT_PATTERN), 0)
-    return (
-        rows.withColumn("_segments", segments)
-        .withColumn("_is_token", F.transform("_segments", lambda segment: segment.rlike(TOKEN_PATTERN)))
-        .mapInArrow(embed, StructType([*rows.schema, StructField("embeddings", ArrayType(ArrayType(FloatType())))]))
-    )
+            for rows in slices(pc.fill_null(batch.field("bytes"), 0).to_numpy() + 1, _BYTES_AT_ONCE):
+                pieces = encode_all(batch[rows].field("words"))
+                first, last, offsets = covering_pieces(batch[rows], pieces)
+                by_token = means(_states(network, pieces, tokenizer, max_length - 2), first, last + 1)
+                if pooled:
+                    yield to_lists(means(by_token, offsets[:-1], offsets[1:]))
+                else:
+                    yield pa.ListArray.from_arrays(offsets, to_lists(by_token.astype(np.float32)))
+
+    return vectors(text_cuts().withField("bytes", F.octet_length("text")))

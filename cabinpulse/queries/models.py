@@ -1,8 +1,9 @@
 """Queries that turn texts into features, fit models and apply them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabinpulse.ml import classifiers, embeddings, scoring, subwords
+from cabinpulse.ml import classifiers, drift, embeddings, scoring, subwords
 from cabinpulse.ml.stages import WordVectorPooler
 from cabinpulse.ml.token_table import TokenTable
 from cabinpulse.plans import training
@@ -40,6 +41,43 @@ def encode_subwords(spark: SparkSession, data_dir: str, pad: bool = False) -> Da
     return subwords.encode_tokens(_comments(spark, data_dir).select("id", "text"), tokenizer, pad=pad).drop("text")
 
 
+def align_tokens_to_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's subword ids and the pieces that cover each of its words, with special ids after the vocabulary."""
+    vocabulary = load_table(spark, data_dir, "subwords")
+    last = vocabulary.agg(F.max("token_id")).first()[0] or 0
+    special = subwords.SpecialIds(start=last + 1, end=last + 2, unknown=last + 3, padding=last + 4)
+    posts = _posts(spark, data_dir).select("post_id", "text").dropna(subset="text")
+    return subwords.align_tokens(posts, subwords.vocabulary_tokenizer(vocabulary, special)).drop("text")
+
+
+def vocabulary_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how far the words of live comments depart from the training posts, to tell when to retrain."""
+    return drift.vocabulary_drift(embeddings.prepare_training(_posts(spark, data_dir)), _comments(spark, data_dir))
+
+
+VOCABULARY_DRIFT_SQL = f"""
+WITH base AS (
+    SELECT token, count(*) / sum(count(*)) OVER () AS q
+    FROM (SELECT unnest({TOKENS_SQL}) AS token FROM history_posts WHERE airline_sentiment IS NOT NULL) GROUP BY token
+), live AS (
+    SELECT event_date, token, count(*) AS n, n / sum(count(*)) OVER (PARTITION BY event_date) AS p
+    FROM (SELECT event_time::DATE AS event_date, unnest({TOKENS_SQL}) AS token FROM stream_comments)
+    GROUP BY event_date, token
+), days AS (
+    SELECT event_time::DATE AS event_date, count(*) AS n_comments FROM stream_comments GROUP BY ALL
+), shares AS (
+    SELECT event_date AS day, token, sum(n) AS n, sum(p) AS p, sum(q) AS q
+    FROM (SELECT event_date, token, n, p, 0 AS q FROM live UNION ALL SELECT event_date, token, 0, 0, q FROM days, base)
+    GROUP BY ALL
+)
+SELECT event_date, n_comments, coalesce(sum(n), 0)::BIGINT AS n_tokens,
+       coalesce(sum(n) FILTER (q = 0), 0)::BIGINT AS n_unseen,
+       CASE WHEN sum(p) > 0 AND sum(q) > 0
+            THEN sum(p * log2(if(p > 0, 2 * p / (p + q), 1)) + q * log2(if(q > 0, 2 * q / (p + q), 1))) / 2
+       END AS divergence
+FROM days LEFT JOIN shares ON day IS NOT DISTINCT FROM event_date GROUP BY event_date, n_comments"""
+
+
 def classify_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's class scores and label under the supplied scorer."""
     classified = scoring.classify_sentiment(_comments(spark, data_dir), supplied_scorer(spark, data_dir))

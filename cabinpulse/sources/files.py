@@ -14,7 +14,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri.rstrip("/")
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._new_path = self._hadoop.Path
         self._fs = self._new_path(self.uri).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path(self, name: str) -> str:
@@ -54,6 +55,11 @@ class Folder:
             stream.write(content)
         self.rename(draft, name)
 
+    def copy_from(self, source: str, name: str) -> None:
+        """Copy a file or folder of any size from any file system to a new name."""
+        path, target, settings = self._new_path(source), self._locate(name), self._fs.getConf()
+        self._hadoop.FileUtil.copy(path.getFileSystem(settings), path, self._fs, target, False, False, settings)
+
     def rename(self, name: str, new_name: str) -> None:
         """Move a file or subfolder; fails if the new name is taken."""
         if self.exists(new_name) or not self._fs.rename(self._locate(name), self._locate(new_name)):
@@ -65,7 +71,7 @@ class Folder:
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
-    """Read one small file, such as a model."""
+    """Read one small file, such as a tokenizer's definition."""
     parent, _, name = path.rpartition("/")
     return Folder(spark, parent or ".").read_bytes(name)
 

@@ -1,9 +1,13 @@
-"""State that lives in the executors' Python workers from one task to the next."""
+"""Getting models and tables to the executors' Python workers, and keeping them there from one task to the next."""
 
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
+
+from cabinpulse.session import scratch_path
+from cabinpulse.sources.files import Folder
 
 Built = TypeVar("Built")
 
@@ -23,3 +27,24 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments: obj
         return slot["built"]
 
     return built
+
+
+def ship_file(spark: SparkSession, path: str) -> Callable[[], str]:
+    """Have each executor fetch a file or folder of any size, and return a function that gives a task its local path."""
+    # Spark tells shipped files apart by their names alone, so what is shipped is a copy under a name of its own.
+    parent, _, name = scratch_path(spark, "shipped").rpartition("/")
+    folder = Folder(spark, parent)
+    folder.copy_from(path, name)
+    spark.sparkContext.addFile(folder.full_uri(name), recursive=True)
+    return lambda: SparkFiles.get(name)
+
+
+def ship_table(table: DataFrame) -> Callable[[], list[str]]:
+    """Have each executor fetch a table as Parquet files, and return a function that gives a task their local paths."""
+    spark = table.sparkSession
+    folder = Folder(spark, scratch_path(spark, "shipped"))
+    table.write.parquet(folder.uri)
+    names = sorted(name for name in folder.names() if name.endswith(".parquet"))
+    for name in names:
+        spark.sparkContext.addFile(folder.full_uri(name))
+    return lambda: [SparkFiles.get(name) for name in names]

@@ -1,5 +1,6 @@
 """Tokens, subwords and embeddings against plain, slow versions of the same."""
 
+import os
 import random
 
 import numpy as np
@@ -10,11 +11,20 @@ from pyspark.sql import functions as F
 from cabinpulse.ml import embeddings, subwords
 from cabinpulse.ml.scoring import classify_sentiment, token_weight_scorer
 from cabinpulse.ml.token_table import TokenTable
-from cabinpulse.ml.transformer import onnx_model, transformer_scorer
+from cabinpulse.ml.transformer import PROVIDERS_SETTING, OnnxModel, transformer_scorer
 from cabinpulse.ml.word_vectors import neighbour_counts, train_word_vectors
 from cabinpulse.queries import models
 from cabinpulse.sources.tables import load_table
-from tests.helpers import assert_matches_sql, assert_rows, frame, read_rows, rows_of, tokens_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    frame,
+    read_rows,
+    rows_of,
+    session_settings,
+    tokens_of,
+)
 from tests.onnx_graphs import lookup_encoder
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -25,7 +35,13 @@ def slow_merge(word, ids):
     while joins := [(ids[a + b], n) for n, (a, b) in enumerate(zip(pieces, pieces[1:], strict=False)) if a + b in ids]:
         place = min(joins)[1]
         pieces[place : place + 2] = [pieces[place] + pieces[place + 1]]
-    return [ids.get(piece, 3) for piece in pieces]
+    return pieces
+
+
+def slow_pieces(text, ids):
+    # The slow merge would take minutes on the one giant word, whose encoding is plain to see.
+    giant = {" " + "x" * 40_000: [b" ", *[b"xx"] * 20_000]}
+    return [piece for word in WORDS.findall(text or "") for piece in giant.get(word) or slow_merge(word.encode(), ids)]
 
 
 def texts_frame(spark, texts):
@@ -34,23 +50,25 @@ def texts_frame(spark, texts):
 
 @pytest.fixture
 def one_id_per_byte():
-    return lambda: lambda word: [4 + byte for byte in word.encode()]
+    return subwords.Tokenizer(lambda: lambda word: [(4 + byte, 1) for byte in word.encode()])
 
 
-def test_a_token_table_too_large_to_broadcast_gives_the_same_results(spark, odd_dir):
+def test_a_token_table_in_many_files_needs_no_broadcast_join_or_shuffle(spark, odd_dir):
     comments, posts, weights, vectors = (
         load_table(spark, odd_dir, name)
         for name in ("stream_comments", "history_posts", "token_weights", "token_vectors")
     )
-    classified = classify_sentiment(comments, token_weight_scorer(weights, max_broadcast_bytes=0))
-    assert_matches_sql(
-        classified.select("id", "logits", "class_id", "predicted"), models.CLASSIFY_SENTIMENT_SQL, odd_dir
-    )
-    joined = TokenTable(vectors, max_broadcast_bytes=0)
-    assert not joined.broadcast
-    pooled = embeddings.sentence_embeddings(posts.select("post_id", "text").dropna(), joined).drop("text")
-    assert_matches_sql(pooled, models.SENTENCE_EMBEDDINGS_SQL, odd_dir)
-    assert_matches_sql(embeddings.embed_tokens(posts, joined), models.EMBED_TOKENS_SQL, odd_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 0}):
+        classified = classify_sentiment(comments, token_weight_scorer(weights.repartition(3)))
+        table = TokenTable(vectors.repartition(3))
+        pooled = embeddings.sentence_embeddings(posts.select("post_id", "text").dropna(), table).drop("text")
+        for result, sql in [
+            (classified.select("id", "logits", "class_id", "predicted"), models.CLASSIFY_SENTIMENT_SQL),
+            (pooled, models.SENTENCE_EMBEDDINGS_SQL),
+            (embeddings.embed_tokens(posts, table), models.EMBED_TOKENS_SQL),
+        ]:
+            assert_matches_sql(result, sql, odd_dir)
+            assert "Exchange" not in final_plan(result)
 
 
 def test_vectors_of_unequal_length_are_refused(spark):
@@ -58,9 +76,12 @@ def test_vectors_of_unequal_length_are_refused(spark):
         TokenTable(frame(spark, [("a", [1.0]), ("b", [1.0, 2.0])], "token string, vector array<float>"))
 
 
-def test_mean_pooling_averages_and_gives_zeros_for_nothing(spark):
-    rows = frame(spark, [([[1.0, 2.0], [2.0, 6.0]],), ([],)], "vectors array<array<float>>")
-    assert_rows(rows.select(embeddings.mean_pool("vectors", 2)), [([1.5, 4.0],), ([0.0, 0.0],)])
+def test_mean_pooling_averages_the_tokens_and_gives_zeros_for_nothing(spark, one_id_per_byte):
+    def network(ids, mask):
+        return np.stack([ids, mask], axis=2)
+
+    pooled = embeddings.mean_pool(texts_frame(spark, ["a, cce", "?", None]), lambda: network, one_id_per_byte)
+    assert_rows(pooled.drop("text"), [(0, [(101 + 311 / 3) / 2, 1.0]), (1, [0.0, 0.0]), (2, [0.0, 0.0])])
 
 
 def test_merging_follows_rank_then_position_for_any_vocabulary():
@@ -79,18 +100,37 @@ def test_merging_follows_rank_then_position_for_any_vocabulary():
 def test_subword_ids_equal_the_slow_encoding(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     ids = {row["piece"]: row["token_id"] for row in read_rows(data_dir, "subwords")}
-
-    def encode(word):
-        # The slow merge would take minutes on the one giant word, whose encoding is plain to see.
-        return [ids[b" "], *[ids[b"xx"]] * 20_000] if word == " " + "x" * 40_000 else slow_merge(word.encode(), ids)
-
     expected = []
     for comment in read_rows(data_dir, "stream_comments"):
-        pieces = [piece for word in WORDS.findall(comment["text"] or "") for piece in encode(word)]
+        pieces = [ids.get(piece, 3) for piece in slow_pieces(comment["text"], ids)]
         expected.append((comment["id"], [0, *pieces[:126], 2], len(pieces), len(pieces) > 126))
     assert_rows(models.encode_subwords(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
+def test_tokens_are_aligned_with_the_very_ids_that_an_encoder_gets(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    ids = {row["piece"]: row["token_id"] for row in read_rows(data_dir, "subwords")}
+    last, aligned, embedded = max(ids.values(), default=0), [], []
+    for post in read_rows(data_dir, "history_posts"):
+        if (text := post["text"]) is None:
+            continue
+        pieces, matches = slow_pieces(text, ids), list(regex.finditer(r"[\p{L}\p{N}]+", text))
+        piece_of_byte = [place for place, piece in enumerate(pieces, 1) for _ in piece]
+        firsts = [piece_of_byte[len(text[: match.start()].encode())] for match in matches]
+        lasts = [piece_of_byte[len(text[: match.end()].encode()) - 1] for match in matches]
+        own = [last + 1, *(ids.get(piece, last + 3) for piece in pieces), last + 2]
+        aligned.append((post["post_id"], own, tokens_of(text), firsts, lasts))
+        means = [np.float32(np.mean(own[first : end + 1])) for first, end in zip(firsts, lasts, strict=True)]
+        embedded += [(post["post_id"], place, [float(mean)]) for place, mean in enumerate(means)]
+    assert_rows(models.align_tokens_to_subwords(spark, data_dir), aligned)
+
+    posts, vocabulary = (load_table(spark, data_dir, name) for name in ("history_posts", "subwords"))
+    tokenizer = subwords.make_tokenizer(vocabulary, subwords.SpecialIds(unknown=last + 3))
+    echoed = embeddings.embed_tokens_in_context(posts, lambda: lambda ids, _: ids[:, :, None], tokenizer)
+    assert_rows(echoed.drop("token"), embedded)
+
+
 def test_padding_comes_with_a_mask(spark, one_id_per_byte):
     encoded = subwords.encode_tokens(texts_frame(spark, [None, "a", "abc", "abcd"]), one_id_per_byte, 5, pad=True)
     assert_rows(
@@ -107,11 +147,13 @@ def test_padding_comes_with_a_mask(spark, one_id_per_byte):
 def test_a_pretrained_tokenizer_gives_the_ids_of_its_own_library(spark, small_dir):
     tokenizers = pytest.importorskip("tokenizers")
     texts = [post["text"] or "" for post in read_rows(small_dir, "history_posts")]
-    trained = tokenizers.ByteLevelBPETokenizer()
-    trained.train_from_iterator(texts, 600, special_tokens=["<s>", "<pad>", "</s>", "<unk>"], show_progress=False)
-    encoded = subwords.encode_tokens(texts_frame(spark, texts), subwords.make_tokenizer(trained.to_str()))
-    expected = [[0, *trained.encode(text).ids[:126], 2] for text in texts]
-    assert_rows(encoded.select("post_id", "input_ids"), enumerate(expected))
+    public = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="special ids"):
+        subwords.make_tokenizer(public.to_str())
+    public.post_processor = tokenizers.processors.RobertaProcessing(("[end]", 50300), ("[start]", 50301))
+    public.enable_truncation(128)
+    encoded = subwords.encode_tokens(texts_frame(spark, texts), subwords.make_tokenizer(public.to_str()))
+    assert_rows(encoded.select("post_id", "input_ids"), enumerate(public.encode(text).ids for text in texts))
 
 
 def test_a_transformer_gets_masked_batches_within_its_limit_and_no_empty_text(spark, one_id_per_byte):
@@ -137,9 +179,9 @@ def test_every_token_of_a_long_text_gets_the_mean_state_of_its_subwords(spark, o
     texts = ["late", None, "", "?!", "so  late, café42 \U0001f621 don't\n" * 30, "a" * 25]
     expected = []
     for post_id, text in enumerate(texts):
-        ids = np.array(one_id_per_byte()(text or ""))
+        ids = np.array([4 + byte for byte in (text or "").encode()])
         context = np.array([ids[place // 10 * 10 :][:10].sum() + 2 for place in range(len(ids))])
-        for place, match in enumerate(regex.finditer(r" ?([\p{L}\p{N}]+)", text or "")):
+        for place, match in enumerate(regex.finditer(r"([\p{L}\p{N}]+)", text or "")):
             own = slice(*(len(text[:end].encode()) for end in match.span()))
             vector = np.array([ids[own].mean(), context[own].mean()], np.float32)
             expected.append((post_id, place, match[1], vector.tolist()))
@@ -147,9 +189,13 @@ def test_every_token_of_a_long_text_gets_the_mean_state_of_its_subwords(spark, o
         assert_rows(embeddings.embed_tokens_in_context(rows, lambda: network, one_id_per_byte, max_length=12), expected)
 
 
-def test_an_onnx_encoder_runs_on_the_executors(spark, one_id_per_byte):
+@pytest.mark.parametrize("given", ["model.onnx", ""])
+def test_an_onnx_file_or_folder_runs_on_the_executors_with_the_callers_providers(spark, one_id_per_byte, tmp_path, given):
     pytest.importorskip("onnxruntime")
-    model = onnx_model(spark, lookup_encoder(np.arange(260, dtype=np.float32)[:, None]))
+    (tmp_path / "model.onnx").write_bytes(lookup_encoder(np.arange(260, dtype=np.float32)[:, None]))
+    with session_settings(spark, {PROVIDERS_SETTING: "CUDAExecutionProvider,CPUExecutionProvider"}):
+        model = OnnxModel(spark, str(tmp_path / given))
+    assert model.providers == ["CUDAExecutionProvider", "CPUExecutionProvider"]
     embedded = embeddings.embed_tokens_in_context(texts_frame(spark, ["ac,b"]), model, one_id_per_byte)
     assert_rows(embedded, [(0, 0, "ac", [102.0]), (0, 1, "b", [102.0])])
 
