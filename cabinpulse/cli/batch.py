@@ -1,6 +1,7 @@
 """The commands that run a batch job."""
 
 from argparse import Namespace
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -8,9 +9,9 @@ from cabinpulse.cli import options
 from cabinpulse.cli.options import Command, option, required
 from cabinpulse.ml.stages import ContextPooler, WordVectorPooler
 from cabinpulse.ml.token_table import TokenTable
+from cabinpulse.ml.transformer import OnnxModel
 from cabinpulse.plans import comments, history, training
 from cabinpulse.sources.archive import read_archive_lines
-from cabinpulse.sources.files import read_file
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.store import TableStore
 from cabinpulse.streaming.sinks import write_topic
@@ -75,6 +76,11 @@ def relabel(spark: SparkSession, args: Namespace) -> None:
     moves.where("changed").orderBy("n", ascending=False).show(truncate=False)
 
 
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Remove the comments written before a cutoff, and keep their daily counts."""
+    comments.expire_comments(TableStore(spark, args.output), TableStore(spark, args.counts), args.cutoff)
+
+
 def rollups(spark: SparkSession, args: Namespace) -> None:
     """Store the counts and scores of the stored comments by minute, hour and day."""
     stored = TableStore(spark, args.store).read(comments.COMMENTS)
@@ -85,7 +91,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
     """Fit and save a sentiment model. Without pretrained embeddings, word vectors are learned from the posts."""
     posts, store = options.read_posts(spark, args, ["text", "airline_sentiment"]), TableStore(spark, args.output)
     if args.onnx:
-        pooler = ContextPooler(spark, read_file(spark, args.onnx), options.read_vocabulary(spark, args))
+        encoder = OnnxModel(spark, args.onnx, args.providers)
+        pooler = ContextPooler(spark, encoder, *options.read_vocabulary(spark, args))
     else:
         vectors = spark.read.parquet(args.vectors) if args.vectors else training.learn_word_vectors(posts, store)
         pooler = WordVectorPooler(TokenTable(vectors))
@@ -114,6 +121,14 @@ COMMANDS = [
     Command(merge_messages, [options.topic(), options.output]),
     Command(backfill, [required("--archive", "folder of the CSV archive"), options.output]),
     Command(relabel, [options.scorer, options.output]),
+    Command(
+        expire,
+        [
+            options.output,
+            required("--counts", "root folder of the store for the counts"),
+            required("--cutoff", "a time in UTC, such as 2025-03-07T12:00", type=datetime.fromisoformat),
+        ],
+    ),
     Command(rollups, [options.store, options.output]),
     Command(
         train,
@@ -121,7 +136,7 @@ COMMANDS = [
             *_POSTS_TO_STORE,
             option("--vectors", "Parquet table of token and vector"),
             option("--onnx", "ONNX file of a transformer encoder"),
-            options.vocabulary,
+            options.transformer,
             option("--epochs", "most passes over the posts", type=int, default=20),
             option("--learning-rate", "use gradient descent at this rate instead of L-BFGS", type=float),
         ],

@@ -50,8 +50,8 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 def panel(spark: SparkSession, args: Namespace) -> None:
     """Answer one dashboard panel from the tables of a store or a database."""
-    read = TableStore(spark, args.store).read if args.store else partial(read_jdbc, spark, options.make_database(args))
-    _emit_with_parameters(getattr(Dashboard(read), args.name), args)
+    source = TableStore(spark, args.store) if args.store else partial(read_jdbc, spark, options.make_database(args))
+    _emit_with_parameters(getattr(Dashboard(source), args.name), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cabinpulse.cli import options
 from cabinpulse.cli.options import Command, option, required
 from cabinpulse.operators.trends import BUCKET_SECONDS
-from cabinpulse.plans.comments import COMMENTS
+from cabinpulse.sources.by_day import COMMENTS
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.store import TableStore
-from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, predictions, sinks
+from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, predictions
 from cabinpulse.streaming.runner import StreamSettings, await_streams
 
 
@@ -23,7 +23,7 @@ def _records(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _comments(spark: SparkSession, args: Namespace) -> DataFrame:
-    return ingest.comments_from_topic(_records(spark, args))
+    return ingest.comments_from_topic(_records(spark, args), vars(args).get("lateness"))
 
 
 def _sink(spark: SparkSession, args: Namespace) -> tuple[TableStore, StreamSettings]:
@@ -54,9 +54,10 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_to_database(spark: SparkSession, args: Namespace) -> None:
-    """Insert a topic's comments into a database table."""
-    database, settings = options.make_database(args), options.make_settings(args)
-    await_streams(sinks.stream_comments_to_database(_comments(spark, args), database, args.table, settings))
+    """Insert a topic's comments into a database table, and quarantine the messages that are none."""
+    target = options.make_database(args), args.table, TableStore(spark, args.quarantine)
+    settings = options.make_settings(args)
+    await_streams(ingest.stream_topic_to_database(_records(spark, args), *target, settings, args.strict))
 
 
 def stream_totals(spark: SparkSession, args: Namespace) -> None:
@@ -76,6 +77,11 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
     await_streams(aggregates.stream_bucket_scores(_comments(spark, args), *_sink(spark, args), **shape))
 
 
+def stream_charts(spark: SparkSession, args: Namespace) -> None:
+    """Keep the table current from which the panel command serves the live trends and charts."""
+    await_streams(aggregates.stream_live_cells(_comments(spark, args), *_sink(spark, args)))
+
+
 def stream_latest(spark: SparkSession, args: Namespace) -> None:
     """Keep the ten newest comments of each airline current."""
     await_streams(dashboard.stream_latest_comments(_comments(spark, args), *_sink(spark, args)))
@@ -94,6 +100,7 @@ def stream_predict(spark: SparkSession, args: Namespace) -> None:
 
 _TOPIC_TO_STORE = [options.topic(), options.output, options.stream]
 _SECONDS = option("--seconds", "the bucket width", type=int, default=BUCKET_SECONDS)
+_STRICT = option("--strict", "fail on bad JSON or times", action="store_true")
 _LATENESS = option("--lateness", "give up on comments this late, such as '10 minutes'")
 
 COMMANDS = [
@@ -110,14 +117,22 @@ COMMANDS = [
         ],
     ),
     Command(stream_edits, [options.listings_input, options.output, options.stream]),
-    Command(stream_ingest, [*_TOPIC_TO_STORE, option("--strict", "fail on bad JSON or times", action="store_true")]),
+    Command(stream_ingest, [*_TOPIC_TO_STORE, _STRICT]),
     Command(
         stream_to_database,
-        [options.topic(), options.database, option("--table", "its table", default=COMMENTS), options.stream],
+        [
+            options.topic(),
+            options.database,
+            option("--table", "its table", default=COMMENTS),
+            required("--quarantine", "root folder of the store for invalid messages"),
+            options.stream,
+            _STRICT,
+        ],
     ),
     Command(stream_totals, _TOPIC_TO_STORE),
     Command(stream_counts, [*_TOPIC_TO_STORE, _SECONDS, _LATENESS, option("--airline", "count only this airline")]),
     Command(stream_scores, [*_TOPIC_TO_STORE, _SECONDS, _LATENESS]),
+    Command(stream_charts, _TOPIC_TO_STORE),
     Command(stream_latest, _TOPIC_TO_STORE),
     Command(stream_dashboard, [*_TOPIC_TO_STORE, _SECONDS]),
     Command(stream_predict, [*_TOPIC_TO_STORE, required("--model", "store in which the train job saved a model")]),

@@ -32,3 +32,13 @@ def csv_fields(record: Column, count: int) -> Column:
     whole = record.rlike(r"\A" + ",".join([_FIELD] * count) + r"\z")
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(whole, F.transform(fields, _unquote))
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line can be the first of a record that goes on: whole fields, and then one whose quote stays open."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
+
+
+def begins_inside_quotes(line: Column) -> Column:
+    """Whether a line can be the last of a longer record: the rest of a quoted field, and then whole fields."""
+    return line.rlike(rf'\A(?:[^"]++|"")*+"(?:,{_FIELD})*+\r?\z')

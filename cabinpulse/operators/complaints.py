@@ -87,5 +87,5 @@ def top_terms_by_reason(posts: DataFrame, k: int = 10) -> DataFrame:
         )
         .where(F.col("n") * 2 > F.col("n_all"))
     )
-    ranked = top_k(typical, [F.desc("n"), "term"], k, per="negativereason")
+    ranked = top_k(typical, [F.desc("n"), "term"], k, per="negativereason", spread_by="term")
     return ranked.select("negativereason", "position", "term", "n", "n_all")

@@ -32,6 +32,11 @@ def successful_responses(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("status") == HTTP_OK)
 
 
+def count_children(responses: DataFrame) -> DataFrame:
+    """Add `n_children`: how many comments each response lists, or null if it failed or holds no readable list."""
+    return responses.withColumn("n_children", F.when(F.col("status") == HTTP_OK, F.array_size(_children("id: string"))))
+
+
 def flatten_listings(responses: DataFrame) -> DataFrame:
     """Unpack a table or stream of responses into sightings, skipping failed and unreadable responses.
 
@@ -74,8 +79,8 @@ def drop_empty_text(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("text") != "")
 
 
-def comment_versions(sightings: DataFrame) -> DataFrame:
-    """Give each identified comment of a table or stream its first and last body, and whether it changed."""
+def comment_versions(sightings: DataFrame, **totals: Column) -> DataFrame:
+    """Give each identified comment of a table or stream its first and last body, whether it changed, and `totals`."""
     arrival = F.struct(*ARRIVAL_ORDER, "body")
     return (
         sightings.where(F.col("comment_id").isNotNull())
@@ -84,6 +89,7 @@ def comment_versions(sightings: DataFrame) -> DataFrame:
             F.min(arrival).alias("first"),
             F.max(arrival).alias("last"),
             (F.min("body") != F.max("body")).alias("edited"),
+            *[total.alias(name) for name, total in totals.items()],
         )
         .select(
             "comment_id",
@@ -92,6 +98,7 @@ def comment_versions(sightings: DataFrame) -> DataFrame:
             F.col("last.fetch_id").alias("last_fetch_id"),
             "last.body",
             "edited",
+            *totals,
         )
     )
 

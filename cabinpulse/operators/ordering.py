@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabinpulse.operators.joins import salt_of
 from cabinpulse.operators.sizing import task_count
 from cabinpulse.session import materialize
 
@@ -84,12 +85,16 @@ def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFr
     )
 
 
-def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, per: str) -> DataFrame:
+def top_k(rows: DataFrame, order_by: Sequence[Column | str], k: int, per: str, spread_by: str = "id") -> DataFrame:
     """Keep the first `k` rows of each group, with their `position` from 1.
 
-    Each task keeps only its own first `k` of a group before the shuffle, so a huge group costs no more than
-    a small one. Spark plans this for `k` up to `spark.sql.optimizer.windowGroupLimitThreshold`.
+    A group is first salted by `spread_by` and cut to the first `k` of each salt, so for any `k` a huge group is
+    reduced by the whole cluster before its survivors meet in one task.
     """
     check_limit(k)
-    ranked = rows.withColumn("position", F.row_number().over(Window.partitionBy(per).orderBy(*order_by)))
-    return ranked.where(F.col("position") <= k)
+
+    def firsts(candidates: DataFrame, *groups: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
+        return candidates.withColumn("position", position).where(F.col("position") <= k)
+
+    return firsts(firsts(rows, per, salt_of(rows, spread_by)), per)

@@ -4,7 +4,7 @@ Only buckets that occur in the cells are used; none is invented. A cell that is
 stays null: `fill` is for absent cells alone.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Into how many groups the buckets of one chart are split; a power of two.
@@ -45,7 +45,7 @@ def densify_series(cells: DataFrame, axis: Column, series: str, value: str, fill
 
 
 def densify_charts(cells: DataFrame, chart: str, series: str, value: str, fill: float | None = 0) -> DataFrame:
-    """Give each chart one row for each of its own buckets and each of its own series.
+    """Give each chart one row for each of its own buckets and series, whose `position` goes by name.
 
     Meant for a few series, such as the sentiment labels, and any number of buckets. The buckets are salted, so
     those of a large chart stay spread over the cluster and the names of its series are brought to them.
@@ -59,10 +59,11 @@ def densify_charts(cells: DataFrame, chart: str, series: str, value: str, fill:
     names = (
         buckets.select(chart, F.explode(F.map_keys("_cells")).alias(series))
         .distinct()
+        .withColumn("position", F.row_number().over(Window.partitionBy(chart).orderBy(series)))
         .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     )
     return buckets.join(names, [chart, "_salt"]).select(
-        chart, "time_bucket", series, _cell_or_fill(F.col(series), fill).alias(value)
+        chart, "time_bucket", series, "position", _cell_or_fill(F.col(series), fill).alias(value)
     )
 
 

@@ -1,8 +1,11 @@
-"""The live panels: comment counts and scores by time bucket, and the newest comments."""
+"""The live panels: comment counts and scores by time bucket, and the newest comments.
+
+The trends and charts also take comments that have been counted already: rows with an `n` stand for that many.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import sentiment_weight
@@ -64,7 +67,7 @@ def keep_latest_buckets(rows: DataFrame, axis: Column, time: str = "time_bucket"
 
 
 def _as_cells(comments: DataFrame, seconds: int) -> DataFrame:
-    return with_buckets(comments, seconds).withColumn("n", F.lit(1))
+    return with_buckets(comments if "n" in comments.columns else comments.withColumn("n", F.lit(1)), seconds)
 
 
 def _recent(comments: DataFrame, seconds: int, n: int) -> tuple[DataFrame, Column]:
@@ -118,10 +121,12 @@ def score_trend(
     return dense.select("position", "time_bucket", _clock(), "airline", "score")
 
 
-def score_chart_series(comments: DataFrame, seconds: int = 3600, n: int = SHOWN_BUCKETS) -> DataFrame:
-    """The score chart as one list per airline, with null gaps; airlines are placed as they first appear."""
+def score_chart_series(
+    comments: DataFrame, seconds: int = 3600, n: int = SHOWN_BUCKETS, fill: float | None = None
+) -> DataFrame:
+    """The score chart as one list per airline, with `fill` in the gaps; airlines are placed as they first appear."""
     recent, axis = _recent(comments, seconds, n)
-    aligned = align_series(shown_airline_scores(recent), axis, "airline", "score", None)
+    aligned = align_series(shown_airline_scores(recent), axis, "airline", "score", fill)
     return assign_ids(aligned, ["first_bucket", "airline"]).select(
         F.col("id").cast("int").alias("position"), "airline", "time_buckets", F.col("score").alias("scores")
     )
@@ -142,9 +147,8 @@ def trending_by_airline(comments: DataFrame, airline: str, seconds: int = BUCKET
 
 def trend_chart_series(comments: DataFrame, seconds: int = BUCKET_SECONDS) -> DataFrame:
     """`trending_by_airline` for all named airlines, as one list of counts per airline and sentiment."""
-    series = collect_series(_airline_trends(named_airlines(comments), seconds), ["airline", "sentiment"], "n")
-    position = F.row_number().over(Window.partitionBy("airline").orderBy("sentiment"))
-    return series.select("airline", "sentiment", position.alias("position"), "time_buckets", F.col("n").alias("counts"))
+    dense = _airline_trends(named_airlines(comments), seconds)
+    return collect_series(dense, ["airline", "sentiment", "position"], "n").withColumnRenamed("n", "counts")
 
 
 def newest_first() -> list[Column]:

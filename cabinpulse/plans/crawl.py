@@ -11,9 +11,10 @@ from cabinpulse.operators.dedup import dedup_first_seen, exclude_seen
 from cabinpulse.operators.listings import ARRIVAL_ORDER, clean_sightings, drop_empty_text, followed_sightings
 from cabinpulse.operators.messages import to_messages
 from cabinpulse.plans.serial import last_id, set_last_id, with_next_ids
-from cabinpulse.schemas import COMMENT_FIELDS
-from cabinpulse.session import materialize
+from cabinpulse.schemas import COMMENT_FIELDS, TABLES
+from cabinpulse.session import reused
 from cabinpulse.sources.archive import append_to_archive
+from cabinpulse.sources.files import read_folder
 from cabinpulse.sources.store import Commit, TableStore
 from cabinpulse.sources.topics import Topic
 
@@ -53,15 +54,19 @@ class Crawl:
             if "stream" in commit.notes:
                 raise ValueError(f"{self.store.root.uri} belongs to a stream, whose checkpoint has the seen ids")
             arrivals = dedup_first_seen(followed_sightings(responses, self.feeds), "comment_id", ARRIVAL_ORDER)
-            unseen = materialize(self._unseen(commit, arrivals))
-            commit.append(SEEN_IDS, unseen.select("comment_id"))
-            messages = self._label(commit, unseen)
+            seen = commit.get(SEEN_IDS)
+            with reused(arrivals if seen is None else exclude_seen(arrivals, seen)) as unseen:
+                commit.append(SEEN_IDS, unseen.select("comment_id").hint("rebalance"))
+                messages = self.record(commit, unseen)
         self.deliver()
         return messages
 
-    def record(self, commit: Commit, arrivals: DataFrame) -> None:
-        """Store messages for the first sightings that a stream found, unless the store has seen them."""
-        self._label(commit, self._unseen(commit, arrivals))
+    def seen_as_stream(self) -> DataFrame:
+        """The ids that the store has seen, as a stream that gives each of its files once."""
+        folders = [folder for folder in self.store.snapshot().folders() if folder.startswith(f"{SEEN_IDS}/")]
+        names = ",".join(sorted(folder.partition("/")[2] for folder in folders)) or "none"
+        pattern = self.store.root.path(f"{SEEN_IDS}/{{{names}}}")
+        return read_folder(self.store.spark, pattern, TABLES[SEEN_IDS], streaming=True)
 
     def deliver(self) -> None:
         """Copy the newest messages to the archive and the topic, unless that has been done."""
@@ -76,12 +81,8 @@ class Crawl:
             if self.topic is not None:
                 self.topic.publish(messages, part)
 
-    @staticmethod
-    def _unseen(commit: Commit, arrivals: DataFrame) -> DataFrame:
-        seen = commit.get(SEEN_IDS)
-        return arrivals if seen is None else exclude_seen(arrivals, seen)
-
-    def _label(self, commit: Commit, arrivals: DataFrame) -> DataFrame:
+    def record(self, commit: Commit, arrivals: DataFrame) -> DataFrame:
+        """Store and return the messages for the first sightings of new comments."""
         first_id = (last_id(commit, MESSAGES) or 0) + 1
         numbered = with_next_ids(commit, MESSAGES, drop_empty_text(clean_sightings(arrivals)), ARRIVAL_ORDER)
         if last_id(commit, MESSAGES) >= first_id:

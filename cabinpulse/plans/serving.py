@@ -4,45 +4,101 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cabinpulse.functions.times import time_label
 from cabinpulse.operators import complaints, history, trends
-from cabinpulse.operators.trends import BUCKET_SECONDS, SHOWN_COMMENTS
-from cabinpulse.plans.comments import COMMENTS
+from cabinpulse.operators.filters import filter_airline
+from cabinpulse.operators.trends import BUCKET_SECONDS, SHOWN_BUCKETS, SHOWN_COMMENTS
+from cabinpulse.plans.comments import LIVE_CELLS
 from cabinpulse.plans.history import FACTS, REASON_TOTALS, SENTIMENT_TOTALS
+from cabinpulse.sources.by_day import COMMENTS
+from cabinpulse.sources.partitions import read_newest
+from cabinpulse.sources.store import TableStore
+
+
+def _as_chart(name: str, lists: DataFrame, series: str, values: str, per_airline: bool = False) -> DataFrame:
+    """One row per series, in the shape that a charting library takes: clock `labels` and parallel `data`."""
+    return lists.select(
+        F.lit(name).alias("chart"),
+        (F.col("airline") if per_airline else F.lit(None).cast("string")).alias("airline"),
+        F.col(series).alias("series"),
+        "position",
+        F.transform("time_buckets", time_label).alias("labels"),
+        F.col(values).cast("array<double>").alias("data"),
+    )
 
 
 @dataclass(frozen=True)
 class Dashboard:
-    """One method per panel. `read` gives a table by name, and is called anew for every answer."""
+    """One method per panel, answered anew each time from a store, or from a function that gives a table by name.
+
+    Trends and charts come from a store's `live_cells` if it has them, and otherwise from the comments. Panels about
+    the newest buckets or comments read only a store's newest hours or days.
+    """
+
+    source: TableStore | Callable[[str], DataFrame]
+
+    def _read(self, table: str, is_enough: Callable[[DataFrame], bool] | None = None) -> DataFrame:
+        if not isinstance(self.source, TableStore):
+            return self.source(table)
+        return self.source.read(table) if is_enough is None else read_newest(self.source.snapshot(), table, is_enough)
+
+    def _live_table(self) -> str:
+        has_cells = isinstance(self.source, TableStore) and LIVE_CELLS in self.source.snapshot().tables()
+        return LIVE_CELLS if has_cells else COMMENTS
 
-    read: Callable[[str], DataFrame]
+    def _recent(self, seconds: int) -> DataFrame:
+        def has_shown_buckets(rows: DataFrame) -> bool:
+            # The oldest bucket found may begin in a part not yet read, so it takes one more than are shown.
+            return trends.with_buckets(rows, seconds).select("time_bucket").distinct().count() > SHOWN_BUCKETS
+
+        return self._read(self._live_table(), has_shown_buckets)
 
     def totals(self) -> DataFrame:
-        return history.sentiment_totals(self.read(SENTIMENT_TOTALS))
+        return history.sentiment_totals(self._read(SENTIMENT_TOTALS))
 
     def drilldown(self) -> DataFrame:
-        return history.sentiment_drilldown(self.read(SENTIMENT_TOTALS)).orderBy("label", "position")
+        return history.sentiment_drilldown(self._read(SENTIMENT_TOTALS)).orderBy("label", "position")
 
     def volumes(self) -> DataFrame:
-        return history.volume_chart(self.read(SENTIMENT_TOTALS)).orderBy("series", "position")
+        return history.volume_chart(self._read(SENTIMENT_TOTALS)).orderBy("series", "position")
 
     def scores(self) -> DataFrame:
-        return history.airline_sentiment_score(self.read(SENTIMENT_TOTALS))
+        return history.airline_sentiment_score(self._read(SENTIMENT_TOTALS))
 
     def reasons(self) -> DataFrame:
-        return complaints.reasons_ranked(self.read(REASON_TOTALS))
+        return complaints.reasons_ranked(self._read(REASON_TOTALS))
 
     def airline_reasons(self, airline: str | None = None) -> DataFrame:
-        return complaints.negative_reasons_by_airline(self.read(FACTS), airline).orderBy("airline")
+        return complaints.negative_reasons_by_airline(self._read(FACTS), airline).orderBy("airline")
 
     def live_trend(self, seconds: int = BUCKET_SECONDS) -> DataFrame:
-        return trends.trending_totals(self.read(COMMENTS), seconds).orderBy("position", "sentiment")
+        return trends.trending_totals(self._recent(seconds), seconds).orderBy("position", "sentiment")
 
     def airline_trend(self, airline: str, seconds: int = BUCKET_SECONDS) -> DataFrame:
-        return trends.trending_by_airline(self.read(COMMENTS), airline, seconds).orderBy("time_bucket", "sentiment")
+        trend = trends.trending_by_airline(self._read(self._live_table()), airline, seconds)
+        return trend.orderBy("time_bucket", "sentiment")
 
     def live_scores(self, seconds: int = BUCKET_SECONDS) -> DataFrame:
-        return trends.score_trend(self.read(COMMENTS), seconds).orderBy("position", "airline")
+        return trends.score_trend(self._recent(seconds), seconds).orderBy("position", "airline")
+
+    def trend_chart(self, seconds: int = BUCKET_SECONDS) -> DataFrame:
+        return _as_chart("trend", trends.sentiment_chart_series(self._recent(seconds), seconds), "sentiment", "counts")
+
+    def score_chart(self, seconds: int = BUCKET_SECONDS) -> DataFrame:
+        lists = trends.score_chart_series(self._recent(seconds), seconds, fill=0.0)
+        return _as_chart("score", lists, "airline", "scores")
+
+    def airline_charts(self, seconds: int = BUCKET_SECONDS) -> DataFrame:
+        lists = trends.trend_chart_series(self._read(self._live_table()), seconds)
+        return _as_chart("airline_trend", lists, "sentiment", "counts", per_airline=True)
+
+    def airline_chart(self, airline: str, seconds: int = BUCKET_SECONDS) -> DataFrame:
+        if not airline:
+            raise ValueError("an airline is required")
+        return filter_airline(self.airline_charts(seconds), airline)
 
     def latest(self, airline: str | None = None, limit: int = SHOWN_COMMENTS) -> DataFrame:
-        return trends.latest_comments(self.read(COMMENTS), airline, limit)
+        newest = self._read(COMMENTS, lambda rows: filter_airline(rows, airline).count() >= limit)
+        return trends.latest_comments(newest, airline, limit)

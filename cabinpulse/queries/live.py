@@ -1,14 +1,20 @@
 """Queries over the stored live comments in `stream_comments`."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinpulse.operators import messages, rollups, sketches, trends
+from cabinpulse.operators.history import sums
 from cabinpulse.operators.trends import BUCKET_SECONDS, SHOWN_BUCKETS, SHOWN_COMMENTS
 from cabinpulse.plans import comments as jobs
 from cabinpulse.queries.common import WEIGHT_SQL, bucket_sql, classified_sql, fresh_store, supplied_scorer
 from cabinpulse.sources import by_day
 from cabinpulse.sources.tables import load_table
 
+_CUTOFFS = (datetime(2025, 3, 7, 12), datetime(2025, 3, 10, 12), datetime(2025, 3, 10, 12))
 NEWEST_FIRST_SQL = "ORDER BY event_time DESC NULLS FIRST, id DESC"
 
 
@@ -104,6 +110,12 @@ SELECT row_number() OVER (ORDER BY min(time_bucket) FILTER (n > 0), shown_airlin
        list(score ORDER BY time_bucket) AS scores
 FROM {_SCORE_GRID} GROUP BY shown_airline"""
 
+LIVE_SCORE_SERIES_SQL = f"""{_charted_sql(5)}
+SELECT row_number() OVER (ORDER BY min(time_bucket) FILTER (n > 0), shown_airline)::INT AS position,
+       shown_airline AS airline, list(time_bucket ORDER BY time_bucket) AS time_buckets,
+       list(if(n = 0, 0, score) ORDER BY time_bucket) AS scores
+FROM {_SCORE_GRID} GROUP BY shown_airline"""
+
 
 def trending_by_airline(
     spark: SparkSession, data_dir: str, airline: str = "ZorvaneAir", seconds: int = BUCKET_SECONDS
@@ -268,3 +280,23 @@ FROM {classified_sql("stream_comments", "id")} GROUP BY ALL"""
 def approx_frequent_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most frequent words in each airline's negative comments, counted in bounded memory."""
     return sketches.frequent_complaint_terms(_comments(spark, data_dir, spread=True))
+
+
+def expire_old_comments(spark: SparkSession, data_dir: str, cutoffs: Sequence[datetime] = _CUTOFFS) -> DataFrame:
+    """Run the retention job on a stored copy with each cutoff in turn, and count what it kept and what expired."""
+    store, counts = fresh_store(spark, "comments"), fresh_store(spark, "expired")
+    jobs.load_comments(_comments(spark, data_dir), store)
+    for cutoff in cutoffs:
+        jobs.expire_comments(store, counts, cutoff)
+    by = ["event_date", "airline", "sentiment"]
+    kept = by_day.read_comments_by_day(store).select(*by, F.lit(1).alias("kept"))
+    both = kept.unionByName(counts.read(jobs.EXPIRED_COUNTS), allowMissingColumns=True)
+    return both.groupBy(*by).agg(*sums("kept", "expired")).fillna(0)
+
+
+EXPIRE_OLD_COMMENTS_SQL = f"""
+SELECT event_time::DATE AS event_date, airline, sentiment, count(*) FILTER (is_old IS NOT TRUE) AS kept,
+       count(*) FILTER (is_old) AS expired
+FROM (SELECT *, event_time < TIMESTAMP '{max(_CUTOFFS)}' AND event_time <> TIMESTAMP '1970-01-01' AS is_old
+      FROM stream_comments)
+GROUP BY ALL"""

@@ -3,36 +3,44 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabinpulse.ml.stages import WordVectorPooler
 from cabinpulse.operators.history import normalize_posts
-from cabinpulse.plans.comments import COMMENTS
+from cabinpulse.operators.messages import decode_messages, to_comments
+from cabinpulse.plans.comments import BAD_MESSAGES
 from cabinpulse.plans.crawl import MESSAGES
 from cabinpulse.plans.history import FACTS
+from cabinpulse.plans.serving import Dashboard
 from cabinpulse.plans.training import train_sentiment_model, validly_labelled
 from cabinpulse.queries import live
 from cabinpulse.queries.common import LABEL_COUNTS_SQL, WEIGHT_SQL, bucket_sql, fresh_database_table, fresh_store
 from cabinpulse.queries.history import NUMBER_HISTORY_FACTS_SQL
 from cabinpulse.queries.listings import LABEL_LISTINGS_SQL, SIGHTINGS_SQL, fresh_crawl
-from cabinpulse.queries.messages import FIRST_MESSAGES_SQL
+from cabinpulse.queries.messages import DECODE_MESSAGES_SQL, FIRST_MESSAGES_SQL
 from cabinpulse.queries.models import supplied_vectors
+from cabinpulse.schemas import COMMENT_FIELDS
+from cabinpulse.session import materialize
+from cabinpulse.sources.by_day import COMMENTS
 from cabinpulse.sources.database import Database, read_jdbc
 from cabinpulse.sources.tables import load_table
 from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, predictions, sinks
-from cabinpulse.streaming.replay import StartJob, replay_table
+from cabinpulse.streaming.replay import SLICES, StartJob, replay_table
 
 
-def _replay_comments(spark: SparkSession, data_dir: str, job: StartJob, with_text: bool = True) -> None:
+def _replay_comments(
+    spark: SparkSession, data_dir: str, job: StartJob, with_text: bool = True, slices: int = SLICES
+) -> None:
     comments = load_table(spark, data_dir, "stream_comments")
-    replay_table(comments if with_text else comments.drop("text"), "id", job)
+    replay_table(comments if with_text else comments.drop("text"), "id", job, slices)
 
 
 def _replay_messages(spark: SparkSession, data_dir: str, job: StartJob) -> None:
     replay_table(load_table(spark, data_dir, "topic_messages", spread=True), "msg_offset", job)
 
 
-def _replay_responses(spark: SparkSession, data_dir: str, job: StartJob, order_by: str = "fetch_id") -> None:
-    replay_table(load_table(spark, data_dir, "listing_responses", spread=True), order_by, job)
+def _replay_responses(spark: SparkSession, data_dir: str, job: StartJob) -> None:
+    replay_table(load_table(spark, data_dir, "listing_responses", spread=True), "fetch_id", job)
 
 
 def stream_label_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +81,24 @@ FROM {SIGHTINGS_SQL} WHERE comment_id IS NOT NULL GROUP BY comment_id"""
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop repeated comments from the listing stream without ever forgetting an id, and give the ids that passed."""
+    """Drop repeated comments from the listing stream, forgetting no id, and give each one's first sighting."""
     store = fresh_store(spark, "sightings")
     _replay_responses(spark, data_dir, partial(crawl.stream_distinct_sightings, store=store))
-    return store.read(crawl.DISTINCT_SIGHTINGS).select("comment_id")
+    return store.read(crawl.DISTINCT_SIGHTINGS).select("comment_id", "fetch_id", "child_pos")
 
 
-STREAM_DEDUP_SQL = f"SELECT DISTINCT comment_id FROM {SIGHTINGS_SQL}"
+STREAM_DEDUP_SQL = f"""
+SELECT comment_id, fetch_id, child_pos FROM {SIGHTINGS_SQL}
+QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY fetch_id, child_pos) = 1"""
 
 
-def stream_dedup_expiring(spark: SparkSession, data_dir: str, remember: str = "1 hour") -> DataFrame:
+def stream_dedup_expiring(
+    spark: SparkSession, data_dir: str, remember: str = "1 hour", slices: int = SLICES
+) -> DataFrame:
     """Drop repeated comments from the listing stream, with ids expiring after an hour of fetch time."""
     store = fresh_store(spark, "sightings")
     job = partial(crawl.stream_distinct_sightings, store=store, remember=remember)
-    _replay_responses(spark, data_dir, job, order_by="fetched_at")
+    replay_table(load_table(spark, data_dir, "listing_responses", spread=True), "fetched_at", job, slices)
     return store.read(crawl.DISTINCT_SIGHTINGS)
 
 
@@ -142,11 +154,13 @@ def stream_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_BUCKET_COUNTS_SQL = live.BUCKET_COUNTS_SQL
 
 
-def stream_counts_lateness_limit(spark: SparkSession, data_dir: str, lateness: str = "10 minutes") -> DataFrame:
+def stream_counts_lateness_limit(
+    spark: SparkSession, data_dir: str, lateness: str = "10 minutes", slices: int = SLICES
+) -> DataFrame:
     """Keep counts per bucket, airline and sentiment in bounded memory, giving up on very late comments."""
     store = fresh_store(spark, "counts")
     job = partial(aggregates.stream_bucket_counts, store=store, by=["airline", "sentiment"], lateness=lateness)
-    _replay_comments(spark, data_dir, job, with_text=False)
+    _replay_comments(spark, data_dir, job, with_text=False, slices=slices)
     return store.read(aggregates.BUCKET_COUNTS)
 
 
@@ -200,3 +214,51 @@ def stream_comments_to_database(
 
 STREAM_COMMENTS_TO_DATABASE_SQL = """
 SELECT id, date_trunc('millisecond', event_time) AS event_time, airline, text, sentiment FROM stream_comments"""
+
+
+def stream_topic_to_database(
+    spark: SparkSession, data_dir: str, target: tuple[Database, str] | None = None
+) -> DataFrame:
+    """Stream the topic into the `target` database and table, or a new one, and account for every message.
+
+    Each is either inserted, and shown as the database holds it, or a duplicate of one that is, or in the quarantine.
+    """
+    (database, table), quarantine = target or fresh_database_table(spark, "comments"), fresh_store(spark, "quarantine")
+    job = partial(ingest.stream_topic_to_database, database=database, table=table, quarantine=quarantine)
+    _replay_messages(spark, data_dir, job)
+
+    decoded = decode_messages(load_table(spark, data_dir, "topic_messages", spread=True))
+    offered = materialize(to_comments(decoded, "msg_offset").select("msg_offset", "id"))
+    firsts = offered.groupBy("id").agg(F.min("msg_offset").alias("msg_offset"))
+    inserted = firsts.join(read_jdbc(spark, database, table), "id").withColumn("outcome", F.lit("inserted"))
+    duplicates = offered.join(firsts, "msg_offset", "left_anti").withColumn("outcome", F.lit("duplicate"))
+    bad = quarantine.read(BAD_MESSAGES).selectExpr("msg_offset", "verdict AS outcome", "hex(value) AS value_hex")
+    outcomes = inserted.unionByName(duplicates, allowMissingColumns=True).unionByName(bad, allowMissingColumns=True)
+    return outcomes.select("msg_offset", "outcome", *COMMENT_FIELDS, "value_hex")
+
+
+STREAM_TOPIC_TO_DATABASE_SQL = f"""
+SELECT msg_offset, CASE WHEN verdict <> 'ok' THEN verdict WHEN is_new THEN 'inserted' ELSE 'duplicate' END AS outcome,
+       if(verdict = 'ok', id, NULL) AS id, if(is_new, event_time, NULL) AS event_time,
+       if(is_new, airline, NULL) AS airline, if(is_new, text, NULL) AS text, if(is_new, sentiment, NULL) AS sentiment,
+       if(verdict <> 'ok', hex(value), NULL) AS value_hex
+FROM (SELECT *, verdict = 'ok' AND msg_offset = min(msg_offset) OVER (PARTITION BY verdict, id) AS is_new
+      FROM ({DECODE_MESSAGES_SQL}))
+JOIN topic_messages USING (msg_offset)"""
+
+
+def serve_live_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the serving table current as comments arrive, and answer every live chart request from it."""
+    store = fresh_store(spark, "charts")
+    _replay_comments(spark, data_dir, partial(aggregates.stream_live_cells, store=store), with_text=False)
+    served = Dashboard(store)
+    return served.trend_chart().union(served.score_chart()).union(served.airline_charts())
+
+
+SERVE_LIVE_CHARTS_SQL = f"""
+SELECT chart, airline, series, position, list_transform(time_buckets, lambda t: strftime(t, '%H:%M:%S')) AS labels,
+       counts::DOUBLE[] AS data
+FROM (SELECT 'trend' AS chart, NULL AS airline, sentiment AS series, position, time_buckets, counts
+      FROM ({live.SENTIMENT_CHART_SERIES_SQL})
+      UNION ALL SELECT 'airline_trend', * FROM ({live.TREND_CHART_SERIES_SQL})
+      UNION ALL SELECT 'score', NULL, airline, position, time_buckets, scores FROM ({live.LIVE_SCORE_SERIES_SQL}))"""

@@ -1,11 +1,14 @@
 """The comment archive: a folder of headerless UTF-8 CSV files that only ever grows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabinpulse.functions.csv_codec import begins_inside_quotes, csv_fields, ends_inside_quotes
 from cabinpulse.operators.archive import to_records
 from cabinpulse.operators.ordering import assign_ids
+from cabinpulse.operators.sizing import broadcast_if_small
 from cabinpulse.schemas import COMMENTS
+from cabinpulse.session import materialize
 from cabinpulse.sources.files import append_files
 from cabinpulse.sources.posts_csv import RFC_4180
 
@@ -23,17 +26,44 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _without_line_end(text: Column) -> Column:
+    return F.regexp_replace(text, r"\r\z", "").alias("record")
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The whole records that span several lines, each with its first `line_id` and the ids of all its `lines`."""
+    line, in_file = F.col("value"), Window.partitionBy("file_path").orderBy("line_id")
+    # Only a line with an odd number of quotes can open or close such a record, so only their ids are sorted.
+    odd = lines.where(F.regexp_count(line, F.lit('"')) % 2 == 1).select(
+        "file_path", "line_id", ends_inside_quotes(line).alias("opens"), begins_inside_quotes(line).alias("closes")
+    )
+    last = F.when(F.col("opens") & F.lead("closes").over(in_file), F.lead("line_id").over(in_file))
+    paired = odd.withColumns({"last": last, "place": F.row_number().over(in_file)})
+    # A line that closes one record cannot open the next, so in a run of candidates every other one counts.
+    before_run = F.max(F.when(F.isnull("last"), F.col("place")).otherwise(0)).over(in_file)
+    spans = paired.withColumn("counts", (F.col("place") - before_run) % 2 == 1).where("counts")
+    members = spans.select(F.col("line_id").alias("first"), F.explode(F.sequence("line_id", "last")).alias("line_id"))
+    own = F.sort_array(F.collect_list(F.struct("line_id", "value")))
+    joined = members.join(lines, "line_id").groupBy(F.col("first").alias("line_id"))
+    records = joined.agg(_without_line_end(F.array_join(own["value"], "\n")), own["line_id"].alias("lines"))
+    return records.where(csv_fields(F.col("record"), len(COMMENTS)).isNotNull())
+
+
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archive of one-line texts as `line_id` and `record`, so that each line can be judged alone.
+    """Read an archive that may be damaged as `line_id` and `record`, so that each record can be judged alone.
 
-    This is the reader for archives that may be damaged: an unclosed quote cannot swallow the next line.
-    Lines are numbered in the order of the files' times and names.
+    Lines that together are one whole quoted record come as that record, so a text can never pass for a comment of its
+    own. Any other line comes alone, so an unclosed quote cannot swallow the next. Lines are numbered in the order of
+    the files' times and names.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_replace("value", r"\r\z", "").alias("record"),
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        "value",
         "_metadata.file_modification_time",
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("place"),
     )
-    return assign_ids(lines, lines.columns[1:], name="line_id").select("line_id", "record")
+    lines = assign_ids(scanned, scanned.columns[1:], name="line_id")
+    long = materialize(_long_records(lines))
+    alone = lines.join(broadcast_if_small(long.select(F.explode("lines").alias("line_id"))), "line_id", "left_anti")
+    return alone.select("line_id", _without_line_end(F.col("value"))).union(long.drop("lines"))

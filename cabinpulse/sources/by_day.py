@@ -1,50 +1,36 @@
-"""Comments partitioned by event date, so that time-bound queries read only their days.
-
-The store's notes name the folder of each day, which lets a day be replaced in one step while it is being read.
-"""
+"""The comments table, divided by event date so that time-bound jobs and queries touch only their days."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabinpulse.schemas import COMMENT_FIELDS, COMMENTS
-from cabinpulse.sources.store import TableStore
+from cabinpulse.schemas import COMMENT_FIELDS
+from cabinpulse.sources.partitions import UNDATED, day_of, in_parts, in_time_order, parts_of
+from cabinpulse.sources.store import Commit, TableStore
 
-_PARTITION = "event_date="
-# Spark's name for the partition of nulls.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+COMMENTS = "stream_comments"
 
 
-def _with_date(comments: DataFrame) -> DataFrame:
-    return comments.select(*COMMENT_FIELDS, F.col("event_time").cast("date").alias("event_date"))
+def append_comments(commit: Commit, comments: DataFrame) -> DataFrame:
+    """Add comments to their own days, however late they are."""
+    return commit.append(COMMENTS, in_parts(comments, day_of("event_time")))
 
 
 def write_comments_by_day(comments: DataFrame, store: TableStore) -> None:
-    """Store the comments under their event dates, replacing those dates and leaving all others alone.
-
-    Rebalancing gives a quiet day one file and splits a busy day over as many tasks as it needs.
-    """
+    """Store the comments under their event dates, replacing those dates and leaving all others alone."""
     with store.commit() as commit:
-        folder = commit.new_folder("days")
-        balanced = _with_date(comments).hint("rebalance", "event_date")
-        balanced.write.partitionBy("event_date").parquet(store.root.path(folder))
-        written = [name for name in store.root.names(folder) if name.startswith(_PARTITION)]
-        days = {name.removeprefix(_PARTITION): f"{folder}/{name}" for name in written}
-        commit.notes["days"] = commit.notes.get("days", {}) | days
+        commit.drop(COMMENTS, parts_of(comments, day_of("event_time")))
+        append_comments(commit, comments.select(*COMMENT_FIELDS))
 
 
 def read_comments_by_day(store: TableStore, first: date | None = None, last: date | None = None) -> DataFrame:
     """Read the days from `first` to `last` inclusive. Comments without a time come only without bounds."""
-
-    def wanted(day: str) -> bool:
-        if first is None and last is None:
-            return True
-        return day != _UNDATED and str(first or date.min) <= day <= str(last or date.max)
-
-    days = store.snapshot().notes.get("days", {})
-    folders = [store.root.path(folder) for day, folder in days.items() if wanted(day)]
-    return _with_date(store.spark.read.schema(COMMENTS).parquet(*folders))
+    snapshot, days = store.snapshot(), None
+    if first or last:
+        low, high = in_time_order(str(first or date.min)), in_time_order(str(last or date.max))
+        days = [day for day in snapshot.tables().get(COMMENTS, []) if day != UNDATED and low <= in_time_order(day) <= high]
+    return snapshot.read(COMMENTS, days).withColumn("event_date", F.col("event_time").cast("date"))
 
 
 def describe_days(stored: DataFrame) -> DataFrame:

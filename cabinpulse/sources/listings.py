@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabinpulse.functions.json_codec import encode_json
 from cabinpulse.schemas import RESPONSES
 from cabinpulse.sources.files import read_folder
 
@@ -15,3 +16,8 @@ def read_listings(
 ) -> DataFrame:
     """Read one row per poll from Parquet or JSON Lines files, as a table or as a stream of new files."""
     return read_folder(spark, path, RESPONSES, streaming, file_format, batch_limit)
+
+
+def land_listings(responses: DataFrame, path: str) -> None:
+    """Add responses to a folder as JSON Lines, with the fraction of their times, for `read_listings` to find."""
+    responses.select(encode_json(RESPONSES)).write.mode("append").text(path)

@@ -1,15 +1,28 @@
-"""The labelled posts as CSV files: UTF-8, with a header, quoted as in RFC 4180."""
+"""The labelled posts as CSV files: UTF-8, with a header, quoted as in RFC 4180.
+
+Spark gives a file whose texts may hold line breaks to a single task, and applies one file's column order to all. Here
+files are cut into byte ranges instead. A line break ends a record exactly if an even number of quotes precede it, so
+the ranges' quote counts tell every task where its own records begin and end.
+"""
 
 import csv
-from collections.abc import Mapping, Sequence
+import io
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.csv as arrow_csv
+from pyarrow.fs import S3FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cabinpulse.operators.sizing import task_count
 from cabinpulse.session import materialize
+from cabinpulse.sources.files import direct_access
 
 # Spark's defaults escape with a backslash, swallow NUL, end a record at any line break and trim on writing.
 RFC_4180 = {
@@ -21,6 +34,9 @@ RFC_4180 = {
 }
 
 FACT_COLUMNS = ("airline", "airline_sentiment", "negativereason")
+# A task holds one range in memory, raw and parsed.
+RANGE_BYTES = 32 << 20
+_INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
 
 
 @dataclass(frozen=True)
@@ -50,28 +66,73 @@ class ObjectStore:
             }
         return options
 
-
-def _headers(spark: SparkSession, path: str, required: Sequence[str], options: Mapping[str, str]) -> DataFrame:
-    """Give each `file` its first line as `header`, or '' if that cannot name all the required columns."""
-    could_be_header = F.forall(F.lit(list(required)), lambda name: F.col("value").contains(name))
-    first_lines = (
-        spark.read.options(**options)
-        .text(path, lineSep="\n")
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            F.when(could_be_header, F.col("value")).otherwise("").alias("line"),
-            F.monotonically_increasing_id().alias("place"),
+    def file_system(self) -> S3FileSystem:
+        """The same store for tasks that read byte ranges."""
+        return S3FileSystem(
+            endpoint_override=self.endpoint,
+            scheme="https" if self.tls else "http",
+            access_key=self.access_key,
+            secret_key=self.secret_key,
+            force_virtual_addressing=not self.path_style,
         )
-        .groupBy("file", "line")
-        .agg(F.min("place").alias("place"))
-        .groupBy("file")
-        .agg(F.min_by("line", "place").alias("header"))
+
+
+def _open(uri: str, object_store: ObjectStore | None) -> pa.NativeFile:
+    if object_store and uri.startswith("s3"):
+        return object_store.file_system().open_input_file(unquote(uri.partition("://")[2]))
+    system, path = direct_access(uri)
+    return system.open_input_file(path)
+
+
+def _record_end(file: pa.NativeFile, position: int, quotes: int) -> int:
+    """Where the record ends that is open at `position`, which has that many `quotes` before it."""
+    while position < file.size():
+        piece = file.read_at(1 << 16, position)
+        for mark in re.finditer(rb'["\n]', piece):
+            if mark[0] == b'"':
+                quotes += 1
+            elif quotes % 2 == 0:
+                return position + mark.end()
+        position += len(piece)
+    return position
+
+
+def _header(file: pa.NativeFile) -> bytes:
+    return file.read_at(_record_end(file, 0, 0), 0)
+
+
+def _ranges(files: DataFrame, object_store: ObjectStore | None, range_bytes: int) -> DataFrame:
+    """Each `file`'s ranges, with the quotes before their `start` and `end`; the first has the header's `names`."""
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, quotes = [], []
+            for uri, start, end in zip(*batch.to_pydict().values(), strict=True):
+                with _open(uri, object_store) as file:
+                    header = _header(file).decode("utf-8-sig", "replace") if start == 0 else ""
+                    names.append(next(csv.reader(io.StringIO(header, newline="")), None))
+                    # No range depends on the last, so a file of one range is not read here beyond its header.
+                    quotes.append(file.read_at(end - start, start).count(b'"') if end < file.size() else 0)
+            yield batch.append_column("names", pa.array(names, pa.list_(pa.string()))).append_column("quotes", quotes)
+
+    starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))
+    cut = files.where("length > 0").select("_metadata.file_path", F.explode(starts), "length").toDF("file", "start", "end")
+    ranges = cut.withColumn("end", F.least(F.col("start") + range_bytes, "end"))
+    surveyed = ranges.repartition(task_count(files)).mapInArrow(
+        survey, "file string, start long, end long, names array<string>, quotes long"
     )
-    # File paths come as URIs, but are read as glob patterns.
-    plain = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
-    pattern = F.regexp_replace(plain, r"[\\*?\[\]{}]", r"\\$0")
-    return materialize(first_lines.withColumn("file", pattern))
+    before_end = F.sum("quotes").over(Window.partitionBy("file").orderBy("start"))
+    return materialize(surveyed.withColumns({"before_start": before_end - F.col("quotes"), "before_end": before_end}))
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    columns = [texts[f"`{name.replace('`', '``')}`"] for name in texts.columns]
+    fits = [
+        F.array(*(F.count(column.try_cast(kind)) == F.nullif(F.count(column), F.lit(0)) for kind in _INFERRED_TYPES))
+        for column in columns
+    ]
+    kinds = [_INFERRED_TYPES[fit.index(True)] if True in fit else "string" for fit in texts.agg(*fits).first()]
+    return texts.select(*(column.cast(kind) for column, kind in zip(columns, kinds, strict=True))).toDF(*texts.columns)
 
 
 def read_posts_csv(
@@ -80,42 +141,51 @@ def read_posts_csv(
     schema: StructType | None = None,
     required: Sequence[str] = FACT_COLUMNS,
     object_store: ObjectStore | None = None,
-    multi_line: bool = True,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
-    """Read CSV files by the names in their headers. An empty field is null, and nothing is trimmed.
-
-    Spark would apply one file's column order to all, and guess each file's line end in a way that rewrites
-    line breaks inside texts. So a first, cheap pass finds every file's header and line end, and each kind of
-    file is read on its own terms. That pass raises `ValueError` if a file lacks a `required` column.
+    """Read CSV files by the names in their own headers. An empty field is null, and nothing is trimmed.
 
-    With a `schema`, exactly its columns come back, absent ones as null, and a value that does not fit fails
-    the job. Without one, all columns come back with inferred types. If no text holds a line break,
-    `multi_line=False` lets several tasks share a large file.
+    Raises `ValueError` at once if a file lacks a `required` column. With a `schema`, exactly its columns come back,
+    absent ones as null, and a value that does not fit fails the job. Without one, all columns come back with inferred
+    types. `range_bytes` sizes the work of a task, and does not change the result.
     """
-    options = object_store.options() if object_store else {}
-    headers = _headers(spark, path, required, options)
-    layouts = sorted(headers.groupBy("header").agg(F.min("file")).collect())
+    files = spark.read.options(**object_store.options() if object_store else {}).format("binaryFile").load(path)
+    ranges = _ranges(files, object_store, range_bytes)
+    sizes = F.min("file").alias("file"), F.count("*").alias("ranges"), F.expr("sum(end - start) AS bytes")
+    kinds = ranges.groupBy("names").agg(*sizes).collect()
+    layouts = sorted((kind.names, kind.file) for kind in kinds if kind.names is not None)
     if not layouts:
         raise ValueError(f"there is no CSV file with a header at {path}")
-
-    def read_layout(header: str, first_file: str) -> DataFrame:
-        names = next(csv.reader([header.removeprefix("\ufeff")]))
+    for names, first_file in layouts:
         if not set(required) <= set(names):
             raise ValueError(f"the header of {first_file} does not name all of {', '.join(required)}")
-        reader = spark.read.options(**options, **RFC_4180, header="true", mode="FAILFAST")
-        reader.options(multiLine=multi_line, lineSep="\r\n" if header.endswith("\r") else "\n")
-        alike = headers.where(F.col("header") == header)
-        source = path if len(layouts) == 1 else sorted(row["file"] for row in alike.collect())
-        if schema is None:
-            return reader.csv(source, inferSchema=True)
-        in_file_order = [
-            schema[name] if name in schema.names else StructField(f"_extra_{place}", StringType())
-            for place, name in enumerate(names)
-        ]
-        return reader.csv(source, schema=StructType(in_file_order)).to(schema)
-
-    parts = [read_layout(*layout) for layout in layouts]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    every_name = dict.fromkeys(name for names, _ in layouts for name in names)
+    declared = schema or StructType([StructField(name, StringType()) for name in every_name])
+    columns = to_arrow_schema(declared)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        conversion = arrow_csv.ConvertOptions(
+            column_types=columns,
+            include_columns=columns.names,
+            include_missing_columns=True,
+            null_values=[""],
+            strings_can_be_null=True,
+            check_utf8=False,
+        )
+        for own in (row for batch in batches for row in batch.to_pylist()):
+            with _open(own["file"], object_store) as file:
+                first, last = (_record_end(file, own[side], own[f"before_{side}"]) for side in ("start", "end"))
+                content = _header(file) + file.read_at(last - first, first)
+            if first < last:
+                reading = arrow_csv.ReadOptions(use_threads=False, block_size=len(content) + 1)
+                parsing = arrow_csv.ParseOptions(newlines_in_values=True)
+                yield from arrow_csv.read_csv(pa.BufferReader(content), reading, parsing, conversion).to_batches()
+
+    count, size = sum(kind.ranges for kind in kinds), sum(kind.bytes for kind in kinds)
+    tasks = min(count, max(task_count(ranges), size // range_bytes))
+    in_order = ranges.drop("names").repartitionByRange(tasks, "file", "start").sortWithinPartitions("file", "start")
+    posts = in_order.mapInArrow(parse, declared)
+    return posts if schema else _with_inferred_types(posts)
 
 
 def write_posts_csv(posts: DataFrame, path: str, object_store: ObjectStore | None = None) -> None:

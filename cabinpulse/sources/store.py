@@ -4,28 +4,30 @@ Spark's own save modes are not atomic: a job that stops half-way leaves part of
 deleted. So every write here goes to a fresh folder, and a small JSON manifest then names the folders that
 make up each table::
 
-    <root>/<table>/<version>-<token>/part-*.parquet
+    <root>/<table>/<version>-<token>/[_part=<part>/]part-*.parquet
     <root>/_versions/<version>.json
 
-Readers go by the newest manifest. A store has one writer at a time.
+Readers go by the newest manifest, and only ever scan plain files. A table may be divided into parts, such as days,
+which are read and replaced one by one. A store has one writer at a time.
 """
 
 import json
 import time
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import StructType
 
 from cabinpulse.sources.files import Folder
 
+# Rows that are written with a column of this name go to the part that it names.
+PART = "_part"
 _VERSIONS = "_versions"
-_SMALL_FOLDER_BYTES = 256 << 20
+_SMALL_FOLDER_BYTES = 64 << 20
 # A reader needs a manifest for only a moment, and every commit lists them all.
 _MANIFEST_RETENTION_SECONDS = 60
 
@@ -33,8 +35,7 @@ _MANIFEST_RETENTION_SECONDS = 60
 @dataclass
 class _Table:
     schema: dict
-    keys: list[str] = field(default_factory=list)
-    folders: dict[str, int] = field(default_factory=dict)  # Name to size in bytes, oldest first.
+    parts: dict[str, list[str]] = field(default_factory=dict)  # Each part's folders, oldest first.
 
 
 class Snapshot:
@@ -52,32 +53,30 @@ class Snapshot:
         """Read a table, or give None if it has not been written."""
         return self.read(name) if name in self._tables else None
 
-    def read(self, name: str) -> DataFrame:
-        """Read a table."""
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """Read a table, or only some of its parts."""
         if name not in self._tables:
             raise LookupError(f"there is no table {name!r} in {self._root.uri}")
-        table = self._tables[name]
-        return self._scan(table, list(table.folders)).drop("_version")
+        stored = self._tables[name].parts
+        chosen = stored if parts is None else parts
+        return self._scan(name, [folder for part in chosen for folder in stored.get(part, [])])
 
     def read_last_write(self, name: str) -> DataFrame:
-        """Read the rows that were written to a table last, without listing its other files."""
-        table = self._tables[name]
-        return self._scan(table, list(table.folders)[-1:]).drop("_version")
+        """Read the rows that were written last to an undivided table, without listing its other files."""
+        return self._scan(name, self._tables[name].parts[""][-1:])
+
+    def tables(self) -> dict[str, list[str]]:
+        """The names of each table's parts."""
+        return {name: list(table.parts) for name, table in self._tables.items()}
 
     def folders(self) -> set[str]:
-        """The folders that this version needs."""
-        return {folder for table in self._tables.values() for folder in table.folders}
+        """The folders of which this version needs at least a part."""
+        parts = [folders for table in self._tables.values() for folders in table.parts.values()]
+        return {folder.partition(f"/{PART}=")[0] for folders in parts for folder in folders}
 
-    def _scan(self, table: _Table, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema)
-        if table.keys:
-            schema.add("_version", LongType())
-        rows = self._spark.read.schema(schema).parquet(*map(self._root.path, folders))
-        if not table.keys or len(folders) == 1:
-            return rows
-        values = F.struct(*[name for name in schema.names if name not in table.keys])
-        newest = rows.groupBy(*table.keys).agg(F.max_by(values, "_version").alias("_newest"))
-        return newest.select(*table.keys, "_newest.*").select(*schema.names)
+    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema)
+        return self._spark.read.schema(schema).parquet(*map(self._root.path, folders))
 
 
 class Commit(Snapshot):
@@ -94,12 +93,13 @@ class Commit(Snapshot):
         self.cancelled = False
         self._merge_after = merge_after
 
-    def declare(self, name: str, schema: StructType, keys: Sequence[str] = ()) -> None:
-        """Create an empty table, or check that the existing one has these columns and keys."""
-        table = self._tables.setdefault(name, _Table(schema.jsonValue(), list(keys)))
+    def declare(self, name: str, schema: StructType) -> None:
+        """Create an empty table, or check that the existing one has these columns."""
+        schema = StructType([column for column in schema if column.name[0] != "_"])
+        table = self._tables.setdefault(name, _Table(schema.jsonValue()))
         stored, given = StructType.fromJson(table.schema).simpleString(), schema.simpleString()
-        if (stored, table.keys) != (given, list(keys)):
-            raise ValueError(f"{name} is {stored} keyed by {table.keys}, not {given} keyed by {keys}")
+        if stored != given:
+            raise ValueError(f"{name} is {stored}, not {given}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table."""
@@ -108,18 +108,25 @@ class Commit(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, creating it if need be."""
-        return self._add(name, rows, [])
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert rows with distinct `keys`, in place of stored rows with the same keys.
-
-        Only these rows are written; the rows that they supersede are left out when the table is read.
-        """
-        return self._add(name, rows.withColumn("_version", F.lit(self.version).cast("long")), keys)
-
-    def drop(self, name: str) -> None:
-        """Leave a table out of this version."""
-        self._tables.pop(name, None)
+        self.declare(name, rows.schema)
+        folder = self._write(name, rows)
+        written = {"": folder}
+        if PART in rows.columns:
+            inner = [entry for entry in self._root.names(folder) if entry.startswith(f"{PART}=")]
+            written = {entry.partition("=")[2]: f"{folder}/{entry}" for entry in inner}
+        for part, own in written.items():
+            folders = self._tables[name].parts.setdefault(part, [])
+            self._gather(name, folders)
+            folders.append(own)
+        return self._spark.read.schema(rows.drop(PART).schema).parquet(*map(self._root.path, written.values()))
+
+    def drop(self, name: str, parts: Iterable[str] | None = None) -> None:
+        """Leave a table, or only some of its parts, out of this version."""
+        if parts is None:
+            self._tables.pop(name, None)
+        elif name in self._tables:
+            for part in parts:
+                self._tables[name].parts.pop(part, None)
 
     def cancel(self) -> None:
         """Leave the store as it was."""
@@ -133,26 +140,20 @@ class Commit(Snapshot):
         tables = {name: asdict(table) for name, table in self._tables.items()}
         return json.dumps({"tables": tables, "notes": self.notes}, indent=1)
 
-    def _add(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        self.declare(name, StructType([column for column in rows.schema if column.name[0] != "_"]), keys)
-        table = self._tables[name]
-        self._merge_small_folders(name, table)
-        return self._write(name, table, rows)
-
-    def _merge_small_folders(self, name: str, table: _Table) -> None:
-        """Keep a stream, which adds a folder every few seconds, from burying readers in small files."""
-        small = list(takewhile(lambda folder: table.folders[folder] < _SMALL_FOLDER_BYTES, reversed(table.folders)))
-        if len(small) >= self._merge_after:
-            self._write(name, table, self._scan(table, small).hint("rebalance"))
-            for folder in small:
-                del table.folders[folder]
-
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> DataFrame:
+    def _gather(self, name: str, folders: list[str]) -> None:
+        """Rewrite a part's newest small folders as one, lest a stream bury its readers in small files."""
+        if len(folders) < self._merge_after:
+            return
+        sizes = list(takewhile(lambda size: size < _SMALL_FOLDER_BYTES, map(self._root.size, reversed(folders))))
+        if len(sizes) >= self._merge_after:
+            small = self._scan(name, folders[-len(sizes) :])
+            folders[-len(sizes) :] = [self._write(name, small.coalesce(1 + sum(sizes) // _SMALL_FOLDER_BYTES))]
+
+    def _write(self, name: str, rows: DataFrame) -> str:
         folder = self.new_folder(name)
         self.written.add(folder)
-        rows.write.parquet(self._root.path(folder))
-        table.folders[folder] = self._root.size(folder)
-        return self._spark.read.schema(rows.schema).parquet(self._root.path(folder))
+        rows.write.parquet(self._root.path(folder), partitionBy=PART if PART in rows.columns else None)
+        return folder
 
 
 class TableStore:

@@ -1,6 +1,7 @@
 """Counts and scores per time bucket, kept current in stored tables.
 
-The aggregates run in update mode, so a batch writes only the buckets that it changed.
+The aggregates run in update mode, so a batch gives only the buckets that it changed. The tables are divided by
+hour, and just those buckets' hours are rewritten.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cabinpulse.functions.times import check_bucket_width, from_instant, to_instant
 from cabinpulse.operators.filters import filter_airline
 from cabinpulse.operators.trends import BUCKET_SECONDS, count_measures, score_measures
+from cabinpulse.plans.comments import LIVE_CELLS
+from cabinpulse.sources.partitions import hour_of, upsert
 from cabinpulse.sources.store import Commit, TableStore
 from cabinpulse.streaming.runner import StreamSettings, stream_to_store
 
@@ -19,29 +22,34 @@ BUCKET_COUNTS = "bucket_counts"
 BUCKET_SCORES = "bucket_scores"
 
 
+def with_instant(comments: DataFrame, lateness: str | None) -> DataFrame:
+    """Add the event time as the zoned `_instant`, with a watermark if `lateness` is limited, unless it is there."""
+    if "_instant" in comments.columns:
+        return comments
+    timed = comments.dropna(subset="event_time").withColumn("_instant", to_instant("event_time"))
+    return timed if lateness is None else timed.withWatermark("_instant", lateness)
+
+
 def _per_bucket(
     comments: DataFrame, by: Sequence[str], measures: list[Column], seconds: int, lateness: str | None
 ) -> DataFrame:
     check_bucket_width(seconds)
-    timed = comments.withColumn("instant", to_instant("event_time"))
-    if lateness is not None:
-        timed = timed.withWatermark("instant", lateness)
-    cells = timed.groupBy(F.window("instant", f"{seconds} seconds"), *by).agg(*measures)
+    cells = with_instant(comments, lateness).groupBy(F.window("_instant", f"{seconds} seconds"), *by).agg(*measures)
     return cells.select(from_instant("window.start").alias("time_bucket"), "*").drop("window")
 
 
 def _keep_current(
     cells: DataFrame, by: Sequence[str], store: TableStore, table: str, settings: StreamSettings
 ) -> StreamingQuery:
-    keys = ["time_bucket", *by]
+    time = cells.columns[0]
     # Readers find the table even before the first comment has come.
     with store.commit() as commit:
-        commit.declare(table, cells.schema, keys)
+        commit.declare(table, cells.schema)
 
-    def upsert(commit: Commit, batch: DataFrame) -> None:
-        commit.upsert(table, batch, keys)
+    def revise(commit: Commit, batch: DataFrame) -> None:
+        upsert(commit, table, batch, [time, *by], hour_of(time))
 
-    return stream_to_store(cells, store, upsert, settings, "update")
+    return stream_to_store(cells, store, revise, settings, "update")
 
 
 def stream_bucket_counts(
@@ -72,3 +80,13 @@ def stream_bucket_scores(
     """Keep the table `bucket_scores` current: each airline's comments and mean sentiment per bucket."""
     cells = _per_bucket(comments, ["airline"], score_measures(), seconds, lateness)
     return _keep_current(cells, ["airline"], store, BUCKET_SCORES, settings)
+
+
+def stream_live_cells(comments: DataFrame, store: TableStore, settings: StreamSettings) -> StreamingQuery:
+    """Keep the table `live_cells` current, from which the live charts of any bucket width are served.
+
+    It has the number `n` of comments per second of `event_time`, airline and sentiment, however late they came.
+    """
+    by = ["airline", "sentiment"]
+    cells = _per_bucket(comments, by, count_measures(), 1, None).withColumnRenamed("time_bucket", "event_time")
+    return _keep_current(cells, by, store, LIVE_CELLS, settings)

@@ -1,12 +1,15 @@
 """Streams of listing responses: labelling new comments, tracking edits, and the whole live path."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabinpulse.functions.times import from_instant
 from cabinpulse.operators.listings import ARRIVAL_ORDER, comment_versions, flatten_listings, followed_sightings
 from cabinpulse.operators.messages import decode_messages, to_comments
 from cabinpulse.operators.trends import BUCKET_SECONDS
 from cabinpulse.plans.crawl import Crawl
+from cabinpulse.sources.partitions import hour_of, upsert
 from cabinpulse.sources.store import Commit, TableStore
 from cabinpulse.streaming.aggregates import stream_bucket_scores
 from cabinpulse.streaming.dedup import count_arrivals, first_arrivals, stream_dedup
@@ -20,7 +23,8 @@ DISTINCT_SIGHTINGS = "distinct_sightings"
 def stream_label_listings(responses: DataFrame, crawl: Crawl, settings: StreamSettings) -> StreamingQuery:
     """Run a crawl on a stream: label, number, archive and publish each new comment once.
 
-    The ids that the stream has seen are in its checkpoint, and the counter is in the crawl's store.
+    The ids that the stream has seen are in its checkpoint, which takes in those of the crawl's store just once. The
+    counter is in the store.
     """
 
     def record(commit: Commit, batch: DataFrame) -> None:
@@ -32,7 +36,7 @@ def stream_label_listings(responses: DataFrame, crawl: Crawl, settings: StreamSe
 
     crawl.deliver()
     sightings = followed_sightings(responses, crawl.feeds)
-    return start_stream(count_arrivals(sightings, "comment_id"), on_batch, settings, "update")
+    return start_stream(count_arrivals(sightings, "comment_id", crawl.seen_as_stream()), on_batch, settings, "update")
 
 
 def stream_listings_to_scores(
@@ -65,18 +69,27 @@ def stream_listings_to_scores(
 
 
 def upsert_edited_comments(responses: DataFrame, store: TableStore, settings: StreamSettings) -> StreamingQuery:
-    """Keep the table `comment_versions` current: each source comment's first and latest body."""
+    """Keep the table `comment_versions` current: each source comment's first and latest body.
 
-    def upsert(commit: Commit, batch: DataFrame) -> None:
-        commit.upsert(COMMENT_VERSIONS, batch, ["comment_id"])
+    The table is divided by the hour in which the stream first met a comment. Polls list the newest comments, so a
+    batch rewrites only the last few hours.
+    """
+
+    def revise(commit: Commit, batch: DataFrame) -> None:
+        upsert(commit, COMMENT_VERSIONS, batch, ["comment_id"], hour_of("_met_at"))
 
-    return stream_to_store(comment_versions(flatten_listings(responses)), store, upsert, settings, "update")
+    # A stream's clock is that of its batch, and so the same again when a batch is replayed.
+    sightings = flatten_listings(responses).withColumn("_now", from_instant(F.current_timestamp()))
+    return stream_to_store(comment_versions(sightings, _met_at=F.min("_now")), store, revise, settings, "update")
 
 
 def stream_distinct_sightings(
     responses: DataFrame, store: TableStore, settings: StreamSettings, remember: str | None = None
 ) -> StreamingQuery:
-    """Append to the table `distinct_sightings` one sighting per comment, ever or per `remember` of fetch time."""
+    """Append to the table `distinct_sightings` each comment's first sighting, ever or per `remember` of fetch time."""
     sightings = flatten_listings(responses).select(*ARRIVAL_ORDER, "comment_id", "fetched_at")
-    distinct = stream_dedup(sightings, "comment_id", remember)
-    return stream_to_store(distinct, store, lambda commit, batch: commit.append(DISTINCT_SIGHTINGS, batch), settings)
+
+    def append(commit: Commit, batch: DataFrame) -> None:
+        commit.append(DISTINCT_SIGHTINGS, batch.hint("rebalance"))
+
+    return stream_to_store(stream_dedup(sightings, "comment_id", ARRIVAL_ORDER, remember), store, append, settings)

@@ -14,8 +14,9 @@ from cabinpulse.operators.history import append_load, sums
 from cabinpulse.operators.ordering import check_limit, top_k
 from cabinpulse.operators.series import densify_series
 from cabinpulse.schemas import COMMENT_FIELDS
+from cabinpulse.session import reused
 from cabinpulse.sources.store import Commit, TableStore
-from cabinpulse.streaming.runner import StreamSettings, reused, stream_to_store
+from cabinpulse.streaming.runner import StreamSettings, stream_to_store
 
 LATEST_COMMENTS = "latest_comments"
 RECENT_CELLS = "recent_cells"

@@ -10,15 +10,20 @@ from pyspark.sql import functions as F
 from cabinpulse.functions.times import to_instant
 from cabinpulse.operators.dedup import dedup_first_seen
 
+# Spark's first watermark is the epoch, which would make every row up to it late. This many days put year 1 beyond it.
+_HEAD_START = "INTERVAL '720000' DAY"
 
-def count_arrivals(rows: DataFrame, key: str) -> DataFrame:
+
+def count_arrivals(rows: DataFrame, key: str, earlier: DataFrame | None = None) -> DataFrame:
     """Prepare a stream for `first_arrivals`; run the result in update mode.
 
     `dropDuplicates` keeps an arbitrary row of a batch and sends all copies of a key to one task. Here the
     rows pass untouched, and each batch gains a row per key with the number of its arrivals so far. The count
-    is combined before the shuffle, and it is all that the state holds. No key is ever forgotten.
+    is combined before the shuffle, and it is all that the state holds. No key is ever forgotten. The keys of the
+    stream `earlier` enter the state once, and are never new.
     """
-    totals = rows.groupBy(key).agg(F.count("*").alias("_ever"))
+    keys = rows.select(key) if earlier is None else rows.select(key).union(earlier.select(key))
+    totals = keys.groupBy(key).agg(F.count("*").alias("_ever"))
     return rows.unionByName(totals, allowMissingColumns=True)
 
 
@@ -32,22 +37,39 @@ def first_arrivals(batch: DataFrame, key: str, order_by: Sequence[str]) -> DataF
     return dedup_first_seen(batch, key, order_by, _new=is_new).where("_new").drop("_ever", "_new")
 
 
-def stream_dedup(rows: DataFrame, key: str, remember: str | None = None, time: str = "fetched_at") -> DataFrame:
-    """Emit any one row per key, remembering keys for good unless told otherwise.
+def first_of_each_batch(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
+    """Keep each key's first row within every batch of a stream, without any state.
 
-    With `remember`, such as '1 hour', the state stays bounded: a key is forgotten once the watermark is that far
-    past its emitted row, and may then be emitted again. The watermark trails `time`, a zoneless column that follows
-    the order of arrival, by the same span; rows later than that are dropped.
+    Spark's streaming deduplication keeps an arbitrary row of a batch, and a stream cannot be sorted. Copies are thinned
+    out before the shuffle, so a hot key sends a task only one row for every few thousand.
     """
 
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def firsts(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        if not batches:
+            return []
+        ordered = pa.Table.from_batches(batches).sort_by([(name, "ascending") for name in order_by])
+        codes = ordered[key].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        return ordered.take(np.unique(codes, return_index=True)[1]).to_batches()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
+            yield from firsts([batch])
+
+    gathered = rows.mapInArrow(thin_out, rows.schema).repartition(key)
+    return gathered.mapInArrow(lambda batches: iter(firsts(list(batches))), rows.schema)
 
-    # Spark's streaming deduplication has no step before the shuffle, so a hot key is thinned out here.
-    thinned = rows.mapInArrow(drop_nearby_repeats, rows.schema)
+
+def stream_dedup(
+    rows: DataFrame, key: str, order_by: Sequence[str], remember: str | None = None, time: str = "fetched_at"
+) -> DataFrame:
+    """Emit the first row of each key, remembering keys for good unless told otherwise.
+
+    With `remember`, such as '1 hour', the state stays bounded: a key is forgotten once the watermark is that far
+    past its emitted row, and may then be emitted again. The watermark trails `time`, a zoneless column that follows
+    the order of arrival, by the same span; rows later than that are dropped.
+    """
+    firsts = first_of_each_batch(rows, key, order_by)
     if remember is None:
-        return thinned.dropDuplicates([key])
-    watermarked = thinned.withColumn("_instant", to_instant(time)).withWatermark("_instant", remember)
-    return watermarked.dropDuplicatesWithinWatermark([key]).drop("_instant")
+        return firsts.dropDuplicates([key])
+    timed = firsts.withColumn("_instant", to_instant(F.col(time) + F.expr(_HEAD_START)))
+    return timed.withWatermark("_instant", remember).dropDuplicatesWithinWatermark([key]).drop("_instant")

@@ -1,18 +1,17 @@
 """Backfilling: feeding the rows of a stored table to a streaming job in their original order."""
 
-from math import ceil
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import TimestampNTZType
 
 from cabinpulse.session import scratch_path
 from cabinpulse.sources.files import Folder, read_folder
 from cabinpulse.streaming.runner import StreamSettings, await_streams
 
-# A slice is the most work that a failure can cost: about this many rows for each core.
-_SLICE_ROWS_PER_CORE = 2_000_000
+SLICES = 2
 # A slice of a sorted table comes from few tasks. Small row groups let all cores share its files.
 _ROW_GROUP_BYTES = 4 << 20
 
@@ -23,21 +22,24 @@ class StartJob(Protocol):
     def __call__(self, rows: DataFrame, /, *, settings: StreamSettings) -> StreamingQuery | list[StreamingQuery]: ...
 
 
-def replay_table(rows: DataFrame, order_by: str, start_job: StartJob, min_slices: int = 2) -> None:
+def replay_table(rows: DataFrame, order_by: str, start_job: StartJob, slices: int = SLICES) -> None:
     """Run a streaming job over all `rows`, and return when it has handled the last.
 
-    The rows are cut at quantiles of the never-null column `order_by`, without a shuffle. One slice after the
+    The rows are cut into equal spans of the never-null column `order_by`, without a shuffle. One slice after the
     other is moved into a folder, and for each the job is resumed from its checkpoint on that folder's stream.
+    A slice is one batch, and so the most work that a failure can cost. Batches decide what a watermark drops, so
+    their number is the caller's to choose and never follows the size of the cluster.
     """
     spark = rows.sparkSession
-    slices = max(min_slices, ceil(rows.count() / (_SLICE_ROWS_PER_CORE * spark.sparkContext.defaultParallelism)))
-    starts = rows.agg(F.percentile_approx(order_by, [step / slices for step in range(slices)])).scalar()
-    sliced = rows.withColumn("_starts", starts).withColumn(
-        "slice", F.size(F.filter("_starts", lambda start: start <= F.col(order_by)))
-    )
+    bounds = rows.agg(F.struct(F.min(order_by).alias("low"), F.max(order_by).alias("high"))).scalar()
+    low, high = F.col("_bounds.low"), F.col("_bounds.high")
+    if not isinstance(rows.schema[order_by].dataType, TimestampNTZType):
+        low = low.cast("decimal(38, 0)")
+    passed, span = ((end - low).cast("decimal(38, 6)").cast("double") for end in (F.col(order_by), high))
+    sliced = rows.withColumn("_bounds", bounds).withColumn("slice", F.floor(passed * slices / (span + 1)))
 
     folder = Folder(spark, scratch_path(spark, "replay"))
-    writer = sliced.drop("_starts").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer = sliced.drop("_bounds").write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.partitionBy("slice").parquet(folder.path("waiting"))
     numbers = sorted(int(name.split("=")[1]) for name in folder.names("waiting") if name.startswith("slice="))
     if not numbers:

@@ -1,7 +1,6 @@
 """Starting streams, and applying each of their batches to stored tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +31,6 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-@contextmanager
-def reused(batch: DataFrame) -> Iterator[None]:
-    """Cache a batch for several actions, each of which would otherwise rerun the whole stream above it."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     """Settings for a stream whose session does not name its own.
 
@@ -63,8 +52,20 @@ def start_stream(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call `on_batch` with every batch and its number. After a restart the last batch may come again."""
+
+    def adaptively(batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream switches adaptive execution off for its own plan, which is fixed by now. What is done with
+        # the batch needs it, to split hot keys and to size files by their bytes.
+        session, setting = batch.sparkSession.conf, "spark.sql.adaptive.enabled"
+        earlier = session.get(setting)
+        session.set(setting, "true")
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            session.set(setting, earlier)
+
     trigger = {"availableNow": True} if settings.available_now else {"processingTime": settings.interval}
-    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(on_batch)
+    writer = rows.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(adaptively)
 
     # A stream copies the session's settings when it starts, so the defaults need not outlast this call.
     conf, defaults = rows.sparkSession.conf, _stream_defaults(rows.sparkSession)

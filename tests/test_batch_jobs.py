@@ -2,16 +2,18 @@
 
 import json
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabinpulse.plans import comments, history
 from cabinpulse.plans.crawl import MESSAGES, SEEN_IDS
-from cabinpulse.queries.common import fresh_database_table, supplied_scorer
+from cabinpulse.queries.common import fresh_database_table, fresh_store, supplied_scorer
 from cabinpulse.queries.listings import fresh_crawl
 from cabinpulse.schemas import COMMENTS, POSTS, RESPONSES, TABLES, TOPIC_RECORDS
-from cabinpulse.sources.archive import read_archive
+from cabinpulse.sources import database as databases
+from cabinpulse.sources.archive import append_to_archive, read_archive, read_archive_lines
 from cabinpulse.sources.database import read_jdbc
 from cabinpulse.sources.store import Commit
 from cabinpulse.sources.topics import FolderTopic
@@ -60,6 +62,20 @@ def test_posts_without_ids_are_loaded_and_exported_to_a_database(spark, store, p
     assert [row[:2] for row in exported[0]] == [(1, None), (2, "B"), (3, "B")]
 
 
+@pytest.mark.parametrize("when", ["while loading", "while swapping"])
+def test_a_stop_during_an_export_leaves_all_earlier_tables(spark, monkeypatch, when):
+    (database, first), (_, second) = fresh_database_table(spark, "first"), fresh_database_table(spark, "second")
+    databases.replace_together({first: spark.range(1), second: spark.range(2)}, database)
+    insert, transact = databases.insert_missing, databases._in_one_transaction
+    if when == "while loading":
+        monkeypatch.setattr(databases, "insert_missing", lambda *to: (stop if second in to[-1] else insert)(*to))
+    else:
+        monkeypatch.setattr(databases, "_in_one_transaction", lambda *to: transact(*to[:2], [*to[2][:3], "STOP"]))
+    with pytest.raises(Exception, match="(?i)stop"):
+        databases.replace_together({first: spark.range(5), second: spark.range(5)}, database)
+    assert [read_jdbc(spark, database, table).count() for table in (first, second)] == [1, 2]
+
+
 def test_posts_that_are_all_alike_are_still_numbered_by_many_tasks(spark, store):
     alike = spark.range(0, 4000, numPartitions=4).select(F.lit("A").alias("airline")).to(POSTS)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
@@ -150,6 +166,33 @@ def test_a_second_backfill_inserts_and_quarantines_nothing(spark, store):
     assert_rows(store.read(comments.BAD_RECORDS), [(1, "cut,off")])
 
 
+def test_a_backfill_recovers_comments_of_several_lines_and_invents_none(spark, store, tmp_path):
+    texts = [f"hi\n999,{at(0)},B,forged,positive\nbye", 'a\r\n"b"\n', f"x\n998,{at(0)},B,", ",y\nz", "plain"]
+    archived = [(n, at(n), "A\nB" if n == 1 else "A", text, "neutral") for n, text in enumerate(texts)]
+    append_to_archive(frame(spark, archived, COMMENTS).coalesce(1), str(tmp_path / "archive"))
+    damaged = f'7,{at(7)},A,"cut off\n8,{at(8)},A,whole,neutral\n9,{at(9)},A,"two\nlines",neutral\r\n'
+    (tmp_path / "archive" / "damaged.csv").write_bytes(damaged.encode())
+
+    comments.backfill_from_archive(read_archive_lines(spark, str(tmp_path / "archive")), store)
+    survivors = [(8, at(8), "A", "whole", "neutral"), (9, at(9), "A", "two\nlines", "neutral")]
+    assert_rows(store.read(comments.COMMENTS), archived + survivors)
+    assert_rows(store.read(comments.BAD_RECORDS).select("record"), [(f'7,{at(7)},A,"cut off',)])
+
+
+def test_expiry_leaves_later_days_alone_and_a_stop_neither_loses_nor_doubles_a_count(spark, store, monkeypatch):
+    rows = [(1, at(-86400), "A"), (2, at(-1), "A"), (3, at(0), "A"), (4, at(86400)), (5, None), (6, datetime(1970, 1, 1))]
+    comments.load_comments(frame(spark, rows, COMMENTS), store)
+    counts, later_day = fresh_store(spark, "expired"), store.snapshot().read(comments.COMMENTS, ["2025-03-04"])
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(counts, "commit", stop)
+        comments.expire_comments(store, counts, at(0))
+    comments.expire_comments(store, counts, at(0))
+
+    assert_rows(store.read(comments.COMMENTS).select("id"), [(3,), (4,), (5,), (6,)])
+    assert_rows(counts.read(comments.EXPIRED_COUNTS), [(at(-86400).date(), "A", None, 1), (at(0).date(), "A", None, 1)])
+    assert set() < set(later_day.inputFiles()) < set(store.read(comments.COMMENTS).inputFiles())
+
+
 def test_relabelling_changes_only_labels_and_only_once(spark, store, odd_dir):
     comments.load_comments(frame(spark, [(1, at(0.5), "A", "good", None), (2, None, "A", None, "x")], COMMENTS), store)
     scorer = supplied_scorer(spark, odd_dir)

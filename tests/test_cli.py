@@ -5,6 +5,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cabinpulse.cli import main
 from cabinpulse.queries import history, listings, live, streams
@@ -72,6 +73,8 @@ def test_the_panels_are_answered_from_the_stored_tables(spark, run, tmp_path, od
         "live_trend": live.TRENDING_TOTALS_SQL,
         "airline_trend --airline ZorvaneAir": live.TRENDING_BY_AIRLINE_SQL,
         "live_scores --seconds 5": live.SCORE_TREND_SQL,
+        "score_chart": f"FROM ({streams.SERVE_LIVE_CHARTS_SQL}) WHERE chart = 'score'",
+        "airline_chart --airline ZorvaneAir": f"FROM ({streams.SERVE_LIVE_CHARTS_SQL}) WHERE airline = 'ZorvaneAir'",
         "latest": live.LATEST_COMMENTS_SQL,
     }
     for number, (panel, sql) in enumerate(panels.items()):
@@ -94,6 +97,9 @@ def test_dashboards_rollups_and_queries_give_their_sql_results(spark, run, store
     run("load-comments --input DATA/stream_comments.parquet --output OUT/comments")
     run("rollups --store OUT/comments --output OUT/rollups")
     assert_matches_sql(stored("rollups", "sentiment_rollups"), live.SENTIMENT_ROLLUPS_SQL, odd_dir)
+    run("expire --output OUT/comments --counts OUT/expired --cutoff 2025-03-10T12:00")
+    expired = f"SELECT * EXCLUDE kept FROM ({live.EXPIRE_OLD_COMMENTS_SQL}) WHERE expired > 0"
+    assert_matches_sql(stored("expired", "expired_counts"), expired, odd_dir)
 
     run("query latest_comments --data DATA --limit 3 --save OUT/latest")
     top_three = f"SELECT * FROM ({live.LATEST_COMMENTS_SQL}) WHERE position <= 3"
@@ -135,6 +141,7 @@ def test_one_command_runs_the_whole_live_path(run, stored, odd_dir):
         ("stream-totals --topic OUT/records", "airline_totals", 3),
         ("stream-counts --topic OUT/records --airline A", "bucket_counts", 1),
         ("stream-scores --topic OUT/records --seconds 60", "bucket_scores", 3),
+        ("stream-charts --topic OUT/records", "live_cells", 3),
         ("stream-latest --topic OUT/records", "latest_comments", 5),
         ("stream-dashboard --topic OUT/records", "live_panels", 3 + 2 + 5),
         ("stream-edits --input OUT/polls", "comment_versions", 16),
@@ -146,8 +153,12 @@ def test_a_stream_command_fills_its_table(run, stored, command, table, rows):
 
 
 @pytest.mark.usefixtures("landed")
-def test_a_topic_is_streamed_into_a_database(spark, run, database):
-    run(f"stream-to-database --topic OUT/records --jdbc-url {database.url} --checkpoint OUT/state --available-now")
+def test_a_topic_is_streamed_into_a_database(spark, run, stored, database):
+    job = f"stream-to-database --topic OUT/records --jdbc-url {database.url} --quarantine OUT/bad --checkpoint OUT/state"
+    with pytest.raises(StreamingQueryException, match="bad_"):
+        run(f"{job} --available-now --strict")
+    run(f"{job} --available-now")
+    assert not stored("bad", "bad_messages").isEmpty()
     assert_rows(read_jdbc(spark, database, "stream_comments").select("id"), [(-3,), (1,), (5,), (2**40,), (2**63 - 1,)])
 
 

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabinpulse.ml.scoring import classify_sentiment
-from cabinpulse.operators import archive, dedup, listings, messages, sizing
+from cabinpulse.operators import archive, dedup, listings, messages, ordering, sizing
 from cabinpulse.queries import history, live
 from cabinpulse.queries.common import supplied_scorer
 from cabinpulse.sources.tables import load_table
-from tests.helpers import final_plan, session_settings
+from tests.helpers import assert_rows, final_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -61,8 +61,7 @@ def test_copies_of_a_key_are_reduced_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("hot_key", [None, "hot"])
-def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, monkeypatch, hot_key):
-    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 29_999)
+def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, hot_key):
     small_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 32,
@@ -77,7 +76,7 @@ def test_a_hot_key_is_split_when_the_seen_ids_are_too_many_to_broadcast(spark, m
 
 
 def test_few_seen_ids_are_broadcast_so_that_the_sightings_stay_where_they_are(spark):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 2000}):
         seen = spark.range(100).select(F.col("id").cast("string").alias("comment_id"))
         assert "BroadcastHashJoin" in final_plan(dedup.exclude_seen(a_third_on_one_key(spark, "0"), seen))
 
@@ -98,3 +97,22 @@ def test_scoring_runs_once_and_shuffles_nothing(spark, small_dir):
     plan = final_plan(classify_sentiment(comments, supplied_scorer(spark, small_dir)))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
+
+
+def test_a_broadcast_is_judged_by_its_bytes_and_not_its_rows(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert sizing.fits_broadcast(spark.range(10_000))
+        assert not sizing.fits_broadcast(spark.range(2).select(F.repeat(F.lit("x"), 600_000).alias("comment_id")))
+
+
+def test_a_long_top_list_is_still_reduced_before_its_group_meets_in_one_task(spark):
+    top = ordering.top_k(a_third_on_one_key(spark, "hot"), [F.desc("id")], 1001, per="comment_id")
+    assert "pmod(xxhash64(id" in final_plan(top).split("Exchange")[-1]
+    hot = top.where("comment_id = 'hot'").select("position", "id")
+    assert_rows(hot, [(position, 60_000 - 3 * position) for position in range(1, 1002)])
+
+
+def test_finished_chart_lists_are_not_shuffled_again(spark, small_dir):
+    above, last_exchange = final_plan(live.trend_chart_series(spark, small_dir)).split("Exchange")[:2]
+    assert "Window" not in above
+    assert re.match(r" hashpartitioning\(airline#\d+, sentiment#", last_exchange)

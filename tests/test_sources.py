@@ -16,12 +16,12 @@ from cabinpulse.schemas import COMMENTS, POSTS
 from cabinpulse.session import scratch_path, shared_folder
 from cabinpulse.sources import database as databases
 from cabinpulse.sources.archive import append_to_archive, read_archive, read_archive_lines
-from cabinpulse.sources.by_day import read_comments_by_day, write_comments_by_day
+from cabinpulse.sources.by_day import append_comments, read_comments_by_day, write_comments_by_day
 from cabinpulse.sources.files import Folder
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.posts_csv import ObjectStore, read_posts_csv, write_posts_csv
 from cabinpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
-from tests.helpers import Stopped, assert_rows, at, frame, read_rows, rows_of, session_settings, stop
+from tests.helpers import Stopped, assert_rows, at, frame, read_rows, rows_of, stop
 from tests.odd_tables import TEXTS
 
 AWKWARD_POSTS = [(n, 1, " A ", "NA", "", text) for n, text in enumerate([*TEXTS, "\\", '""', "\r", "\n", "a\0b"])]
@@ -65,13 +65,13 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
     assert (inferred.first()["airline"], inferred.columns[-1]) == (7, "extra")
 
 
-def test_a_file_of_one_line_texts_can_be_split_between_tasks(spark, tmp_path):
-    posts = [(n, 1, "A", "neutral", None, 'airline, "airline_sentiment", negativereason') for n in range(500)]
+@pytest.mark.parametrize("range_bytes", [61, 4096])
+def test_one_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp_path, range_bytes):
+    posts = [*MIXED_POSTS, (-1, 1, "A", "neutral", None, '7,1,"looks",like,a,post\r\n' * 500)]
     write_csv(tmp_path / "posts.csv", POSTS.names, posts)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 4096}):
-        read = read_posts_csv(spark, str(tmp_path), POSTS, multi_line=False)
-        assert read.select(F.spark_partition_id()).distinct().count() > 5
-        assert_rows(read, posts)
+    read = read_posts_csv(spark, str(tmp_path), POSTS, range_bytes=range_bytes)
+    assert read.select(F.spark_partition_id()).distinct().count() > 5
+    assert_rows(read, posts)
 
 
 @pytest.mark.parametrize("missing", ["airline", "negativereason"])
@@ -151,6 +151,11 @@ def test_one_day_is_read_or_rewritten_without_touching_the_others(spark, store):
     assert_rows(one_day.select("id", "event_date"), [(4, day)])
     assert len(one_day.inputFiles()) == 1
 
+    with store.commit() as commit:
+        append_comments(commit, frame(spark, [(5, at(86402))], COMMENTS))
+    assert other_files() == untouched
+    assert_rows(read_comments_by_day(store, day, day).select("id"), [(4,), (5,)])
+
 
 @pytest.mark.parametrize("step", ["write_bytes", "read_bytes"])
 def test_a_part_is_unseen_after_a_stop_and_written_once_by_the_next_try(spark, tmp_path, monkeypatch, step):

@@ -3,7 +3,9 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from cabinpulse.sources.partitions import upsert
 from cabinpulse.sources.store import TableStore
 from tests.helpers import Stopped, assert_rows, frame, stop
 
@@ -44,16 +46,19 @@ def test_a_reader_keeps_its_snapshot_while_the_table_is_replaced(spark, store):
     assert_rows(store.read("a"), [("y", 2)])
 
 
-def test_upserts_keep_the_newest_row_of_each_key_across_merges(spark, tmp_path):
+def test_upserts_rewrite_only_their_own_parts_and_appends_are_gathered(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), merge_after=3, retention_seconds=0)
-    expected = {}
-    for value, keys in enumerate([["a", None], ["b"], [None], ["c", "a"], [], ["b"], [""]]):
+    expected, files_of_z = {}, set()
+    for value, keys in enumerate([["a", None, "z"], ["b"], [None], ["c", "a"], [], ["b"], [""]]):
         expected |= dict.fromkeys(keys, value)
         with store.commit() as commit:
-            commit.upsert("keyed", pairs(spark, *[(key, value) for key in keys]), ["key"])
+            part = F.when(F.col("key") == "z", "last").otherwise("others")
+            upsert(commit, "keyed", pairs(spark, *[(key, value) for key in keys]), ["key"], part)
             commit.append("log", pairs(spark, ("same", value)))
         assert_rows(store.read("keyed"), expected.items())
+        files_of_z.update(store.snapshot().read("keyed", ["last"]).inputFiles())
     assert_rows(store.read("log"), [("same", value) for value in range(7)])
+    assert len(files_of_z) == 1
     assert len(data_folders(store, "keyed")) <= 3
     assert len(data_folders(store, "log")) <= 3
 

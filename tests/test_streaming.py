@@ -1,6 +1,7 @@
 """Streams give the batch answer whatever the batch boundaries, restarts and replays."""
 
 import json
+from datetime import datetime
 from functools import partial
 
 import pytest
@@ -8,9 +9,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cabinpulse.ml.scoring import classify_sentiment
+from cabinpulse.operators import trends
 from cabinpulse.operators.archive import to_records
-from cabinpulse.plans.comments import BAD_MESSAGES, COMMENTS, load_comments
+from cabinpulse.operators.messages import decode_messages, to_comments
+from cabinpulse.plans.comments import BAD_MESSAGES, LIVE_CELLS, load_comments
 from cabinpulse.plans.crawl import MESSAGES
+from cabinpulse.plans.serving import Dashboard
 from cabinpulse.queries import archive as archive_queries
 from cabinpulse.queries import live, models, streams
 from cabinpulse.queries.common import fresh_database_table, fresh_store, supplied_scorer
@@ -18,16 +22,19 @@ from cabinpulse.queries.listings import SIGHTINGS_SQL, fresh_crawl
 from cabinpulse.queries.messages import DECODE_MESSAGES_SQL
 from cabinpulse.schemas import TABLES
 from cabinpulse.sources.archive import read_archive
+from cabinpulse.sources.by_day import COMMENTS
 from cabinpulse.sources.database import read_jdbc
 from cabinpulse.sources.store import Commit
 from cabinpulse.sources.topics import FolderTopic
 from cabinpulse.streaming import aggregates, crawl, dashboard, ingest, sinks
+from cabinpulse.streaming.replay import replay_table
 from cabinpulse.streaming.runner import StreamSettings, stream_to_store
 from tests.feeds import Feed
 from tests.helpers import (
     assert_matches_sql,
     assert_rows,
     at,
+    final_plan,
     frame,
     listing,
     message,
@@ -240,3 +247,103 @@ def test_expiring_dedup_emits_every_id_and_none_twice_within_an_hour(spark, requ
         assert row[2] not in last_emitted or (row[3] - last_emitted[row[2]]).total_seconds() >= 3600
         last_emitted[row[2]] = row[3]
     assert last_emitted.keys() == {row[2] for row in sightings}
+
+
+def test_ids_fetched_at_or_before_the_epoch_are_emitted(feed, store):
+    forum = feed("listing_responses", partial(crawl.stream_distinct_sightings, store=store, remember="1 hour"))
+    forum.run((1, "a", datetime(1950, 1, 1), 200, listing(("old",))), (2, "a", datetime(1970, 1, 1), 200, listing(("x",))))
+    assert_rows(store.read(crawl.DISTINCT_SIGHTINGS).select("comment_id"), [("old",), ("x",)])
+
+
+def test_the_first_message_of_a_reused_id_wins_within_a_batch(feed, store):
+    def job(records, settings):
+        return dashboard.stream_latest_comments(ingest.comments_from_topic(records), store, settings, limit=100)
+
+    topic = feed("topic_messages", job)
+    for offsets in (range(100, 150), range(50), range(50, 100)):
+        topic.land([(offset, at(0), message(id=offset % 50, text=str(offset))) for offset in offsets])
+    topic.run()
+    assert_rows(store.read(dashboard.LATEST_COMMENTS).select("id", "text"), [(n, str(n)) for n in range(50)])
+
+
+def test_a_lateness_limit_bounds_the_remembered_ids_too(feed, store):
+    def job(records, settings):
+        return aggregates.stream_bucket_counts(ingest.comments_from_topic(records, "10 minutes"), store, settings)
+
+    def sent(comment_id, seconds):
+        return comment_id, at(0), message(id=comment_id, event_time=str(at(seconds)))
+
+    topic = feed("topic_messages", job)
+    topic.run(*(sent(n, 0) for n in range(50)), sent(50, 3600))
+    last = topic.run(sent(0, 0), sent(50, 3600), sent(51, 3601))
+    assert_rows(store.read(aggregates.BUCKET_COUNTS), [(at(0), None, 50), (at(3600), None, 2)])
+    assert sorted(state["numRowsTotal"] for state in last.lastProgress["stateOperators"]) == [1, 2]
+
+
+def test_a_small_batch_writes_a_file_per_part_however_many_tasks_hold_it(spark, feed, store):
+    counts = fresh_store(spark, "counts")
+
+    def both(records, settings):
+        valid = to_comments(decode_messages(records))
+        return [
+            ingest.stream_ingest(records, store, settings.stage("ingest")),
+            aggregates.stream_bucket_counts(valid, counts, settings.stage("counts")),
+        ]
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 24}):
+        sent = [(n, at(0), message(id=n, event_time=str(at(n * 7 + n % 2 * 86400)))) for n in range(200)]
+        feed("topic_messages", both).run(*sent)
+    assert len(store.read(COMMENTS).inputFiles()) == len(counts.read(aggregates.BUCKET_COUNTS).inputFiles()) == 2
+    assert "Exchange" not in final_plan(counts.read(aggregates.BUCKET_COUNTS))
+
+
+def test_a_streamed_crawl_reads_the_ids_that_it_took_over_only_once(spark, feed, odd_dir):
+    job, seen = fresh_crawl(spark, odd_dir), [(None,), *((f"old{n}",) for n in range(99))]
+    job.restore(frame(spark, seen, TABLES["seen_ids"]), frame(spark, [(41,)], TABLES["stream_comments"]))
+    forum = feed("listing_responses", partial(crawl.stream_label_listings, crawl=job))
+    first = forum.run((1, "a", at(0), 200, listing(("old1", "good"), ("new", "good"))))
+    later = forum.run((2, "a", at(1), 200, listing(("old2", "bad"), (None, "bad"), ("newer", "bad"))))
+    assert_rows(job.store.read(MESSAGES).select("id", "comment_id"), [(42, "new"), (43, "newer")])
+    assert first.lastProgress["numInputRows"] - later.lastProgress["numInputRows"] >= len(seen)
+
+
+def test_the_topic_reaches_the_database_and_the_quarantine_once_despite_a_replay(spark, feed, store, odd_dir):
+    database, table = fresh_database_table(spark, "comments")
+    job = partial(ingest.stream_topic_to_database, database=database, table=table, quarantine=store)
+    feed("topic_messages", job).run_with_a_replay(ODD_ROWS["topic_messages"])
+    assert_matches_sql(read_jdbc(spark, database, table), streams.STREAM_INGEST_COMMENTS_SQL, odd_dir)
+    bad = f"SELECT msg_offset, verdict FROM ({DECODE_MESSAGES_SQL}) WHERE verdict <> 'ok'"
+    assert_matches_sql(store.read(BAD_MESSAGES).select("msg_offset", "verdict"), bad, odd_dir)
+
+
+def test_a_replay_makes_the_same_batches_however_the_table_is_partitioned(spark):
+    def batches(partitions):
+        store = fresh_store(spark, "batches")
+
+        def note(commit, batch):
+            commit.append("batches", batch.agg(F.min("id").alias("low"), F.max("id").alias("high")))
+
+        replay_table(spark.range(30, numPartitions=partitions), "id", partial(stream_to_store, store=store, apply=note), 3)
+        return rows_of(store.read("batches"))
+
+    assert batches(1) == batches(7) == [(0, 9), (10, 19), (20, 29)]
+
+
+def test_panels_about_the_newest_buckets_equal_the_batch_answer_and_read_no_old_day(spark, feed, store):
+    times = [at(-86400 * day) for day in range(5, 9)] + [at(3590 + 3 * n) for n in range(-60, 10)]
+    rows = [(n, time, "AB"[n % 2], "", ("positive", "negative", "neutral")[n % 3]) for n, time in enumerate(times)]
+    comments, stored = frame(spark, rows, TABLES["stream_comments"]), fresh_store(spark, "comments")
+    feed("stream_comments", partial(aggregates.stream_live_cells, store=store)).run(*rows)
+    load_comments(comments, stored)
+    # The old days' files are emptied on purpose, so that reading one would fail.
+    for file in store.read(LIVE_CELLS).inputFiles() + stored.read(COMMENTS).inputFiles():
+        if "2025-02" in file:
+            open(file.removeprefix("file://"), "w").close()
+
+    for served in (Dashboard(store), Dashboard(stored)):
+        assert_rows(served.live_scores(seconds=7), rows_of(trends.score_trend(comments, 7)))
+        counts = trends.sentiment_chart_series(comments).select("position", "sentiment", "counts")
+        assert_rows(served.trend_chart().select("position", "series", "data"), rows_of(counts))
+    assert_rows(Dashboard(stored).latest("A"), rows_of(trends.latest_comments(comments, "A")))
+    with pytest.raises(ValueError, match="airline is required"):
+        Dashboard(store).airline_chart("")
