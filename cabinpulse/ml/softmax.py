@@ -96,7 +96,8 @@ def _losses_and_gradient(fit: SoftmaxFit, inputs: np.ndarray, classes: np.ndarra
 
 def _as_matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
     """A column per example: its embedding, a 1 for the intercept, its class id and its fold."""
-    return np.column_stack([to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]).T
+    columns = [to_matrix(batch["embedding"], width), np.ones(len(batch)), batch["class_id"], batch["fold"]]
+    return np.column_stack(columns).T
 
 
 def _pack(examples: DataFrame, width: int) -> DataFrame:
@@ -118,7 +119,8 @@ def _sample(blocks: DataFrame, width: int, share: float) -> np.ndarray:
             drawn = np.random.default_rng(crc32(block)).random(matrix.shape[1]) < share
             yield pa.record_batch({"example": to_lists(matrix.T[drawn])})
 
-    return to_matrix(blocks.mapInArrow(draw, "example array<double>").toArrow()["example"].combine_chunks(), width + 3).T
+    drawn = blocks.mapInArrow(draw, "example array<double>").toArrow()
+    return to_matrix(drawn["example"].combine_chunks(), width + 3).T
 
 
 def _sum_over_blocks(blocks: DataFrame, fits: Sequence[SoftmaxFit], width: int) -> np.ndarray:

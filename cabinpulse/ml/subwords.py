@@ -77,7 +77,11 @@ def merge_bytes(word: bytes, ids: dict[bytes, int]) -> list[bytes]:
 def vocabulary_tokenizer(subwords: DataFrame, special: SpecialIds | None = None) -> Tokenizer:
     """A tokenizer from a table of `piece` and `token_id`, in which the id is also the rank of the merge."""
     paths, special = ship_table(subwords.select("piece", "token_id")), special or SpecialIds()
-    ids = per_worker(subwords.sparkSession, lambda: dict(zip(*pq.read_table(paths()).to_pydict().values(), strict=True)))
+
+    def read_ids() -> dict[bytes, int]:
+        return dict(zip(*pq.read_table(paths()).to_pydict().values(), strict=True))
+
+    ids = per_worker(subwords.sparkSession, read_ids)
 
     def encode(word: str) -> list[tuple[int, int]]:
         return [(ids().get(piece, special.unknown), len(piece)) for piece in merge_bytes(word.encode(), ids())]
@@ -146,7 +150,8 @@ def _words() -> Column:
 def text_cuts() -> Column:
     """The `text` cut in two ways: into the tokenizer's `words`, and into word `tokens` with the `gaps` around them."""
     text = F.coalesce("text", F.lit(""))
-    return F.struct(_words().alias("words"), word_tokens(text).alias("tokens"), F.split(text, TOKEN_PATTERN).alias("gaps"))
+    gaps = F.split(text, TOKEN_PATTERN)
+    return F.struct(_words().alias("words"), word_tokens(text).alias("tokens"), gaps.alias("gaps"))
 
 
 def covering_pieces(cuts: pa.StructArray, pieces: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

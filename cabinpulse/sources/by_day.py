@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.schemas import COMMENT_FIELDS
-from cabinpulse.sources.partitions import UNDATED, day_of, in_parts, in_time_order, parts_of
+from cabinpulse.sources.partitions import dated_parts, day_of, in_parts, parts_of
 from cabinpulse.sources.store import Commit, TableStore
 
 COMMENTS = "stream_comments"
@@ -26,10 +26,8 @@ def write_comments_by_day(comments: DataFrame, store: TableStore) -> None:
 
 def read_comments_by_day(store: TableStore, first: date | None = None, last: date | None = None) -> DataFrame:
     """Read the days from `first` to `last` inclusive. Comments without a time come only without bounds."""
-    snapshot, days = store.snapshot(), None
-    if first or last:
-        low, high = in_time_order(str(first or date.min)), in_time_order(str(last or date.max))
-        days = [day for day in snapshot.tables().get(COMMENTS, []) if day != UNDATED and low <= in_time_order(day) <= high]
+    snapshot = store.snapshot()
+    days = dated_parts(snapshot, COMMENTS, first, last) if first or last else None
     return snapshot.read(COMMENTS, days).withColumn("event_date", F.col("event_time").cast("date"))
 
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,21 @@ def parts_of(rows: DataFrame, part: Column) -> list[str]:
     return [row[0] for row in rows.select(part).distinct().collect()]
 
 
-def in_time_order(part: str) -> tuple[int, str]:
+def _in_time_order(part: str) -> tuple[int, str]:
     """The sort key of a day or an hour, whose year may have a sign or more than four digits."""
     year, rest = re.fullmatch(r"([+-]?\d+)(.*)", part).groups()
     return int(year), rest
 
 
+def dated_parts(snapshot: Snapshot, table: str, first: date | None = None, last: date | None = None) -> list[str]:
+    """A table's days or hours, oldest first; with bounds, only the days from `first` to `last` inclusive."""
+    return [
+        part
+        for part in sorted(set(snapshot.tables().get(table, [])) - {UNDATED}, key=_in_time_order)
+        if _in_time_order(str(first or part)) <= _in_time_order(part) <= _in_time_order(str(last or part))
+    ]
+
+
 def upsert(commit: Commit, table: str, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
     """Put rows with distinct `keys` in place of the stored ones, by rewriting just the parts in which they fall.
 
@@ -56,10 +66,9 @@ def upsert(commit: Commit, table: str, rows: DataFrame, keys: Sequence[str], par
 
 def read_newest(snapshot: Snapshot, table: str, is_enough: Callable[[DataFrame], bool]) -> DataFrame:
     """Read a table's undated rows and its newest parts, doubling their number until they are enough."""
-    dated = sorted(set(snapshot.tables().get(table, [])) - {UNDATED}, key=in_time_order, reverse=True)
-    count = 1
+    dated, count = dated_parts(snapshot, table), 1
     while True:
-        rows = snapshot.read(table, [UNDATED, *dated[:count]])
+        rows = snapshot.read(table, [UNDATED, *dated[-count:]])
         if count >= len(dated) or is_enough(rows):
             return rows
         count *= 2

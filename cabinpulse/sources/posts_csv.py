@@ -116,8 +116,8 @@ def _ranges(files: DataFrame, object_store: ObjectStore | None, range_bytes: int
             yield batch.append_column("names", pa.array(names, pa.list_(pa.string()))).append_column("quotes", quotes)
 
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))
-    cut = files.where("length > 0").select("_metadata.file_path", F.explode(starts), "length").toDF("file", "start", "end")
-    ranges = cut.withColumn("end", F.least(F.col("start") + range_bytes, "end"))
+    cut = files.where("length > 0").select("_metadata.file_path", F.explode(starts).alias("start"), "length")
+    ranges = cut.selectExpr("file_path AS file", "start", f"least(start + {range_bytes}, length) AS end")
     surveyed = ranges.repartition(task_count(files)).mapInArrow(
         survey, "file string, start long, end long, names array<string>, quotes long"
     )

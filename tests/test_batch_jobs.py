@@ -180,7 +180,8 @@ def test_a_backfill_recovers_comments_of_several_lines_and_invents_none(spark, s
 
 
 def test_expiry_leaves_later_days_alone_and_a_stop_neither_loses_nor_doubles_a_count(spark, store, monkeypatch):
-    rows = [(1, at(-86400), "A"), (2, at(-1), "A"), (3, at(0), "A"), (4, at(86400)), (5, None), (6, datetime(1970, 1, 1))]
+    unknown_times = [(5, None), (6, datetime(1970, 1, 1))]
+    rows = [(1, at(-86400), "A"), (2, at(-1), "A"), (3, at(0), "A"), (4, at(86400)), *unknown_times]
     comments.load_comments(frame(spark, rows, COMMENTS), store)
     counts, later_day = fresh_store(spark, "expired"), store.snapshot().read(comments.COMMENTS, ["2025-03-04"])
     with monkeypatch.context() as patch, pytest.raises(Stopped):

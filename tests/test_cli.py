@@ -154,7 +154,7 @@ def test_a_stream_command_fills_its_table(run, stored, command, table, rows):
 
 @pytest.mark.usefixtures("landed")
 def test_a_topic_is_streamed_into_a_database(spark, run, stored, database):
-    job = f"stream-to-database --topic OUT/records --jdbc-url {database.url} --quarantine OUT/bad --checkpoint OUT/state"
+    job = f"stream-to-database --topic OUT/records --jdbc-url {database.url} --quarantine OUT/bad --checkpoint OUT/c"
     with pytest.raises(StreamingQueryException, match="bad_"):
         run(f"{job} --available-now --strict")
     run(f"{job} --available-now")

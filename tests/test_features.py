@@ -190,7 +190,7 @@ def test_every_token_of_a_long_text_gets_the_mean_state_of_its_subwords(spark, o
 
 
 @pytest.mark.parametrize("given", ["model.onnx", ""])
-def test_an_onnx_file_or_folder_runs_on_the_executors_with_the_callers_providers(spark, one_id_per_byte, tmp_path, given):
+def test_an_onnx_file_or_folder_runs_with_the_callers_providers(spark, one_id_per_byte, tmp_path, given):
     pytest.importorskip("onnxruntime")
     (tmp_path / "model.onnx").write_bytes(lookup_encoder(np.arange(260, dtype=np.float32)[:, None]))
     with session_settings(spark, {PROVIDERS_SETTING: "CUDAExecutionProvider,CPUExecutionProvider"}):

@@ -251,7 +251,8 @@ def test_expiring_dedup_emits_every_id_and_none_twice_within_an_hour(spark, requ
 
 def test_ids_fetched_at_or_before_the_epoch_are_emitted(feed, store):
     forum = feed("listing_responses", partial(crawl.stream_distinct_sightings, store=store, remember="1 hour"))
-    forum.run((1, "a", datetime(1950, 1, 1), 200, listing(("old",))), (2, "a", datetime(1970, 1, 1), 200, listing(("x",))))
+    polls = [(year, "a", datetime(year, 1, 1), 200, listing((name,))) for year, name in [(1950, "old"), (1970, "x")]]
+    forum.run(*polls)
     assert_rows(store.read(crawl.DISTINCT_SIGHTINGS).select("comment_id"), [("old",), ("x",)])
 
 
@@ -323,7 +324,8 @@ def test_a_replay_makes_the_same_batches_however_the_table_is_partitioned(spark)
         def note(commit, batch):
             commit.append("batches", batch.agg(F.min("id").alias("low"), F.max("id").alias("high")))
 
-        replay_table(spark.range(30, numPartitions=partitions), "id", partial(stream_to_store, store=store, apply=note), 3)
+        job = partial(stream_to_store, store=store, apply=note)
+        replay_table(spark.range(30, numPartitions=partitions), "id", job, slices=3)
         return rows_of(store.read("batches"))
 
     assert batches(1) == batches(7) == [(0, 9), (10, 19), (20, 29)]
