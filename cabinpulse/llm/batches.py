@@ -10,21 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from cabinpulse.ml.arrays import slices
 from cabinpulse.operators.joins import unused_name
 
 # Working arrays take some tens of times the bytes of the texts that they describe.
 SLICE_BYTES = 2 << 20
 
 
-def slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to at most `budget`. A larger row is a run of its own."""
-    ends, start = np.cumsum(sizes, dtype=np.int64), 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + budget, "right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def bounded(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     """Cut batches of texts, binaries or lists of ids into slices of about `SLICE_BYTES`."""
     for values in batches:

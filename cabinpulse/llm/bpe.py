@@ -17,9 +17,10 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.batches import cut_bytes, flat_bytes, slices, with_computed
+from cabinpulse.llm.batches import cut_bytes, flat_bytes, with_computed
 from cabinpulse.llm.columns import whole_text
 from cabinpulse.llm.pretokens import PretokenCache, character_classes, split_pretokens
+from cabinpulse.ml.arrays import slices
 from cabinpulse.sources.files import read_file
 from cabinpulse.workers import per_worker
 

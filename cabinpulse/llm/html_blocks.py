@@ -114,7 +114,7 @@ class Page:
         element.in_link = parent.in_link
         if attributes:
             self._read_attributes(element, attributes)
-        element.in_article = parent.in_article or element.is_article
+        element.in_article = parent.in_article or element.is_article or tag == "main"
         self._elements.append(element)
         self._events.append((tag, "", element))
         if tag not in _VOID_TAGS:

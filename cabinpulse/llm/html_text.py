@@ -73,8 +73,8 @@ def main_text(html: str, weights: TokenWeights) -> str:
         word, inline = (weights.score(block.zone, in_links, token) for token in (_WORD, _INLINE))
         gains.append(block.words * word + block.inline_tags * inline)
         costs.append(sum(weights.score(zone, in_links, tag) for tag, zone in block.tags_before))
-    kept = []
-    for only_links, run in groupby(blocks[best_region(gains, costs)], lambda each: each.links and not each.has_own_text):
+    region, kept = blocks[best_region(gains, costs)], []
+    for only_links, run in groupby(region, lambda block: block.links > 0 and not block.has_own_text):
         run = list(run)
         if not only_links or sum(block.links for block in run) < _MENU_LINKS:
             kept += run
@@ -107,7 +107,7 @@ def fit_token_weights(
     """Count content and other tokens on at most `max_pages` distinct pages, drawn evenly by a hash.
 
     The column `label` has each page's main text, with a blank line between blocks, or null if it is not labelled.
-    Without such a column, the drawn pages that declare their article are labelled by it, and the others are passed over.
+    Without such a column, the drawn pages that declare their article are labelled by it, and the others skipped.
     """
     labels = F.lit("") if label is None else F.col(label)
     examples = pages.select(whole_text(html), labels).toDF("html", "label").where(F.isnotnull("label"))

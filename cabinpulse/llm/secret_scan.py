@@ -208,11 +208,18 @@ def redact_secrets(
     reach: int = 400,
     text: str = "text",
     placeholder: str = "[REDACTED]",
+    length: str | None = None,
 ) -> DataFrame:
     """Replace what `scan_secrets` finds by `placeholder`, once for spans that overlap or touch.
 
-    All rows stay. Texts without a finding, null ones included, and all other columns are unchanged.
+    All rows stay, and those without a finding, null texts included, are unchanged. In the others only the text changes,
+    and the column named by `length`, if any, becomes its new number of code points.
     """
     found = unused_name(docs, "_secrets")
-    redacted = F.when(F.size(found) > 0, _without(whole_text(text), F.col(found), placeholder)).otherwise(F.col(text))
-    return scan_secrets(docs, kinds, reach, text, found).withColumn(text, redacted).drop(found)
+
+    def revised(rows: DataFrame, column: str, value: Column) -> DataFrame:
+        return rows.withColumn(column, F.when(F.size(found) > 0, value).otherwise(F.col(column)))
+
+    scanned = scan_secrets(docs, kinds, reach, text, found)
+    redacted = revised(scanned, text, _without(whole_text(text), F.col(found), placeholder))
+    return (redacted if length is None else revised(redacted, length, F.length(text))).drop(found)

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from cabinpulse.llm.batches import slices, with_computed
+from cabinpulse.llm.batches import with_computed
 from cabinpulse.llm.columns import whole_text
 from cabinpulse.llm.components import LINKS, ROWS_PER_TASK, connected_components, keep_compact, to_stars
+from cabinpulse.ml.arrays import slices
 from cabinpulse.operators.joins import look_up, salt_of, unused_name
 from cabinpulse.operators.sizing import broadcast_if_small
 from cabinpulse.session import materialize

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cabinpulse.llm.batches import slices
+from cabinpulse.ml.arrays import slices
 from cabinpulse.operators.joins import look_up
 from cabinpulse.operators.sizing import task_count
 from cabinpulse.session import materialize

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "two words",
     "two words",
     "It's 'll ''s don't WE'RE  'd\n'm x'",
-    "tabs\tand  spaces \n\n     x\x1c\x85y \r\n",
-    "ÉCOLE İstanbul 中文 \U0001f600\U0001f1e9\U0001f1ea é ١٢ ½ ﻿\x00",
+    "tabs\tand  spaces \n\n  \u00a0 \u2003x\x1c\x85y \r\n",
+    "ÉCOLE İstanbul 中文 \U0001f600\U0001f1e9\U0001f1ea e\u0301 \u0661\u0662 ½ \ufeff\x00",
     "before <|endoftext|> after<|endoftext|><|endoftext|>'s <|endoftext",
     # Letters that only some versions of Unicode know.
     "a\U00031350b \U00016d43x \U000323b0y",
@@ -27,7 +27,8 @@ def prose(words: int, seed: int = 0) -> str:
     """Invented words, common and rare ones, in sentences and lines."""
     inventor, chance = random.Random(0), random.Random(seed)
     syllables = "th er an in on re ti st ou ea ble ing ed ly wh sh".split()
-    vocabulary = ["".join(inventor.choices(syllables, k=1 + min(rank // 8, inventor.randrange(4)))) for rank in range(3000)]
+    lengths = (1 + min(rank // 8, inventor.randrange(4)) for rank in range(3000))
+    vocabulary = ["".join(inventor.choices(syllables, k=length)) for length in lengths]
     drawn = chance.choices(vocabulary, [1 / (rank + 3) for rank in range(3000)], k=words)
     return "".join(word + chance.choice([" "] * 12 + [", ", ". ", ".\n"]) for word in drawn).rstrip()
 

@@ -49,7 +49,8 @@ def test_no_rows_give_no_rows_and_nothing_is_shuffled(spark, path):
 def test_unusable_ids_decode_to_null(spark, path):
     a = bpe.read_ranks(spark, path)[b"a"]
     packed = a.to_bytes(4, "little")
-    rows = [(0, [a, a], packed * 2), (1, [], b""), (2, None, None), (3, [a, None], packed[:3]), (4, [10**6], b"\xff" * 4)]
+    unusable = [(2, None, None), (3, [a, None], packed[:3]), (4, [10**6], b"\xff" * 4)]
+    rows = [(0, [a, a], packed * 2), (1, [], b""), *unusable]
     table = frame(spark, rows, "doc_id long, listed array<long>, packed binary").coalesce(1)
     for column in ("listed", "packed"):
         assert [row["decoded"] for row in in_order(bpe.decode_tokens(table, path, column))] == [b"aa", b"", *[None] * 3]
@@ -61,6 +62,7 @@ def test_ties_and_window_seams_are_exact_for_any_order_of_ranks(monkeypatch, see
     chance = random.Random(seed)
     pieces = dict.fromkeys(bytes(chance.choices(b"ab", k=chance.choice([2, 2, 3, 4, 5, 9]))) for _ in range(40))
     ranks = {piece: rank for rank, piece in enumerate([*(bytes([byte]) for byte in range(256)), *pieces])}
-    texts = ["".join(chance.choices("ab", [1, seed], k=size)) for size in range(0, 90, 3)] + [p.decode() for p in pieces]
+    texts = ["".join(chance.choices("ab", [1, seed], k=size)) for size in range(0, 90, 3)]
+    texts += map(bytes.decode, pieces)
     found = bpe.BytePairCodec(ranks, bpe._classes(), cache_size=4).encode(pa.array(texts))
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found.to_pylist()] == list(map(library(ranks), texts))

@@ -34,8 +34,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     assert Counter(row.doc_id for row in good) == Counter(row[0] for row in clean + planted)
     assert Counter(row.doc_id for row in distinct) == Counter([*range(120), 200, 203, None])
-    assert {row[:2] for row in redacted} - {row[:2] for row in distinct} == {(203, prose(90, 203) + ' token = "[REDACTED]"')}
-    assert all(row.n_chars == len(row.text) for row in redacted) and len(redacted) == len(distinct)
+    [changed] = set(redacted) - set(distinct)
+    assert changed.text == prose(90, 203) + ' token = "[REDACTED]"'
+    assert changed.n_chars == len(changed.text) and len(redacted) == len(distinct)
     shares = Counter(row.source for row in mixed)
     assert set(mixed) < set(redacted) and shares["small"] == 22 and 70 < shares["hot"] < 100
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)

@@ -43,16 +43,18 @@ def test_every_page_gives_exactly_its_article(spark, medium_dir):
 def test_weights_from_labelled_pages_beat_the_prior_on_held_out_ones(spark):
     labelled = frame(spark, [*map(unmarked_page, range(200)), ("<p>unlabelled</p>", None)], "html string, gold string")
     weights, held_out = fit_token_weights(labelled, "gold", max_pages=150), list(map(unmarked_page, range(200, 300)))
-    learned, prior = (sum(main_text(page, each) == gold for page, gold in held_out) for each in (weights, TokenWeights()))
+    learned = sum(main_text(page, weights) == gold for page, gold in held_out)
+    prior = sum(main_text(page, TokenWeights()) == gold for page, gold in held_out)
     assert learned >= 95 > prior
     assert all((weights.score(*feature) > 0) == (feature[-1] == "word") for feature in weights.counts)
 
 
 LONG = words(60, 1)
 CASES = {
-    "<p>a&nbsp;\n b &lt;p&gt; &amp;amp; &#x1F600; un<i>cut</i><br>on<br> <br>next": "a b <p> &amp; \U0001f600 uncut on\n\nnext",
+    "<p>a&nbsp;\n b &lt;p&gt; &amp;amp; &#x1F600;": "a b <p> &amp; \U0001f600",
+    "un<i>cut</i><br>on<br> <br>next": "uncut on\n\nnext",
     '<title>t</title><script>"</p>x"</script><style>p{}</style><!-- <p>c --><p title="a>b">kept': "kept",
-    f"<header>{LONG}</header><article><header><h1>Title</h1></header><p>Short.</article><div>{LONG}</div>": "Title\n\nShort.",
+    f"<header>{LONG}</header><article><header><h1>Hi</h1></header><p>Short.</article><p>{LONG}": "Hi\n\nShort.",
     f'<article><p>{LONG}<div class="ad-slot">buy</div>{MENU}<form>mail</form><p hidden>no<p>End.': f"{LONG}\n\nEnd.",
     f'<div class="post"><p>{LONG}</div><div id="userComments"><article><p>{LONG} {LONG}</article></div>': LONG,
     f'<form><div class="has-sidebar"><h1>Title</h1><p>{LONG}</p><aside>{LONG}</aside></div></form>': f"Title\n\n{LONG}",
@@ -68,14 +70,17 @@ def test_furniture_and_markup_go_and_nothing_else(page):
     assert main_text(page, TokenWeights()) == CASES[page]
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;\"'= x\x00", "<p>", "</p>", "<a href", "<nav>", "<li>", "<![", "<!--", "<script>"])))
+FRAGMENTS = [*"<>/&#;\"'= x\x00", "<p>", "</p>", "<a href", "<nav>", "<li>", "<![", "<!--", "<script>"]
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = main_text("".join(pieces), TokenWeights())
     assert text == text.strip()
 
 
 def test_odd_rows_have_defined_results(spark):
-    texts = {None: "", "": "", "plain": "plain", "<div>" * 20_000 + "deep": "deep", "&#" + "9" * 5000 + ";": "�"}
+    texts = {None: "", "": "", "plain": "plain", "<div>" * 20_000 + "deep": "deep", "&#" + "9" * 5000 + ";": "\ufffd"}
     texts[f"<p>{LONG}" * 5000] = "\n\n".join([LONG] * 5000)
     pages = frame(spark, [(page,) for page in texts] * 2, "html string").withColumn("text", F.lit(0))
     extracted = extract_main_text(pages, fit_token_weights(pages))

@@ -5,14 +5,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.batches import slices, with_computed
+from cabinpulse.llm.batches import with_computed
 from cabinpulse.llm.columns import whole_text
 from cabinpulse.llm.pretokens import SPLIT_PATTERN, PretokenCache, character_classes, split_pretokens
+from cabinpulse.ml.arrays import slices
 from tests.helpers import final_plan
 from tests.llm.samples import documents
 
 CLASSES = character_classes(lambda pattern, text: "".join(regex.findall(pattern, text)))
-TRICKY = st.text(st.sampled_from("'''  \n\t strevmldS1١.!é\U0001f600"), max_size=12)
+TRICKY = st.text(st.sampled_from("'''  \n\t\u00a0strevmldS1\u0661.!é\U0001f600"), max_size=12)
 
 
 @settings(max_examples=1000, deadline=None)
@@ -47,4 +48,4 @@ def test_computed_columns_are_computed_once_and_other_filters_reach_the_scan(spa
 
 def test_broken_utf8_reads_as_replacement_characters(spark):
     broken = documents(spark, ["x"]).withColumn("text", F.lit(b"a\xffb").cast("string"))
-    assert broken.select(whole_text("text")).first()[0] == "a�b"
+    assert broken.select(whole_text("text")).first()[0] == "a\ufffdb"

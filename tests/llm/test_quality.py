@@ -32,7 +32,7 @@ def noise(words):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(st.sampled_from("abé#  \n\n\r\x1c "), max_size=30), min_size=1, max_size=4))
+@given(st.lists(st.text(st.sampled_from("abé#  \n\n\r\x1c\u00a0"), max_size=30), min_size=1, max_size=4))
 def test_the_counts_equal_brute_force_and_do_not_leak_between_texts(texts):
     report = quality._report(pa.array(["a a a a", *texts])[1:], quality.QualityRules())
     assert list(zip(*(report[name] for name in COUNTS))) == list(map(brute_force, texts))

@@ -31,7 +31,8 @@ def test_ties_and_odd_vectors_are_exact_in_any_blocks(spark, k, block_components
     chance = np.random.default_rng(0)
     vectors = [*chance.integers(-2, 3, (40, 7)) / 2, *chance.normal(size=(20, 7)), *[np.ones(7)] * 30]
     rows = [(key - 10, vector.tolist()) for key, vector in enumerate(vectors)]
-    odd = [None, [], [0.5], [1.0] * 12, [1.0, None], [math.nan], [-math.inf], [3e5 + 1 / 1024] * 7, [3e5] * 7, [-1e30] * 7]
+    huge = [[3e5 + 1 / 1024] * 7, [3e5] * 7, [-1e30] * 7]
+    odd = [None, [], [0.5], [1.0] * 12, [1.0, None], [math.nan], [-math.inf], *huge]
     rows += [*enumerate(odd, 100), (None, [9.0]), rows[0]]
     table = frame(spark, rows, COLUMNS).withColumns({"id": F.lit(0), "row": F.lit(0), "score": F.lit(0)})
     found = search.top_k_neighbours(table, table, k, block_components=block_components, dimensions_per_step=2)

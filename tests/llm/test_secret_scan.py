@@ -63,7 +63,7 @@ def test_weak_parts_are_reported_only_beside_their_complements(spark):
         "user=ann host=db.example": [],
         "pin: 1234": [],
         "[a]\nuser=ann\n[b]\npwd=x!y\n": [],
-        "Server=db.example:5432;Uid=ann;Pwd=x!y;": [("endpoint", "db.example:5432"), ("login", "ann"), ("password", "x!y")],
+        "Server=db.test:54;Uid=ann;Pwd=x!y;": [("endpoint", "db.test:54"), ("login", "ann"), ("password", "x!y")],
         "db://ann:x!y@db.example/a": [("url_login", "ann"), ("url_password", "x!y"), ("endpoint", "db.example")],
         "login: ann\npassword: madeup1": [("login", "ann"), ("assign", "madeup1")],
         "user=ann password=${PASSWORD}": [],
@@ -73,7 +73,8 @@ def test_weak_parts_are_reported_only_beside_their_complements(spark):
 
 def test_the_reach_is_exact_wherever_the_bins_fall(spark):
     layouts = [(lead, gap, flip) for lead in range(0, 45, 3) for gap in (19, 20, 21, 39) for flip in (1, -1)]
-    texts = [" " * lead + "".join(part.ljust(gap) for part in ["uid=a", "pin=1"][::flip]) for lead, gap, flip in layouts]
+    parts = ["uid=a", "pin=1"]
+    texts = [" " * lead + "".join(part.ljust(gap) for part in parts[::flip]) for lead, gap, flip in layouts]
     assert list(map(len, reported(spark, texts, reach=20))) == [2 * (gap <= 20) for _, gap, _ in layouts]
 
 

@@ -76,11 +76,12 @@ def test_a_long_path_spread_over_tasks_becomes_one_component(spark):
 
 def test_null_and_repeated_ids_have_defined_groups_and_one_survivor_each(spark):
     long, other = prose(3000), prose(60, seed=1)
-    rows = [(5, long), (5, long), (None, long), (7, long.upper() + " end"), (7, other), (None, "x"), (9, None), (8, " ")]
+    survivors = [(5, long), (7, other), (None, "x"), (8, " ")]
+    rows = [(5, long), (None, long), (7, long.upper() + " end"), (9, None), *survivors]
     docs = frame(spark, rows, "doc_id long, text string").withColumns({"_member": F.lit(1), "root": F.lit(2)})
     groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
     assert_rows(groups, [(5, 5), (5, 5), (None, 5), (7, 5), (7, 7), (None, None), (9, 8), (8, 8)])
-    assert_rows(simhash.drop_near_duplicates(docs), [(*row, 1, 2) for row in [(5, long), (7, other), (None, "x"), (8, " ")]])
+    assert_rows(simhash.drop_near_duplicates(docs), [(*row, 1, 2) for row in survivors])
 
 
 def test_no_rows_give_no_rows(spark):

@@ -50,7 +50,8 @@ def test_added_tokens_take_the_white_space_that_they_strip(spark, path, tmp_path
     tokenizer.add_special_tokens([AddedToken("<mask>", lstrip=True), AddedToken("<mask>+", rstrip=True)])
     tokenizer.save(own)
     texts = ["a  <mask> b", "a <mask>+ \n b", "<mask>"]
-    assert_rows(count_tokens(documents(spark, texts), own, frequent=[]).drop("text"), expected(own, dict(enumerate(texts))))
+    counted = count_tokens(documents(spark, texts), own, frequent=[])
+    assert_rows(counted.drop("text"), expected(own, dict(enumerate(texts))))
 
 
 def test_a_tokenizer_that_splits_otherwise_is_refused(spark, tmp_path):

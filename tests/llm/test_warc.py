@@ -41,7 +41,8 @@ def test_odd_pages_survive_and_copies_revisit_the_smallest_id(spark, tmp_path, l
     path, expected = str(tmp_path / "with space"), []
     for key, url, html in PAGES:
         payload = (html or "").encode()
-        expected.append((key, url, "revisit" if key in originals else "response", originals.get(key), digest(payload), payload))
+        kind = "revisit" if key in originals else "response"
+        expected.append((key, url, kind, originals.get(key), digest(payload), payload))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
         write_warc(frame(spark, PAGES, COLUMNS).withColumn("payload", F.lit(1)), path, min_revisit_bytes=least)
         assert_rows(read_warc(spark, path), expected)
@@ -73,7 +74,7 @@ def test_the_index_locates_standard_records_and_only_selected_ones_are_read(spar
 
 
 def test_reads_join_near_ranges_of_one_file_up_to_a_size():
-    a, b, c, d, e = (ByteRange(*place) for place in [("f", 0, 9), ("f", 12, 9), ("f", 21, 9), ("f", 34, 1), ("g", 35, 1)])
+    a, b, c, d, e = map(ByteRange._make, [("f", 0, 9), ("f", 12, 9), ("f", 21, 9), ("f", 34, 1), ("g", 35, 1)])
     assert coalesce_ranges([e, c, a, d, b], max_gap=3, max_read=25) == [[a, b], [c], [d], [e]]
 
 
