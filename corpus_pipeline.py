@@ -4,6 +4,8 @@ Each stage takes (spark, docs, data folder) and works on all that the one before
 columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from cabinpulse.llm.quality import drop_low_quality
 from cabinpulse.llm.queries import ENCODING_RANKS, tokenizer_file
 from cabinpulse.llm.secret_scan import redact_secrets
 from cabinpulse.llm.simhash import drop_near_duplicates
-from cabinpulse.session import scratch_path
+from cabinpulse.session import build_session, scratch_path
 from cabinpulse.sources.tables import load_table
 
 
@@ -30,7 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and keep `n_chars` true to the text."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return redact_secrets(docs, length="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +55,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`.
 
-    Each result is written as Parquet to the shared folder and read again, so a lost executor costs only the tasks
-    that it was running.
+    Each result is written as Parquet, under its stage's name in `output` or else in the shared folder, and read again.
+    So a lost executor costs only the tasks that it was running.
     """
-    folder = scratch_path(spark, "corpus")
+    folder = output or scratch_path(spark, "corpus")
     docs = load_table(spark, sf_dir, "documents", spread=True)
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for each stage's result as Parquet")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not on a cluster")
+    args = parser.parse_args()
+    with build_session("corpus pipeline", args.local) as spark:
+        run(spark, args.data, args.output)
+
+
+if __name__ == "__main__":
+    main()
