@@ -14,6 +14,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from cabinpulse.functions.labels import CLASSES, NEUTRAL
 from cabinpulse.functions.text import has_text
 from cabinpulse.ml.scoring import Scorer
 from cabinpulse.ml.stages import Pooler, assemble_documents, word_tokenizer
-from cabinpulse.operators.sizing import for_summaries
+from cabinpulse.operators.sizing import summary_lane
 from cabinpulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -88,8 +89,12 @@ def fit_word_classifier(examples: DataFrame, labels: Sequence[str]) -> PipelineM
         SQLTransformer(statement="SELECT *, concat(tokens, pairs) AS terms FROM __THIS__"),
         HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True),
     ]
-    features = PipelineModel(featurize).transform(for_summaries(_with_class_ids(examples, labels)))
-    return PipelineModel([*featurize, NaiveBayes(smoothing=0.1).fit(features), _label_names(labels)])
+    features = PipelineModel(featurize).transform(_with_class_ids(examples, labels))
+    # Naive Bayes only adds features up, so a weighted mean stands for many examples.
+    means = features.groupBy("label", summary_lane()).agg(
+        Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("examples")
+    )
+    return PipelineModel([*featurize, NaiveBayes(smoothing=0.1, weightCol="examples").fit(means), _label_names(labels)])
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plan choices that depend on the size of the data or of the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,10 +28,10 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def for_summaries(rows: DataFrame) -> DataFrame:
-    """Combine partitions, without a shuffle, before an aggregate whose partial results are large.
+def summary_lane() -> Column:
+    """A further grouping key for an aggregate whose partial results are large, which a second one then merges.
 
-    Each task sends one summary per group to the task that merges that group. This makes their number follow the
-    size of the cluster rather than that of the data.
+    Each task of a scan sends one summary per group. This way no task merges more than a thousand of them, for scans
+    of up to a million tasks, and a lost task costs only its own share of the input.
     """
-    return rows.coalesce(task_count(rows))
+    return F.floor(F.spark_partition_id() / 1000).alias("_lane")

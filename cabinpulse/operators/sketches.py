@@ -10,13 +10,13 @@ from cabinpulse.functions.text import word_tokens
 from cabinpulse.functions.times import millis_between
 from cabinpulse.operators.filters import filter_sentiment
 from cabinpulse.operators.messages import decode_messages, to_comments, with_known_time
-from cabinpulse.operators.sizing import for_summaries
+from cabinpulse.operators.sizing import summary_lane
 
 # HyperLogLog with 2^14 registers: at most 8 KiB, with a standard error of 0.8%.
 _HLL_PRECISION = 14
 
-# Quantiles are off by at most one place in this many.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by about 0.1% of the values.
+_QUANTILE_SKETCH_SIZE = 2000
 
 # A frequent-items summary that tracks this many terms miscounts by under 0.05% of all occurrences.
 _TRACKED_TERMS = 6000
@@ -53,23 +53,29 @@ def delay_quantiles(records: DataFrame) -> DataFrame:
     """Estimate, per airline, the median and tail of the delay from writing a comment to publishing it."""
     percents = (50, 90, 99)
     delay = millis_between("event_time", "published_at")
-    quantiles = F.percentile_approx(delay, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([percent / 100 for percent in percents]))
     return (
-        with_known_time(to_comments(decode_messages(for_summaries(records)), "published_at"))
+        with_known_time(to_comments(decode_messages(records), "published_at"))
+        .groupBy("airline", summary_lane())
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         .groupBy("airline")
-        .agg(F.count("*").alias("n"), quantiles.alias("at"))
+        .agg(F.sum("n").alias("n"), quantiles.alias("at"))
         .select("airline", "n", *[F.col("at")[i].alias(f"p{percent}_ms") for i, percent in enumerate(percents)])
     )
 
 
 def frequent_complaint_terms(comments: DataFrame) -> DataFrame:
     """Find the words that make up about 0.5% or more of each airline's negative comments."""
-    top = F.call_function("approx_top_k", F.lower("token"), F.lit(_MOST_FREQUENT_TERMS), F.lit(_TRACKED_TERMS))
+    sketch = F.expr(f"approx_top_k_accumulate(lower(token), {_TRACKED_TERMS})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_TERMS}), {_MOST_FREQUENT_TERMS})")
     return (
-        filter_sentiment(for_summaries(comments))
+        filter_sentiment(comments)
         .select("airline", F.explode(word_tokens("text")).alias("token"))
+        .groupBy("airline", summary_lane())
+        .agg(sketch.alias("sketch"), F.count("*").alias("terms"))
         .groupBy("airline")
-        .agg(top.alias("top"), F.count("*").alias("total_terms"))
+        .agg(top.alias("top"), F.sum("terms").alias("total_terms"))
         .select("airline", F.inline("top").alias("term", "estimate"), "total_terms")
         .where(F.col("estimate") >= F.col("total_terms") * _FREQUENT_SHARE)
     )
