@@ -32,7 +32,7 @@ class Kind:
     """One way in which a part of a credential is written.
 
     The span is group 1 of `pattern`, which must end the match. Matches are leftmost and do not overlap within a kind;
-    those with a span under `min_length` are then dropped. `hint` is a cheaper pattern that every match contains.
+    those with a span under `min_length` are then dropped. `hint` is a cheaper pattern found in any text with a match.
     """
 
     name: str
@@ -45,29 +45,38 @@ class Kind:
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _KEY_CHARACTER = "[A-Za-z0-9+/_-]"
-_ASSIGNMENT, _LONG_RUN = "[:=]", _KEY_CHARACTER + "{20}"
+# Hints that pass over prose many times faster than the patterns: the first looks back only from a colon or equals
+# sign, and the second strides over the text to find a run of twenty key characters.
+_SECRET_ASSIGNMENT = r"""[:=](?<=[\x20"'].|(?i:pass|word|wd|phrase|pin|secret|token|key).)"""
+_LONG_RUN = rf"\A(?s:.{{0,19}}[^A-Za-z0-9+/_-])*+{_KEY_CHARACTER}{{20}}"
 _LOGIN_NAMES = "user(?:_?name|_?id)?|login|uid|(?:client|app|tenant)_?id|account_?(?:name|id|sid)|access_?key_?id"
 _PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd|pin|secret|token|(?:api|secret|access|account|private)_?key"
 _HOST = r"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?(?::\d+)?"
 
 STRONG_KINDS = (
-    Kind("assign", SECRET, rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", _ASSIGNMENT, 6),
+    Kind(
+        "assign",
+        SECRET,
+        rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)",
+        _SECRET_ASSIGNMENT,
+        min_length=6,
+    ),
     Kind("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", _LONG_RUN),
     Kind("hex", SECRET, "([0-9a-f]{24,})", _LONG_RUN),
 )
 WEAK_KINDS = (
-    Kind("login", IDENTIFIER, rf"(?<![A-Za-z])(?i:{_LOGIN_NAMES}){_IS}([A-Za-z0-9_.@+-]+)", _ASSIGNMENT, weak=True),
-    Kind("url_login", IDENTIFIER, r"://(?!\[)([^\s:/@]+)(?=:[^\s/@]+@)", _ASSIGNMENT, weak=True),
-    Kind("session_access", IDENTIFIER, "(ASIA[A-Z0-9]{16,})", _LONG_RUN, weak=True),
+    Kind("login", IDENTIFIER, rf"(?<![A-Za-z])(?i:{_LOGIN_NAMES}){_IS}([A-Za-z0-9_.@+-]+)", weak=True),
+    Kind("url_login", IDENTIFIER, r"://(?!\[)([^\s:/@]+)(?=:[^\s/@]+@)", weak=True),
+    Kind("session_access", IDENTIFIER, "(ASIA[A-Z0-9]{16,})", weak=True),
     # Values that open like a placeholder or a variable are not passwords.
     Kind(
         "password",
         SECRET,
         rf"""(?<![A-Za-z])(?i:{_PASSWORD_NAMES}){_IS}(?![\[<{{*]|\$[A-Z{{(])([^\s"',;]+)""",
-        _ASSIGNMENT,
+        _SECRET_ASSIGNMENT,
         weak=True,
     ),
-    Kind("url_password", SECRET, r"://[^\s:/@]*:(?!\[)([^\s/@]+)(?=@)", _ASSIGNMENT, weak=True),
+    Kind("url_password", SECRET, r"://[^\s:/@]*:(?!\[)([^\s/@]+)(?=@)", weak=True),
     Kind(
         "key",
         BARE_KEY,
@@ -80,7 +89,6 @@ WEAK_KINDS = (
         "endpoint",
         ENDPOINT,
         rf"(?:://(?:[^\s/@]*@)?|(?<![A-Za-z])(?i:host(?:_?name)?|server|endpoint){_IS}(?![a-z:+]{{1,30}}://))({_HOST})",
-        _ASSIGNMENT,
         weak=True,
     ),
 )
@@ -95,8 +103,12 @@ _PAGE = 4096
 def _could_report(text: Column, kinds: Sequence[Kind]) -> Column:
     """Every report takes a strong part or a secret, so a text that has neither needs no closer look."""
     needed = [kind for kind in kinds if not kind.weak or kind.role in (SECRET, BARE_KEY)]
-    hints = "|".join(dict.fromkeys(kind.hint for kind in needed))
-    return text.rlike(hints) & text.rlike("|".join(f"(?:{kind.pattern})" for kind in needed))
+
+    def matches(bound: Column, hint: str) -> Column:
+        return bound.rlike(hint) & bound.rlike("|".join(f"(?:{kind.pattern})" for kind in needed if kind.hint == hint))
+
+    hints = dict.fromkeys(kind.hint for kind in needed)
+    return let(text, lambda bound: reduce(or_, [matches(bound, hint) for hint in hints], F.lit(False)))
 
 
 def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:

@@ -3,11 +3,12 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
 from cabinpulse.llm import queries
-from cabinpulse.llm.secret_scan import STRONG_KINDS, redact_secrets, scan_secrets
+from cabinpulse.llm.secret_scan import KINDS, STRONG_KINDS, redact_secrets, scan_secrets
 from tests.helpers import assert_rows, final_plan, frame, read_rows
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose
 
@@ -54,6 +55,16 @@ def test_strong_spans_are_exact_in_odd_texts(spark):
     assert [[tuple(span.values()) for span in row["secrets"]] for row in rows] == list(map(strong_spans, texts))
 
 
+def test_the_hints_hide_no_finding(spark):
+    pieces = ["Pwd", "pin", "passphrase", "secret_key", "user", "=", ":", "://", "@", "'", " ", "\n", "x", KEY[:16]]
+    chance = random.Random(1)
+    texts = ["".join(chance.choices(pieces, k=9)) for _ in range(20_000)]
+    texts += [f"{'é' * lead}{ACCESS}" for lead in range(45)] + [prose(300_000) + ACCESS]
+    found = reported(spark, texts)
+    assert found == reported(spark, texts, kinds=[replace(kind, hint="") for kind in KINDS])
+    assert {kind for spans in found for kind, _ in spans} >= {"access", "password", "url_password", "key"}
+
+
 def test_weak_parts_are_reported_only_beside_their_complements(spark):
     cases = {
         f"see {KEY} there": [],
