@@ -10,13 +10,14 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, normalizers
+from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from cabinpulse.llm.batches import bounded, flat_bytes, sum_between, with_computed
 from cabinpulse.llm.columns import whole_text
@@ -25,7 +26,7 @@ from cabinpulse.sources.files import read_file
 from cabinpulse.workers import per_worker
 
 _SKETCH = "pretokens array<binary>, counts array<long>"
-_SKETCHES_PER_MERGE = 64
+_SKETCHES_PER_MERGE = 8
 # Unicode's white space, which unlike Python's leaves out the separators U+001C to U+001F.
 _WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -82,7 +83,7 @@ class _Counter:
     """Both tiers, as one worker holds them."""
 
     def __init__(self, definition: str, classes: np.ndarray, table: dict[str, np.ndarray], cache_size: int):
-        tokenizer = _load(definition)
+        tokenizer = Tokenizer.from_str(definition)
         self._classes, self._table = classes, LengthTable(**table)
         self._cache = PretokenCache(lambda pretokens: _encoded_lengths(tokenizer, pretokens), cache_size)
         self._added = {token.content: token for token in tokenizer.get_added_tokens_decoder().values()}
@@ -111,15 +112,11 @@ class _Counter:
         return sum_between(lengths, offsets)
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _encoded_lengths(tokenizer: Tokenizer, pretokens: list[bytes]) -> list[int]:
-    return [len(tokenizer.encode(pretoken.decode(), add_special_tokens=False)) for pretoken in pretokens]
+    """Ask the tokenizer's model directly, which takes each byte as one character, since the splitting is done."""
+    spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelled, tokenize = "".join(part for part, _ in spell(b"".join(pretokens).decode())), tokenizer.model.tokenize
+    return [len(tokenize(spelled[start:end])) for start, end in pairwise(accumulate(map(len, pretokens), initial=0))]
 
 
 def _read_definition(spark: SparkSession, path: str) -> str:
@@ -202,7 +199,7 @@ def count_tokens(
     definition = _read_definition(spark, tokenizer_path)
     chosen = frequent_pretokens(docs, text=text) if frequent is None else frequent
     short = [pretoken for pretoken in set(chosen) if 0 < len(pretoken) <= LengthTable.LONGEST]
-    table = LengthTable.build(short, _encoded_lengths(_load(definition), short))
+    table = LengthTable.build(short, _encoded_lengths(Tokenizer.from_str(definition), short))
     counter = per_worker(spark, _Counter, definition, _classes(), vars(table), cache_size)
     counted = with_computed(
         docs,
