@@ -17,9 +17,9 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabinpulse.llm.batches import cut_bytes, flat_bytes, with_computed
+from cabinpulse.llm.batches import bounded, cut_bytes, flat_bytes, with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.llm.pretokens import PretokenCache, character_classes, split_pretokens
+from cabinpulse.llm.pretokens import PretokenCache, character_classes, in_stretches, split_pretokens
 from cabinpulse.ml.arrays import slices
 from cabinpulse.sources.files import read_file
 from cabinpulse.workers import per_worker
@@ -85,6 +85,11 @@ class BytePairCodec:
         self._database.execute(MERGE_TABLE_SQL)
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        stretches, text_offsets = in_stretches(texts)
+        content, offsets = flat_bytes(pa.concat_arrays(map(self._encode_slice, bounded([stretches]))))
+        return cut_bytes(content, offsets[text_offsets])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         words, text_offsets = split_pretokens(texts, self._classes)
         encodings, places = self._cache.resolve(words)
         content, word_offsets = flat_bytes(pa.array(encodings, pa.large_binary()).take(places))

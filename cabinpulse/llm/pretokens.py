@@ -1,17 +1,20 @@
 """Pre-tokens: the stretches of text that a byte-level tokenizer encodes independently of each other."""
 
+import re
 from collections.abc import Callable, Sequence
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
 
-from cabinpulse.llm.batches import cut_bytes, flat_bytes
+from cabinpulse.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes
 
 # The usual split pattern of byte-level vocabularies, and the endings that it splits off after an apostrophe.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
+# White space after a visible character always starts a pre-token, whatever else surrounds it.
+_SURE_START = re.compile(rb"(?<=[!-~])[ \n]")
 
 Result = TypeVar("Result")
 
@@ -34,6 +37,16 @@ def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def in_stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut very long texts between pre-tokens, to bound the memory that they take, and give each text's offsets."""
+    content, offsets = flat_bytes(texts)
+    marks = range(SLICE_BYTES, len(content), SLICE_BYTES)
+    searches = (_SURE_START.search(content.data, mark, mark + SLICE_BYTES) for mark in marks)
+    cuts = np.array([found.start() for found in searches if found], np.int64)
+    stretches = cut_bytes(content, np.sort(np.append(offsets, cuts)))
+    return stretches, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
 def split_pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The matches of `SPLIT_PATTERN` in all texts as UTF-8, and the offsets of each text's among them.
 

@@ -69,13 +69,15 @@ def _search_block(
         # Doubles hold sums of whole numbers exactly only below this; Python's integers always do.
         asked, columns = (side.astype(np.int64).astype(object) for side in (asked, columns))
 
-    hits = []
+    query_ids, found_ids, found_scores = [], [], []
     for query_id, query in zip(queries["id"].to_pylist(), asked.T, strict=True):
         allowed = np.flatnonzero(ids != query_id) if exclude_own else np.arange(len(ids))
         alive, scores = _survivors(query, columns, norms, allowed, k, step)
-        for place in np.argsort(-scores, kind="stable")[:k]:
-            hits.append({"query_id": query_id, "vec_id": ids[alive[place]], "score": int(scores[place])})
-    return pa.Table.from_pylist(hits, _HITS)
+        best = np.argsort(-scores, kind="stable")[:k]
+        query_ids += [query_id] * len(best)
+        found_ids += ids[alive[best]].tolist()
+        found_scores += map(int, scores[best])
+    return pa.table([query_ids, found_ids, found_scores], schema=_HITS)
 
 
 def top_k_neighbours(

@@ -21,7 +21,7 @@ from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
 
 from cabinpulse.llm.batches import bounded, flat_bytes, sum_between, with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.llm.pretokens import PretokenCache, character_classes, split_pretokens
+from cabinpulse.llm.pretokens import PretokenCache, character_classes, in_stretches, split_pretokens
 from cabinpulse.sources.files import read_file
 from cabinpulse.workers import per_worker
 
@@ -93,7 +93,9 @@ class _Counter:
     def count(self, texts: pa.Array) -> np.ndarray:
         # An added token's string is one token, and cuts its text into parts that are encoded apart.
         parts = pa.array(map(self._between_added, texts.to_pylist()), pa.list_(pa.large_string()))
-        return sum_between(self._count_plain(parts.flatten()) + 1, parts.offsets.to_numpy()) - 1
+        stretches, offsets = in_stretches(parts.flatten())
+        counts = np.concatenate([self._count_plain(some) for some in bounded([stretches])])
+        return sum_between(sum_between(counts, offsets) + 1, parts.offsets.to_numpy()) - 1
 
     def _between_added(self, text: str) -> list[str]:
         parts = self._any_added.split(text)

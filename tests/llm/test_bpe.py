@@ -33,7 +33,7 @@ def test_all_documents_get_the_librarys_ids_and_decode_to_themselves(spark, smal
 
 def test_odd_and_long_texts_survive_separate_encoding_and_decoding(spark, path):
     letters = "".join(random.Random(1).choices("abcdefgé", k=20_000))
-    texts = [*ODD_TEXTS, "a" * 100_001, " " + "-" * 5000, " " * 3000 + "x", letters, prose(200_000)]
+    texts = [*ODD_TEXTS, "a" * 100_001, " " + "-" * 5000, " " * 3000 + "x", letters, prose(500_000)]
     encode, docs = library(bpe.read_ranks(spark, path)), documents(spark, texts).withColumn("token_ids", F.lit(0))
     coded = bpe.decode_tokens(bpe.encode_texts(docs.coalesce(1), path), path)
     for row, text in zip(in_order(coded), texts, strict=True):

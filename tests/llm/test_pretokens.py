@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import regex
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.llm.pretokens import SPLIT_PATTERN, PretokenCache, character_classes, split_pretokens
+from cabinpulse.llm.pretokens import SPLIT_PATTERN, PretokenCache, character_classes, in_stretches, split_pretokens
 from cabinpulse.ml.arrays import slices
 from tests.helpers import final_plan
 from tests.llm.samples import documents
@@ -24,6 +26,16 @@ def test_the_split_equals_the_pattern_and_never_crosses_texts(texts):
     assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TRICKY, max_size=4))
+def test_cutting_long_texts_changes_no_pretoken(texts):
+    with patch("cabinpulse.llm.pretokens.SLICE_BYTES", 3):
+        stretches, offsets = in_stretches(pa.array(texts, pa.string()))
+    for text, start, stop in zip(texts, offsets, offsets[1:]):
+        parts = [regex.findall(SPLIT_PATTERN, stretch.decode()) for stretch in stretches[start:stop].to_pylist()]
+        assert sum(parts, []) == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_the_cache_keeps_what_is_in_use_and_forgets_the_rest():
     asked = []
     cache = PretokenCache(lambda pretokens: asked.extend(pretokens) or list(map(len, pretokens)), generation_size=2)
