@@ -6,7 +6,8 @@ from dataclasses import dataclass, field
 from html import unescape
 
 # Where a token lies relative to the element that the page itself declares as its article, if it declares one.
-INSIDE, OUTSIDE, UNDECLARED = "inside", "outside", "undeclared"
+# Undeclared words are peripheral unless they lie in the page's centre: the box in which prose and title gather.
+INSIDE, OUTSIDE, UNDECLARED, PERIPHERAL = "inside", "outside", "undeclared", "peripheral"
 
 # HTML elements by what they do: structure running text, lay a page out, have no content, or show no readable text.
 TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd figure figcaption caption br".split())
@@ -17,6 +18,7 @@ LAYOUT_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("title script style noscript template iframe object svg canvas audio video".split())
 _BLOCK_TAGS = TEXT_TAGS | LAYOUT_TAGS
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_THEIR_LIKE = frozenset("li dt dd td th".split())
 
 # A comment, a tag or a declaration, each of which may be cut off by the end of the page.
@@ -38,7 +40,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _DESCRIBES_PAGE = re.compile(r"(?:^|\s)(?:has|with|no|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[^\s_-]*\d[A-Za-z][^\s_-]*")
+_GENERATED_NAME = re.compile(r"(?<![^\s_-])[^\s_-]*\d[A-Za-z][^\s_-]*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ARTICLE_NAME = re.compile(r"(?i)(?:^|\s)(?:article|post|entry|story)(?:[-_]*(?:body|content|text))?(?:\s|$)")
 _MAIN_NAME = re.compile(r"(?i)(?:^|\s)(?:main|main[-_]?content|content)(?:\s|$)")
@@ -49,6 +51,7 @@ class _Element:
     name: str
     parent: "_Element | None"
     nearest_block: str = ""
+    box: "_Element | None" = None
     unread: bool = False
     furniture: bool = False
     hidden: bool = False
@@ -59,6 +62,7 @@ class _Element:
     has_landmark: bool = False
     words: int = 0
     zone: str = UNDECLARED
+    central: bool = False
 
 
 @dataclass(slots=True)
@@ -68,6 +72,7 @@ class Block:
     tags_before: list[tuple[str, str]] = field(default_factory=list)
     text: str = ""
     zone: str = UNDECLARED
+    central: bool = False
     words: int = 0
     link_words: int = 0
     links: int = 0
@@ -85,6 +90,7 @@ class Page:
         self._read(html)
         self._hide_furniture()
         self.declares_article = self._assign_zones()
+        self._find_centre()
 
     def _read(self, html: str) -> None:
         position = 0
@@ -100,12 +106,14 @@ class Page:
                 position = _END_OF_CODE[tag].search(html, position).start()
         self._add_text(html[position:])
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, written: str) -> None:
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
         around = self._current.nearest_block
         if tag in _BLOCK_TAGS and tag != "br" and (around == "p" or around == tag and tag in _ENDED_BY_THEIR_LIKE):
             self._end(around)
         parent = self._current
         element = _Element(tag, parent, tag if tag in _BLOCK_TAGS else parent.nearest_block)
+        element.box = element if tag in LAYOUT_TAGS else parent.box
         element.unread = parent.unread or tag in _UNREAD_TAGS
         element.is_article, element.is_main = tag == "article", tag == "main"
         # An article within an article is a comment on it, while a header within one holds its title.
@@ -122,13 +130,14 @@ class Page:
             self._open[tag] += 1
 
     @staticmethod
-    def _read_attributes(element: _Element, written: str) -> None:
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+    def _read_attributes(element: _Element, attributes: dict[str, str]) -> None:
         element.in_link |= element.name == "a" and "href" in attributes
         if element.name in ("html", "body"):
             return
         element.furniture |= "hidden" in attributes or bool(_NOT_SHOWN.search(attributes.get("style", "")))
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role", "itemprop"))))
+        # The id of a heading, like any of many words, is made from a title and says nothing of a purpose.
+        is_anchor = element.name in _HEADINGS or attributes.get("id", "").count("-") > 1
+        names = " ".join(filter(None, map(attributes.get, ("class", "role", "itemprop", "" if is_anchor else "id"))))
         if not names or element.nearest_block == "pre":
             return
         telling = _GENERATED_NAME.sub(" ", _DESCRIBES_PAGE.sub(" ", names))
@@ -185,6 +194,21 @@ class Page:
             element.zone = element.parent.zone if element is not chosen else INSIDE if chosen.is_article else UNDECLARED
         return chosen.is_article
 
+    def _find_centre(self) -> None:
+        """A box counts its own words and half of those one box further in, and a title nearby multiplies them."""
+        words, factors = Counter(), {}
+        for _, text, element in self._events:
+            if (box := element.box) and not element.hidden:
+                if element.name == "h1":
+                    factors[box], factors[box.parent.box] = 4, factors.get(box.parent.box, 2.5)
+                if text and not element.in_link:
+                    words[box] += (count := len(text.split()))
+                    words[box.parent.box] += count / 2
+        centre = max(words, key=lambda box: words[box] * factors.get(box, 1), default=None)
+        for element in self._elements:
+            within = element.parent is not None and element.parent.central
+            element.central = within or element.box is centre or element.name == "h1"
+
     def blocks(self, with_furniture: bool = False) -> list[Block]:
         """The blocks that have text, in page order. Of marked furniture only the start tag remains, unless asked for.
 
@@ -202,7 +226,9 @@ class Page:
                     blocks.append(block)
                     block = Block()
                 pieces = []
-                block.tags_before.append((tag, element.zone))
+                # An advert in the midst of the centre parts the text no more than a paragraph does.
+                is_insert = element.hidden and element.parent.central and not with_furniture
+                block.tags_before.append(("p" if is_insert else tag, element.zone))
             elif tag == "br":
                 pieces.append(" ")
                 after_break = True
@@ -212,7 +238,7 @@ class Page:
             else:
                 pieces.append(text)
                 if not text.isspace():
-                    block.zone, after_break = element.zone, False
+                    block.zone, block.central, after_break = element.zone, element.central, False
                     block.link_words += len(text.split()) if element.in_link else 0
                     block.has_own_text |= not element.in_link and any(map(str.isalnum, text))
         return blocks

@@ -10,7 +10,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.llm.html_blocks import INSIDE, LAYOUT_TAGS, UNDECLARED, Block, Page
+from cabinpulse.llm.html_blocks import INSIDE, LAYOUT_TAGS, OUTSIDE, PERIPHERAL, UNDECLARED, Block, Page
 
 # A token is told by its zone, by whether its block is mostly link text, and by being a word, an inline tag or which
 # block-level tag. That makes some hundreds of features at most.
@@ -30,7 +30,7 @@ _MENU_LINKS = 3
 
 def _prior(zone: str, in_links: bool, token: str) -> float:
     if zone != UNDECLARED:
-        return 0.99 if zone == INSIDE else 0.01
+        return {INSIDE: 0.99, OUTSIDE: 0.01, PERIPHERAL: 0.2}[zone]
     if in_links:
         return 0.1
     return 0.05 if token.lstrip("/") in LAYOUT_TAGS else 0.9
@@ -42,16 +42,31 @@ class TokenWeights:
 
     counts: Mapping[Feature, tuple[int, int]] = field(default_factory=dict)
 
-    def score(self, *feature: object) -> float:
+    def score(self, feature: Feature) -> float:
         content, total = self.counts.get(feature, (0, 0))
         probability = (content + _PRIOR_TOKENS * _prior(*feature)) / (total + _PRIOR_TOKENS)
-        return probability if feature[-1] == _WORD else math.log(probability)
+        # However one-sided the labelled pages are, enough words can make up for lying in an unusual place.
+        return max(probability, _prior(*feature) / 2) if feature[-1] == _WORD else math.log(probability)
 
 
 def _in_links(block: Block) -> bool:
     return 2 * block.link_words > block.words
 
 
+def _gap_features(before: Block, block: Block, declared: bool = True) -> list[Feature]:
+    """The tags between two blocks. An end tag goes with the block that it ends, and any other with the next."""
+    return [
+        (zone if declared else UNDECLARED, _in_links(before if tag.startswith("/") else block), tag)
+        for tag, zone in block.tags_before
+    ]
+
+
+def _block_features(block: Block, declared: bool = True) -> dict[Feature, int]:
+    zone, in_links = block.zone if declared else UNDECLARED, _in_links(block)
+    word_zone = PERIPHERAL if zone == UNDECLARED and not block.central else zone
+    return {(word_zone, in_links, _WORD): block.words, (zone, in_links, _INLINE): block.inline_tags}
+
+
 def best_region(gains: list[float], costs_before: list[float]) -> slice:
     """The first run of blocks with the highest sum of gains and of the costs between them; empty if none gains."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
@@ -67,12 +82,9 @@ def best_region(gains: list[float], costs_before: list[float]) -> slice:
 
 def main_text(html: str, weights: TokenWeights) -> str:
     """The blocks of one page's best region, less any menu that lies within it."""
-    blocks, gains, costs = Page(html).blocks(), [], []
-    for block in blocks:
-        in_links = _in_links(block)
-        word, inline = (weights.score(block.zone, in_links, token) for token in (_WORD, _INLINE))
-        gains.append(block.words * word + block.inline_tags * inline)
-        costs.append(sum(weights.score(zone, in_links, tag) for tag, zone in block.tags_before))
+    blocks = Page(html).blocks()
+    gains = [sum(weights.score(feature) * count for feature, count in _block_features(each).items()) for each in blocks]
+    costs = [sum(map(weights.score, _gap_features(*neighbours))) for neighbours in pairwise([Block(), *blocks])]
     region, kept = blocks[best_region(gains, costs)], []
     for only_links, run in groupby(region, lambda block: block.links > 0 and not block.has_own_text):
         run = list(run)
@@ -89,16 +101,14 @@ def _labelled_tokens(html: str, label: str | None, self_labelled: bool) -> Itera
         wanted = {block.text for block in page.blocks() if block.zone == INSIDE}
     else:
         wanted = {" ".join(paragraph.split()) for paragraph in label.split("\n\n")}
-    after_content = False
-    for block in page.blocks(with_furniture=True):
+    for before, block in pairwise([Block(), *page.blocks(with_furniture=True)]):
         is_content = block.text in wanted
-        tokens = [(zone, tag, after_content and is_content, 1) for tag, zone in block.tags_before]
-        tokens += [(block.zone, _WORD, is_content, block.words), (block.zone, _INLINE, is_content, block.inline_tags)]
-        for zone, token, content, count in tokens:
-            # Each token also counts as if its page had declared nothing.
-            for seen_as in {zone, UNDECLARED}:
-                yield (seen_as, _in_links(block), token), content, count
-        after_content = is_content
+        # Each token also counts as if its page had declared nothing.
+        for declared in (True, False):
+            for feature in _gap_features(before, block, declared):
+                yield feature, is_content and before.text in wanted, 1
+            for feature, count in _block_features(block, declared).items():
+                yield feature, is_content, count
 
 
 def fit_token_weights(

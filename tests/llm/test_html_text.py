@@ -24,9 +24,9 @@ def words(count, seed):
 def unmarked_page(seed):
     """A page whose markup does not tell the article from the rest, and its article."""
     chance = random.Random(seed)
-    blocks = [words(chance.randrange(5, 70), seed * 9 + place) for place in range(chance.randrange(2, 7))]
+    blocks = [words(chance.randrange(5, 70), seed * 9 + place) for place in range(chance.randrange(4, 9))]
     body = "".join(f"<p>{block}</p>" for block in blocks)
-    before, after = (f"<div><div>{words(chance.randrange(8, 22), -seed - side)}</div></div>" for side in (1, 2))
+    before, after = (f"<div><div>{words(chance.randrange(40, 70), -seed - side)}</div></div>" for side in (1, 2))
     return f"<div>{MENU}</div>{before}<div>{body}</div>{after}", "\n\n".join(blocks)
 
 
@@ -46,10 +46,11 @@ def test_weights_from_labelled_pages_beat_the_prior_on_held_out_ones(spark):
     learned = sum(main_text(page, weights) == gold for page, gold in held_out)
     prior = sum(main_text(page, TokenWeights()) == gold for page, gold in held_out)
     assert learned >= 95 > prior
-    assert all((weights.score(*feature) > 0) == (feature[-1] == "word") for feature in weights.counts)
+    assert all((weights.score(feature) > 0) == (feature[-1] == "word") for feature in weights.counts)
 
 
 LONG = words(60, 1)
+REMARK = f"<div><p>{words(20, 2)}</div>"
 CASES = {
     "<p>a&nbsp;\n b &lt;p&gt; &amp;amp; &#x1F600;": "a b <p> &amp; \U0001f600",
     "un<i>cut</i><br>on<br> <br>next": "uncut on\n\nnext",
@@ -59,6 +60,7 @@ CASES = {
     f'<div class="post"><p>{LONG}</div><div id="userComments"><article><p>{LONG} {LONG}</article></div>': LONG,
     f'<form><div class="has-sidebar"><h1>Title</h1><p>{LONG}</p><aside>{LONG}</aside></div></form>': f"Title\n\n{LONG}",
     f'<main><p>{LONG} <a href="/">a link</a><span class="share">share</span>.</main><p>{LONG}': f"{LONG} a link.",
+    f'<div><h1>Hi</h1><h2 id="social">Us</h2>{LONG}</div><div>{REMARK * 4}': f"Hi\n\nUs\n\n{LONG}",
     f"<nav>{MENU}</nav><footer>{LONG}</footer>": "",
     f"<p>one two</p>{'<div></div>' * 9}<p>six ten</p>": "one two",
     "</div></p><b><p>left open <![bad <": "left open",
