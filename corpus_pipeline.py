@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes (spark, docs, data folder) and works on all that the one before it kept. All but the last return the
-columns that they were given.
+columns that they were given, whatever their names. Texts of any length are taken whole, any column may hold nulls,
+and no documents in give none out.
 """
 
 import argparse
@@ -21,27 +22,42 @@ from cabinpulse.sources.tables import load_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible."""
+    """Drop the documents that are too short, repetitive or incompressible.
+
+    Null and empty texts are too short. Repeated rows are judged alike.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A null id comes last, one of several repeated rows stays, and all texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and keep `n_chars` true to the text."""
+    """Replace credentials by a placeholder, and keep `n_chars` true to the text.
+
+    Every row stays, and one without a finding, such as a null or empty text, is unchanged.
+    """
     return redact_secrets(docs, length="n_chars")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin the sources to their target weights, and interleave them so that any stretch of rows has those weights."""
+    """Thin the sources to their target weights, and interleave them so that any stretch of rows has those weights.
+
+    Rows without a source are mixed as one further source. Repeated rows count again, and ties go by source name.
+    """
     return mix_sources(docs, tempered_targets(docs))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`, and say whether the ids decode to the text again."""
+    """Replace each text by its `token_ids` and `n_tokens`, and say whether the ids decode to the text again.
+
+    Null and empty texts have no ids. Every row stays, and input columns named like the results are replaced.
+    """
     coded = encode_and_decode(docs, tokenizer_file(ENCODING_RANKS))
     return coded.withColumn("lossless", F.col("decoded") == whole_text("text").cast("binary")).drop("text", "decoded")
 
