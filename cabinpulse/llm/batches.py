@@ -41,6 +41,8 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in bounded(batches):
             columns = [pa.array(column, field.type) for column, field in zip(compute(values), fields, strict=True)]
+            # Arrow would keep the pages that it freed, which NumPy and DuckDB cannot use.
+            pa.default_memory_pool().release_unused()
             yield pa.StructArray.from_arrays(columns, fields=fields)
 
     given = unused_name(rows, "_given")

@@ -78,7 +78,7 @@ class BytePairCodec:
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._sizes[list(ranks.values())] = list(map(len, ranks))
-        self._cache = PretokenCache(self._encode_words, cache_size)
+        self._cache = PretokenCache(self._encode_words, pa.binary(), cache_size)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         vocabulary = pa.table({"token": pa.array(ranks.values(), pa.int32()), "piece": list(ranks)})
         self._database.from_arrow(vocabulary).create("vocabulary")
@@ -91,8 +91,7 @@ class BytePairCodec:
 
     def _encode_slice(self, texts: pa.Array) -> pa.Array:
         words, text_offsets = split_pretokens(texts, self._classes)
-        encodings, places = self._cache.resolve(words)
-        content, word_offsets = flat_bytes(pa.array(encodings, pa.large_binary()).take(places))
+        content, word_offsets = flat_bytes(self._cache.resolve(words))
         return cut_bytes(content, word_offsets[text_offsets])
 
     def decode(self, sequences: pa.Array) -> pa.Array:

@@ -2,10 +2,10 @@
 
 import re
 from collections.abc import Callable, Sequence
-from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cabinpulse.llm.batches import SLICE_BYTES, cut_bytes, flat_bytes
 
@@ -16,8 +16,6 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 # White space after a visible character always starts a pre-token, whatever else surrounds it.
 _SURE_START = re.compile(rb"(?<=[!-~])[ \n]")
 
-Result = TypeVar("Result")
-
 
 def character_classes(keep_matching: Callable[[str, str], str]) -> np.ndarray:
     """The class of each code point, as told by `keep_matching(character_class, text)`.
@@ -80,33 +78,33 @@ def split_pretokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.
     return cut_bytes(content, cuts), np.searchsorted(cuts, offsets)
 
 
-class PretokenCache(Generic[Result]):
-    """Remembers what `compute` gave for recently used pre-tokens, in bounded memory.
+class PretokenCache:
+    """Remembers what `compute` gave for the `capacity` most recently used pre-tokens.
 
-    Entries live in two generations. When the young one is full it becomes the old one, whose entries are forgotten
-    unless they have been used since.
+    The entries are two Arrow columns, most recent first, which take a fifth of the memory of a dictionary.
     """
 
     # Longer pre-tokens hardly ever recur, and would make the size of an entry unbounded.
     LONGEST = 64
 
-    def __init__(self, compute: Callable[[list[bytes]], Sequence[Result]], generation_size: int):
-        self._compute, self._generation_size = compute, generation_size
-        self._young: dict[bytes, Result] = {}
-        self._old: dict[bytes, Result] = {}
-
-    def resolve(self, pretokens: pa.Array) -> tuple[list[Result], np.ndarray]:
-        """The result of each distinct pre-token, and for each occurrence the place of its result."""
-        if len(self._young) >= self._generation_size:
-            self._old, self._young = self._young, {}
-        encoded = pretokens.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._young.get, distinct))
-        absent = {distinct[place]: place for place, result in enumerate(results) if result is None}
-        unknown = [pretoken for pretoken in absent if pretoken not in self._old]
-        fresh = dict(zip(unknown, self._compute(unknown), strict=True))
-        for pretoken, place in absent.items():
-            results[place] = fresh[pretoken] if pretoken in fresh else self._old.pop(pretoken)
-            if len(pretoken) <= self.LONGEST:
-                self._young[pretoken] = results[place]
-        return results, encoded.indices.to_numpy()
+    def __init__(self, compute: Callable[[list[bytes]], Sequence[object]], kind: pa.DataType, capacity: int):
+        self._compute, self._capacity = compute, capacity
+        self._entries = pa.schema({"pretoken": pa.binary(), "result": kind}).empty_table()
+
+    def resolve(self, pretokens: pa.Array) -> pa.Array:
+        """The result of each pre-token. `compute` is asked once, for the distinct ones that the cache lacks."""
+        encoded, held = pretokens.cast(pa.binary()).dictionary_encode(), self._entries
+        distinct = encoded.dictionary
+        wanted_at = pc.index_in(held["pretoken"], value_set=distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
+
+        absent = np.flatnonzero(places < 0)
+        fresh = self._compute(distinct.take(absent).to_numpy(zero_copy_only=False).tolist())
+        places[absent] = len(held) + np.arange(len(absent))
+        results = pa.concat_arrays([*held["result"].chunks, pa.array(fresh, held["result"].type)]).take(places)
+
+        is_short = pc.less_equal(pc.binary_length(distinct), self.LONGEST)
+        used = pa.table([distinct, results], schema=held.schema).filter(is_short)
+        self._entries = pa.concat_tables([used, held.filter(wanted_at < 0)])[: self._capacity].combine_chunks()
+        return results.take(encoded.indices)

@@ -85,7 +85,7 @@ class _Counter:
     def __init__(self, definition: str, classes: np.ndarray, table: dict[str, np.ndarray], cache_size: int):
         tokenizer = Tokenizer.from_str(definition)
         self._classes, self._table = classes, LengthTable(**table)
-        self._cache = PretokenCache(lambda pretokens: _encoded_lengths(tokenizer, pretokens), cache_size)
+        self._cache = PretokenCache(lambda pretokens: _encoded_lengths(tokenizer, pretokens), pa.int32(), cache_size)
         self._added = {token.content: token for token in tokenizer.get_added_tokens_decoder().values()}
         longest_first = "|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
         self._any_added = re.compile(f"({longest_first or '(?!)'})")
@@ -109,8 +109,7 @@ class _Counter:
         pretokens, offsets = split_pretokens(texts, self._classes)
         lengths = self._table.look_up(pretokens)
         misses = np.flatnonzero(lengths == 0)
-        results, places = self._cache.resolve(pretokens.take(misses))
-        lengths[misses] = np.array(results, np.int64)[places]
+        lengths[misses] = self._cache.resolve(pretokens.take(misses)).to_numpy()
         return sum_between(lengths, offsets)
 
 
@@ -194,7 +193,7 @@ def count_tokens(
     begin or end tokens, truncation or padding. A special token's string inside a text counts as that one token. Null
     and empty texts count 0, repeated rows are counted again, and input columns of these three names are replaced.
 
-    `frequent` are the pre-tokens for the first tier, and `cache_size` bounds a generation of the second. They decide
+    `frequent` are the pre-tokens for the first tier, and `cache_size` bounds the entries of the second. They decide
     the speed, never the result. Finding them takes a pass over `docs`, so pass those of an earlier run if at hand.
     """
     spark = docs.sparkSession

@@ -38,10 +38,9 @@ def test_cutting_long_texts_changes_no_pretoken(texts):
 
 def test_the_cache_keeps_what_is_in_use_and_forgets_the_rest():
     asked = []
-    cache = PretokenCache(lambda pretokens: asked.extend(pretokens) or list(map(len, pretokens)), generation_size=2)
+    cache = PretokenCache(lambda pretokens: asked.extend(pretokens) or list(map(len, pretokens)), pa.int8(), 2)
     for rare in (b"x", b"yy", b"zzz", b"x"):
-        results, places = cache.resolve(pa.array([b"often", rare, b"often"]))
-        assert [results[place] for place in places] == [5, len(rare), 5]
+        assert cache.resolve(pa.array([b"often", rare, b"often"])).to_pylist() == [5, len(rare), 5]
     assert asked == [b"often", b"x", b"yy", b"zzz", b"x"]
 
 
