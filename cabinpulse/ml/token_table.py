@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cabinpulse.ml.arrays import split_tokens, to_lists, to_matrix
@@ -50,11 +50,12 @@ class TokenTable:
 
     def __init__(self, table: DataFrame):
         self.table = table.select("token", "vector")
-        shortest, longest = self.table.agg(F.min(F.array_size("vector")), F.max(F.array_size("vector"))).first()
+        widths, width = Observation(), F.array_size("vector")
+        paths = ship_table(self.table.observe(widths, F.min(width).alias("shortest"), F.max(width).alias("longest")))
+        shortest, longest = widths.get["shortest"], widths.get["longest"]
         if shortest != longest:
             raise ValueError(f"the vectors have from {shortest} to {longest} values, but must all be alike")
         self.width: int = longest or 1
-        paths = ship_table(self.table)
         self._local: Callable[[], _LocalTable] = per_worker(
             table.sparkSession, lambda width: _LocalTable(paths(), width), self.width
         )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cabinpulse.functions.text import or_unknown, word_tokens
 from cabinpulse.operators.filters import filter_airline, filter_sentiment
-from cabinpulse.operators.ordering import assign_ids, top_k
+from cabinpulse.operators.ordering import rank_summary, top_k
 
 
 def reason_counts(facts: DataFrame, *by: str, weight: str | None = None) -> DataFrame:
@@ -16,7 +16,7 @@ def reason_counts(facts: DataFrame, *by: str, weight: str | None = None) -> Data
 
 def reasons_ranked(reasons: DataFrame) -> DataFrame:
     """Rank reason counts. Null and empty reasons are ranked apart, and then both shown as 'Unknown'."""
-    ranked = assign_ids(reasons, [F.desc("total"), F.asc_nulls_last("negativereason")], name="position")
+    ranked = rank_summary(reasons, [F.desc("total"), F.asc_nulls_last("negativereason")], name="position")
     return ranked.select("position", or_unknown("negativereason").alias("reason"), "total")
 
 

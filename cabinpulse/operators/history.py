@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.labels import CHART_ORDER, label_counts, labelled_volume, score_of_counts
-from cabinpulse.operators.ordering import assign_ids
+from cabinpulse.operators.ordering import rank_summary
 
 COUNT_COLUMNS = tuple(f"total_{label}" for label in CHART_ORDER)
 
@@ -55,7 +55,7 @@ def sentiment_totals(counts: DataFrame) -> DataFrame:
 def airlines_by_volume(counts: DataFrame) -> DataFrame:
     """Rank airlines by their number of labelled posts, then by name."""
     volumes = counts.select("airline", *COUNT_COLUMNS, labelled_volume().alias("volume"))
-    return assign_ids(volumes, [F.desc("volume"), F.asc_nulls_last("airline")], name="position")
+    return rank_summary(volumes, [F.desc("volume"), F.asc_nulls_last("airline")], name="position")
 
 
 def volume_chart(counts: DataFrame) -> DataFrame:
@@ -66,13 +66,13 @@ def volume_chart(counts: DataFrame) -> DataFrame:
 def airline_sentiment_score(counts: DataFrame) -> DataFrame:
     """Give each airline's mean sentiment from 0 to 1, null without labelled posts, in order of name."""
     scores = counts.select("airline", score_of_counts().alias("score"))
-    return assign_ids(scores, [F.asc_nulls_last("airline")], name="position")
+    return rank_summary(scores, [F.asc_nulls_last("airline")], name="position")
 
 
 def sentiment_drilldown(counts: DataFrame) -> DataFrame:
     """Break each label's total down into its airlines, busiest first; a label without posts gets a 0 row."""
     cells = unpivot_counts(counts.withColumn("volume", labelled_volume())).where(F.col("n") > 0)
-    ranked = assign_ids(cells, ["label", F.desc("volume"), F.asc_nulls_last("airline")], name="place")
+    ranked = rank_summary(cells, ["label", F.desc("volume"), F.asc_nulls_last("airline")], name="place")
     totals = ranked.groupBy("label").agg(F.min("place").alias("first"), F.sum("n").alias("total"))
     position = F.col("place") - F.col("first") + 1
     with_totals = ranked.join(F.broadcast(totals), "label")  # One row per label.

@@ -58,6 +58,17 @@ def assign_ids(
     return number_rows(rows, order_by, start, name)[0]
 
 
+def rank_summary(summary: DataFrame, order_by: Sequence[Column | str], name: str = "id") -> DataFrame:
+    """`assign_ids` for the result of an aggregate, which adaptive execution usually leaves in a single partition.
+
+    Such a partition is sorted where it is, which spares the jobs that sample, shuffle and count ranges.
+    """
+    held = materialize(summary)
+    if held.rdd.getNumPartitions() > 1:
+        return assign_ids(held, order_by, name=name)
+    return held.sortWithinPartitions(*order_by).select((place_in_partition() + 1).alias(name), "*")
+
+
 def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:
     """Add the greatest `value` among each row and all rows before it by the unique number `order_by`.
 

@@ -12,7 +12,7 @@ from cabinpulse.functions.labels import sentiment_weight
 from cabinpulse.functions.text import display_label, or_unknown
 from cabinpulse.functions.times import check_bucket_width, time_label
 from cabinpulse.operators.filters import filter_airline, named_airlines
-from cabinpulse.operators.ordering import assign_ids, check_limit, top_k
+from cabinpulse.operators.ordering import check_limit, rank_summary, top_k
 from cabinpulse.operators.series import align_series, collect_series, densify_charts, densify_series
 
 # What a live panel shows by default: twenty buckets of five seconds, and ten comments.
@@ -106,7 +106,7 @@ def sentiment_chart_series(
 ) -> DataFrame:
     """`trending_totals` as one list of counts per sentiment; the sentiments are placed by name."""
     recent, axis = _recent(comments, seconds, n)
-    series = assign_ids(align_series(shown_sentiment_counts(recent), axis, "sentiment", "n"), ["sentiment"])
+    series = rank_summary(align_series(shown_sentiment_counts(recent), axis, "sentiment", "n"), ["sentiment"])
     return series.select(
         F.col("id").cast("int").alias("position"), "sentiment", "time_buckets", F.col("n").alias("counts")
     )
@@ -127,7 +127,7 @@ def score_chart_series(
     """The score chart as one list per airline, with `fill` in the gaps; airlines are placed as they first appear."""
     recent, axis = _recent(comments, seconds, n)
     aligned = align_series(shown_airline_scores(recent), axis, "airline", "score", fill)
-    return assign_ids(aligned, ["first_bucket", "airline"]).select(
+    return rank_summary(aligned, ["first_bucket", "airline"]).select(
         F.col("id").cast("int").alias("position"), "airline", "time_buckets", F.col("score").alias("scores")
     )
 

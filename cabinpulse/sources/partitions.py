@@ -43,7 +43,7 @@ def dated_parts(snapshot: Snapshot, table: str, first: date | None = None, last:
     """A table's days or hours, oldest first; with bounds, only the days from `first` to `last` inclusive."""
     return [
         part
-        for part in sorted(set(snapshot.tables().get(table, [])) - {UNDATED}, key=_in_time_order)
+        for part in sorted(set(snapshot.tables().get(table, [])) - {UNDATED, ""}, key=_in_time_order)
         if _in_time_order(str(first or part)) <= _in_time_order(part) <= _in_time_order(str(last or part))
     ]
 
@@ -65,10 +65,10 @@ def upsert(commit: Commit, table: str, rows: DataFrame, keys: Sequence[str], par
 
 
 def read_newest(snapshot: Snapshot, table: str, is_enough: Callable[[DataFrame], bool]) -> DataFrame:
-    """Read a table's undated rows and its newest parts, doubling their number until they are enough."""
+    """Read a table's newest parts, doubling their number until they are enough, and all rows of no dated part."""
     dated, count = dated_parts(snapshot, table), 1
     while True:
-        rows = snapshot.read(table, [UNDATED, *dated[-count:]])
+        rows = snapshot.read(table, [UNDATED, "", *dated[-count:]])
         if count >= len(dated) or is_enough(rows):
             return rows
         count *= 2
