@@ -18,10 +18,14 @@ SLICE_BYTES = 2 << 20
 
 
 def bounded(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
-    """Cut batches of texts, binaries or lists of ids into slices of about `SLICE_BYTES`."""
+    """Cut batches of texts, binaries or lists of ids into slices of about `SLICE_BYTES`.
+
+    Structs are measured by their first field.
+    """
     for values in batches:
-        is_list = pa.types.is_list(values.type)
-        lengths = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0).to_numpy()
+        measured = values.field(0) if pa.types.is_struct(values.type) else values
+        is_list = pa.types.is_list(measured.type)
+        lengths = (pc.list_value_length if is_list else pc.binary_length)(measured).fill_null(0).to_numpy()
         for rows in slices(lengths, SLICE_BYTES // 4 if is_list else SLICE_BYTES):
             yield values[rows]
 

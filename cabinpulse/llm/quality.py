@@ -2,17 +2,22 @@
 
 Prose compresses to a ratio that depends mostly on its length. A text far below that band repeats itself, and one
 far above it is noise, such as encoded data. Fixed chunks are judged too, because a repetitive half and a noisy half
-add up to an ordinary ratio. Each text is judged alone, so nothing is shuffled.
+add up to an ordinary ratio.
+
+General bands must admit every language and style. One pass over a corpus can raise their lower limits to what is usual
+for each of its languages and lengths, which also catches prose that is padded with symbols or separators. Each text
+is then judged alone, so no text is shuffled.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import flat_bytes, sum_between, with_computed
@@ -33,6 +38,10 @@ PROSE_BANDS = (
     (1 << 20, 0.10, 0.53),
 )
 _LEVEL = 3
+_CLASSES_PER_DOUBLING = 4
+# Each length class is taken to hold one further text that deviates as prose in general does, which keeps the limits
+# of small classes wide.
+_GENERAL_DEVIATION = 0.06
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BEGINS_WORD_CHARACTER = ~np.isin(np.arange(256), [*b" \t\n\v\f\r", *range(0x80, 0xC0)])
 _REPORT = (
@@ -54,6 +63,9 @@ class QualityRules:
     multibyte_allowance: float = 0.2
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.25
+    # Higher lower limits by a value of the column `group` and a length class, as `fit_floors` finds them.
+    group: str | None = None
+    floors: Mapping[tuple[str | None, int], float] = field(default_factory=dict)
 
     def against_band(self, sizes: np.ndarray, further_bytes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for each ratio that is below, within or above the band for its size."""
@@ -63,6 +75,10 @@ class QualityRules:
         return (ratios > high + self.multibyte_allowance * further_bytes / sizes).astype(int) - (ratios < low)
 
 
+def _length_classes(sizes: np.ndarray) -> np.ndarray:
+    return (np.log2(np.maximum(sizes, 1)) * _CLASSES_PER_DOUBLING).astype(np.int64)
+
+
 def _numbered_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """For the parts that are not blank: their rows, and numbers that are equal for equal parts of one row."""
     flat = parts.flatten()
@@ -96,32 +112,42 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
     )
 
 
-def _compression(texts: pa.Array, rules: QualityRules) -> tuple[np.ndarray, ...]:
-    """Each text's ratio, its side of the band, and its chunks: all, those below the band and those above."""
-    content, offsets = flat_bytes(texts)
+def _measure(
+    content: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray, rules: QualityRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ratio of each stretch of bytes, and its side of the band."""
     view, compress = memoryview(content), zstandard.ZstdCompressor(level=_LEVEL).compress
-    further = np.flatnonzero(content & 0xC0 == 0x80)
+    packed = [len(compress(view[start:end])) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
+    sizes, further = ends - starts, np.flatnonzero(content & 0xC0 == 0x80)
+    ratios = np.array(packed) / np.maximum(sizes, 1)
+    sides = rules.against_band(sizes, np.searchsorted(further, ends) - np.searchsorted(further, starts), ratios)
+    floors = [rules.floors.get(cell, 0) for cell in zip(groups, _length_classes(sizes).tolist(), strict=True)]
+    return ratios, np.where(ratios < floors, -1, sides)
 
-    def measure(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        packed = [len(compress(view[start:end])) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-        ratios = np.array(packed) / np.maximum(ends - starts, 1)
-        further_bytes = np.searchsorted(further, ends) - np.searchsorted(further, starts)
-        return ratios, rules.against_band(ends - starts, further_bytes, ratios)
 
+def _compression(texts: pa.Array, groups: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, ...]:
+    """Each text's ratio, its side of the band, and its chunks: all, those below the band and those above."""
+    content, offsets = flat_bytes(texts)
     sizes, chunk = np.diff(offsets), rules.chunk_bytes
     n_chunks = np.where(sizes < chunk, 0, -(-sizes // chunk))
     owners = np.repeat(np.arange(len(texts)), n_chunks)
     numbers = np.arange(len(owners)) - (np.cumsum(n_chunks) - n_chunks)[owners]
     # The last chunk is moved back to end with its text, so that all have one size and no byte is left out.
     starts = np.minimum(offsets[owners] + numbers * chunk, offsets[owners + 1] - chunk)
-    _, sides = measure(starts, starts + chunk)
+    _, sides = _measure(content, starts, starts + chunk, groups[owners], rules)
     below, above = (np.bincount(owners[sides == side], minlength=len(texts)) for side in (-1, 1))
-    return *measure(offsets[:-1], offsets[1:]), n_chunks, below, above
+    return *_measure(content, offsets[:-1], offsets[1:], groups, rules), n_chunks, below, above
 
 
-def _report(texts: pa.Array, rules: QualityRules) -> dict[str, object]:
+def _text_and_group(text: str, group: str | None) -> Column:
+    name = F.lit(None) if group is None else F.col(group)
+    return F.struct(whole_text(text).alias("text"), F.make_valid_utf8(name.cast("string")).alias("group"))
+
+
+def _report(rows: pa.StructArray, rules: QualityRules) -> dict[str, object]:
+    texts, groups = rows.field("text"), rows.field("group").to_numpy(zero_copy_only=False)
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = _word_counts(texts)
-    ratios, sides, n_chunks, below, above = _compression(texts, rules)
+    ratios, sides, n_chunks, below, above = _compression(texts, groups, rules)
     odd_chunks = below + above > rules.max_odd_chunk_share * n_chunks
     failures = {
         "too_few_words": n_words < rules.min_words,
@@ -148,6 +174,40 @@ def _report(texts: pa.Array, rules: QualityRules) -> dict[str, object]:
     }
 
 
+def fit_floors(
+    docs: DataFrame,
+    group: str | None = "lang",
+    rules: QualityRules = QualityRules(),
+    deviations: float = 4.0,
+    max_classes: int = 10_000,
+    text: str = "text",
+) -> QualityRules:
+    """Raise the lower limits to `deviations` below the median ratio of each group and length class, over all of `docs`.
+
+    The deviation comes from the quartiles, so junk hardly moves it. A class gets the lowest limit among itself and its
+    two neighbours, so neither does a large group of copies. A null group is a group. Classes without such neighbours,
+    as in an empty or tiny table, and those beyond the `max_classes` largest, are judged by the general bands alone.
+    """
+    general = replace(rules, group=group, floors={})
+
+    def measure(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
+        content, offsets = flat_bytes(rows.field("text"))
+        ratios, sides = _measure(content, offsets[:-1], offsets[1:], np.full(len(rows), None), general)
+        return _length_classes(np.diff(offsets)), ratios.round(3), sides
+
+    inputs = docs.select(_text_and_group(text, group).alias("row")).select("row", "row.group")
+    measured = with_computed(inputs, F.col("row"), "length_class long, ratio double, side long", measure)
+    # Rounded ratios have at most a thousand values, which bounds the state of the exact percentiles.
+    classes = measured.where("side = 0").groupBy("group", "length_class")
+    summary = classes.agg(F.count("*").alias("texts"), F.percentile("ratio", [0.25, 0.5, 0.75]))
+    own = {}
+    for name, length, texts, quartiles in summary.orderBy(F.desc("texts"), "group", "length_class").take(max_classes):
+        squares = texts * ((quartiles[2] - quartiles[0]) / 1.349) ** 2 + _GENERAL_DEVIATION**2
+        own[name, length] = quartiles[1] - deviations * (squares / (texts + 1)) ** 0.5
+    floors = {(name, length): min(own.get((name, length + step), 0) for step in (-1, 0, 1)) for name, length in own}
+    return replace(general, floors=floors)
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """Add the measures of each text, `kept`, and the first `reason` against it, which is null if it is kept.
 
@@ -160,11 +220,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text:
     shorter than a chunk has no chunks. Repeated rows are judged alike, and input columns of the added names are
     replaced.
     """
-    return with_computed(docs, whole_text(text), _REPORT, lambda texts: list(_report(texts, rules).values()))
+    source = _text_and_group(text, rules.group)
+    return with_computed(docs, source, _REPORT, lambda rows: list(_report(rows, rules).values()))
 
 
 def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns unchanged, whatever their names."""
-    kept = unused_name(docs, "_kept")
-    judged = with_computed(docs, whole_text(text), f"{kept} boolean", lambda texts: [_report(texts, rules)["kept"]])
+    kept, source = unused_name(docs, "_kept"), _text_and_group(text, rules.group)
+    judged = with_computed(docs, source, f"{kept} boolean", lambda rows: [_report(rows, rules)["kept"]])
     return judged.where(F.col(kept)).drop(kept)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabinpulse.llm.bpe import encode_and_decode
 from cabinpulse.llm.html_text import extract_main_text, fit_token_weights
 from cabinpulse.llm.mixing import schedule_sources, tempered_targets
-from cabinpulse.llm.quality import assess_quality
+from cabinpulse.llm.quality import assess_quality, fit_floors
 from cabinpulse.llm.search import top_k_neighbours
 from cabinpulse.llm.secret_scan import STRONG_KINDS, scan_secrets
 from cabinpulse.llm.simhash import near_duplicate_groups
@@ -22,8 +22,9 @@ ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in `folder`, by default the local one that `TOKENIZER_DIR` names."""
-    return f"{folder or 'file://' + os.path.abspath(os.environ['TOKENIZER_DIR'])}/{name}"
+    """The path of a vocabulary file in `folder`, by default `TOKENIZER_DIR`; without a scheme, it is local."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return f"{folder}/{name}" if ":/" in folder else f"file://{os.path.abspath(folder)}/{name}"
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +49,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and compression figures, and whether and why it is rejected."""
-    return assess_quality(_texts(spark, data_dir)).drop("text")
+    docs = load_table(spark, data_dir, "documents", spread=True).select("doc_id", "text", "lang")
+    return assess_quality(docs, fit_floors(docs)).drop("text", "lang")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
