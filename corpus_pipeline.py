@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cabinpulse.llm.bpe import encode_and_decode
 from cabinpulse.llm.columns import whole_text
 from cabinpulse.llm.mixing import mix_sources, tempered_targets
-from cabinpulse.llm.quality import drop_low_quality
+from cabinpulse.llm.quality import drop_low_quality, fit_floors
 from cabinpulse.llm.queries import ENCODING_RANKS, tokenizer_file
 from cabinpulse.llm.secret_scan import redact_secrets
 from cabinpulse.llm.simhash import drop_near_duplicates
@@ -22,11 +22,11 @@ from cabinpulse.sources.tables import load_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or incompressible.
+    """Drop the documents that are too short, or repetitive or incompressible for their language and length.
 
     Null and empty texts are too short. Repeated rows are judged alike.
     """
-    return drop_low_quality(docs)
+    return drop_low_quality(docs, fit_floors(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
