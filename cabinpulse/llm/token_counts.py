@@ -162,7 +162,7 @@ def frequent_pretokens(docs: DataFrame, size: int = 1 << 16, text: str = "text")
     classes = per_worker(docs.sparkSession, np.asarray, _classes())
 
     def tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
-        for texts in bounded(batch.column(0) for batch in batches):
+        for texts in bounded(in_stretches(batch.column(0))[0] for batch in batches):
             tally = split_pretokens(texts, classes())[0].value_counts()
             yield tally.filter(pc.less_equal(pc.binary_length(tally.field(0)), LengthTable.LONGEST)).flatten()
 
