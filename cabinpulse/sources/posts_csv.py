@@ -35,7 +35,7 @@ RFC_4180 = {
 
 FACT_COLUMNS = ("airline", "airline_sentiment", "negativereason")
 # A task holds one range in memory, raw and parsed.
-RANGE_BYTES = 32 << 20
+_MAX_RANGE_BYTES = 32 << 20
 _INFERRED_TYPES = ("bigint", "double", "timestamp_ntz")
 
 
@@ -104,7 +104,7 @@ def _header(file: pa.NativeFile) -> bytes:
 def _ranges(files: DataFrame, object_store: ObjectStore | None, range_bytes: int) -> DataFrame:
     """Each `file`'s ranges, with the quotes before their `start` and `end`; the first has the header's `names`."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, quotes = [], []
             for uri, start, end in zip(*batch.to_pydict().values(), strict=True):
@@ -118,11 +118,11 @@ def _ranges(files: DataFrame, object_store: ObjectStore | None, range_bytes: int
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes))
     cut = files.where("length > 0").select("_metadata.file_path", F.explode(starts).alias("start"), "length")
     ranges = cut.selectExpr("file_path AS file", "start", f"least(start + {range_bytes}, length) AS end")
-    surveyed = ranges.repartition(task_count(files)).mapInArrow(
-        survey, "file string, start long, end long, names array<string>, quotes long"
+    inspected = ranges.repartition(task_count(files)).mapInArrow(
+        inspect, "file string, start long, end long, names array<string>, quotes long"
     )
     before_end = F.sum("quotes").over(Window.partitionBy("file").orderBy("start"))
-    return materialize(surveyed.withColumns({"before_start": before_end - F.col("quotes"), "before_end": before_end}))
+    return materialize(inspected.withColumns({"before_start": before_end - F.col("quotes"), "before_end": before_end}))
 
 
 def _with_inferred_types(texts: DataFrame) -> DataFrame:
@@ -141,15 +141,15 @@ def read_posts_csv(
     schema: StructType | None = None,
     required: Sequence[str] = FACT_COLUMNS,
     object_store: ObjectStore | None = None,
-    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """Read CSV files by the names in their own headers. An empty field is null, and nothing is trimmed.
 
     Raises `ValueError` at once if a file lacks a `required` column. With a `schema`, exactly its columns come back,
     absent ones as null, and a value that does not fit fails the job. Without one, all columns come back with inferred
-    types. `range_bytes` sizes the work of a task, and does not change the result.
+    types. A range is no longer than `spark.sql.files.maxPartitionBytes`.
     """
     files = spark.read.options(**object_store.options() if object_store else {}).format("binaryFile").load(path)
+    range_bytes = min(spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes(), _MAX_RANGE_BYTES)
     ranges = _ranges(files, object_store, range_bytes)
     sizes = F.min("file").alias("file"), F.count("*").alias("ranges"), F.expr("sum(end - start) AS bytes")
     kinds = ranges.groupBy("names").agg(*sizes).collect()
@@ -182,7 +182,7 @@ def read_posts_csv(
                 yield from arrow_csv.read_csv(pa.BufferReader(content), reading, parsing, conversion).to_batches()
 
     count, size = sum(kind.ranges for kind in kinds), sum(kind.bytes for kind in kinds)
-    tasks = min(count, max(task_count(ranges), size // range_bytes))
+    tasks = min(count, max(task_count(ranges), size // _MAX_RANGE_BYTES))
     in_order = ranges.drop("names").repartitionByRange(tasks, "file", "start").sortWithinPartitions("file", "start")
     posts = in_order.mapInArrow(parse, declared)
     return posts if schema else _with_inferred_types(posts)

@@ -21,7 +21,7 @@ from cabinpulse.sources.files import Folder
 from cabinpulse.sources.listings import read_listings
 from cabinpulse.sources.posts_csv import ObjectStore, read_posts_csv, write_posts_csv
 from cabinpulse.sources.topics import FolderTopic, KafkaTopic, from_kafka_columns
-from tests.helpers import Stopped, assert_rows, at, frame, read_rows, rows_of, stop
+from tests.helpers import Stopped, assert_rows, at, frame, read_rows, rows_of, session_settings, stop
 from tests.odd_tables import TEXTS
 
 AWKWARD_POSTS = [(n, 1, " A ", "NA", "", text) for n, text in enumerate([*TEXTS, "\\", '""', "\r", "\n", "a\0b"])]
@@ -69,7 +69,8 @@ def test_types_are_inferred_only_without_a_schema(spark, tmp_path):
 def test_one_file_with_quoted_line_breaks_is_shared_between_tasks(spark, tmp_path, range_bytes):
     posts = [*MIXED_POSTS, (-1, 1, "A", "neutral", None, '7,1,"looks",like,a,post\r\n' * 500)]
     write_csv(tmp_path / "posts.csv", POSTS.names, posts)
-    read = read_posts_csv(spark, str(tmp_path), POSTS, range_bytes=range_bytes)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": range_bytes}):
+        read = read_posts_csv(spark, str(tmp_path), POSTS)
     assert read.select(F.spark_partition_id()).distinct().count() > 5
     assert_rows(read, posts)
 
