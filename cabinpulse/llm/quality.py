@@ -5,24 +5,25 @@ far above it is noise, such as encoded data. Fixed chunks are judged too, becaus
 add up to an ordinary ratio.
 
 General bands must admit every language and style. One pass over a corpus can raise their lower limits to what is usual
-for each of its languages and lengths, which also catches prose that is padded with symbols or separators. Each text
-is then judged alone, so no text is shuffled.
+for each of its languages and lengths, which also catches prose that is padded with symbols or separators. Those
+floors are a table of a few rows per language, which is broadcast if it fits, so that no text is shuffled.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.batches import flat_bytes, sum_between, with_computed
 from cabinpulse.llm.columns import whole_text
-from cabinpulse.operators.joins import unused_name
+from cabinpulse.operators.joins import look_up, unused_name
+from cabinpulse.session import materialize
 
 # (bytes, lowest ratio, highest ratio) of compressed to raw size at zstandard level 3. They leave room on both sides
 # of legal, technical and narrative prose; short texts compress worse because the frame and tables weigh more.
@@ -42,6 +43,9 @@ _CLASSES_PER_DOUBLING = 4
 # Each length class is taken to hold one further text that deviates as prose in general does, which keeps the limits
 # of small classes wide.
 _GENERAL_DEVIATION = 0.06
+# The distance between the quartiles of a normal distribution, in standard deviations.
+_QUARTILE_SPAN = 1.349
+_FLOORS = ("text_floor", "chunk_floor")
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BEGINS_WORD_CHARACTER = ~np.isin(np.arange(256), [*b" \t\n\v\f\r", *range(0x80, 0xC0)])
 _REPORT = (
@@ -63,9 +67,6 @@ class QualityRules:
     multibyte_allowance: float = 0.2
     chunk_bytes: int = 1024
     max_odd_chunk_share: float = 0.25
-    # Higher lower limits by a value of the column `group` and a length class, as `fit_floors` finds them.
-    group: str | None = None
-    floors: Mapping[tuple[str | None, int], float] = field(default_factory=dict)
 
     def against_band(self, sizes: np.ndarray, further_bytes: np.ndarray, ratios: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for each ratio that is below, within or above the band for its size."""
@@ -75,8 +76,15 @@ class QualityRules:
         return (ratios > high + self.multibyte_allowance * further_bytes / sizes).astype(int) - (ratios < low)
 
 
-def _length_classes(sizes: np.ndarray) -> np.ndarray:
-    return (np.log2(np.maximum(sizes, 1)) * _CLASSES_PER_DOUBLING).astype(np.int64)
+@dataclass(frozen=True)
+class Floors:
+    """The lowest ratios that a corpus admits, by a value of the column `group` and a length class.
+
+    `table` has a row per `cell` of the two, with the `text_floor` of its texts and the `chunk_floor` of their chunks.
+    """
+
+    group: str | None
+    table: DataFrame
 
 
 def _numbered_parts(parts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,7 +121,7 @@ def _word_counts(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _measure(
-    content: np.ndarray, starts: np.ndarray, ends: np.ndarray, groups: np.ndarray, rules: QualityRules
+    content: np.ndarray, starts: np.ndarray, ends: np.ndarray, floors: np.ndarray | float, rules: QualityRules
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ratio of each stretch of bytes, and its side of the band."""
     view, compress = memoryview(content), zstandard.ZstdCompressor(level=_LEVEL).compress
@@ -121,12 +129,12 @@ def _measure(
     sizes, further = ends - starts, np.flatnonzero(content & 0xC0 == 0x80)
     ratios = np.array(packed) / np.maximum(sizes, 1)
     sides = rules.against_band(sizes, np.searchsorted(further, ends) - np.searchsorted(further, starts), ratios)
-    floors = [rules.floors.get(cell, 0) for cell in zip(groups, _length_classes(sizes).tolist(), strict=True)]
     return ratios, np.where(ratios < floors, -1, sides)
 
 
-def _compression(texts: pa.Array, groups: np.ndarray, rules: QualityRules) -> tuple[np.ndarray, ...]:
+def _compression(rows: pa.StructArray, rules: QualityRules) -> tuple[np.ndarray, ...]:
     """Each text's ratio, its side of the band, and its chunks: all, those below the band and those above."""
+    texts, (text_floors, chunk_floors) = rows.field("text"), (rows.field(name).to_numpy() for name in _FLOORS)
     content, offsets = flat_bytes(texts)
     sizes, chunk = np.diff(offsets), rules.chunk_bytes
     n_chunks = np.where(sizes < chunk, 0, -(-sizes // chunk))
@@ -134,20 +142,15 @@ def _compression(texts: pa.Array, groups: np.ndarray, rules: QualityRules) -> tu
     numbers = np.arange(len(owners)) - (np.cumsum(n_chunks) - n_chunks)[owners]
     # The last chunk is moved back to end with its text, so that all have one size and no byte is left out.
     starts = np.minimum(offsets[owners] + numbers * chunk, offsets[owners + 1] - chunk)
-    _, sides = _measure(content, starts, starts + chunk, groups[owners], rules)
+    _, sides = _measure(content, starts, starts + chunk, chunk_floors[owners], rules)
     below, above = (np.bincount(owners[sides == side], minlength=len(texts)) for side in (-1, 1))
-    return *_measure(content, offsets[:-1], offsets[1:], groups, rules), n_chunks, below, above
-
-
-def _text_and_group(text: str, group: str | None) -> Column:
-    name = F.lit(None) if group is None else F.col(group)
-    return F.struct(whole_text(text).alias("text"), F.make_valid_utf8(name.cast("string")).alias("group"))
+    return *_measure(content, offsets[:-1], offsets[1:], text_floors, rules), n_chunks, below, above
 
 
 def _report(rows: pa.StructArray, rules: QualityRules) -> dict[str, object]:
-    texts, groups = rows.field("text"), rows.field("group").to_numpy(zero_copy_only=False)
+    texts = rows.field("text")
     n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words = _word_counts(texts)
-    ratios, sides, n_chunks, below, above = _compression(texts, groups, rules)
+    ratios, sides, n_chunks, below, above = _compression(rows, rules)
     odd_chunks = below + above > rules.max_odd_chunk_share * n_chunks
     failures = {
         "too_few_words": n_words < rules.min_words,
@@ -174,58 +177,106 @@ def _report(rows: pa.StructArray, rules: QualityRules) -> dict[str, object]:
     }
 
 
+def _group_of(group: str | None) -> Column:
+    return (F.lit(None) if group is None else F.col(group)).cast("string")
+
+
+def _length_class(size: Column) -> Column:
+    return F.floor(F.log2(F.greatest(size, F.lit(1))) * _CLASSES_PER_DOUBLING)
+
+
+def _cell(group: Column, length_class: Column) -> Column:
+    """One join key for both. A null group leaves out the colon, and so differs from every name."""
+    return F.concat_ws(":", length_class.cast("string"), group)
+
+
 def fit_floors(
     docs: DataFrame,
     group: str | None = "lang",
     rules: QualityRules = QualityRules(),
     deviations: float = 4.0,
-    max_classes: int = 10_000,
     text: str = "text",
-) -> QualityRules:
-    """Raise the lower limits to `deviations` below the median ratio of each group and length class, over all of `docs`.
+) -> Floors:
+    """Lower limits at `deviations` below the median ratio of every group and length class, over all of `docs`.
 
     The deviation comes from the quartiles, so junk hardly moves it. A class gets the lowest limit among itself and its
-    two neighbours, so neither does a large group of copies. A null group is a group. Classes without such neighbours,
-    as in an empty or tiny table, and those beyond the `max_classes` largest, are judged by the general bands alone.
+    two neighbours, so neither does a large group of copies. A null group is a group, and there may be any number of
+    groups. Classes without such neighbours, as in an empty or tiny table, are judged by the general bands alone.
     """
-    general = replace(rules, group=group, floors={})
 
-    def measure(rows: pa.StructArray) -> tuple[np.ndarray, ...]:
-        content, offsets = flat_bytes(rows.field("text"))
-        ratios, sides = _measure(content, offsets[:-1], offsets[1:], np.full(len(rows), None), general)
-        return _length_classes(np.diff(offsets)), ratios.round(3), sides
+    def measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        content, offsets = flat_bytes(texts)
+        ratios, sides = _measure(content, offsets[:-1], offsets[1:], 0.0, rules)
+        return np.diff(offsets), ratios.round(3), sides
 
-    inputs = docs.select(_text_and_group(text, group).alias("row")).select("row", "row.group")
-    measured = with_computed(inputs, F.col("row"), "length_class long, ratio double, side long", measure)
+    inputs = docs.select(_group_of(group), whole_text(text)).toDF("group", "text")
+    measured = with_computed(inputs, F.col("text"), "size long, ratio double, side long", measure)
     # Rounded ratios have at most a thousand values, which bounds the state of the exact percentiles.
-    classes = measured.where("side = 0").groupBy("group", "length_class")
-    summary = classes.agg(F.count("*").alias("texts"), F.percentile("ratio", [0.25, 0.5, 0.75]))
-    own = {}
-    for name, length, texts, quartiles in summary.orderBy(F.desc("texts"), "group", "length_class").take(max_classes):
-        squares = texts * ((quartiles[2] - quartiles[0]) / 1.349) ** 2 + _GENERAL_DEVIATION**2
-        own[name, length] = quartiles[1] - deviations * (squares / (texts + 1)) ** 0.5
-    floors = {(name, length): min(own.get((name, length + step), 0) for step in (-1, 0, 1)) for name, length in own}
-    return replace(general, floors=floors)
+    texts, quartiles = F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75])
+    squares = texts * ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN) ** 2 + _GENERAL_DEVIATION**2
+    classes = (
+        measured.where("side = 0")
+        .groupBy("group", _length_class(F.col("size")).alias("length_class"))
+        .agg((quartiles[1] - deviations * F.sqrt(squares / (texts + 1))).alias("own"))
+    )
+    # A group has at most 125 classes, since no text exceeds 2 GiB.
+    whole_group, length_class = Window.partitionBy("group"), F.col("length_class")
+    neighbours = whole_group.orderBy("length_class").rangeBetween(-1, 1)
+    lowest = F.when(F.count("*").over(neighbours) == 3, F.min("own").over(neighbours))
+    at_chunk_size = F.when(length_class == _length_class(F.lit(rules.chunk_bytes)), F.col("text_floor"))
+    table = classes.withColumn("text_floor", lowest).select(
+        _cell(F.col("group"), length_class).alias("cell"),
+        "text_floor",
+        F.max(at_chunk_size).over(whole_group).alias("chunk_floor"),
+    )
+    return Floors(group, materialize(table))
 
 
-def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+def _judge(
+    docs: DataFrame,
+    floors: Floors | None,
+    text: str,
+    schema: str,
+    compute: Callable[[pa.StructArray], Sequence[object]],
+) -> DataFrame:
+    """Add the columns of `schema`, which `compute` gives for rows of a text, its floor and that of its chunks."""
+
+    def with_floors(*values: Column) -> Column:
+        named = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zip(_FLOORS, values, strict=True))
+        return F.struct(whole_text(text).alias("text"), *named)
+
+    if floors is None:
+        return with_computed(docs, with_floors(F.lit(None), F.lit(None)), schema, compute)
+    cell, *limits = (unused_name(docs, f"_{name}") for name in ("cell", *_FLOORS))
+    placed = docs.withColumn(cell, _cell(_group_of(floors.group), _length_class(F.octet_length(whole_text(text)))))
+    # Ids and names tell the copies of one text apart, should the join have to be salted.
+    identity = F.struct(cell, *(F.col(f"`{name}`") for name, kind in docs.dtypes if kind in ("bigint", "string")))
+    limited = look_up(placed, floors.table.toDF(cell, *limits), cell, spread_by=identity)
+    return with_computed(limited, with_floors(*map(F.col, limits)), schema, compute).drop(cell, *limits)
+
+
+def assess_quality(
+    docs: DataFrame, floors: Floors | None = None, rules: QualityRules = QualityRules(), text: str = "text"
+) -> DataFrame:
     """Add the measures of each text, `kept`, and the first `reason` against it, which is null if it is kept.
 
     Words are runs of anything but ASCII white space. `word_chars` counts their code points, `n_symbols` the
     characters `#*$%&|<>`, `n_dup_lines` the lines with a word that equal an earlier line, and `n_repeat_words` the
     words in 3-word windows that occur more than once. `base_failed` means too few words or too many repeated ones.
-    Any other text is kept unless its `compression_ratio`, or that of too many of its chunks, is outside the band.
+    Any other text is kept unless its `compression_ratio`, or that of too many of its chunks, is outside the band or
+    below the `floors` of its group and length.
 
     A value exactly at a limit passes. Null and empty texts have no words and no ratio, and are rejected. A text
     shorter than a chunk has no chunks. Repeated rows are judged alike, and input columns of the added names are
     replaced.
     """
-    source = _text_and_group(text, rules.group)
-    return with_computed(docs, source, _REPORT, lambda rows: list(_report(rows, rules).values()))
+    return _judge(docs, floors, text, _REPORT, lambda rows: list(_report(rows, rules).values()))
 
 
-def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules(), text: str = "text") -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, floors: Floors | None = None, rules: QualityRules = QualityRules(), text: str = "text"
+) -> DataFrame:
     """The rows that `assess_quality` keeps, with all their columns unchanged, whatever their names."""
-    kept, source = unused_name(docs, "_kept"), _text_and_group(text, rules.group)
-    judged = with_computed(docs, source, f"{kept} boolean", lambda rows: [_report(rows, rules)["kept"]])
+    kept = unused_name(docs, "_kept")
+    judged = _judge(docs, floors, text, f"{kept} boolean", lambda rows: [_report(rows, rules)["kept"]])
     return judged.where(F.col(kept)).drop(kept)

@@ -4,12 +4,13 @@ import re
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabinpulse.llm import quality, queries
-from tests.helpers import assert_rows, final_plan, frame, read_rows
+from tests.helpers import assert_rows, final_plan, frame, read_rows, session_settings
 from tests.llm.samples import ODD_TEXTS, documents, in_order, prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -34,7 +35,7 @@ def noise(words):
 @settings(deadline=None)
 @given(st.lists(st.text(st.sampled_from("abé#  \n\n\r\x1c\u00a0"), max_size=30), min_size=1, max_size=4))
 def test_the_counts_equal_brute_force_and_do_not_leak_between_texts(texts):
-    rows = pa.array([{"text": text, "group": "en"} for text in ["a a a a", *texts]])
+    rows = pa.array([{"text": text, "text_floor": 0.0, "chunk_floor": 0.0} for text in ["a a a a", *texts]])
     report = quality._report(rows[1:], quality.QualityRules())
     assert list(zip(*(report[name] for name in COUNTS))) == list(map(brute_force, texts))
 
@@ -67,18 +68,34 @@ def test_documents_labelled_as_good_pass_the_bands(spark, medium_dir):
     assert all(row["kept"] != row["base_failed"] for row in rows)
 
 
-def test_fitted_floors_catch_padding_but_no_prose_beside_a_large_group_of_copies(spark):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_fitted_floors_catch_padding_but_no_prose_beside_a_large_group_of_copies(spark, broadcast_bytes):
     clean = [prose(500 + 2 * seed, seed) for seed in range(600)]
     padded = [" ".join(f"{word}###" for word in text.split()[:600]) for text in clean[100:110]]
     rows = [*((text, None) for text in clean + [clean[200]] * 400 + padded), (padded[0], "other")]
     docs = frame(spark, [(key, *row) for key, row in enumerate(rows)], "doc_id long, text string, lang string")
     assert all(row["kept"] for row in in_order(quality.assess_quality(docs)))
-    fitted = in_order(quality.assess_quality(docs, quality.fit_floors(docs)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        fitted = in_order(quality.assess_quality(docs, quality.fit_floors(docs)))
     assert [row["reason"] for row in fitted] == [None] * 1000 + ["repetitive"] * 10 + [None]
-    assert quality.fit_floors(docs.limit(0)).floors == {}
+    assert quality.fit_floors(docs.limit(0)).table.isEmpty()
+
+
+def test_every_group_is_fitted_however_many_there_are(spark):
+    docs = spark.range(12_000).select(F.col("id").cast("string").alias("lang"), F.lit(prose(80)).alias("text"))
+    assert quality.fit_floors(docs).table.count() == 12_000
 
 
 def test_dropping_keeps_all_columns_and_shuffles_nothing(spark):
     kept = quality.drop_low_quality(documents(spark, [None, prose(80)]).withColumn("_kept", F.lit("mine")))
     assert_rows(kept, [(1, prose(80), "mine")])
     assert "Exchange" not in final_plan(kept)
+
+
+def test_small_floors_are_broadcast_and_disturb_no_column(spark):
+    extras = dict.fromkeys(["_cell", "_text_floor", "group", "a.b"], F.lit("mine"))
+    docs = documents(spark, [None, prose(80)]).withColumns(extras)
+    kept = quality.drop_low_quality(docs, quality.fit_floors(docs, group=None))
+    assert kept.columns == docs.columns
+    assert_rows(kept, [(1, prose(80), *["mine"] * 4)])
+    assert "hashpartitioning" not in final_plan(kept)
