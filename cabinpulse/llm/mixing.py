@@ -9,6 +9,7 @@ With whole-number weights the schedule repeats after as many slots as they add u
 out step by step; any block's slot then follows from its number.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,26 @@ class Targets:
         if any(weight < 0 or weight != int(weight) for weight in lanes) or not 0 < sum(lanes) <= MAX_PERIOD:
             raise ValueError(f"weights must be whole numbers, none negative, that add up to 1 to {MAX_PERIOD}")
 
+    @classmethod
+    def from_shares(cls, shares: Mapping[str, float], others: float = 0.0, resolution: int = 1000) -> "Targets":
+        """Weights that add up to `resolution`, each less than one off its part of shares such as 0.7 and 0.3.
+
+        The largest remainders are rounded up, the first name winning a tie. A positive share that would get no weight
+        is refused, since its source would silently vanish from the mix.
+        """
+        names = sorted(shares)
+        wanted = [*(shares[name] for name in names), others]
+        if min(wanted) < 0 or not 0 < (total := sum(wanted)) < math.inf:
+            raise ValueError("shares must be finite, none negative and one positive")
+        exact = [share / total * resolution for share in wanted]
+        weights = list(map(math.floor, exact))
+        by_remainder = sorted(range(len(exact)), key=lambda lane: weights[lane] - exact[lane])
+        for lane in by_remainder[: resolution - sum(weights)]:
+            weights[lane] += 1
+        if any(share and not weight for share, weight in zip(wanted, weights, strict=True)):
+            raise ValueError(f"some shares are too small for a resolution of {resolution}")
+        return cls(dict(zip(names, weights, strict=False)), weights[-1])
+
     @property
     def lanes(self) -> list[int]:
         """The weights in the order that breaks ties between deadlines: by name, and the others last."""

@@ -89,3 +89,14 @@ def test_no_rows_give_no_rows(spark):
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
         Targets(weights)
+
+
+def test_fractional_shares_become_the_nearest_whole_weights():
+    assert Targets.from_shares({"web": 0.57, "books": 0.29}, others=0.14) == Targets({"web": 570, "books": 290}, 140)
+    assert Targets.from_shares({"c": 1, "b": 1, "a": 1, "z": 0}, resolution=10).lanes == [4, 3, 3, 0, 0]
+
+
+@pytest.mark.parametrize("shares", [{}, {"a": -1, "b": 2}, {"a": float("nan")}, {"a": 1, "b": 1e-6}])
+def test_unusable_shares_are_refused(shares):
+    with pytest.raises(ValueError, match="shares"):
+        Targets.from_shares(shares)
