@@ -1,11 +1,11 @@
 """The comment archive: a folder of headerless UTF-8 CSV files that only ever grows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabinpulse.functions.csv_codec import begins_inside_quotes, csv_fields, ends_inside_quotes
 from cabinpulse.operators.archive import to_records
-from cabinpulse.operators.ordering import assign_ids
+from cabinpulse.operators.ordering import assign_ids, running_max
 from cabinpulse.operators.sizing import broadcast_if_small
 from cabinpulse.schemas import COMMENTS
 from cabinpulse.session import materialize
@@ -30,18 +30,27 @@ def _without_line_end(text: Column) -> Column:
     return F.regexp_replace(text, r"\r\z", "").alias("record")
 
 
-def _long_records(lines: DataFrame) -> DataFrame:
-    """The whole records that span several lines, each with its first `line_id` and the ids of all its `lines`."""
-    line, in_file = F.col("value"), Window.partitionBy("file_path").orderBy("line_id")
-    # Only a line with an odd number of quotes can open or close such a record, so only their ids are sorted.
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Each `line_id` that leaves a quote open, with the `last` line, in the same file, which closes it.
+
+    Only a line with an odd number of quotes can do either. These are numbered and paired across the whole cluster,
+    since an archive is often a single file.
+    """
+    line, place = F.col("value"), F.col("place")
     odd = lines.where(F.regexp_count(line, F.lit('"')) % 2 == 1).select(
         "file_path", "line_id", ends_inside_quotes(line).alias("opens"), begins_inside_quotes(line).alias("closes")
     )
-    last = F.when(F.col("opens") & F.lead("closes").over(in_file), F.lead("line_id").over(in_file))
-    paired = odd.withColumns({"last": last, "place": F.row_number().over(in_file)})
+    numbered = assign_ids(odd, ["line_id"], name="place")
+    closers = numbered.where("closes").select("file_path", (place - 1).alias("place"), F.col("line_id").alias("last"))
+    run_break = F.when(F.col("opens") & F.isnotnull("last"), 0).otherwise(place).alias("run_break")
+    paired = numbered.join(closers, ["file_path", "place"], "left").select(place, "line_id", "last", run_break)
     # A line that closes one record cannot open the next, so in a run of candidates every other one counts.
-    before_run = F.max(F.when(F.isnull("last"), F.col("place")).otherwise(0)).over(in_file)
-    spans = paired.withColumn("counts", (F.col("place") - before_run) % 2 == 1).where("counts")
+    return running_max(materialize(paired), "run_break", "place", "before_run").where("(place - before_run) % 2 = 1")
+
+
+def _long_records(lines: DataFrame) -> DataFrame:
+    """The whole records that span several lines, each with its first `line_id` and the ids of all its `lines`."""
+    spans = _quoted_spans(lines)
     members = spans.select(F.col("line_id").alias("first"), F.explode(F.sequence("line_id", "last")).alias("line_id"))
     own = F.sort_array(F.collect_list(F.struct("line_id", "value")))
     joined = members.join(lines, "line_id").groupBy(F.col("first").alias("line_id"))

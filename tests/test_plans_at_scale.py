@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from cabinpulse.ml.scoring import classify_sentiment
 from cabinpulse.operators import archive, dedup, listings, messages, ordering, sizing
+from cabinpulse.plans.history import uploads
 from cabinpulse.queries import history, live
 from cabinpulse.queries.common import supplied_scorer
+from cabinpulse.sources.archive import read_archive_lines
 from cabinpulse.sources.tables import load_table
 from tests.helpers import assert_rows, final_plan, session_settings
 
@@ -116,3 +118,24 @@ def test_finished_chart_lists_are_not_shuffled_again(spark, small_dir):
     above, last_exchange = final_plan(live.trend_chart_series(spark, small_dir)).split("Exchange")[:2]
     assert "Window" not in above
     assert re.match(r" hashpartitioning\(airline#\d+, sentiment#", last_exchange)
+
+
+def test_each_upload_reads_only_its_own_posts(spark, small_dir):
+    posts = load_table(spark, small_dir, "history_posts")
+    found = list(uploads(posts))
+    assert [(load_no, own.count()) for load_no, own in found] == sorted(posts.groupBy("load_no").count().collect())
+    for load_no, own in found:
+        assert re.search(rf"PartitionFilters: \[[^\]]*load_no#\d+ = {load_no}\)", final_plan(own))
+
+
+def test_long_records_of_one_archive_file_are_found_across_tasks_but_never_across_files(spark, tmp_path):
+    # Made up for the test: whole records of one to three lines, and two halves of one that lie in different files.
+    texts = ["one", "two\nlines", 'three\n""quoted""\nlines']
+    whole = [f'{key},2025-03-01 00:00:00,A,"{texts[key % 3]}",neutral' for key in range(900)]
+    halves = ['900,2025-03-01 00:00:00,A,"cut', 'off",neutral']
+    (tmp_path / "a.csv").write_text("\n".join([*whole, halves[0]]))
+    (tmp_path / "b.csv").write_text(halves[1])
+    many_tasks = {"spark.sql.files.maxPartitionBytes": 8192, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with session_settings(spark, many_tasks):
+        records = read_archive_lines(spark, str(tmp_path)).orderBy("line_id").collect()
+    assert [row.record for row in records] == whole + halves
