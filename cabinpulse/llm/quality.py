@@ -11,11 +11,13 @@ floors are a table of a few rows per language, which is broadcast if it fits, so
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +47,9 @@ _CLASSES_PER_DOUBLING = 4
 _GENERAL_DEVIATION = 0.06
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
+# Unrelated texts rarely share a passage of this length, and near copies share nearly all of theirs.
+_PASSAGE_BYTES = 32
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _FLOORS = ("text_floor", "chunk_floor")
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _BEGINS_WORD_CHARACTER = ~np.isin(np.arange(256), [*b" \t\n\v\f\r", *range(0x80, 0xC0)])
@@ -177,6 +182,23 @@ def _report(rows: pa.StructArray, rules: QualityRules) -> dict[str, object]:
     }
 
 
+def _copy_keys(content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's hash, and its family: the smallest hash among it and its passages that begin at white space."""
+    view, bounds = memoryview(content), pairwise(offsets.tolist())
+    digests = np.array([xxhash.xxh3_64_intdigest(view[start:end]) for start, end in bounds], np.uint64)
+    starts = np.flatnonzero(content <= ord(" "))
+    owners = np.repeat(np.arange(len(digests)), np.diff(np.searchsorted(starts, offsets)))
+    whole = starts + _PASSAGE_BYTES <= offsets[owners + 1]
+    families = digests.copy()
+    if whole.any():
+        passages = np.lib.stride_tricks.sliding_window_view(content, _PASSAGE_BYTES)[starts[whole]]
+        hashes = np.zeros(len(passages), np.uint64)
+        for piece in passages.view(np.uint64).T:
+            hashes = (hashes ^ (hashes >> 32) ^ piece) * _MIXER
+        np.minimum.at(families, owners[whole], hashes)
+    return digests.view(np.int64), families.view(np.int64)
+
+
 def _group_of(group: str | None) -> Column:
     return (F.lit(None) if group is None else F.col(group)).cast("string")
 
@@ -199,32 +221,36 @@ def fit_floors(
 ) -> Floors:
     """Lower limits at `deviations` below the median ratio of every group and length class, over all of `docs`.
 
-    The deviation comes from the quartiles, so junk hardly moves it. A class gets the lowest limit among itself and its
-    two neighbours, so neither does a large group of copies. A null group is a group, and there may be any number of
-    groups. Classes without such neighbours, as in an empty or tiny table, are judged by the general bands alone.
+    Copies count once in a class, and so do near copies that share their MinHash. The deviation comes from the
+    quartiles, so junk hardly moves it. A class gets the median limit of itself and its two neighbours, so one class
+    full of junk sets no limit. A null group is a group, and there may be any number of groups. Classes without such
+    neighbours, as in an empty or tiny table, are judged by the general bands alone.
     """
 
     def measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
         content, offsets = flat_bytes(texts)
         ratios, sides = _measure(content, offsets[:-1], offsets[1:], 0.0, rules)
-        return np.diff(offsets), ratios.round(3), sides
+        return np.diff(offsets), ratios.round(3), sides, *_copy_keys(content, offsets)
 
     inputs = docs.select(_group_of(group), whole_text(text)).toDF("group", "text")
-    measured = with_computed(inputs, F.col("text"), "size long, ratio double, side long", measure)
+    originals = (
+        with_computed(inputs, F.col("text"), "size long, ratio double, side long, digest long, family long", measure)
+        .where("side = 0")
+        .groupBy("group", _length_class(F.col("size")).alias("length_class"), "family")
+        .agg(F.min_by("ratio", "digest").alias("ratio"))
+    )
     # Rounded ratios have at most a thousand values, which bounds the state of the exact percentiles.
     texts, quartiles = F.count("*"), F.percentile("ratio", [0.25, 0.5, 0.75])
     squares = texts * ((quartiles[2] - quartiles[0]) / _QUARTILE_SPAN) ** 2 + _GENERAL_DEVIATION**2
-    classes = (
-        measured.where("side = 0")
-        .groupBy("group", _length_class(F.col("size")).alias("length_class"))
-        .agg((quartiles[1] - deviations * F.sqrt(squares / (texts + 1))).alias("own"))
-    )
+    own = quartiles[1] - deviations * F.sqrt(squares / (texts + 1))
+    classes = originals.groupBy("group", "length_class").agg(own.alias("own"))
     # A group has at most 125 classes, since no text exceeds 2 GiB.
     whole_group, length_class = Window.partitionBy("group"), F.col("length_class")
     neighbours = whole_group.orderBy("length_class").rangeBetween(-1, 1)
-    lowest = F.when(F.count("*").over(neighbours) == 3, F.min("own").over(neighbours))
+    limits = F.sort_array(F.collect_list("own").over(neighbours))
+    median = F.when(F.size(limits) == 3, limits[1])
     at_chunk_size = F.when(length_class == _length_class(F.lit(rules.chunk_bytes)), F.col("text_floor"))
-    table = classes.withColumn("text_floor", lowest).select(
+    table = classes.withColumn("text_floor", median).select(
         _cell(F.col("group"), length_class).alias("cell"),
         "text_floor",
         F.max(at_chunk_size).over(whole_group).alias("chunk_floor"),

@@ -81,6 +81,24 @@ def test_fitted_floors_catch_padding_but_no_prose_beside_a_large_group_of_copies
     assert quality.fit_floors(docs.limit(0)).table.isEmpty()
 
 
+@pytest.mark.parametrize("ending", ["", " copy {}"])
+def test_hundreds_of_exact_or_near_copies_of_padded_texts_change_no_verdict(spark, ending):
+    clean = [prose(400 + 4 * seed, seed) for seed in range(300)]
+    # The padded texts are made up for the test, and lie in adjoining length classes.
+    padded = [" ".join(f"{word}###" for word in prose(words, words).split()) for words in (500, 600, 700)]
+    copies = [text + ending.format(number) for text in padded for number in range(300)]
+    docs = documents(spark, clean + padded + copies)
+    fitted = in_order(quality.assess_quality(docs, quality.fit_floors(docs, group=None)))
+    assert [row["reason"] for row in fitted] == [None] * 300 + ["repetitive"] * 903
+
+
+def test_exact_copies_move_no_floor(spark):
+    texts = [*ODD_TEXTS, *(prose(100 + 2 * seed, seed) for seed in range(150))]
+    alone, copied = (quality.fit_floors(documents(spark, texts + texts[60:90:9] * n), None).table for n in (0, 200))
+    assert in_order(alone, "cell") == in_order(copied, "cell")
+    assert alone.first().chunk_floor > 0
+
+
 def test_every_group_is_fitted_however_many_there_are(spark):
     docs = spark.range(12_000).select(F.col("id").cast("string").alias("lang"), F.lit(prose(80)).alias("text"))
     assert quality.fit_floors(docs).table.count() == 12_000
