@@ -5,22 +5,24 @@ weight w is released at slot floor(k / w) and due before slot ceil((k + 1) / w).
 with the earliest deadline. So in any first t slots, a source has w * t blocks, give or take less than one. Sorting by
 deadline alone would not do: it lets a heavy source run several blocks ahead.
 
-With whole-number weights the schedule repeats after as many slots as they add up to. Only that one period is worked
-out step by step; any block's slot then follows from its number.
+With whole-number weights the schedule repeats after as many slots as they add up to, which may be the whole mix. That
+period is cut into stretches that are worked out in parallel, with the same result as one pass from its start.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from operator import itemgetter, mul
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabinpulse.llm.columns import floor_div, let
-from cabinpulse.operators.sizing import task_count
+from cabinpulse.operators.sizing import fits_broadcast, task_count
 from cabinpulse.session import materialize
 
-MAX_PERIOD = 10_000
 _ADDED = ("weight", "source_offset", "block", "release", "deadline", "slot", "in_mix")
 
 
@@ -33,8 +35,8 @@ class Targets:
 
     def __post_init__(self) -> None:
         lanes = self.lanes
-        if any(weight < 0 or weight != int(weight) for weight in lanes) or not 0 < sum(lanes) <= MAX_PERIOD:
-            raise ValueError(f"weights must be whole numbers, none negative, that add up to 1 to {MAX_PERIOD}")
+        if any(weight < 0 or weight != int(weight) for weight in lanes) or not 0 < sum(lanes) < 1 << 63:
+            raise ValueError("weights must be whole numbers, none negative, that add up to a positive 64-bit integer")
 
     @classmethod
     def from_shares(cls, shares: Mapping[str, float], others: float = 0.0, resolution: int = 1000) -> "Targets":
@@ -66,70 +68,152 @@ class Targets:
         place = F.array_position(names, source.cast("string"))
         return F.when(place > 0, place - 1).otherwise(len(self.weights)).cast("int")
 
+    def shares(self, spark: SparkSession, block_size: int) -> DataFrame:
+        """Each `lane` with its `share`, the blocks that it gets in a period."""
+        weights = _longs([int(weight) for weight in self.lanes])
+        return spark.range(1, numPartitions=1).select(F.posexplode(weights).alias("lane", "share"))
+
+
+@dataclass(frozen=True)
+class Quotas:
+    """A `table` of every source's `name`, which may be null, and the `quota` of rows or units to take from it."""
+
+    table: DataFrame
+
+    def lane_of(self, source: Column) -> Column:
+        """A join key that sorts as the names do, with the null source last."""
+        return F.coalesce(F.concat(F.lit(":"), source.cast("string")), F.lit("null"))
+
+    def shares(self, spark: SparkSession, block_size: int) -> DataFrame:
+        """Each `lane` with its `share`, the blocks that hold its quota."""
+        blocks = floor_div(F.col("quota") + block_size - 1, block_size)
+        return self.table.select(self.lane_of(F.col("name")).alias("lane"), blocks.alias("share"))
+
+
+def _longs(values: Sequence[int]) -> Column:
+    return F.from_json(F.lit(str(list(values))), "array<long>")
+
 
 def _units(size: str | None) -> Column:
     return F.lit(1).cast("long") if size is None else F.greatest(F.col(size).cast("long"), F.lit(1))
 
 
-def tempered_targets(
-    docs: DataFrame, exponent: float = 0.5, resolution: int = 1000, source: str = "source", size: str | None = None
-) -> Targets:
-    """Weights that follow each source's size to the power `exponent`, but never ask for more than it has.
+def tempered_targets(docs: DataFrame, exponent: float = 0.5, source: str = "source", size: str | None = None) -> Quotas:
+    """Quotas that follow each source's size to the power `exponent`, but never ask for more than it has.
 
-    Large sources are thus thinned and small ones used whole. The weights add up to about `resolution`. Sources too
-    small for a weight of their own are pooled, so any number of sources gives at most that many names.
+    Large sources are thus thinned and small ones used whole. Every source has its own quota, however many there are.
     """
     supply = materialize(docs.groupBy(F.col(source).cast("string").alias("name")).agg(F.sum(_units(size)).alias("has")))
     tempered = F.pow("has", exponent)
     total, tempered_total = supply.agg(F.sum("has"), F.sum(tempered)).first()
-    if total is None:
-        return Targets({}, others=1)
-    share = F.greatest(F.round(tempered * (total / tempered_total)).cast("long"), F.lit(1))
-    quotas = supply.select("name", F.least("has", share).alias("quota"))
-    wanted = quotas.agg(F.sum("quota")).first()[0]
-    named = dict(quotas.where(F.col("name").isNotNull() & (F.col("quota") * resolution >= wanted)).collect())
-    if 0 < (wanted - sum(named.values())) * resolution < wanted:
-        # The pool itself is too small for a weight, so the lightest named source joins it.
-        del named[min(named, key=lambda name: (named[name], name))]
-    weights = {name: quota * resolution // wanted for name, quota in named.items()}
-    return Targets(weights, others=(wanted - sum(named.values())) * resolution // wanted)
-
-
-def _release(block: Column, weight: Column, period: int) -> Column:
+    scale = total / tempered_total if total else 1.0
+    share = F.greatest(F.round(tempered * scale).cast("long"), F.lit(1))
+    return Quotas(supply.select("name", F.least("has", share).alias("quota")))
+
+
+def _period_column(period: int, blocks: int) -> Column:
+    """The period, in a type that holds its products with block numbers up to `blocks`."""
+    return F.lit(period).cast("long" if (blocks + 2) * period < 1 << 63 else "decimal(19,0)")
+
+
+def _release(block: Column, weight: Column, period: Column) -> Column:
     return floor_div(block * period, weight)
 
 
-def _deadline(block: Column, weight: Column, period: int) -> Column:
+def _deadline(block: Column, weight: Column, period: Column) -> Column:
     return floor_div((block + 1) * period + weight - 1, weight)
 
 
-def one_period(spark: SparkSession, weights: Sequence[int]) -> DataFrame:
-    """Earliest deadline first for one period: its `place`s, each with a `lane`, that lane's `share` and its `turn`."""
-    period, shares = sum(weights), F.lit(list(weights)).cast("array<long>")
+def _catch_up(
+    served: Sequence[int], at_most: Sequence[int], stop: int, weights: Sequence[int], members: Sequence[int]
+) -> list[int]:
+    """The blocks that each lane has had by slot `stop`, from those `served` when the stretch before it began.
 
-    def serve(state: Column, place: Column) -> Column:
-        def bid(turn: Column, lane: Column) -> Column:
-            share = F.nullif(shares[lane], F.lit(0))
-            offer = F.struct(_deadline(turn, share, period).alias("due"), lane.alias("lane"), turn.alias("turn"))
-            return F.when(_release(turn, share, period) <= place, offer)
-
-        def record(winner: Column) -> Column:
-            served = F.transform(state.served, lambda turn, lane: turn + (lane == winner.lane).cast("long"))
-            return F.struct(served.alias("served"), F.array_append(state.winners, winner).alias("winners"))
+    `at_most` is what the lanes reach if no block is waiting when the stretch begins. Blocks that do wait fit into any
+    of its slots, so among them and those others the stretch serves the ones with the earliest deadlines.
+    """
+    period = sum(map(mul, weights, members))
+    turns = [stop * weight // period for weight in weights]
+    reached = list(map(max, served, map(mul, turns, members)))
+    spare = stop - sum(reached)
+    waiting = [lane for lane, count in enumerate(reached) if count < at_most[lane]]
+    for lane in sorted(waiting, key=lambda lane: -(-(turns[lane] + 1) * period // weights[lane])):
+        early = min(spare, at_most[lane] - reached[lane])
+        reached[lane] += early
+        spare -= early
+    return reached
+
+
+def one_period(
+    spark: SparkSession, weights: Sequence[int], members: Sequence[int] | None = None, until: int | None = None
+) -> DataFrame:
+    """Earliest deadline first for one period: its `place`s, each with a `lane`, that lane's `share` and its `turn`.
 
-        return let(F.array_min(F.transform(state.served, bid)), record)
+    A lane may stand for several `members` of the same weight, which have each turn in the order of `member`. Places
+    from `until` on are left out. Each stretch is run twice: first as if no block were waiting at its start, which
+    tells `_catch_up` how all stretches really start, and then from that state.
+    """
+    members = members or [1] * len(weights)
+    period, shares, sizes = sum(map(mul, weights, members)), _longs(weights), _longs(members)
+    slots, whole = min(until or period, period), _period_column(period, max(weights))
+    # The square root keeps both the stretches and the list of their starts short.
+    length = math.isqrt(slots)
+    bounds = list(pairwise([*range(0, slots, length), slots]))
+
+    def bid(count: Column, lane: Column) -> Column:
+        turn, share = floor_div(count, sizes[lane]), F.when(shares[lane] > 0, shares[lane])
+        return F.struct(
+            count.alias("served"),
+            _release(turn, share, whole).alias("release"),
+            _deadline(turn, share, whole).alias("due"),
+        )
 
-    nothing_served = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), len(weights)).alias("served"),
-        F.array().cast("array<struct<due:long,lane:int,turn:long>>").alias("winners"),
+    def serve(state: Column, place: Column) -> Column:
+        def record(winner: Column) -> Column:
+            bids = F.transform(
+                state.bids, lambda old, lane: F.when(lane == winner, bid(old.served + 1, lane)).otherwise(old)
+            )
+            return F.struct(bids.alias("bids"), F.concat(state.winners, F.array(winner)).alias("winners"))
+
+        released = F.transform(state.bids, lambda offer: F.when(offer.release <= place, offer.due))
+        return let(let(released, lambda dues: F.array_position(dues, F.array_min(dues)) - 1), record)
+
+    def run(states: Sequence[Sequence[int]]) -> DataFrame:
+        starts, stops = zip(*bounds, strict=True)
+        stretches = spark.createDataFrame(pa.table({"start": starts, "stop": stops, "served": states}))
+        first = F.struct(F.transform("served", bid).alias("bids"), F.array().cast("array<long>").alias("winners"))
+        outcome = F.aggregate(F.sequence("start", F.col("stop") - 1), first, serve)
+        return stretches.repartition(spark.sparkContext.defaultParallelism).withColumn("outcome", outcome)
+
+    all_released = [
+        [count * -(-start * weight // period) for weight, count in zip(weights, members, strict=True)]
+        for start, _ in bounds
+    ]
+    at_most = dict(run(all_released).select("stop", "outcome.bids.served").collect())  # One row per stretch.
+    states = [[0] * len(weights)]
+    for _, stop in bounds[:-1]:
+        states.append(_catch_up(states[-1], at_most[stop], stop, weights, members))
+
+    lane = F.col("lane").cast("int")
+    winners = run(states).select("start", "served", F.posexplode("outcome.winners").alias("step", "lane"))
+    places = winners.select("start", "step", lane, F.col("served")[lane].alias("before"))
+    number = F.col("before") + F.row_number().over(Window.partitionBy("start", "lane").orderBy("step")) - 1
+    return places.select(
+        (F.col("start") + F.col("step")).alias("place"),
+        "lane",
+        floor_div(number, sizes[lane]).alias("turn"),
+        (number % sizes[lane]).alias("member"),
+        shares[lane].alias("share"),
     )
-    winners = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_served, serve).winners
-    places = spark.range(1, numPartitions=1).select(F.posexplode(winners).alias("place", "winner"))
-    return places.select("place", "winner.lane", "winner.turn").withColumn("share", shares[F.col("lane")])
 
 
 def _schedule(
-    docs: DataFrame, targets: Targets, block_size: int, source: str, size: str | None, draw: Sequence[Column | str]
+    docs: DataFrame,
+    targets: Targets | Quotas,
+    block_size: int,
+    source: str,
+    size: str | None,
+    draw: Sequence[Column | str],
 ) -> DataFrame:
     """The columns that `schedule_sources` adds, beside all input columns as the struct `row`."""
     if block_size < 1:
@@ -145,48 +229,53 @@ def _schedule(
     ).withColumn("range", F.shiftright("draw", 64 - range_bits))
     ranges = materialize(rows.groupBy("lane", "range").agg(F.sum("units").alias("total")))
 
-    supply = dict(ranges.groupBy("lane").agg(F.sum("total")).collect())
-    weights = [int(weight) if lane in supply else 0 for lane, weight in enumerate(targets.lanes)]
+    block, share = F.col("block"), F.col("share")
+    supply = ranges.groupBy("lane").agg(floor_div(F.sum("total") + block_size - 1, block_size).alias("blocks"))
+    weighted = supply.join(targets.shares(docs.sparkSession, block_size).where(share > 0), "lane")
+    lanes = materialize(
+        weighted.withColumn("member", F.row_number().over(Window.partitionBy("share").orderBy("lane")) - 1)
+    )
+    # Sources of one weight are scheduled together, and n slots leave room for fewer than sqrt(2 n) different weights.
+    alike = lanes.groupBy("share").agg(F.min("lane"), F.count("*"), F.max("blocks")).collect()
+    alike.sort(key=itemgetter(1))
     # If no source with a weight has any rows, a lane without rows takes all slots, and the mix is empty.
-    weights.append(0 if any(weights) else 1)
-    period, cycle = sum(weights), materialize(one_period(docs.sparkSession, weights))
+    weights, _, members, longest = zip(*(alike or [(1, None, 1, 1)]), strict=True)
+    period = sum(map(mul, weights, members))
+    whole = _period_column(period, max(longest))
+    last_deadline = max(-(-blocks * period // weight) for blocks, weight in zip(longest, weights, strict=True))
+    cycle = materialize(one_period(docs.sparkSession, weights, members, last_deadline).drop("lane"))
+    cycle = F.broadcast(cycle) if fits_broadcast(cycle) else cycle.hint("merge")
 
-    def by_lane(values: Sequence[int]) -> Column:
-        return F.lit(list(values)).cast("array<long>")[F.col("lane")]
+    def with_slots(blocks: DataFrame) -> DataFrame:
+        placed = blocks.withColumn("turn", F.coalesce(block % share, block))
+        slot = floor_div(block, share) * period + F.col("place")
+        return placed.join(cycle, ["share", "member", "turn"], "left").withColumn("slot", slot)
 
-    def slot_of(block: Column) -> Column:
-        return floor_div(block, F.col("share")) * period + F.col("place")
-
-    first_missing = by_lane([-(-supply.get(lane, 0) // block_size) for lane in range(len(weights))])
-    end = cycle.where(F.col("turn") == first_missing % F.col("share")).agg(F.min(slot_of(first_missing))).first()[0]
+    runs_out = with_slots(lanes.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()[0]
+    end = min(runs_out or last_deadline, period if isinstance(targets, Quotas) else last_deadline)
 
     earlier_ranges = F.sum("total").over(Window.partitionBy("lane").orderBy("range")) - F.col("total")
     in_range = Window.partitionBy("lane", "range").orderBy("draw", "second_draw")
     earlier_rows = F.sum("units").over(in_range.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")
-    block, share = F.col("block"), F.col("share")
-    return (
+    starts = ranges.select("lane", "range", earlier_ranges.alias("earlier_ranges")).join(lanes, "lane", "left")
+    blocks = (
         rows.withColumn("earlier_rows", earlier_rows)
-        .join(ranges.select("lane", "range", earlier_ranges.alias("earlier_ranges")), ["lane", "range"])
+        .join(starts, ["lane", "range"])
         .withColumn("source_offset", F.col("earlier_ranges") + F.col("earlier_rows"))
         .withColumn("block", floor_div(F.col("source_offset"), block_size))
-        .withColumn("turn", F.try_mod(block, by_lane(weights)))
-        .join(F.broadcast(cycle), ["lane", "turn"], "left")
-        .withColumns(
-            {
-                "weight": F.coalesce(share / period, F.lit(0.0)),
-                "release": _release(block, share, period),
-                "deadline": _deadline(block, share, period),
-                "slot": slot_of(block),
-                "in_mix": F.coalesce(slot_of(block) < end, F.lit(False)),
-            }
-        )
-        .select("row", *_ADDED)
     )
+    added = {
+        "weight": F.coalesce(share / period, F.lit(0.0)),
+        "release": _release(block, share, whole),
+        "deadline": _deadline(block, share, whole),
+        "in_mix": F.coalesce(F.col("slot") < end, F.lit(False)),
+    }
+    return with_slots(blocks).withColumns(added).select("row", *_ADDED)
 
 
 def schedule_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | Quotas,
     block_size: int = 4,
     source: str = "source",
     size: str | None = None,
@@ -198,10 +287,12 @@ def schedule_sources(
     Blocks and offsets count rows, or the units in the column `size`, such as tokens; a row takes at least one unit
     and belongs to the block in which it starts. A hash of `shuffle_by` and `seed` orders a source's rows. `in_mix`
     marks the slots before the first one whose source has run out, which are those that hold the target weights.
+    With `Quotas`, the mix ends once every source has given its quota, rounded up to a whole block.
 
     Sources without rows are left out of the weights. Rows of a source with weight 0 have no slot and are not in the
-    mix. Equal deadlines go to the first name. Rows equal in `shuffle_by`, such as repeated ones, follow each other in
-    any order. Input columns of the added names are replaced.
+    mix. Equal deadlines go to the first name, with sources of one weight ranked right after the first of them. Rows
+    equal in `shuffle_by`, such as repeated ones, follow each other in any order. Input columns of the added names are
+    replaced.
     """
     scheduled = _schedule(docs, targets, block_size, source, size, [F.lit(seed), *shuffle_by])
     kept = [F.col("row")[name].alias(name) for name in docs.drop(*_ADDED).columns]
@@ -210,7 +301,7 @@ def schedule_sources(
 
 def mix_sources(
     docs: DataFrame,
-    targets: Targets,
+    targets: Targets | Quotas,
     block_size: int = 4,
     source: str = "source",
     size: str | None = None,

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from fractions import Fraction
@@ -76,16 +77,40 @@ def test_sized_rows_start_where_the_one_before_ended_and_unweighted_ones_have_no
     assert len(scheduled) == len(rows)
 
 
-def test_tempering_thins_the_large_source_and_pools_the_tiny_ones(spark):
-    docs = corpus(spark, {"hot": 900, "b": 100, "c": 64, "tiny": 1, None: 1})
-    assert tempered_targets(docs, resolution=100) == Targets({"hot": 79, "b": 12}, others=8)
+def test_tempering_thins_the_large_source_and_keeps_the_tiny_ones_whole(spark):
+    sizes = {"hot": 900, "b": 100, "c": 64, "tiny": 1, None: 1}
+    assert dict(tempered_targets(corpus(spark, sizes)).table.collect()) == {**sizes, "hot": 640}
+
+
+@pytest.mark.parametrize("small", [[10 + n // 10 for n in range(300)], [20] * 500, [1, 2, 3] * 1000])
+def test_each_of_many_sources_gives_its_whole_quota(spark, small):
+    sizes = {"hot": sum(small) // 2, None: 1, **{f"s{number}": size for number, size in enumerate(small)}}
+    docs, scale = corpus(spark, sizes), sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    mixed = Counter(row.source for row in mix_sources(docs, tempered_targets(docs)).collect())
+    assert mixed == {name: min(size, 4 * ceil(round(size**0.5 * scale) / 4)) for name, size in sizes.items()}
+
+
+def test_the_stretches_of_a_long_period_equal_one_pass(spark):
+    weights = [7001, 1, 2, 3, *random.Random(0).sample(range(4, 900), 8)]
+    members = [1, 3, 2, *[1] * 8, 2]
+    sources = [(lane, member) for lane, count in enumerate(members) for member in range(count)]
+    rows = in_order(one_period(spark, weights, members), "place")
+    expected = earliest_deadline_first([weights[lane] for lane, _ in sources])
+    assert [(row["lane"], row["member"]) for row in rows] == [sources[number] for number in expected]
+
+
+@pytest.mark.parametrize("factor", [10**6, 10**17])
+def test_large_weights_mix_as_their_ratio_does(spark, factor):
+    docs = corpus(spark, {"a": 200, "b": 90})
+    small, large = (mix_sources(docs, Targets({"a": 3 * each, "b": 2 * each})).collect() for each in (1, factor))
+    assert small == large != []
 
 
 def test_no_rows_give_no_rows(spark):
     assert mix_sources(corpus(spark, {}), tempered_targets(corpus(spark, {}))).collect() == []
 
 
-@pytest.mark.parametrize("weights", [{}, {"a": -1, "b": 2}, {"a": 0.5}, {"a": 10**6}])
+@pytest.mark.parametrize("weights", [{}, {"a": -1, "b": 2}, {"a": 0.5}, {"a": 0}, {"a": 1 << 63}])
 def test_unusable_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
         Targets(weights)
