@@ -1,8 +1,9 @@
 """Finding and redacting credentials, in DataFrame functions only.
 
 Some matches are secrets on sight. Others, such as a user name, a host or a bare run of base64, are harmless alone,
-and are reported only when the other parts of a credential lie within reach in the same scope. That is found by an
-interval join. Texts without any candidate, nearly all of a corpus, are passed over once and never shuffled.
+and are reported only when the other parts of a credential lie within reach in the same scope, directly or by way of
+further parts. That is found by merging the parts' reaches into intervals, and joining each candidate to its interval.
+Texts without any candidate, nearly all of a corpus, are passed over once and never shuffled.
 """
 
 from collections.abc import Sequence
@@ -142,30 +143,23 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 
 def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak parts that start within `reach` of their complements, and are not already inside a strong part.
+    """The weak parts that share an interval with their complements, and are not already inside a strong part.
 
-    Starts are binned by `reach`. The reaches of one role's parts in a bin overlap, so they are exactly one interval,
-    and a candidate meets at most three intervals per role, however many parts a text has.
+    A part extends the interval before it if it starts within `reach` of that interval's last character. So a candidate
+    meets exactly one interval, however many parts a text has and however long they are.
     """
-    binned = parts.withColumn("bin", floor_div(F.col("start"), reach))
-    intervals = (
-        binned.groupBy("doc", "scope", "bin", F.col("role").alias("near"))
-        .agg((F.min("start") - reach).alias("low"), (F.max("start") + reach).alias("high"))
-        .withColumn("bin", F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1)))
-    )
-    neighbours = (
-        binned.where("weak AND NOT covered")
-        .join(intervals, ["doc", "scope", "bin"])
-        .where("start BETWEEN low AND high")
-        .groupBy(*parts.columns)
-        .agg(F.collect_set("near").alias("near"))
-    )
+    so_far = Window.partitionBy("doc", "scope").orderBy("start", "place")
+    last_before = F.max("end").over(so_far.rowsBetween(Window.unboundedPreceding, -1)) - 1
+    marked = parts.withColumn("opens", F.col("start") - last_before > reach)
+    chained = marked.withColumn("interval", F.count_if("opens").over(so_far))
+    intervals = chained.groupBy("doc", "scope", "interval").agg(F.collect_set("role").alias("near"))
+    neighbours = chained.where("weak AND NOT covered").join(intervals, ["doc", "scope", "interval"])
     completions = [
         reduce(and_, [F.array_contains("near", other) for other in others], F.col("role") == role)
         for role, options in COMPLEMENTS.items()
         for others in options
     ]
-    return neighbours.where(reduce(or_, completions)).drop("near")
+    return neighbours.where(reduce(or_, completions)).select(*parts.columns)
 
 
 def scan_secrets(
@@ -174,8 +168,8 @@ def scan_secrets(
     """Add `output`: each text's spans as (`kind`, `start`, `end`), in code points from 0 with the end excluded.
 
     Spans are ordered by start, and then as in `kinds`; those of different kinds may overlap. Strong kinds are always
-    reported. A weak one needs its `COMPLEMENTS` to start at most `reach` characters from its own start, with no blank
-    line, `[section]` line or `---` line between them.
+    reported. A weak one needs its `COMPLEMENTS` in the same chain of parts, each of which starts at most `reach`
+    characters after the last character of an earlier one. A blank line, `[section]` line or `---` line ends a chain.
 
     Null, empty and clean texts have no spans. No id is needed: each row is scanned by itself, repeated or not. An
     input column named as `output` is replaced.

@@ -89,6 +89,19 @@ def test_the_reach_is_exact_wherever_the_bins_fall(spark):
     assert list(map(len, reported(spark, texts, reach=20))) == [2 * (gap <= 20) for _, gap, _ in layouts]
 
 
+def test_a_long_part_does_not_cut_a_credential_in_two(spark):
+    def profile(values, order):
+        names = ["aws_access_key_id", "aws_session_token", "aws_secret_access_key"]
+        return "\n".join([f"{name}={value}" for name, value in zip(names, values)][::order])
+
+    # The credentials are made up for the test.
+    layouts = [(token, order) for token in ("madeup00" * 100, "madeup00" * 5000) for order in (1, -1)]
+    texts = [profile([ACCESS, token, KEY], order) for token, order in layouts]
+    unrelated = f"{' word' * 100} {KEY}"
+    rows = in_order(redact_secrets(documents(spark, [text + unrelated for text in texts]), placeholder="#"))
+    assert [row["text"] for row in rows] == [profile("###", order) + unrelated for _, order in layouts]
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     filler, hexadecimal = prose(2000) + " \U0001f600 ", "0123456789abcdef" * 2
     changes = {
