@@ -125,6 +125,7 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
                 *(F.lit(value).alias(name) for name, value in traits.items()),
                 number.alias("number"),
                 (F.length(piece.gap) + F.length(piece.whole)).alias("advance"),
+                F.length(piece.whole).alias("whole_length"),
                 F.length(piece.value).alias("length"),
             ),
         )
@@ -139,7 +140,9 @@ def _parts(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     is_break = F.col("place") == len(kinds)
     strong_end = F.max(F.when(~F.col("weak"), F.col("end")).otherwise(-1)).over(so_far)
     scoped = spans.withColumns({"scope": F.count_if(is_break).over(so_far), "covered": F.col("end") <= strong_end})
-    return scoped.where(~is_break).select("doc", "scope", "start", "end", "place", "kind", "role", "weak", "covered")
+    return scoped.where(~is_break).select(
+        "doc", "scope", "start", "end", "whole_length", "place", "kind", "role", "weak", "covered"
+    )
 
 
 def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
@@ -163,7 +166,12 @@ def _confirmed(parts: DataFrame, reach: int) -> DataFrame:
 
 
 def scan_secrets(
-    docs: DataFrame, kinds: Sequence[Kind] = KINDS, reach: int = 400, text: str = "text", output: str = "secrets"
+    docs: DataFrame,
+    kinds: Sequence[Kind] = KINDS,
+    reach: int = 400,
+    text: str = "text",
+    output: str = "secrets",
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `output`: each text's spans as (`kind`, `start`, `end`), in code points from 0 with the end excluded.
 
@@ -171,6 +179,9 @@ def scan_secrets(
     reported. A weak one needs its `COMPLEMENTS` in the same chain of parts, each of which starts at most `reach`
     characters after the last character of an earlier one. A blank line, `[section]` line or `---` line ends a chain.
 
+    A span covers just the value, which is what must be redacted. With `whole_matches`, that of a strong kind covers all
+    that its pattern matched, such as an assignment from its name on. The same parts are reported either way.
+
     Null, empty and clean texts have no spans. No id is needed: each row is scanned by itself, repeated or not. An
     input column named as `output` is replaced.
     """
@@ -181,7 +192,10 @@ def scan_secrets(
     # The checkpoint fixes the row numbers, so that they survive the loss of an executor.
     suspects = materialize(docs.where(is_suspect).withColumn(doc, F.monotonically_increasing_id()))
     parts = materialize(_parts(suspects.select(doc, whole_text(text)).toDF("doc", "text"), kinds))
-    reported = parts.where("NOT weak").unionByName(_confirmed(parts, reach))
+    strong = parts.where("NOT weak")
+    if whole_matches:
+        strong = strong.withColumn("start", F.col("end") - F.col("whole_length"))
+    reported = strong.unionByName(_confirmed(parts, reach))
     in_order = F.sort_array(F.collect_list(F.struct("start", "place", "end", "kind")))
     spans = F.transform(in_order, lambda span: F.struct(span.kind, span.start, span.end)).cast(_SPANS)
     findings = reported.groupBy(F.col("doc").alias(doc)).agg(spans.alias(output))

@@ -20,9 +20,9 @@ STRONG = [
 ]
 
 
-def strong_spans(text):
+def strong_spans(text, whole_matches=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in STRONG
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -38,7 +38,7 @@ def reported(spark, texts, **options):
 def test_all_documents_are_scanned_as_by_plain_regular_expressions_and_without_python(spark, medium_dir):
     expected = []
     for row in read_rows(medium_dir, "documents"):
-        spans = strong_spans(row["text"])
+        spans = strong_spans(row["text"], whole_matches=True)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = [sum(span[0] == kind for span in spans) for kind, *_ in STRONG]
         expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()))
@@ -47,6 +47,23 @@ def test_all_documents_are_scanned_as_by_plain_regular_expressions_and_without_p
     assert not re.search("Python|Arrow|Pandas", final_plan(findings))
 
 
+def test_the_findings_locate_an_assignment_from_its_name_on(spark, tmp_path):
+    # The credentials are made up for the test.
+    cases = [
+        (None, (0, 0, 0), "", ""),
+        ("password = short", (0, 0, 0), "", ""),
+        (f'\U0001f600 "API_key": "{ACCESS}"', (1, 1, 0), "assign:3:34,access:14:34", ""),
+        (f"token={'0a' * 12} user=ann", (1, 0, 1), "assign:0:30,hex:6:30", ",login:36:39"),
+        (f"{'0' * 23}apikey=madeup", (1, 0, 1), "hex:0:24,assign:23:36", ""),
+    ]
+    documents(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), strong + weak)
+        for doc_id, (_, counts, strong, weak) in enumerate(cases)
+    ]
+    assert_rows(queries.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_strong_spans_are_exact_in_odd_texts(spark):
     pieces = ["token", "API_key", "paſſwd", "=", ": ", '"', " ", "\n", "abcdef012345", "AKIA", "Z9" * 4, "\U0001f600"]
     chance = random.Random(0)
