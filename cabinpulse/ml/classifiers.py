@@ -22,12 +22,15 @@ from cabinpulse.functions.labels import CLASSES, NEUTRAL
 from cabinpulse.functions.text import has_text
 from cabinpulse.ml.scoring import Scorer
 from cabinpulse.ml.stages import Pooler, assemble_documents, word_tokenizer
+from cabinpulse.operators.ordering import split_partitions
 from cabinpulse.operators.sizing import summary_lane
 from cabinpulse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
 _HASHED_FEATURES = 1 << 16
+# MLlib stacks a partition's examples in blocks of this many, and a network's loss is the mean over all blocks.
+_BLOCK_ROWS = 1024
 
 
 def commonest_labels(examples: DataFrame, limit: int | None = None) -> list[str]:
@@ -54,7 +57,7 @@ def train_classifier(
 
     L-BFGS finds its own step sizes; a `learning_rate` switches to plain gradient descent.
     """
-    trainer = MultilayerPerceptronClassifier(layers=list(layers), maxIter=epochs, blockSize=1024, seed=seed)
+    trainer = MultilayerPerceptronClassifier(layers=list(layers), maxIter=epochs, blockSize=_BLOCK_ROWS, seed=seed)
     if learning_rate is not None:
         trainer.setSolver("gd").setStepSize(learning_rate)
     network = trainer.fit(features)
@@ -69,10 +72,17 @@ def fit_pipeline(
     hidden: Sequence[int] = (16,),
     epochs: int = 20,
     learning_rate: float | None = None,
+    bytes_per_task: int = 64 << 20,
 ) -> PipelineModel:
-    """Fit a neural network on pooled token embeddings, with each distinct label as a class."""
+    """Fit a neural network on pooled token embeddings, with each distinct label as a class.
+
+    Embeddings can be many times the size of their texts, and a task reads all of its own in every epoch. So the texts
+    are first dealt out to enough tasks that each makes at most `bytes_per_task` of embeddings, or else one block.
+    """
     labels = commonest_labels(examples)
-    features = pooler.transform(_with_class_ids(examples, labels)).select("features", "label")
+    max_blocks = max(1, bytes_per_task // (_BLOCK_ROWS * 8 * (pooler.width + len(labels))))
+    texts = split_partitions(_with_class_ids(examples, labels), _BLOCK_ROWS, max_blocks)
+    features = pooler.transform(texts).select("features", "label")
     network = train_classifier(features, [pooler.width, *hidden, len(labels)], epochs, learning_rate)
     return PipelineModel([pooler, network, _label_names(labels)])
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from math import ceil
 
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
@@ -69,6 +70,25 @@ def rank_summary(summary: DataFrame, order_by: Sequence[Column | str], name: str
     return held.sortWithinPartitions(*order_by).select((place_in_partition() + 1).alias(name), "*")
 
 
+def split_partitions(rows: DataFrame, block_rows: int, max_blocks: int) -> DataFrame:
+    """Deal each partition out evenly to as many as it takes for none to hold more than `max_blocks` blocks.
+
+    A block is `block_rows` consecutive rows, or the rest at a partition's end. Cutting the new partitions into blocks
+    gives the same blocks again. The rows' places are fixed in the shared folder, so that a retry deals them alike.
+    """
+    counts = rows.groupBy(F.spark_partition_id()).count()
+    if (counts.agg(F.max("count")).first()[0] or 0) <= block_rows * max_blocks:
+        return rows
+    placed = materialize(rows.withColumns({"_partition": F.spark_partition_id(), "_place": place_in_partition()}))
+    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))  # One row per partition.
+    shares = [ceil(size / (block_rows * max_blocks)) for size in sizes.values()]
+    *firsts, total = accumulate(shares, initial=0)
+    layout = pa.table({"_partition": list(sizes), "_first": firsts, "_shares": shares})
+    placed = placed.join(F.broadcast(rows.sparkSession.createDataFrame(layout)), "_partition")
+    target = (F.col("_first") + F.floor(F.col("_place") / block_rows) % F.col("_shares")).cast("int")
+    return placed.repartitionById(total, target).sortWithinPartitions("_place").select(*rows.columns)
+
+
 def running_max(rows: DataFrame, value: str, order_by: str, name: str) -> DataFrame:
     """Add the greatest `value` among each row and all rows before it by the unique number `order_by`.
 
